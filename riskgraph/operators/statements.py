@@ -70,6 +70,11 @@ def edge_ends(source: ColumnOrName, target: ColumnOrName) -> Column:
     )
 
 
+def stated_values(statements: DataFrame) -> DataFrame:
+    """The distinct values among some statements, without those that only say an entity exists."""
+    return statements.where("prop != 'id'").select(*FACT).distinct()
+
+
 def as_run(statements: DataFrame, run_at: str) -> DataFrame:
     """Complete fresh statements to rows of the `statements` table, each stated once."""
     distinct = statements.groupBy("dataset", *FACT).agg(F.min("origin").alias("origin"))
