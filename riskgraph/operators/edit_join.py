@@ -16,7 +16,9 @@ from riskgraph.functions.core import union_all
 from riskgraph.functions.text import similarity
 from riskgraph.storage.scratch import materialize, materialize_measured
 
-# A block is cut further while comparing it would take more comparisons than this per text.
+# A block is cut further while comparing it would take more comparisons than this per text. The bar
+# rises with the copies that earlier cuts have made, because texts that really are alike stay together
+# however often they are cut. So cutting never costs more than comparing would have.
 COMPARISONS_PER_TEXT = 48
 
 # Similarities are rounded to six decimals, so a slightly smaller one still reaches the threshold.
@@ -24,7 +26,7 @@ ROUNDING = 1e-6
 
 
 def similar_texts(
-    queries: DataFrame, listed: DataFrame, threshold: float, effort: int = COMPARISONS_PER_TEXT
+    queries: DataFrame, listed: DataFrame, threshold: float, effort: float = COMPARISONS_PER_TEXT
 ) -> DataFrame:
     """All pairs of a `query` and a `listed` text whose `similarity` is at least the threshold.
 
@@ -64,18 +66,20 @@ def _length_blocks(queries: DataFrame, listed: DataFrame, threshold: float) -> D
     return rows.selectExpr(
         "*",
         "text AS rest",
+        "1D AS copies",
         "CAST(block AS INT) AS size",
         f"CAST(floor(block / {threshold}D) - block AS INT) AS edits",
     )
 
 
-def _shared_blocks(rows: DataFrame, effort: int) -> DataFrame:
+def _shared_blocks(rows: DataFrame, effort: float) -> DataFrame:
     sizes = rows.groupBy("block").agg(
         F.expr("count_if(is_query) AS m"),
         F.expr("count_if(NOT is_query) AS n"),
+        F.expr("max(copies) AS copies"),
         F.expr("bool_and(size > edits) AS can_cut"),
     )
-    is_crowded = f"can_cut AND 1D * m * n > {effort} * (m + n) AS is_crowded"
+    is_crowded = f"can_cut AND 1D * m * n > {effort} * copies * (m + n) AS is_crowded"
     return sizes.where("m > 0 AND n > 0").selectExpr("block", is_crowded)
 
 
@@ -103,6 +107,7 @@ def _cut(rows: DataFrame) -> DataFrame:
             "text",
             "xxhash64(block, i, substring(rest, start + shift + 1, end - start)) AS block",
             "concat(left(rest, start + shift), substring(rest, end + shift + 1)) AS rest",
+            "copies * (edits + 1) * (edits / 2 + 1) AS copies",
             "size - (end - start) AS size",
             "edits",
         )

@@ -30,7 +30,8 @@ def in_runs(statements: DataFrame, runs: DataFrame) -> DataFrame:
     named = runs.selectExpr("dataset", "CAST(run_at AS STRING)")
     listed = named.limit(MAX_LISTED_RUNS + 1).collect()
     if len(listed) > MAX_LISTED_RUNS:
-        return statements.join(materialize(runs), ["dataset", "run_at"], "left_semi")
+        chosen = statements.join(materialize(runs), ["dataset", "run_at"], "left_semi")
+        return chosen.select(*statements.columns)
     if not listed:
         return statements.limit(0)
     times: dict[str, list[str]] = {}
