@@ -26,7 +26,8 @@ def all_jobs() -> dict[str, Job]:
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]:
+                parameters = list(inspect.signature(function).parameters)
+                if is_own and parameters[:2] == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
 

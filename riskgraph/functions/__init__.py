@@ -1 +1 @@
-"""Column expressions. Everything here is evaluated inside the JVM, row by row, without a shuffle."""
+"""Column expressions. All are evaluated inside the JVM, row by row, without a shuffle."""

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskgraph.functions.core import ColumnOrName, as_column
+from riskgraph.functions.core import ColumnOrName, as_column, let
 
 SPACE = r"\p{IsWhite_Space}"
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -86,11 +86,23 @@ def similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.round(1 - F.levenshtein(left, right) / longer, 6)
 
 
-def best_similarity(lefts: ColumnOrName, rights: ColumnOrName) -> Column:
-    """The greatest similarity between the texts of two arrays; 0 if either has none."""
-    best = F.transform(
-        lefts, lambda left: F.array_max(F.transform(rights, lambda right: similarity(left, right)))
-    )
-    return F.when(F.arrays_overlap(lefts, rights), 1.0).otherwise(
-        F.coalesce(F.array_max(best), F.lit(0.0))
+def best_similarity(lefts: ColumnOrName, rights: ColumnOrName, floor: float = 0.0) -> Column:
+    """The greatest similarity between the texts of two arrays; 0 if none reaches the floor.
+
+    Each comparison is given up as soon as it can't beat the floor or the best one so far.
+    """
+
+    def improved(best: Column, left: Column, right: Column) -> Column:
+        longer = F.greatest(F.length(left), F.length(right), F.lit(1))
+        most_edits = F.ceil((1 - F.greatest(best, F.lit(floor))) * longer).cast("int")
+        # A comparison that is given up yields -1, which the modulus turns into the whole length.
+        edits = F.pmod(F.call_function("levenshtein", left, right, most_edits), longer + 1)
+        return F.greatest(best, 1 - edits / longer)
+
+    best = F.aggregate(
+        lefts,
+        F.lit(0.0),
+        lambda start, left: F.aggregate(rights, start, lambda b, right: improved(b, left, right)),
     )
+    reached = let(F.round(best, 6), lambda score: F.when(score >= floor, score).otherwise(0.0))
+    return F.when(F.arrays_overlap(lefts, rights), 1.0).otherwise(reached)

@@ -13,6 +13,7 @@ from riskgraph.functions.identifiers import normalize_identifier
 from riskgraph.functions.schemata import is_a
 from riskgraph.functions.text import non_empty, words
 from riskgraph.operators.entities import assemble
+from riskgraph.operators.joins import join_by_key
 from riskgraph.operators.ordering import mark_most_frequent
 from riskgraph.storage.scratch import materialize
 
@@ -107,7 +108,7 @@ def entity_tokens(statements: DataFrame, types: Sequence[str] | None = None) ->
     if types is not None:
         values = values.where(F.col("prop_type").isin(*types))
     tokens = tokenize(values, "entity_id")
-    return tokens.join(things.withColumnRenamed("schema_name", "kind"), "entity_id")
+    return join_by_key(tokens, things.withColumnRenamed("schema_name", "kind"), ["entity_id"])
 
 
 def build_index(tokens: DataFrame) -> TokenIndex:
@@ -120,7 +121,7 @@ def build_index(tokens: DataFrame) -> TokenIndex:
 
     kept = tokens.join(vocabulary.where("NOT is_stop").select("token", "holders"), "token")
     weights = kept.groupBy("entity_id", "field").agg((boost / F.count("*")).alias("weight"))
-    postings = kept.join(weights, ["entity_id", "field"])
+    postings = join_by_key(kept, weights, ["entity_id", "field"])
     return TokenIndex(
         postings.select("entity_id", "kind", "token", "field", "weight", "holders"),
         vocabulary.where("is_stop").drop("is_stop"),

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskgraph.operators.joins import relabel
 from riskgraph.storage.scratch import materialize, materialize_measured
 
 MAX_PASSES = 200
@@ -50,13 +51,6 @@ def connected_components(pairs: DataFrame, max_passes: int = MAX_PASSES) -> Data
     raise NotConverged(f"The components were not complete after {max_passes} passes.")
 
 
-def relabel(frame: DataFrame, labels: DataFrame, column: str, into: str | None = None) -> DataFrame:
-    """Translate a column by a table of two columns, old and new. Unlisted values stay."""
-    joined = frame.join(labels.toDF(column, "_label"), column, "left")
-    translated = joined.withColumn(into or column, F.coalesce("_label", column))
-    return translated.select(*dict.fromkeys([*frame.columns, into or column]))
-
-
 def _compose(levels: list[DataFrame]) -> DataFrame:
     components = levels[-1]
     for parents in reversed(levels[:-1]):

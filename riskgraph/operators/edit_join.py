@@ -17,8 +17,8 @@ from riskgraph.functions.text import similarity
 from riskgraph.storage.scratch import materialize, materialize_measured
 
 # A block is cut further while comparing it would take more comparisons than this per text. The bar
-# rises with the copies that earlier cuts have made, because texts that really are alike stay together
-# however often they are cut. So cutting never costs more than comparing would have.
+# rises with the copies that earlier cuts have made, because texts that really are alike stay
+# together however often they are cut. So cutting never costs more than comparing would have.
 COMPARISONS_PER_TEXT = 48
 
 # Similarities are rounded to six decimals, so a slightly smaller one still reaches the threshold.
@@ -43,17 +43,17 @@ def similar_texts(
         small = rows.join(blocks.where("NOT is_crowded"), "block", "left_semi")
         candidates.append(
             small.where("is_query")
-            .selectExpr("block", "text AS query")
+            .selectExpr("block", "edits", "text AS query")
             .join(small.where("NOT is_query").selectExpr("block", "text AS listed"), "block")
         )
         if not found["crowded"]:
             break
         rows = materialize(_cut(rows.join(blocks.where("is_crowded"), "block", "left_semi")))
 
-    pairs = union_all(*candidates).select(
-        "query", "listed", similarity("query", "listed").alias("similarity")
-    )
-    return pairs.where(F.col("similarity") >= threshold).distinct()
+    near = union_all(*candidates).where("levenshtein(query, listed, edits) >= 0")
+    scored = near.select("query", "listed").distinct()
+    scored = scored.withColumn("similarity", similarity("query", "listed"))
+    return scored.where(F.col("similarity") >= threshold)
 
 
 def _length_blocks(queries: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:

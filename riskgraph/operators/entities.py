@@ -2,12 +2,14 @@
 
 `assemble` is one partial aggregation, so an entity's repeated rows collapse before the shuffle. A
 job names the few things it needs to know per entity rather than gathering all its values. Jobs that
-do need all values first drop the clashing entities, because a wrong merge can be of any size.
+do gather values drop the clashing entities first, by `merge` or `without_clashes`, because a wrong
+merge or a misused id can be of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +17,42 @@ from pyspark.sql import functions as F
 from riskgraph.functions.lists import collect_sorted, or_empty
 from riskgraph.functions.schemata import common_schema, source_prop, target_prop
 from riskgraph.ontology import RISK_TOPICS
-from riskgraph.operators.components import relabel
 from riskgraph.operators.consolidation import with_redundant_values
 from riskgraph.operators.issues import ERROR, issues_from
+from riskgraph.operators.joins import relabel
 from riskgraph.storage.scratch import materialize
 
 
+class Merged(NamedTuple):
+    """Some statements once their ids are merged."""
+
+    statements: DataFrame
+    """The canonical statements of the entities that exist."""
+    entities: DataFrame
+    """The entity_id and schema_name of those entities."""
+    clashes: DataFrame
+    """The ids whose `declared` schemata contradict each other, with their `datasets`."""
+    clusters: DataFrame
+
+
+def merge(statements: DataFrame, clusters: DataFrame, by: Sequence[str] = ()) -> Merged:
+    """Settle which entities exist, from their ids and schemata alone, and keep their statements."""
+    key = [*by, "entity_id"]
+    claims = statements.select(*key, "schema_name", "dataset").distinct()
+    claims = relabel(claims, clusters, "entity_id")
+    settled = materialize(settle_schemata(claims, by, datasets=collect_sorted("dataset")))
+    clashes = materialize(settled.where("schema_name IS NULL"))
+    existing = canonicalize(statements, clusters).join(clashes, key, "left_anti")
+    return Merged(existing, settled.select(*key, "schema_name").dropna(), clashes, clusters)
+
+
+def without_clashes(statements: DataFrame) -> DataFrame:
+    """The statements of the source entities that exist."""
+    settled = settle_schemata(statements.select("entity_id", "schema_name").distinct())
+    clashes = materialize(settled.where("schema_name IS NULL").select("entity_id"))
+    return statements.join(clashes, "entity_id", "left_anti")
+
+
 def canonicalize(statements: DataFrame, clusters: DataFrame) -> DataFrame:
     """Replace each entity_id, and each value that names an entity, by its canonical id."""
     references = relabel(statements.where("prop_type = 'entity'"), clusters, "prop_value")
@@ -44,12 +76,6 @@ def assemble(statements: DataFrame, by: Sequence[str] = (), **aggregates: Column
     return entities.where("schema_name IS NOT NULL").drop("declared")
 
 
-def find_clashes(statements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ids whose `declared` schemata contradict each other, so that they are no entity."""
-    entities = settle_schemata(statements, by, datasets=collect_sorted("dataset"))
-    return materialize(entities.where("schema_name IS NULL").drop("schema_name"))
-
-
 def clash_issues(clashes: DataFrame) -> DataFrame:
     """An error per clash and dataset that has a part in it."""
     rows = clashes.withColumn("dataset", F.explode("datasets"))
@@ -84,13 +110,13 @@ def edge_aggregates() -> dict[str, Column]:
     }
 
 
-def gather_facts(statements: DataFrame, clashes: DataFrame) -> DataFrame:
+def gather_facts(merged: Merged) -> DataFrame:
     """One row per `scope` and existing entity, with all its distinct (prop, prop_value) `facts`."""
-    fact = F.struct("prop", "prop_value")
+    statements, fact = merged.statements, F.struct("prop", "prop_value")
     if "first_seen" not in statements.columns:
         statements = statements.withColumn("first_seen", F.lit(None).cast("timestamp_ntz"))
     return assemble(
-        statements.join(clashes, ["scope", "entity_id"], "left_anti"),
+        statements,
         by=["scope"],
         facts=collect_sorted(fact, F.expr("prop != 'id'")),
         dated_facts=collect_sorted(fact, F.expr("prop_type = 'date'")),
@@ -109,19 +135,15 @@ def facts_as_props(facts: str = "facts") -> Column:
     )
 
 
-def build_entities(
-    statements: DataFrame, clusters: DataFrame, clashes: DataFrame, consolidate: bool = True
-) -> DataFrame:
-    """Whole entities, one to a row as in a release, from canonical statements with a `scope`."""
-    entities = gather_facts(statements, clashes)
+def build_entities(merged: Merged, consolidate: bool = True) -> DataFrame:
+    """Whole entities, one to a row as in a release, from statements that are merged by `scope`."""
+    entities = gather_facts(merged)
     if consolidate:
         kept = F.expr("array_except(facts, flatten(map_values(redundant)))")
         entities = with_redundant_values(entities).withColumn("facts", kept)
+    aliases = merged.clusters.toDF("referent", "entity_id").where("referent != entity_id")
     referents = (
-        statements.select("scope", "entity_id")
-        .distinct()
-        .join(clashes, ["scope", "entity_id"], "left_anti")
-        .join(clusters.toDF("referent", "entity_id").where("referent != entity_id"), "entity_id")
+        merged.entities.join(aliases, "entity_id")
         .groupBy("scope", "entity_id")
         .agg(collect_sorted("referent").alias("referents"))
     )

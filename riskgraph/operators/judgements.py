@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgraph.functions.core import timestamp, union_all
-from riskgraph.operators.components import connected_components, relabel
+from riskgraph.operators.components import connected_components
+from riskgraph.operators.joins import drop_listed, relabel
 
 PAIR = ["left_id", "right_id"]
 
@@ -79,7 +80,7 @@ def record(judgements: DataFrame, decisions: DataFrame, decided_by: str, as_of:
     settled = decisions.join(stored, PAIR).where(
         "stored.verdict != 'no_judgement' OR (stored.verdict = verdict AND stored.score <=> score)"
     )
-    fresh = decisions.join(settled.select(*PAIR), PAIR, "left_anti")
+    fresh = drop_listed(decisions, settled, *PAIR)
     superseded = stored.join(fresh, PAIR, "left_semi")
     return append(soft_delete(judgements, superseded, as_of), fresh, decided_by, as_of)
 
@@ -90,7 +91,9 @@ def merges(pairs: DataFrame) -> DataFrame:
     return decided.selectExpr(*PAIR, "'positive' AS verdict", "CAST(NULL AS DOUBLE) AS score")
 
 
-def with_unused_ids(rows: DataFrame, stored: DataFrame, id_column: str, key: list[str]) -> DataFrame:
+def with_unused_ids(
+    rows: DataFrame, stored: DataFrame, id_column: str, key: list[str]
+) -> DataFrame:
     """Give rows ids above all stored ones. The same rows always get the same ids."""
     highest = stored.agg(F.max(id_column)).first()[0] or 0
     lane = F.pmod(F.xxhash64(*key), F.lit(NUMBERING_LANES))

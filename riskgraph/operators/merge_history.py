@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from riskgraph.functions.core import union_all
 from riskgraph.functions.schemata import common_schema
 from riskgraph.ontology import can_merge
-from riskgraph.operators.components import connected_components, relabel
+from riskgraph.operators.components import connected_components
+from riskgraph.operators.joins import join_by_key, keep_listed, relabel
 from riskgraph.operators.ordering import with_position
 from riskgraph.storage.scratch import materialize, materialize_measured
 
@@ -78,14 +79,17 @@ def _halve(steps: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
     def marked(frame: DataFrame, mark: str, *columns: str) -> DataFrame:
         return frame.withColumns({name: F.concat(F.lit(mark), name) for name in columns})
 
-    steps = union_all(marked(earlier, "<", "node", "partner"), marked(later, ">", "node", "partner"))
+    steps = union_all(
+        marked(earlier, "<", "node", "partner"), marked(later, ">", "node", "partner")
+    )
     steps = materialize(steps.drop("component", "place", "places"))
     members = union_all(
         marked(members, "<", "node"), marked(relabel(members, merged, "node"), ">", "node")
-    ).join(steps.selectExpr("explode(array(node, partner)) AS node"), "node", "left_semi")
+    )
+    members = keep_listed(members, steps.selectExpr("explode(array(node, partner)) node"), "node")
     # A clash never heals, so a clashing group needs to keep its schemata only.
     kept_id = F.when(common_schema("schemata").isNotNull(), F.col("entity_id"))
-    members = members.join(_schemata(members), "node").withColumn("entity_id", kept_id)
+    members = join_by_key(members, _schemata(members), ["node"]).withColumn("entity_id", kept_id)
     return steps, materialize(members.drop("schemata").distinct())
 
 

@@ -41,7 +41,9 @@ def with_previous(
         .agg(F.max_by(value, F.struct(*order)).alias("_last"))
         .select(*keys, BLOCK, F.lag("_last").over(across).alias("_carried"))
     )
-    local = blocks.withColumns({into: F.lag(value).over(within), "_no": F.row_number().over(within)})
+    local = blocks.withColumns(
+        {into: F.lag(value).over(within), "_no": F.row_number().over(within)}
+    )
     previous = F.when(F.col("_no") == 1, F.col("_carried")).otherwise(F.col(into))
     return local.join(carried, [*keys, BLOCK]).withColumn(into, previous).drop("_carried", "_no")
 

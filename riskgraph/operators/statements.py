@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskgraph.functions.cleaning import clean_value
 from riskgraph.functions.core import ColumnOrName, as_column, timestamp
 from riskgraph.functions.ids import statement_id
+from riskgraph.functions.lists import or_empty, texts
 from riskgraph.functions.lookups import OUTCOME_TYPE, Lookups
 from riskgraph.functions.schemata import prop_type, source_prop, target_prop
 from riskgraph.functions.text import squash
@@ -17,6 +18,8 @@ from riskgraph.ontology import STATEMENT_PROP_TYPES
 
 FACT = ["entity_id", "schema_name", "prop", "prop_value"]
 
+PROPS_TYPE = "array<struct<prop: string, vals: array<string>>>"
+
 TYPE_LOOKUP = "type."
 
 
@@ -34,40 +37,29 @@ def to_statements(
     without an id, and null or empty values, give nothing.
     """
     props = {"id": entity_id, **props}
-    wide = records.select(
-        "dataset",
-        "origin",
-        as_column(entity_id).alias("entity_id"),
-        F.lit(schema).alias("schema_name"),
-        (F.array() if more is None else more).alias("_more"),
-        *(as_column(values).alias(f"_{prop}") for prop, values in props.items()),
-    )
-    kinds = dict(wide.dtypes)
-    entries = ", ".join(
-        f"named_struct('prop', '{prop}', 'vals', {_as_texts(f'_{prop}', kinds)})" for prop in props
-    )
-    varying = """transform(coalesce(CAST(_more AS array<struct<prop: string, val: string>>), array()),
-                           entry -> named_struct('prop', entry.prop, 'vals', array(entry.val)))"""
-    entries = f"array({entries})" if more is None else f"concat(array({entries}), {varying})"
-    source = ["dataset", "origin", "entity_id", "schema_name"]
+    kinds = [kind for _, kind in records.select(*props.values()).dtypes]
+    arrays = [
+        values if kind.startswith("array") else F.array(as_column(values).cast("string"))
+        for values, kind in zip(props.values(), kinds)
+    ]
+    entries = F.arrays_zip(texts(props), F.array(*arrays)).cast(PROPS_TYPE)
+    if more is not None:
+        pairs = or_empty(more.cast("array<struct<prop: string, value: string>>"))
+        varying = F.transform(pairs, lambda pair: F.struct(pair["prop"], F.array(pair["value"])))
+        entries = F.concat(entries, varying.cast(PROPS_TYPE))
+    entity = [as_column(entity_id).alias("entity_id"), F.lit(schema).alias("schema_name")]
     return (
-        wide.where("entity_id IS NOT NULL")
-        .selectExpr(*source, f"inline({entries})")
-        .selectExpr(*source, "prop", "explode(vals) AS prop_value")
-        .where("prop IS NOT NULL AND prop_value != ''")
+        records.select("dataset", "origin", *entity, entries.alias("entries"))
+        .select("*", F.inline_outer("entries"))
+        .withColumn("prop_value", F.explode("vals"))
+        .where("entity_id IS NOT NULL AND prop IS NOT NULL AND prop_value != ''")
+        .drop("entries", "vals")
     )
 
 
-def _as_texts(column: str, kinds: Mapping[str, str]) -> str:
-    return column if kinds[column].startswith("array") else f"array(CAST({column} AS STRING))"
-
-
 def edge_ends(source: ColumnOrName, target: ColumnOrName) -> Column:
     """The two ends of the edge in the current row, under the props that its schema_name gives."""
-    return F.array(
-        F.struct(source_prop().alias("prop"), as_column(source).alias("val")),
-        F.struct(target_prop().alias("prop"), as_column(target).alias("val")),
-    )
+    return F.arrays_zip(F.array(source_prop(), target_prop()), F.array(source, target))
 
 
 def stated_values(statements: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskgraph.operators.joins import join_by_key
+from riskgraph.storage.scratch import materialize
+
 TILE_ROWS = 256
 
 
@@ -18,12 +21,14 @@ def matching_pairs(
     Groups of one row are dropped first. A large group is cut into tiles of a bounded size that are
     compared in separate tasks, and only pairs that pass the test leave a task.
     """
+    rows = materialize(rows)
     sizes = rows.groupBy(*keys).count().where("count > 1")
-    tiled = rows.join(sizes, list(keys)).select(
+    tiled = join_by_key(rows, sizes, keys).select(
         *keys,
         F.struct(*(name for name in rows.columns if name not in keys)).alias("row"),
         F.ceil(F.col("count") / tile_rows).alias("tiles"),
     )
+    tiled = materialize(tiled)
     own, every = "pmod(xxhash64(row), tiles)", "explode(sequence(0, tiles - 1))"
     firsts = tiled.selectExpr(*keys, "row AS a", f"{own} AS tile_a", f"{every} AS tile_b")
     seconds = tiled.selectExpr(*keys, "row AS b", f"{every} AS tile_a", f"{own} AS tile_b")

@@ -1,6 +1,6 @@
 """The jobs.
 
-A job is a function of `(spark, data_dir)` that returns its result as a DataFrame. It reads the input
-tables under `data_dir`; one that also writes something takes an `output_dir`. Next to each job lie
-the transformations that it is made of, which take and return DataFrames.
+A job is a function of `(spark, data_dir)` that returns its result as a DataFrame. It reads the
+input tables under `data_dir`; one that also writes something takes an `output_dir`. Next to each
+job lie the transformations that it is made of, which take and return DataFrames.
 """

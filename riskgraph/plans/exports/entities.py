@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from riskgraph.functions.props import tidy_props
 from riskgraph.functions.schemata import prop_type
 from riskgraph.ontology import FILE_PROP_TYPES
-from riskgraph.operators.components import relabel
 from riskgraph.operators.consolidation import with_redundant_values
-from riskgraph.operators.entities import build_entities, clash_issues, find_clashes, gather_facts
+from riskgraph.operators.entities import Merged, build_entities, clash_issues, gather_facts, merge
+from riskgraph.operators.joins import relabel
 from riskgraph.operators.statements import one_row_per
 from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.entity_files import document_fields, from_documents, read_entity_files
@@ -53,9 +53,9 @@ def unpivot_entities(entities: DataFrame) -> DataFrame:
     )
 
 
-def _scoped(ws: Workspace, scope: str) -> tuple[DataFrame, DataFrame]:
-    statements = ws.merged(scope).withColumn("scope", F.lit(scope))
-    return statements, find_clashes(statements, ["scope"])
+def _merged(ws: Workspace, scope: str) -> Merged:
+    statements, clusters = ws.statements_and_clusters(scope)
+    return merge(statements.withColumn("scope", F.lit(scope)), clusters, ["scope"])
 
 
 def export_collection_entities(
@@ -63,11 +63,11 @@ def export_collection_entities(
 ) -> DataFrame:
     """Write the merged, consolidated entities of a collection or dataset, and read them back."""
     ws = Workspace(spark, data_dir, output_dir)
-    statements, clashes = _scoped(ws, scope)
-    documents = build_entities(statements, ws.clusters, clashes).select(*document_fields())
+    merged = _merged(ws, scope)
+    documents = build_entities(merged).select(*document_fields())
     written, _ = ws.together(
         lambda: ws.table(f"exports/{scope}/entities", "json").write(documents),
-        lambda: ws.log(f"export_{scope}", clash_issues(clashes)),
+        lambda: ws.log(f"export_{scope}", clash_issues(merged.clashes)),
     )
     return from_documents(written).select(
         "entity_id",
@@ -83,9 +83,9 @@ def export_collection_entities(
 
 def consolidate_values(spark: SparkSession, data_dir: str, *, scope: str = MAIN) -> DataFrame:
     """List the names and dates that the entity export leaves out as redundant, and why."""
-    statements, clashes = _scoped(Workspace(spark, data_dir), scope)
+    merged = _merged(Workspace(spark, data_dir), scope)
     return (
-        with_redundant_values(gather_facts(statements, clashes))
+        with_redundant_values(gather_facts(merged))
         .select("entity_id", F.explode("redundant").alias("reason", "facts"))
         .select("entity_id", F.inline_outer("facts"), "reason")
         .where("prop IS NOT NULL")
@@ -103,7 +103,7 @@ def dump_statement_files(
 ) -> DataFrame:
     """Write a scope's statements with their canonical ids, and read the first format back."""
     ws = Workspace(spark, data_dir, output_dir)
-    statements, clusters = ws.together(partial(ws.statements, scope, external), lambda: ws.clusters)
+    statements, clusters = ws.statements_and_clusters(scope, external)
     distinct = one_row_per(statements, ["statement_id"], STATEMENT_COLUMNS)
     resolved = relabel(distinct, clusters, "entity_id", into="canonical_id")
     rows = resolved.select("statement_id", "canonical_id", *STATEMENT_COLUMNS)

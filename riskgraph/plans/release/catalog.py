@@ -10,7 +10,7 @@ from riskgraph.functions.ids import run_version
 from riskgraph.functions.lists import collect_sorted
 from riskgraph.functions.schemata import common_schema
 from riskgraph.ontology import RISK_TOPICS
-from riskgraph.operators.components import relabel
+from riskgraph.operators.joins import relabel
 from riskgraph.operators.ordering import top_per_group
 from riskgraph.operators.reachability import spread
 from riskgraph.plans.release.publish import EXPORT_FORMATS, Archive

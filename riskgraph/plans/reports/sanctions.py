@@ -11,7 +11,7 @@ from riskgraph.clock import DEFAULT_AS_OF
 from riskgraph.functions.core import timestamp
 from riskgraph.functions.lists import as_list, collect_sorted, holds_any, texts
 from riskgraph.functions.props import is_target, prop_values, typed_values
-from riskgraph.operators.entities import assemble, value_of, value_typed
+from riskgraph.operators.entities import Merged, value_of, value_typed
 from riskgraph.operators.ordering import with_position
 from riskgraph.plans.workspace import Workspace
 from riskgraph.storage.scratch import materialize
@@ -22,45 +22,36 @@ COLLECTION = "sanctions"
 EXCLUDED_LISTS = ("xh_sanctions",)
 
 
-def rank_by_sanctions(statements: DataFrame, countries: Sequence[str]) -> DataFrame:
+def rank_by_sanctions(merged: Merged, countries: Sequence[str]) -> DataFrame:
     """The sanctioned persons of some countries. Those with equally many share a `place`."""
+    is_country = (F.col("prop_type") == "country") & F.col("prop_value").isin(*countries)
+    needed = F.expr("prop IN ('name', 'entity') OR prop_type = 'name'") | is_country
     entities = materialize(
-        assemble(
-            statements,
-            countries=collect_sorted(value_typed("country"), F.col("prop_value").isin(*countries)),
-        ).where("schema_name = 'Sanction' OR (schema_name = 'Person' AND size(countries) > 0)")
+        merged.statements.where(needed)
+        .groupBy("entity_id")
+        .agg(
+            F.min(value_of("name")).alias("name"),
+            collect_sorted(value_typed("name")).alias("names"),
+            collect_sorted("prop_value", is_country).alias("countries"),
+            F.collect_set(value_of("entity")).alias("subjects"),
+        )
+        .join(merged.entities.where("schema_name IN ('Person', 'Sanction')"), "entity_id")
     )
     counts = (
-        statements.where("prop = 'entity'")
-        .join(entities.where("schema_name = 'Sanction'"), "entity_id", "left_semi")
-        .groupBy("prop_value")
-        .agg(F.count_distinct("entity_id"))
-        .toDF("entity_id", "sanctions")
-    )
-    persons = materialize(entities.where("schema_name = 'Person'").join(counts, "entity_id"))
-    names = (
-        statements.where("prop_type = 'name' OR prop = 'name'")
-        .join(persons, "entity_id", "left_semi")
+        entities.where("schema_name = 'Sanction'")
+        .select(F.explode("subjects").alias("entity_id"))
         .groupBy("entity_id")
-        .agg(F.min(value_of("name")), F.collect_set(value_typed("name")))
-        .toDF("entity_id", "name", "names")
+        .agg(F.count("*").alias("sanctions"))
     )
+    persons = entities.where("schema_name = 'Person' AND size(countries) > 0")
+    persons = persons.join(counts, "entity_id")
     # Places come from the histogram of the counts, of which n sanctions allow at most sqrt(2n).
     up_to_here = F.sum("count").over(Window.orderBy(F.desc("sanctions")))
     histogram = persons.groupBy("sanctions").count()
     places = histogram.select("sanctions", (up_to_here - F.col("count") + 1).alias("place"))
-    return (
-        persons.join(names, "entity_id", "left")
-        .join(places, "sanctions")
-        .select(
-            "entity_id",
-            F.coalesce("name", "schema_name").alias("caption"),
-            "countries",
-            as_list("names").alias("names"),
-            "sanctions",
-            "place",
-        )
-    )
+    caption = F.coalesce("name", "schema_name").alias("caption")
+    ranked = persons.join(places, "sanctions")
+    return ranked.select("entity_id", caption, "countries", "names", "sanctions", "place")
 
 
 def sanctions_of(entities: DataFrame, datasets: Sequence[str], **values: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskgraph.functions.core import union_all
 from riskgraph.functions.lists import collect_sorted, texts
 from riskgraph.functions.text import non_empty
-from riskgraph.operators.entities import assemble, find_clashes, value_of
+from riskgraph.operators.entities import Merged, assemble, value_of
 from riskgraph.operators.ordering import top
 from riskgraph.plans.workspace import Workspace
 from riskgraph.storage.scratch import materialize_measured
@@ -26,7 +26,7 @@ EXAMPLE_REQUESTS = (
 )
 
 
-def search_rows(statements: DataFrame) -> DataFrame:
+def search_rows(merged: Merged) -> DataFrame:
     """One row per entity. Spark computes only those of its columns that a search goes on to use."""
 
     def greatest(prop: str) -> Column:
@@ -52,8 +52,7 @@ def search_rows(statements: DataFrame) -> DataFrame:
         "source_url": greatest("sourceUrl"),
         "topics": collect_sorted(value_of("topics")),
     }
-    existing = statements.join(find_clashes(statements), "entity_id", "left_anti")
-    return assemble(existing, **columns).select("entity_id", "schema_name", *columns)
+    return assemble(merged.statements, **columns).select("entity_id", "schema_name", *columns)
 
 
 def _contains(column: str, text: str) -> Column:
@@ -147,7 +146,8 @@ def search_entities(
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Search the merged entities' names, aliases, ids and addresses for a text."""
-    return search(search_rows(Workspace(spark, data_dir).merged()), query, page, page_size)
+    rows = search_rows(Workspace(spark, data_dir).merged())
+    return search(rows, query, page, page_size)
 
 
 def faceted_search(

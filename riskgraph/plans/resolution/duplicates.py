@@ -12,6 +12,7 @@ from riskgraph.functions.schemata import compatible, is_a
 from riskgraph.functions.text import best_similarity, name_key, words
 from riskgraph.operators.blocking import build_index, entity_tokens, index_of
 from riskgraph.operators.entities import assemble, value_of, value_typed
+from riskgraph.operators.joins import join_by_key
 from riskgraph.operators.judgements import PAIR, judged_clusters, record, with_canonical_ends
 from riskgraph.operators.ordering import mark_most_frequent
 from riskgraph.operators.scoring import Scorer, by_rules, with_profiles
@@ -33,7 +34,9 @@ def _if_compatible(left: Column, right: Column) -> Column:
     return F.when(compatible(left, right), 1.0)
 
 
-def measure_recall(index: DataFrame, things: DataFrame, clusters: DataFrame, limit: int) -> DataFrame:
+def measure_recall(
+    index: DataFrame, things: DataFrame, clusters: DataFrame, limit: int
+) -> DataFrame:
     """How many known duplicates are among the `top` pairs of an index, and among `all` its pairs.
 
     The pairs of scope `all` are counted, not listed. Those within a cluster are counted the same
@@ -46,7 +49,7 @@ def measure_recall(index: DataFrame, things: DataFrame, clusters: DataFrame, lim
     blocks = kinds.groupBy("token").agg(
         F.sum("count").alias("holders"), F.collect_list(F.struct("kind", "count")).alias("kinds")
     )
-    clustered = materialize(clustered.join(blocks.where("holders > 1"), "token"))
+    clustered = materialize(join_by_key(clustered, blocks.where("holders > 1"), ["token"]))
     has_partner = F.exists(
         "kinds",
         lambda other: compatible("kind", other["kind"])
@@ -54,7 +57,9 @@ def measure_recall(index: DataFrame, things: DataFrame, clusters: DataFrame, lim
     )
     proposed, all_pairs, all_found = together(
         index.sparkSession,
-        lambda: materialize(with_canonical_ends(best_pairs(index, limit, _if_compatible), clusters)),
+        lambda: materialize(
+            with_canonical_ends(best_pairs(index, limit, _if_compatible), clusters)
+        ),
         lambda: count_pairs(index, compatible).first()["pairs"],
         lambda: count_pairs(clustered, compatible).first()["pairs"],
     )
@@ -169,7 +174,9 @@ def namesakes_by_country(statements: DataFrame) -> DataFrame:
         F.col("a.entity_id").alias("left_id"),
         F.col("b.entity_id").alias("right_id"),
         "schema_name",
-        best_similarity("a.labels", "b.labels").alias("score"),
+        F.when(F.expr("schema_name = 'Position'"), best_similarity("a.labels", "b.labels"))
+        .otherwise(best_similarity("a.labels", "b.labels", MIN_PERSON_SCORE))
+        .alias("score"),
     )
     return pairs.where(f"schema_name = 'Position' OR score > {MIN_PERSON_SCORE}D").distinct()
 
@@ -223,7 +230,7 @@ def xref_suggest_duplicates(
     `merge_above` are stored as merged instead.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    statements, judgements = ws.merged(external=True), ws.read("judgements")
+    statements, judgements = ws.canonical(external=True), ws.read("judgements")
     pairs = materialize(
         suggest_duplicates(
             statements,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskgraph.functions.core import constant, one_row
 from riskgraph.functions.lists import collect_sorted
 from riskgraph.functions.schemata import common_schema
-from riskgraph.operators.entities import assemble, facts_as_props, value_typed
+from riskgraph.operators.entities import assemble, facts_as_props, value_typed, without_clashes
 from riskgraph.operators.judgements import PAIR, live
 from riskgraph.operators.merge_history import sides_before
 from riskgraph.operators.scoring import Scorer, evidence, with_profiles
@@ -99,7 +99,7 @@ def cross_validate(judgements: DataFrame, statements: DataFrame) -> tuple[DataFr
     decisions = live(judgements, *DECIDED).where("left_id != right_id")
     fold = F.pmod(F.hash(F.least(*PAIR), F.greatest(*PAIR)), F.lit(FOLDS))
     examples, counts = materialize_measured(
-        with_profiles(decisions, statements).select(
+        with_profiles(decisions, without_clashes(statements)).select(
             "judgement_id",
             F.expr("verdict = 'positive' AS is_match"),
             fold.alias("fold"),
@@ -131,7 +131,9 @@ def cross_validate(judgements: DataFrame, statements: DataFrame) -> tuple[DataFr
 
 def accuracy(held_out: DataFrame) -> DataFrame:
     """One row of precision and recall at a probability of 0.5, and the area under the ROC curve."""
-    scored = held_out.selectExpr("probability AS rawPrediction", "CAST(is_match AS DOUBLE) AS label")
+    scored = held_out.selectExpr(
+        "probability AS rawPrediction", "CAST(is_match AS DOUBLE) AS label"
+    )
     area = BinaryClassificationEvaluator().evaluate(scored)
     found = "count_if(is_match AND probability > 0.5)"
     return held_out.agg(

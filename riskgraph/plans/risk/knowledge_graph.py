@@ -63,7 +63,9 @@ def _names_former_state(*props: str) -> Column:
 
 def public_offices(claims: DataFrame, lookups: Lookups) -> DataFrame:
     """The present-day posts that have a country, with the topics that their types give them."""
-    labels = as_list(_own_name_if(POSITION, IGNORED), lookups.results("position.topics", "node", None))
+    labels = as_list(
+        _own_name_if(POSITION, IGNORED), lookups.results("position.topics", "node", None)
+    )
     typed, countries = together(
         claims.sparkSession,
         lambda: inherited_labels(claims, labels),
@@ -77,7 +79,10 @@ def public_offices(claims: DataFrame, lookups: Lookups) -> DataFrame:
     offices = (
         typed.where(holds_any("labels", [POSITION]) & ~holds_any("labels", [IGNORED]))
         .join(facts.where("NOT is_former AND is_historic IS NOT TRUE"), "item_id")
-        .join(countries.groupBy("item_id").agg(collect_sorted("country").alias("countries")), "item_id")
+        .join(
+            countries.groupBy("item_id").agg(collect_sorted("country").alias("countries")),
+            "item_id",
+        )
         .withColumn("topics", F.array_except("labels", texts([POSITION, "role.pep"])))
     )
     for stronger, weaker in OVERRULED_TOPICS:
@@ -111,6 +116,8 @@ def classify_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return public_offices(ws.read("graph_claims"), ws.lookups)
 
 
-def eligible_persons(spark: SparkSession, data_dir: str, *, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def eligible_persons(
+    spark: SparkSession, data_dir: str, *, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
     """List the people in the knowledge graph who are real and could be alive or in office."""
     return real_persons(Workspace(spark, data_dir).read("graph_claims"), as_of)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskgraph.functions.lists import texts
 from riskgraph.functions.lookups import Lookups
+from riskgraph.operators.joins import join_by_key, keep_listed
 from riskgraph.operators.reachability import spread
 from riskgraph.plans.workspace import Workspace
 from riskgraph.storage.scratch import materialize, together
@@ -66,40 +67,46 @@ def item_countries(claims: DataFrame, lookups: Lookups) -> DataFrame:
         territories.withColumn("cost", F.lit(0)),
         handovers.selectExpr("next AS source", "node AS target", "0 AS step"),
     )
-    return countries.selectExpr("node AS item_id", "label AS country")
+    items = countries.where("NOT startswith(node, chr(0))")
+    return items.selectExpr("node AS item_id", "label AS country")
 
 
 def _tangles(steps: DataFrame) -> DataFrame:
     """Group nodes so that each cycle lies within one `tangle`.
 
-    A node's tangle is the smallest hash among the nodes that reach it. So a tangle is never larger
-    than the walk from one item, however many items lead to the same place.
+    The nodes of a cycle reach the same nodes and are reached by the same nodes, so they agree on
+    the smallest hash of either. Few others do, however many lead to or from the same place.
     """
-    passing = steps.join(steps.selectExpr("next AS node"), "node", "left_semi")
-    inner = passing.join(steps.selectExpr("node AS next"), "next", "left_semi")
-    coloured = spread(
-        inner.selectExpr("node", "'' AS label", "xxhash64(node) AS cost"),
-        inner.selectExpr("node AS source", "next AS target", "0 AS step"),
-    )
-    return coloured.selectExpr("node", "cost AS tangle")
+    passing = keep_listed(steps, steps.selectExpr("next AS node"), "node")
+    inner = keep_listed(passing, steps.selectExpr("node AS next"), "next")
+    both_ways = "stack(2, '>' || node, '>' || next, '<' || next, '<' || node) AS (source, target)"
+    edges = materialize(inner.selectExpr(both_ways, "0 AS step"))
+    own_hash = "xxhash64(substring(source, 2)) AS cost"
+    smallest = spread(edges.selectExpr("source AS node", "'' AS label", own_hash), edges)
+    tangle = F.expr("bit_xor(xxhash64(left(node, 1), cost)) AS tangle")
+    return materialize(smallest.groupBy(F.expr("substring(node, 2) AS node")).agg(tangle))
 
 
 def _handovers(steps: DataFrame, tangles: DataFrame) -> DataFrame:
     """For each node, the `next` nodes whose countries are its own. These links form no cycle."""
-    placed = steps.join(tangles, "node")
-    inside = placed.join(tangles.toDF("next", "tangle"), ["next", "tangle"], "left_semi")
+    inside = steps.join(tangles, "node").join(tangles.toDF("next", "tangle"), ["next", "tangle"])
     # A tangle can only hold a cycle if one of its steps goes up and one goes down in id order.
-    knotted = inside.groupBy("tangle").agg(
-        F.expr("bool_or(node < next) AND bool_or(node > next) AS may_cycle")
-    )
-    walked = materialize(
-        placed.join(knotted.where("may_cycle"), "tangle", "left_semi")
-        .groupBy("tangle")
-        .applyInArrow(_walk_tangle, "node string, next string")
+    may_cycle = F.expr("bool_or(node < next) AND bool_or(node > next) AS may_cycle")
+    knotted = inside.groupBy("tangle").agg(may_cycle).where("may_cycle")
+    inside = materialize(join_by_key(inside, knotted, ["tangle"], "left_semi"))
+
+    # A node's steps out of its tangle move behind one stand-in, so the walk sees just one of them.
+    members = inside.select("node", "tangle").distinct()
+    outside = materialize(
+        join_by_key(steps.join(inside, ["node", "next"], "left_anti"), members, ["node"], "left")
+        .withColumn("via", F.expr("IF(tangle IS NULL, node, chr(0) || node)"))
     )
-    best = steps.groupBy("node").agg(F.min("rank").alias("rank"))
-    first_choices = steps.join(best, ["node", "rank"]).select("node", "next")
-    return first_choices.join(walked, "node", "left_anti").unionByName(walked)
+    best = outside.groupBy("node", "via", "tangle").agg(F.min("rank").alias("rank"))
+    first_choices = join_by_key(outside, best, ["via", "rank"], "left_semi")
+    exits = best.where("tangle IS NOT NULL").withColumnRenamed("via", "next")
+    walks = inside.unionByName(exits).groupBy("tangle")
+    walked = walks.applyInArrow(_walk_tangle, "node string, next string")
+    return first_choices.selectExpr("via AS node", "next").unionByName(walked)
 
 
 def _walk_tangle(table: pa.Table) -> pa.Table:
@@ -108,8 +115,11 @@ def _walk_tangle(table: pa.Table) -> pa.Table:
         steps[row["node"]].append((row["next"], row["rank"][0] == 0))
     pairs = [(node, following) for node, own in steps.items() for following, _ in own]
     cyclic = _behind_cycles(pairs) & _behind_cycles([pair[::-1] for pair in pairs])
-    steps = {node: steps[node] for node in cyclic}
-    rows = [{"node": node, "next": end} for node in cyclic for end in _walk_out(node, steps)]
+    rows = [
+        {"node": node, "next": end}
+        for node in steps
+        for end in _walk_out(node, steps, cyclic if node in cyclic else set())
+    ]
     return pa.Table.from_pylist(rows, pa.schema({"node": pa.string(), "next": pa.string()}))
 
 
@@ -129,8 +139,8 @@ def _behind_cycles(pairs: list[tuple[str, str]]) -> set[str]:
     return set()
 
 
-def _walk_out(start: str, steps: Steps) -> set[str]:
-    """The nodes at which the walk from a start leaves the given steps."""
+def _walk_out(start: str, steps: Steps, within: set[str]) -> set[str]:
+    """The nodes at which the walk from a start first leaves a set of nodes."""
     # A node that led nowhere stays barred until the part of the path that blocked it is left.
     barred = {start: None}
     path = [(iter(steps[start]), set(), 0)]
@@ -144,7 +154,7 @@ def _walk_out(start: str, steps: Steps) -> set[str]:
             path[-1][1].update(found)
             while found and len(barred) > barred_before:
                 barred.popitem()
-        elif following not in steps:
+        elif following not in within:
             found.add(following)
         elif following not in barred:
             path.append((iter(steps[following]), set(), len(barred)))
@@ -155,4 +165,4 @@ def resolve_item_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each item's countries by walking up its jurisdictions and parent places."""
     ws = Workspace(spark, data_dir)
     claims = ws.read("graph_claims")
-    return item_countries(claims, ws.lookups).join(claims, "item_id", "left_semi")
+    return keep_listed(item_countries(claims, ws.lookups), claims, "item_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskgraph.clock import version_of
 from riskgraph.functions.lookups import Lookups
-from riskgraph.operators.entities import canonicalize
+from riskgraph.operators.entities import Merged, canonicalize, merge
 from riskgraph.operators.judgements import cluster_map
 from riskgraph.operators.statements import as_run
 from riskgraph.session import apply_defaults
@@ -89,12 +89,18 @@ class Workspace:
         current = runs.current(archive)
         return current if external else current.where("NOT is_external")
 
-    def merged(self, scope: str | None = None, external: bool = False) -> DataFrame:
+    def statements_and_clusters(
+        self, scope: str | None = None, external: bool = False
+    ) -> Sequence[DataFrame]:
+        return self.together(partial(self.statements, scope, external), lambda: self.clusters)
+
+    def canonical(self, scope: str | None = None, external: bool = False) -> DataFrame:
         """The current statements with all ids made canonical."""
-        statements, clusters = self.together(
-            partial(self.statements, scope, external), lambda: self.clusters
-        )
-        return canonicalize(statements, clusters)
+        return canonicalize(*self.statements_and_clusters(scope, external))
+
+    def merged(self, scope: str | None = None, external: bool = False) -> Merged:
+        """The merged entities of the current statements."""
+        return merge(*self.statements_and_clusters(scope, external))
 
     def release(self) -> DataFrame:
         """The entities of the latest release."""

@@ -15,12 +15,16 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Jobs have hundreds of stages and repeat many of them, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every Column operation makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session, leaving the master to spark-submit unless one is given."""
     builder = SparkSession.builder.appName("riskgraph")
     if master:

@@ -36,8 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, shared_dir(spark))
+def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
 
 
 @contextmanager
@@ -55,7 +55,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and return a scan of the result, in another session if one is given."""
     spark = reader or frame.sparkSession
-    folder = _scoped_folder.get() or _session_folder(spark)
+    folder = _scoped_folder.get() or _session_folder(spark, shared_dir(spark))
     path = f"{folder.path}/{uuid.uuid4().hex}"
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from riskgraph.storage.folders import Folder
 from riskgraph.storage.formats import reader, writer
+from riskgraph.storage.scratch import materialize
 
 COMMIT = "_COMMIT"
 
@@ -46,7 +47,9 @@ class _Loads:
         return f"load={max(numbers, default=0) + 1:08d}"
 
     def _commit(self, load: str, frame: DataFrame, **details: object) -> None:
-        self.folder.publish_json(f"{load}/{COMMIT}", {"schema": frame.schema.jsonValue(), **details})
+        self.folder.publish_json(
+            f"{load}/{COMMIT}", {"schema": frame.schema.jsonValue(), **details}
+        )
 
 
 class Table(_Loads):
@@ -75,7 +78,8 @@ class Table(_Loads):
     def upsert(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Replace the stored rows that have the keys of the given ones, and keep all others."""
         if self.exists():
-            rows = self.read().join(rows, list(keys), "left_anti").unionByName(rows)
+            rows = materialize(rows)
+            rows = rows.unionByName(self.read().join(rows, list(keys), "left_anti"))
         return self.write(rows)
 
 

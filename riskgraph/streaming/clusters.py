@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgraph.operators.components import connected_components, relabel
+from riskgraph.operators.components import connected_components
+from riskgraph.operators.joins import relabel
 from riskgraph.operators.judgements import PAIR, live
 from riskgraph.plans.workspace import Workspace
 from riskgraph.streaming.batches import follow

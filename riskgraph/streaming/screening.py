@@ -20,11 +20,12 @@ class NameScreen:
 
     def __init__(self, statements: DataFrame, cutoff: float = CUTOFF, limit: int = MATCHES):
         self.cutoff, self.limit = cutoff, limit
-        names = profiles(statements).selectExpr("entity_id AS candidate_id", "profile.name_keys")
+        postings = index_of(statements, types=["name"])
+        indexed = profiles(statements.where("prop_type = 'name'"), postings.select("entity_id"))
         self.index, self.names = together(
             statements.sparkSession,
-            lambda: ProbeIndex(index_of(statements, types=["name"]), CANDIDATES),
-            lambda: materialize(names),
+            lambda: ProbeIndex(postings, CANDIDATES),
+            lambda: materialize(indexed.selectExpr("entity_id candidate_id", "profile.name_keys")),
         )
 
     def matches(self, rows: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ class NameScreen:
         scored = candidates.join(self.names, "candidate_id").select(
             "subject_id",
             F.col("candidate_id").alias("match_id"),
-            best_similarity(F.array("subject_id"), "name_keys").alias("match_score"),
+            best_similarity(F.array("subject_id"), "name_keys", self.cutoff).alias("match_score"),
         )
         found = keyed.join(best_matches(scored, self.cutoff, self.limit), "subject_id")
         return found.select("row_id", "match_id", "match_score", "place")

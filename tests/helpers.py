@@ -44,7 +44,9 @@ def bag(rows):
 
 def assert_same_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
-    surplus, missing = (sorted(rows, key=repr)[:4] for rows in (actual - expected, expected - actual))
+    surplus, missing = (
+        sorted(rows, key=repr)[:4] for rows in (actual - expected, expected - actual)
+    )
     assert not (surplus or missing), f"surplus: {surplus}\nmissing: {missing}"
 
 

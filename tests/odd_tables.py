@@ -1,7 +1,7 @@
 """Small input tables full of awkward rows: nulls, blanks, repeats, clashes, cycles, broken files.
 
 All values are made up for the tests, including the account numbers and wallet addresses and the
-texts that are damaged on purpose. They are drawn from tiny vocabularies, so that they collide often.
+texts that are damaged on purpose. They come from tiny vocabularies, so that they often collide.
 """
 
 import io
@@ -15,14 +15,36 @@ from tests.helpers import JUNE, catalogued
 from tests.plain.base import EDGES
 
 NAMES = [
-    *(f"{given} {family}" for given in ("Dara", "Kraso", "Milo") for family in ("Velkran", "Orrin")),
+    *(
+        f"{given} {family}"
+        for given in ("Dara", "Kraso", "Milo")
+        for family in ("Velkran", "Orrin")
+    ),
     *("DARA VELKRAN", "Velkran, Dara", "Dara Velkram", " Milo\u00a0 Orrin\n", "Dara", "DARA"),
     *("Rene\u0301 Kral", "René Kral", "Straße Ltd", "ΟΔΟΣ Kra", "𝒜nna Kra", "Дара Велкран"),
-    *('Kra "Holding"; Ltd', "???", "", " ", "unknown", "aka Dara", "Mayor of the Town", "Kra " * 70),
+    *(
+        'Kra "Holding"; Ltd',
+        "???",
+        "",
+        " ",
+        "unknown",
+        "aka Dara",
+        "Mayor of the Town",
+        "Kra " * 70,
+    ),
 ]
 DATES = [
     *("1970", "1970-03", "1970-03-04", "1970-04-03", "1970-02-30", "1970-03-04T10:00:00", "1900"),
-    *("2010-05-06", "2020-07-02", "2020-07-03", "2025", "2025-07-01", "2030-01", "0000-00-00", "soon"),
+    *(
+        "2010-05-06",
+        "2020-07-02",
+        "2020-07-03",
+        "2025",
+        "2025-07-01",
+        "2030-01",
+        "0000-00-00",
+        "soon",
+    ),
 ]
 CODES = [
     *("XAZZ3CODKP17", "xazz 3codkp17", "XAZZ3CODKP18", "ZZZZ00ZZZZZN1GCNS165", "IMO 1234567", "--"),
@@ -46,7 +68,9 @@ VALUES = {
     "text": (["notes"], ['a "quoted",\nnote ', "x" * 300, "line\r\nbreak", "#1\\", "\rx", "\\N"]),
     "string": (["firstName", "position", "modifiedAt", "mmsi"], ["Dara", "DARA", " a;b "]),
 }
-THINGS = ["Person"] * 5 + ["Company"] * 4 + ["Position", "Position", "Security", "Vessel", "Address"]
+THINGS = ["Person"] * 5 + ["Company"] * 4 + [
+    "Position", "Position", "Security", "Vessel", "Address"
+]
 VAGUER = {"Person": ["LegalEntity"], "Company": ["Organization", "Asset"], "Vessel": ["Vehicle"]}
 SOURCES = ["xa_sanctions", "xb_sanctions", "xh_sanctions", "xa_companies", "xi_wanted", "xp_house"]
 HUB = "hub"
@@ -170,7 +194,10 @@ def _rules():
     names = ("lookup_name", "match_kind", "match_text", "results", "dataset", "new_prop")
     rows = [{"lowercase": True, **dict(zip(names, rule))} for rule in rules]
     rows.append({**rows[3], "match_text": "SHIP", "results": ["Airplane"], "lowercase": False})
-    return [{"rule_id": -number if number == len(rows) else number, **row} for number, row in enumerate(rows, 1)]
+    return [
+        {"rule_id": -number if number == len(rows) else number, **row}
+        for number, row in enumerate(rows, 1)
+    ]
 
 
 def _facts(dice, schema, ids):
@@ -182,12 +209,18 @@ def _facts(dice, schema, ids):
         posts = [key for key in ids if ids[key] == "Position"][:3]
         facts = [(source, "entity", dice.choice(firsts))]
         facts += [(target, "entity", dice.choice(posts if target == "post" else ends))]
-        extras = [(source, "entity", ends[0]), (target, "entity", ends[1]), ("endDate", "date", "2021")]
-        extras += [("endDate", "date", "2022"), ("role", "string", "x"), ("percentage", "string", "5")]
+        extras = [
+            (source, "entity", ends[0]), (target, "entity", ends[1]), ("endDate", "date", "2021")
+        ]
+        extras += [
+            ("endDate", "date", "2022"), ("role", "string", "x"), ("percentage", "string", "5")
+        ]
         extras += [("status", "string", status) for status in ("current", "ended")]
         return facts + dice.some(extras, 2) + dice.some([("startDate", "date", "2019")])
     if schema == "Sanction":
-        props = ["program", "reason", "authority", "startDate", "endDate", "listingDate", "programId"]
+        props = [
+            "program", "reason", "authority", "startDate", "endDate", "listingDate", "programId"
+        ]
         details = [(prop, "string", dice.choice(DATES)) for prop in dice.some(props, 5)]
         return [("entity", "entity", key) for key in ends[: dice.randint(1, 3)]] + details
     if schema in ("Passport", "Identification"):
@@ -195,7 +228,9 @@ def _facts(dice, schema, ids):
         return [("holder", "entity", ends[0]), number, ("country", "country", "xe")]
     kinds = ["name", "country", *dice.some([*VALUES, "name", "date", "topic", "topic"], 8)]
     facts = [(dice.choice(VALUES[kind][0]), kind, dice.choice(VALUES[kind][1])) for kind in kinds]
-    links = [(prop, "entity", dice.choice(ends)) for prop in dice.some(["issuer", "addressEntity"], 1)]
+    links = [
+        (prop, "entity", dice.choice(ends)) for prop in dice.some(["issuer", "addressEntity"], 1)
+    ]
     return facts + links + [("isin", "identifier", "XA1")] * (schema == "Security")
 
 
@@ -241,7 +276,12 @@ def _statements(dice, ids):
     add("xa_companies", "chain0", "Company", [("topics", "topic", "sanction")])
     for n in range(9):
         link = [("owner", "entity", f"chain{n}"), ("asset", "entity", f"chain{n % 8 + 1}")]
-        add("xa_companies", f"chain{n + 1}", "Company", [("uniqueEntityId", "identifier", f"U{n % 3}")])
+        add(
+            "xa_companies",
+            f"chain{n + 1}",
+            "Company",
+            [("uniqueEntityId", "identifier", f"U{n % 3}")],
+        )
         add("xa_companies", f"owns{n}", "Ownership", link)
     add("xa_companies", "own", "Ownership", [("owner", "entity", HUB), ("asset", "entity", HUB)])
     add("xa_companies", HUB, "Company", [("name", "name", "Hub Nominees")] * 200)
@@ -276,7 +316,10 @@ def _releases(dice, ids):
     schemata = ids | _others(dice, 150) | {"ü" * 128: "Airplane", "x" * 255: "PublicBody"}
     lists = [*SOURCES, *["xa_sanctions"] * 4, "xa_debarred", "xa_investment_ban", "other", None]
     for key, schema in schemata.items():
-        props = [{"prop": p, "vals": [v, *dice.some([v, None], 1)]} for p, _, v in _facts(dice, schema, ids)]
+        props = [
+            {"prop": p, "vals": [v, *dice.some([v, None], 1)]}
+            for p, _, v in _facts(dice, schema, ids)
+        ]
         props += dice.some([None, {"prop": None, "vals": ["x"]}, {"prop": "name", "vals": None}], 1)
         referents = dice.some([*dice.sample(sorted(ids), 3), None, key], 2)
         for day in (28, 29, 30):
@@ -317,8 +360,12 @@ def _positions(dice, ids):
 
 def _list_rows(dice):
     cells = {
-        "reference": ["1", "1a", " 01", "2", "2 b", "3", "000", "x9", "--", *map(str, range(4, 12))],
-        "entity_type": ["Person", " legal  person", "firm", "firms", "Ship", "SHIP", "nothing", " "],
+        "reference": [
+            "1", "1a", " 01", "2", "2 b", "3", "000", "x9", "--", *map(str, range(4, 12))
+        ],
+        "entity_type": [
+            "Person", " legal  person", "firm", "firms", "Ship", "SHIP", "nothing", " "
+        ],
         "full_name": NAMES,
         "first_name": ["Dara", "-"],
         "middle_name": ["E\u0301."],
@@ -342,7 +389,17 @@ def _list_rows(dice):
         "emails": ["a%40b.example./ c+d@e.example..,", "a%4@b,%C3%A9%20x,%FF", "."],
         "phones": ["(1) Tel: 1-2 EXTENSION 3 (2) fax 4/(9) 5", "extel, -", "t-el"],
         "amount": [
-            *("1,000", "1.000,5 tons", "-0.001", "-0", "007.00t", "6.999", "0.125 KG", "1,,0", "5."),
+            *(
+                "1,000",
+                "1.000,5 tons",
+                "-0.001",
+                "-0",
+                "007.00t",
+                "6.999",
+                "0.125 KG",
+                "1,,0",
+                "5.",
+            ),
             *("-9.995", "9" * 45 + ".995", "1 0", "12 m2", "0,005"),
         ],
         "programme": ["Under BESOR", "besor", "Other"],
@@ -354,7 +411,13 @@ def _list_rows(dice):
         "article_url": ["https://a.example/1", "https://a.example/2 "],
         "article_date": DATES,
     }
-    extra = [None, *({"heading": h, "cell": c} for h in ("A", " A ", "last_update", None) for c in ("x ", "b", " "))]
+    extra = [
+        None, *(
+            {"heading": h, "cell": c}
+            for h in ("A", " A ", "last_update", None)
+            for c in ("x ", "b", " ")
+        )
+    ]
     rows = [
         {
             "row_id": number,
@@ -420,7 +483,15 @@ def _claims(dice):
     places = [f"place{n}" for n in range(45)]
     classes = [f"class:{n}" for n in range(9)]
     markers = ["class:human", "class:position"] * 4 + ["class:fictional", "class:ignored"]
-    ups = ["country", "citizenship", "jurisdiction", "capital_of", "located_in", "located_in", "directs"]
+    ups = [
+        "country",
+        "citizenship",
+        "jurisdiction",
+        "capital_of",
+        "located_in",
+        "located_in",
+        "directs",
+    ]
     lands = ["land:xa", "land:xb", "land:old1", "dead end", None]
     claims = [("land:xa", "located_in", "land:xb")]
     for n, place in enumerate(places):
@@ -429,7 +500,9 @@ def _claims(dice):
     for kind in classes:
         claims += [(kind, "subclass_of", other) for other in dice.some(classes * 3 + markers, 2)]
     for item in (f"item{n}" for n in range(120)):
-        claims += [(item, "instance_of", kind) for kind in [*dice.some(classes, 2), dice.choice(markers)]]
+        claims += [
+            (item, "instance_of", kind) for kind in [*dice.some(classes, 2), dice.choice(markers)]
+        ]
         claims += [(item, prop, dice.choice(places + lands * 5)) for prop in dice.some(ups)]
         claims += [(item, "label", name) for name in dice.some(["b", "a", None])]
         for prop in dice.some(["birth_date", "birth_date", "death_date", "abolished"], 2):
@@ -437,7 +510,9 @@ def _claims(dice):
     dice.shuffle(claims)
     names = ("claim_id", "item_id", "prop", "claim_value", "ended_on")
     ends = [None] * 12 + ["2001"]
-    return dice.with_repeats([dict(zip(names, (n, *c, dice.choice(ends)))) for n, c in enumerate(claims)])
+    return dice.with_repeats(
+        [dict(zip(names, (n, *c, dice.choice(ends)))) for n, c in enumerate(claims)]
+    )
 
 
 def _register(dice):
@@ -445,7 +520,9 @@ def _register(dice):
 
     def person():
         countries = dice.maybe([], ["xa", "xa", None])
-        return dice.maybe({"id": dice.maybe("p1", "p2"), "name": dice.choice(NAMES), "countries": countries})
+        return dice.maybe(
+            {"id": dice.maybe("p1", "p2"), "name": dice.choice(NAMES), "countries": countries}
+        )
 
     def company():
         return dice.maybe({"id": "c1", "name": dice.maybe(*NAMES)})
@@ -512,16 +589,30 @@ def _nested_entry(dice):
 
     def act():
         url = dice.some([element("publicationUrl", " https://act.example/1?a&amp;b ")], 1)
-        return element("regulation", *url, programme=dice.maybe("A", " "), entryIntoForceDate=dice.maybe(*DATES))
+        return element(
+            "regulation",
+            *url,
+            programme=dice.maybe("A", " "),
+            entryIntoForceDate=dice.maybe(*DATES),
+        )
 
     return element(
         "sanctionEntity",
         *dice.some([element("subjectType", code=dice.maybe("person", "firm", "alien"))], 1),
         *dice.several(act),
-        *dice.several(lambda: element("nameAlias", remark(), wholeName=dice.maybe(*NAMES), strong=dice.maybe("true", " true", "false"))),
+        *dice.several(
+            lambda: element(
+                "nameAlias",
+                remark(),
+                wholeName=dice.maybe(*NAMES),
+                strong=dice.maybe("true", " true", "false"),
+            )
+        ),
         *dice.several(lambda: element("identification", number=dice.maybe(*CODES))),
         *dice.several(lambda: element("citizenship", country=dice.maybe("Both", "PINELIA", "x"))),
-        *dice.several(lambda: element("address", street=dice.maybe("1 Quay", ""), city=dice.maybe("Kil"))),
+        *dice.several(
+            lambda: element("address", street=dice.maybe("1 Quay", ""), city=dice.maybe("Kil"))
+        ),
         logicalId=dice.maybe("7", "8", " "),
         referenceNumber=dice.maybe("XT.1", "XT.2", "XT.3", "?"),
         designationDate=dice.maybe(*DATES),
@@ -540,37 +631,53 @@ def _linked_sections(dice):
         return element("party", *names, id=key(), type=dice.maybe(*"0011459"))
 
     def document():
-        return element("document", dice.choice([*CODES, ""]), party=key(), type=dice.maybe(*"22359"))
+        return element(
+            "document", dice.choice([*CODES, ""]), party=key(), type=dice.maybe(*"22359")
+        )
 
     def entry():
         return element("entry", party=key(), programme=dice.maybe(*"49"), date=dice.maybe(*DATES))
 
     sections = {"parties": party, "documents": document, "entries": entry}
-    return [element("codes", *codes), *(element(k, *dice.several(v, 12)) for k, v in sections.items())]
+    return [
+        element("codes", *codes), *(element(k, *dice.several(v, 12)) for k, v in sections.items())
+    ]
 
 
 def _target(dice):
     def spelling():
-        return element("spelling", dice.choice("xyz "), lang=dice.maybe("qaa"), script=dice.maybe("Cyrl"))
+        return element(
+            "spelling", dice.choice("xyz "), lang=dice.maybe("qaa"), script=dice.maybe("Cyrl")
+        )
 
     def piece():
         value = dice.some([element("value", dice.choice("ab "))], 1)
-        return element("piece", *value, *dice.several(spelling), order=dice.maybe("1", "02", "2", "10", "1.5"))
+        return element(
+            "piece", *value, *dice.several(spelling), order=dice.maybe("1", "02", "2", "10", "1.5")
+        )
 
     def period():
-        bounds = dice.choice([["1970-01-01"] * 2 + ["1970-12-31"] * 2, dice.choices([*DATES[:6], None], k=4)])
+        bounds = dice.choice(
+            [["1970-01-01"] * 2 + ["1970-12-31"] * 2, dice.choices([*DATES[:6], None], k=4)]
+        )
         return element("period", **dict(zip(["startFrom", "startTo", "endFrom", "endTo"], bounds)))
 
     def change():
         dates = {name: dice.maybe("2020", "2021-01-01", " ") for name in ("effective", "published")}
-        return element("modification", type=dice.maybe("listed", "de-listed", " de-listed"), **dates)
+        return element(
+            "modification", type=dice.maybe("listed", "de-listed", " de-listed"), **dates
+        )
 
     names = dice.several(lambda: element("name", *dice.several(piece, 4)), 2)
-    return element("target", *names, *dice.several(period, 2), *dice.several(change), id=dice.maybe(*"12345?"))
+    return element(
+        "target", *names, *dice.several(period, 2), *dice.several(change), id=dice.maybe(*"12345?")
+    )
 
 
 def _instrument(dice):
-    fields = {"Id": [*CODES[:3], "xazz3codkp17", "XS0000000009"], "FullNm": NAMES, "NtnlCcy": ["XAD", ""]}
+    fields = {
+        "Id": [*CODES[:3], "xazz3codkp17", "XS0000000009"], "FullNm": NAMES, "NtnlCcy": ["XAD", ""]
+    }
     general = (element(tag, escape(dice.choice(options))) for tag, options in fields.items())
     issuer = dice.some([element("Issr", dice.choice(["L1", " L2"]))], 1)
     return element("RefData", element("FinInstrmGnlAttrbts", *general), *issuer)
@@ -579,7 +686,9 @@ def _instrument(dice):
 def _archived_company(dice):
     def link(tag, **detail):
         start = dice.maybe("2024-01-20", "2024-13-01", "2023")
-        return element(tag, inn=dice.maybe("1", " "), name=dice.maybe("Dara", "Дара"), start=start, **detail)
+        return element(
+            tag, inn=dice.maybe("1", " "), name=dice.maybe("Dara", "Дара"), start=start, **detail
+        )
 
     return element(
         "Company",
@@ -593,14 +702,18 @@ def _archived_company(dice):
 
 def _feed_record(dice):
     def party():
-        return {f"describedBy{kind}Statement": dice.maybe("ST 1", "?") for kind in ("Person", "Entity")}
+        return {
+            f"describedBy{kind}Statement": dice.maybe("ST 1", "?") for kind in ("Person", "Entity")
+        }
 
     def interest():
         return {"type": dice.maybe("shares"), "startDate": dice.maybe(*DATES), "endDate": " 2020 "}
 
     return {
         "statementID": dice.maybe(*(f"ST {n}" for n in range(9)), "?", 12),
-        "statementType": dice.maybe("personStatement", "entityStatement", "ownershipOrControlStatement", "x"),
+        "statementType": dice.maybe(
+            "personStatement", "entityStatement", "ownershipOrControlStatement", "x"
+        ),
         "personType": dice.maybe("knownPerson", "knownPerson", "anonymousPerson"),
         "names": dice.several(lambda: dice.maybe({"fullName": dice.choice(NAMES)})),
         "name": dice.maybe(*NAMES),
@@ -609,7 +722,9 @@ def _feed_record(dice):
         "foundingDate": dice.maybe(*DATES),
         "nationalities": dice.maybe([{"code": "XA "}, {}]),
         "incorporatedInJurisdiction": dice.maybe({"code": "XB"}),
-        "identifiers": [{"schemeName": name, "id": 7} for name in dice.some(["Trade Register", "Counter", "x"])],
+        "identifiers": [
+            {"schemeName": name, "id": 7} for name in dice.some(["Trade Register", "Counter", "x"])
+        ],
         "interestedParty": dice.maybe(party()),
         "subject": party(),
         "interests": dice.several(interest),
@@ -623,7 +738,9 @@ def _control_record(dice):
         "name": dice.maybe(*NAMES),
         "ceased_on": dice.maybe("2020-01-01", " "),
     }
-    return {"company_number": dice.maybe("01", "02", "1", "77"), "data": dice.maybe(data, data, data)}
+    return {
+        "company_number": dice.maybe("01", "02", "1", "77"), "data": dice.maybe(data, data, data)
+    }
 
 
 def _json_lines(dice, make):
@@ -640,12 +757,16 @@ def _csv_text(dice, header, cells):
 def _notice(dice):
     cells = ["<td>a&nbsp;&amp; b</td>", "<td> ", '<td><a name="x">n</a><a href="/2">m</a></td>']
     cells += ['<td><b><a href="/1?a&amp;b">Dara</a></b><!-- x --></td>']
-    lasts = [f'<td rowspan="{n}">span {n}</td>' for n in (2, 3, "many", 999999999)] + [""] * 5 + cells
+    lasts = (
+        [f'<td rowspan="{n}">span {n}</td>' for n in (2, 3, "many", 999999999)] + [""] * 5 + cells
+    )
     rows = [
-        f"<tr>{dice.choice(cells)}{dice.choice(cells * 3 + [''])}{dice.choice(lasts)}{dice.choice(['</tr>', ''])}"
+        "<tr>" + "".join(map(dice.choice, [cells, cells * 3 + [""], lasts, ["</tr>", ""]]))
         for _ in range(12)
     ]
-    head = '<table><tr><th>No.</th><th> Name of\n<i>party</i><th>?</th></tr><tr><td colspan="3">Part'
+    head = (
+        '<table><tr><th>No.</th><th> Name of\n<i>party</i><th>?</th></tr><tr><td colspan="3">Part'
+    )
     return f"<h1>Notices</h1>{head}{''.join(rows)}</table><table><tr><td>second</table>"
 
 
@@ -668,14 +789,21 @@ def _files(dice):
         "xx_linked_xml": {"{}.xml": lambda: _document(dice, _linked_sections(dice))},
         "xu_targets_xml": {"{}.xml": lambda: records(_target)},
         "xy_notices": {"{}.html": lambda: _notice(dice)},
-        "xz_sheets": {"{}.csv": lambda: _csv_text(dice, '"A\ntitle"\nNr.,Land,,?\n,,of it', [texts] * 4)},
+        "xz_sheets": {
+            "{}.csv": lambda: _csv_text(dice, '"A\ntitle"\nNr.,Land,,?\n,,of it', [texts] * 4)
+        },
         "xv_company_dump": {
-            "{}/companies.csv": lambda: _csv_text(dice, companies, [texts, numbers, founded, texts, texts]),
-            "{}/isins.csv": lambda: _csv_text(dice, "ISIN,CompanyNumber", [CODES, [*numbers, "77", "88"]]),
+            "{}/companies.csv": lambda: _csv_text(
+                dice, companies, [texts, numbers, founded, texts, texts]
+            ),
+            "{}/isins.csv": lambda: _csv_text(
+                dice, "ISIN,CompanyNumber", [CODES, [*numbers, "77", "88"]]
+            ),
             "{}/control.jsonl": lambda: _json_lines(dice, _control_record),
         },
         "zz_instrument_feed": {
-            f"F_{day}_{{}}.zip": lambda: archive(_instrument) for day in ("20250621", "20250628", "99999999")
+            f"F_{day}_{{}}.zip": lambda: archive(_instrument)
+            for day in ("20250621", "20250628", "99999999")
         },
         "xw_register_dump": {
             f"{day}/{{}}.zip": lambda: archive(_archived_company)
@@ -689,7 +817,9 @@ def _files(dice):
             damaged = [None, whole[: len(whole) // 2], whole + whole[-9:], whole[:0]]
             for n, content in enumerate([make(), make(), make(), *damaged]):
                 fetches += [(dataset, url.format(n), JUNE[2], content)]
-            fetches += [(dataset, url.format(0), JUNE[1], make()), (dataset, url.format(1), JUNE[2], make())]
+            fetches += [
+                (dataset, url.format(0), JUNE[1], make()), (dataset, url.format(1), JUNE[2], make())
+            ]
     for body in ("<p>A b</p>", "<p>A b</p>", None, "<i>a<!-- > x -->B</i", "<p>A c</p>"):
         fetches.append(("xy_notices", "changing.html", JUNE[3], body))
     return [

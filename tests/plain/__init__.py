@@ -1,4 +1,4 @@
 """Each job once more, in plain Python and by brute force, sharing no code with the library.
 
-A function here has the name of its job, takes the `Tables` and yields the rows that the job returns.
+A function here has the name of its job, takes the `Tables` and yields the job's rows.
 """

@@ -310,7 +310,9 @@ def upsert_positions(t):
         post: (p.caption, listed(p.countries), listed(p.topics), p.is_pep, "kept")
         for post, p in _curated(t).items()
     }
-    for post, r in {r.post: r for r in sorted(_terms(t), key=lambda r: r.term_id) if r.post}.items():
+    for post, r in {
+        r.post: r for r in sorted(_terms(t), key=lambda r: r.term_id) if r.post
+    }.items():
         fresh = (r.position_name, listed([r.country]))
         if post not in state:
             state[post] = (*fresh, listed(r.position_topics), True, "inserted")

@@ -213,13 +213,17 @@ def target_delta(t):
 
 def coverage_gap(t):
     for e, country, sanctions in _Release(t).home_targets():
-        details = (listed(v for s in sanctions for v in s.get(p)) for p in ("program", "listingDate"))
+        details = (
+            listed(v for s in sanctions for v in s.get(p)) for p in ("program", "listingDate")
+        )
         if "xb_sanctions" not in e.datasets:
             yield e.id, country, e.schema, e.caption, e.get("birthDate"), e.get("notes"), *details
 
 
 def list_targets(t):
-    rows = [(e, s, country) for e, country, sanctions in _Release(t).home_targets() for s in sanctions]
+    rows = [
+        (e, s, country) for e, country, sanctions in _Release(t).home_targets() for s in sanctions
+    ]
     rows.sort(key=lambda row: (row[0].id, row[1].id, row[2]))
     rows.sort(key=lambda row: row[1].first_seen or datetime.min, reverse=True)
     for place, (e, s, country) in enumerate(rows, 1):
@@ -234,7 +238,9 @@ def sanction_timeline(t):
         is_active = (start is None or start <= NOW) and (end is None or end >= NOW)
         details = s.get("authority"), s.get("program"), start, end, is_active
         for e in filter(None, map(r.graph.get, s.get("entity"))):
-            yield from ((s.id, e.id, country, e.caption, *details) for country in e.typed("country"))
+            yield from (
+                (s.id, e.id, country, e.caption, *details) for country in e.typed("country")
+            )
 
 
 def new_listings(t):

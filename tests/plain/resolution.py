@@ -65,7 +65,9 @@ def apply_bulk_merges(t):
 
     requests = [j for j in t.live("no_judgement") if j.score is not None and 0.9 <= j.score <= 1]
     trial = connected(requests)
-    crossed = [j for j in t.live("negative") if is_within(trial, j) and not is_within(t.clusters, j)]
+    crossed = [
+        j for j in t.live("negative") if is_within(trial, j) and not is_within(t.clusters, j)
+    ]
     blocked = {trial(j.left_id) for j in crossed}
     final = connected([j for j in requests if trial(j.left_id) not in blocked])
     for j in requests:
@@ -211,7 +213,10 @@ def blocking_recall(t):
     for scope, proposed in (("top", pairs[:10_000]), ("all", pairs)):
         found = [pair[:2] for pair in proposed if t.clusters(pair[0]) == t.clusters(pair[1])]
         ends = len({key for pair in found for key in pair})
-        ratios = (part / whole if whole else None for part, whole in ((ends, len(things)), (len(found), true_pairs)))
+        ratios = (
+            part / whole if whole else None
+            for part, whole in ((ends, len(things)), (len(found), true_pairs))
+        )
         yield scope, len(things), true_pairs, len(proposed), len(found), ends, *ratios
 
 
@@ -223,7 +228,11 @@ def match_within_country(t):
     graph = entities(t.current(external=True))
     fillers = set("of and for in the a an at on by with from".split())
     for schema in ("Person", "Position"):
-        own = {e.id: set(words(" ".join(e.keys))) - fillers for e in graph.values() if e.schema == schema}
+        own = {
+            e.id: set(words(" ".join(e.keys))) - fillers
+            for e in graph.values()
+            if e.schema == schema
+        }
         holders = Counter(word for spoken in own.values() for word in spoken)
         stops = set(sorted(holders, key=lambda word: (-holders[word], word))[: len(holders) // 100])
         for b, a in combinations(map(graph.get, sorted(own)), 2):
@@ -272,7 +281,9 @@ def screen_subjects(t):
 def enrich_from_registers(t):
     def is_past(e):
         born, died = (greatest(map(iso, e.get(prop))) for prop in ("birthDate", "deathDate"))
-        return e.schema == "Person" and ((born or "9") < "1915-07-29" or (died or "9") < "2020-07-02")
+        return e.schema == "Person" and (
+            (born or "9") < "1915-07-29" or (died or "9") < "2020-07-02"
+        )
 
     registers = entities(t.current("registers"))
     near, denied, found = neighbours(registers), t.judged("negative"), set()
@@ -316,7 +327,9 @@ def replay_judged_pairs(t):
     for j in sorted(decisions, key=lambda j: nulls_last(j.created_at, j.judgement_id)):
         sides = [listed(so_far.members(end) & graph.keys()) for end in (j.left_id, j.right_id)]
         if all(side and common_schema({graph[key].schema for key in side}) for side in sides):
-            names = (listed(name for key in side for name in graph[key].typed("name")) for side in sides)
+            names = (
+                listed(name for key in side for name in graph[key].typed("name")) for side in sides
+            )
             yield j.judgement_id, j.verdict == "positive", *sides, *names
         if j.verdict == "positive":
             so_far.join(j.left_id, j.right_id)

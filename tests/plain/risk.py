@@ -66,7 +66,9 @@ def label_pep_influence(t):
     for term in (e for e in graph.values() if e.schema == "Occupancy"):
         status = term.get("status")
         standing = "past" if "ended" in status else "current" if "current" in status else None
-        for person, post in product(peps & set(term.get("holder")), graph.keys() & term.get("post")):
+        for person, post in product(
+            peps & set(term.get("holder")), graph.keys() & term.get("post")
+        ):
             for topic in {topic for row in posts[post] for topic in row.topics} & levels.keys():
                 standings.setdefault((person, topic), set()).add(standing or "unknown status")
     for (person, topic), found in standings.items():
@@ -86,7 +88,9 @@ class _Graph:
         return [c.claim_value for c in claims if c.claim_value is not None]
 
     def types(self, item):
-        return set(reachable(self.values(item, "instance_of"), lambda c: self.values(c, "subclass_of")))
+        return set(
+            reachable(self.values(item, "instance_of"), lambda c: self.values(c, "subclass_of"))
+        )
 
     def countries(self, item, path=()):
         def walks(*props):

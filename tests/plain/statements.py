@@ -24,7 +24,9 @@ from tests.plain.base import (
 
 
 def _type_rules(t):
-    return [(s, t.rule(f"type.{s.prop_type}", s.prop_value, s.dataset)) for s in t.current(None, True)]
+    return [
+        (s, t.rule(f"type.{s.prop_type}", s.prop_value, s.dataset)) for s in t.current(None, True)
+    ]
 
 
 def patch_statements(t):
@@ -65,7 +67,9 @@ def _cleaned(schema, kind, value):
 
 def clean_statements(t):
     rows = t.current(external=True)
-    for key in {(s.dataset, s.entity_id, s.schema_name, s.prop, s.prop_type, s.prop_value) for s in rows}:
+    for key in {
+        (s.dataset, s.entity_id, s.schema_name, s.prop, s.prop_type, s.prop_value) for s in rows
+    }:
         _, _, schema, _, kind, raw = key
         value = _cleaned(schema, kind, raw) or None
         outcome = "rejected" if value is None else "same" if value == raw else "changed"
@@ -101,7 +105,9 @@ def is_isin(code):
 def _is_inn(code):
     def fits(n):
         weights = [3, 7, 2, 4, 10, 3, 5, 9, 4, 6, 8][-n:]
-        return sum(int(digit) * weight for digit, weight in zip(code, weights)) % 11 % 10 == int(code[n])
+        return sum(
+            int(digit) * weight for digit, weight in zip(code, weights)
+        ) % 11 % 10 == int(code[n])
 
     return all(map(fits, [9] if len(code) == 10 else [10, 11]))
 
@@ -119,7 +125,9 @@ def validate_identifiers(t):
         "ogrnCode": (r"\d{13}", lambda code: int(code[:12]) % 11 % 10 == int(code[12])),
         "innCode": (r"\d{10}|\d{12}", _is_inn),
     }
-    for prop, raw in {(s.prop, s.prop_value) for s in t.current(external=True) if s.prop in schemes}:
+    for prop, raw in {
+        (s.prop, s.prop_value) for s in t.current(external=True) if s.prop in schemes
+    }:
         code, (shape, check) = regex.sub("[^A-Z0-9]", "", raw.upper()), schemes[prop]
         yield prop, raw, code, bool(regex.fullmatch(shape, code) and check(code))
 
@@ -127,10 +135,16 @@ def validate_identifiers(t):
 def _redundant(entity):
     removed = {}
     if entity.is_a("LegalEntity"):
-        weak = {alias.lower() for alias in entity.get("weakAlias") if len(alias) < 15 or " " not in alias}
+        weak = {
+            alias.lower()
+            for alias in entity.get("weakAlias")
+            if len(alias) < 15 or " " not in alias
+        }
         keeps_a_name = any(name.lower() not in weak for name in entity.get("name"))
         for prop in ["alias"] + ["name"] * keeps_a_name:
-            removed |= {(prop, value): "weak" for value in entity.get(prop) if value.lower() in weak}
+            removed |= {
+                (prop, value): "weak" for value in entity.get(prop) if value.lower() in weak
+            }
         for prop in ("name", "alias", "weakAlias", "firstName", "middleName", "lastName"):
             left = [value for value in entity.get(prop) if (prop, value) not in removed]
             for a, b in product(left, left):
@@ -217,7 +231,9 @@ def release_entity_delta(t):
     earlier = Clusters(
         (j.left_id, j.right_id)
         for j in t.judgements
-        if j.verdict == "positive" and (j.created_at or then) <= then < (j.deleted_at or datetime.max)
+        if j.verdict == "positive" and (j.created_at or then) <= then < (
+            j.deleted_at or datetime.max
+        )
     )
     for dataset, runs in t.runs.items():
         for change in _changes(contents(runs[-2:-1], earlier), contents(runs[-1:], t.clusters)):
@@ -229,7 +245,10 @@ def stream_release_deltas(t):
         before = {}
         for run_at, rows in runs:
             present = grouped((s for s in rows if not s.is_external), lambda s: s.entity_id)
-            after = {k: {(s.schema_name, s.prop, s.prop_value) for s in own} for k, own in present.items()}
+            after = {
+                k: {(s.schema_name, s.prop, s.prop_value) for s in own}
+                for k, own in present.items()
+            }
             yield from ((dataset, run_at, *change) for change in _changes(before, after))
             before = after
 
@@ -252,7 +271,9 @@ def check_assertions(t):
     for dataset in t.runs.keys() & t.catalog.keys():
         graph = t.own_entities(dataset).values()
         things = [e for e in graph if e.is_a("Thing")]
-        stated = [vars(a).values() if a else [None] * 5 for a in t.catalog[dataset].assertions or ()]
+        stated = [
+            vars(a).values() if a else [None] * 5 for a in t.catalog[dataset].assertions or ()
+        ]
         for number, assertion in enumerate([("min", "things", None, None, 1), *stated]):
             bound, metric, subject, prop, threshold = assertion
             actual = {
@@ -260,7 +281,8 @@ def check_assertions(t):
                 "countries": len({country for e in things for country in e.typed("country")}),
                 "schema_entities": sum(e.schema == subject for e in things) or None,
                 "country_entities": sum(subject in e.typed("country") for e in things) or None,
-                "entities_with_prop": sum(e.schema == subject for e in graph if e.get(prop)) or None,
+                "entities_with_prop": sum(e.schema == subject for e in graph if e.get(prop))
+                or None,
             }.get(metric)
             outcome = "abort" if bound == "min" else "warn"
             if None not in (actual, threshold):
@@ -280,7 +302,14 @@ def run_dataset_release(t):
         elif dataset in failed:
             yield dataset, run_at, "failed", None, None, None
         else:
-            yield dataset, run_at, "published", len(graph), sum(e.is_target for e in graph), len(stated)
+            yield (
+                dataset,
+                run_at,
+                "published",
+                len(graph),
+                sum(e.is_target for e in graph),
+                len(stated),
+            )
 
 
 def release_catalog(t):
@@ -300,7 +329,9 @@ def expand_collections(t):
 
 def most_sanctioned(t):
     graph = t.merged()
-    counts = Counter(key for e in graph.values() if e.schema == "Sanction" for key in e.get("entity"))
+    counts = Counter(
+        key for e in graph.values() if e.schema == "Sanction" for key in e.get("entity")
+    )
     persons = [
         (e, countries)
         for e in graph.values()
@@ -309,11 +340,15 @@ def most_sanctioned(t):
     ]
     for e, countries in persons:
         place = 1 + sum(counts[other.id] > counts[e.id] for other, _ in persons)
-        yield e.id, (e.get("name") or [e.schema])[0], countries, e.typed("name"), counts[e.id], place
+        yield (
+            e.id, (e.get("name") or [e.schema])[0], countries, e.typed("name"), counts[e.id], place
+        )
 
 
 def source_conflicts(t):
-    births = grouped((s for s in t.current() if s.prop == "birthDate"), lambda s: t.clusters(s.entity_id))
+    births = grouped(
+        (s for s in t.current() if s.prop == "birthDate"), lambda s: t.clusters(s.entity_id)
+    )
     for key, rows in births.items():
         for (left, a), (right, b) in product({(s.dataset, s.prop_value) for s in rows}, repeat=2):
             if left < right and a != b:
@@ -342,7 +377,9 @@ def _by_name(t):
 
 
 def search_entities(t):
-    hits = [row for row in _by_name(t) if any("kra" in (row[i] or "").lower() for i in (0, 3, 4, 11))]
+    hits = [
+        row for row in _by_name(t) if any("kra" in (row[i] or "").lower() for i in (0, 3, 4, 11))
+    ]
     for place, row in enumerate(hits[10:20], 11):
         yield row[0], place, row[1], row[3], row[4], len(hits)
 

@@ -107,7 +107,9 @@ def test_countries_within_a_cycle_depend_on_where_the_walk_starts(spark):
         ("f", "country", "e"),
     ]
     claims = [(number, *step, None) for number, step in enumerate(steps)]
-    rules = [Rule(0, None, "territory", "match", f"land:{c}", False, [c], None) for c in ("xa", "xb")]
+    rules = [
+        Rule(0, None, "territory", "match", f"land:{c}", False, [c], None) for c in ("xa", "xb")
+    ]
     found = item_countries(spark.createDataFrame(claims, SCHEMAS["graph_claims"]), Lookups(rules))
     assert_same_rows(
         found.where("item_id NOT LIKE 'land:%'"),

@@ -78,17 +78,27 @@ def test_releases_are_published_whole_or_not_at_all(spark, tmp_path, out, monkey
 
     for _ in range(2):
         outcomes = run_dataset_release(spark, data_dir, out).select("dataset", "status")
-        assert_same_rows(outcomes, [("good", "published"), ("shrunk", "failed"), ("off", "disabled")])
+        assert_same_rows(
+            outcomes, [("good", "published"), ("shrunk", "failed"), ("off", "disabled")]
+        )
         assert archive.history() == {"good": [old, new], "shrunk": [old]}
         delta = archive.files("delta").read([("good", new)])
         assert_same_rows(
             delta.select("entity_id", "op", "entity.first_seen", "entity.last_change"),
-            [("a", "MOD", JUNE[23], JUNE[30]), ("b", "DEL", None, None), ("s", "ADD", JUNE[30], JUNE[30])],
+            [
+                ("a", "MOD", JUNE[23], JUNE[30]),
+                ("b", "DEL", None, None),
+                ("s", "ADD", JUNE[30], JUNE[30]),
+            ],
         )
     for name in EXPORT_FORMATS:
-        assert set(archive.files(name).partitions()) == {("good", old), ("good", new), ("shrunk", old)}
+        assert set(archive.files(name).partitions()) == {
+            ("good", old), ("good", new), ("shrunk", old)
+        }
     issues = archive.files("issues").read().select("scope", "level", "code")
-    assert_same_rows(issues, [("good", "warning", "dangling"), ("shrunk", "error", "assertion_failed")])
+    assert_same_rows(
+        issues, [("good", "warning", "dangling"), ("shrunk", "error", "assertion_failed")]
+    )
     served = serving_table(archive.ws).read().where("prop = 'id'")
     assert sorted(row.entity_id for row in served.collect()) == ["a", "c", "d", "s"]
 
@@ -109,7 +119,9 @@ def test_loading_runs_in_turn_replaces_each_dataset_alone(spark, tmp_path, out):
     write_table(data_dir, "statements", rows, part=1)
 
     def load(**options):
-        return sorted(row.entity_id for row in load_statement_table(spark, data_dir, out, **options).collect())
+        return sorted(
+            row.entity_id for row in load_statement_table(spark, data_dir, out, **options).collect()
+        )
 
     assert load(datasets=["one"]) == ["b"]
     assert load(external=True) == ["c", "x"]
@@ -134,7 +146,9 @@ def test_each_change_is_written_with_its_entity(spark, odd_dir, out, job, name):
 
 
 def test_refreshing_one_scope_keeps_the_other_search_rows(spark, tmp_path, out):
-    rows = stated("a", "Person", "one", 23, name="Old") + stated("b", "Person", "two", 23, name="Kept")
+    rows = stated("a", "Person", "one", 23, name="Old") + stated(
+        "b", "Person", "two", 23, name="Kept"
+    )
     data_dir = write_tables(tmp_path, statements=rows)
     refresh_search_table(spark, data_dir, out)
     write_table(data_dir, "statements", stated("a", "Person", "one"), part=1)
@@ -149,7 +163,13 @@ def test_an_exported_entity_file_imports_to_the_same_values(spark, odd_dir, out)
     imported = import_entity_files(spark, odd_dir, out, files=files).where("prop != 'id'")
     assert_same_rows(
         imported.select("entity_id", "prop", "prop_value"),
-        [(e.entity_id, prop, value) for e in exported for prop, vals in e.props for value in vals if value],
+        [
+            (e.entity_id, prop, value)
+            for e in exported
+            for prop, vals in e.props
+            for value in vals
+            if value
+        ],
     )
 
 
@@ -184,22 +204,40 @@ def test_linkage_files_type_every_name_identifier_and_pointer(spark, odd_dir, ou
     assert len(written) == len(records) and any(row.DATES and row.COUNTRIES for row in written)
     for row in written:
         record = records[row.RECORD_ID]
-        codes = {value for entry in row.IDENTIFIERS for key, value in entry.items() if "NUMBER" in key}
-        pointers = {entry["REL_POINTER_KEY"] for entry in row.RELATIONSHIPS if "REL_POINTER_ROLE" in entry}
+        codes = {
+            value for entry in row.IDENTIFIERS for key, value in entry.items() if "NUMBER" in key
+        }
+        pointers = {
+            entry["REL_POINTER_KEY"] for entry in row.RELATIONSHIPS if "REL_POINTER_ROLE" in entry
+        }
         assert (sorted(codes), sorted(pointers)) == (record.identifiers, record.pointers)
-        assert [name["NAME_TYPE"] for name in row.NAMES] == ["PRIMARY"] + ["ALIAS"] * len(record.alias_names)
+        assert [
+            name["NAME_TYPE"] for name in row.NAMES
+        ] == ["PRIMARY"] + ["ALIAS"] * len(record.alias_names)
 
 
 def test_a_custom_layout_gets_as_many_columns_as_the_data_needs(spark, odd_dir):
-    fields = {"a name": {"props": ["name", "alias"], "spread": "columns"}, "kind": {"expression": "array(schema_name)"}}
+    fields = {
+        "a name": {"props": ["name", "alias"], "spread": "columns"},
+        "kind": {"expression": "array(schema_name)"},
+    }
     rows = export_flat_rows(spark, odd_dir, layout={"schemata": ["Vehicle"], "fields": fields})
-    names = {e: e.get("name", "alias") for e in Tables(odd_dir).release().values() if e.is_a("Vehicle")}
+    names = {
+        e: e.get("name", "alias") for e in Tables(odd_dir).release().values() if e.is_a("Vehicle")
+    }
     width = max(map(len, names.values()))
-    assert_same_rows(rows, [(e.id, 1, *(own + [""] * width)[:width], e.schema) for e, own in names.items()])
+    assert_same_rows(
+        rows, [(e.id, 1, *(own + [""] * width)[:width], e.schema) for e, own in names.items()]
+    )
 
 
 def test_other_links_can_be_traversed(spark, odd_dir):
-    walk = {"start_schema": "Company", "link_schema": "Ownership", "from_prop": "asset", "to_prop": "owner"}
+    walk = {
+        "start_schema": "Company",
+        "link_schema": "Ownership",
+        "from_prop": "asset",
+        "to_prop": "owner",
+    }
     paths = traverse_positions_held(spark, odd_dir, shown={"shares": "percentage"}, **walk)
     release = Tables(odd_dir).release()
     whole = paths.where("owner_id IS NOT NULL").collect()
