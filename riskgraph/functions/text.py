@@ -80,6 +80,12 @@ def split_on(text: ColumnOrName, separators: Sequence[str]) -> Column:
     return all_present(F.split(text, "|".join(map(re.escape, separators))))
 
 
+def trigrams(text: ColumnOrName) -> Column:
+    """The distinct runs of three characters within the words of a text, counting their edges."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit(r"(?=(.\S.))."), 1))
+
+
 def similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
     """One minus the edit distance over the longer length, to six decimals."""
     longer = F.greatest(F.length(left), F.length(right), F.lit(1))

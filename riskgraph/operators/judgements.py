@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgraph.functions.core import timestamp, union_all
 from riskgraph.operators.components import connected_components
 from riskgraph.operators.joins import drop_listed, relabel
+from riskgraph.operators.ordering import with_unused_ids
 
 PAIR = ["left_id", "right_id"]
 
-# New judgements are numbered in this many lanes at once, so that no task numbers them all.
-NUMBERING_LANES = 1_024
-
 
 def live(judgements: DataFrame, *verdicts: str) -> DataFrame:
     """The judgements with one of some verdicts that are not deleted and have both ends."""
@@ -41,7 +39,7 @@ def with_canonical_ends(judgements: DataFrame, clusters: DataFrame) -> DataFrame
     return relabel(judgements, clusters, "right_id", into="right_canonical")
 
 
-def ordered_pair(left: str = "left_id", right: str = "right_id") -> list:
+def ordered_pair(left: str = "left_id", right: str = "right_id") -> list[Column]:
     """A pair's ends in their fixed order, the greater id as left_id."""
     return [F.greatest(left, right).alias("left_id"), F.least(left, right).alias("right_id")]
 
@@ -59,14 +57,6 @@ def soft_delete(judgements: DataFrame, retracted: DataFrame, as_of: str) -> Data
     return marked.withColumn("deleted_at", F.coalesce("deleted_at", "_at")).drop("_at")
 
 
-def append(judgements: DataFrame, decisions: DataFrame, decided_by: str, as_of: str) -> DataFrame:
-    """Add rows of left_id, right_id, verdict and perhaps score under unused, repeatable ids."""
-    added = with_unused_ids(decisions, judgements, "judgement_id", PAIR).withColumns(
-        {"decided_by": F.lit(decided_by), "created_at": timestamp(as_of)}
-    )
-    return union_all(judgements, added)
-
-
 def record(judgements: DataFrame, decisions: DataFrame, decided_by: str, as_of: str) -> DataFrame:
     """Upsert merges and suggestions, given as left_id, right_id, verdict and score.
 
@@ -82,20 +72,13 @@ def record(judgements: DataFrame, decisions: DataFrame, decided_by: str, as_of:
     )
     fresh = drop_listed(decisions, settled, *PAIR)
     superseded = stored.join(fresh, PAIR, "left_semi")
-    return append(soft_delete(judgements, superseded, as_of), fresh, decided_by, as_of)
+    added = with_unused_ids(fresh, judgements, "judgement_id", PAIR).withColumns(
+        {"decided_by": F.lit(decided_by), "created_at": timestamp(as_of)}
+    )
+    return union_all(soft_delete(judgements, superseded, as_of), added)
 
 
 def merges(pairs: DataFrame) -> DataFrame:
     """A frame of two id columns as positive decisions."""
     decided = pairs.toDF(*PAIR).where("left_id != right_id")
     return decided.selectExpr(*PAIR, "'positive' AS verdict", "CAST(NULL AS DOUBLE) AS score")
-
-
-def with_unused_ids(
-    rows: DataFrame, stored: DataFrame, id_column: str, key: list[str]
-) -> DataFrame:
-    """Give rows ids above all stored ones. The same rows always get the same ids."""
-    highest = stored.agg(F.max(id_column)).first()[0] or 0
-    lane = F.pmod(F.xxhash64(*key), F.lit(NUMBERING_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint")
-    return rows.withColumn(id_column, (place - 1) * NUMBERING_LANES + lane + (highest + 1))

@@ -21,6 +21,9 @@ BLOCK = "_block"
 PRUNED_BY_SPARK = 1_000
 SALTS = 128
 
+# New rows are numbered in this many lanes at once, so that no task numbers them all.
+NUMBERING_LANES = 1_024
+
 
 def split_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
@@ -114,6 +117,16 @@ def top(rows: DataFrame, order: Sequence[ColumnOrName], limit: int, into: str) -
     return rows.orderBy(*order).limit(limit).withColumn(into, place)
 
 
+def with_unused_ids(
+    rows: DataFrame, stored: DataFrame, id_column: str, key: Sequence[str]
+) -> DataFrame:
+    """Give rows ids above all stored ones. The same rows always get the same ids."""
+    highest = stored.agg(F.max(id_column)).first()[0] or 0
+    lane = F.pmod(F.xxhash64(*key), F.lit(NUMBERING_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint")
+    return rows.withColumn(id_column, (place - 1) * NUMBERING_LANES + lane + (highest + 1))
+
+
 def mark_most_frequent(counts: DataFrame, group: str, item: str, per_mille: Column) -> DataFrame:
     """Add `is_stop` for the share of each group's items that have the most `holders`.
 

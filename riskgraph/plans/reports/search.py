@@ -16,6 +16,7 @@ from riskgraph.operators.ordering import top
 from riskgraph.plans.workspace import Workspace
 from riskgraph.storage.scratch import materialize_measured
 
+TABLE = "search"
 PAGE_SIZE = 10
 
 SEARCHED_COLUMNS = ("name", "alias", "entity_id", "address")
@@ -129,40 +130,48 @@ def facet_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _rows_to_search(ws: Workspace) -> DataFrame:
+    """The search table in the output folder; without one, its rows are built on the fly."""
+    table = ws.table(TABLE)
+    return table.read() if table.exists() else search_rows(ws.merged())
+
+
 def refresh_search_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scope: str | None = None
 ) -> DataFrame:
     """Upsert the search rows of all datasets, or of one scope, into the stored search table."""
     ws = Workspace(spark, data_dir, output_dir)
-    return ws.table("search").upsert(search_rows(ws.merged(scope)), "entity_id")
+    return ws.table(TABLE).upsert(search_rows(ws.merged(scope)), "entity_id")
 
 
 def search_entities(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     query: str = " Kra ",
     page: int = 2,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Search the merged entities' names, aliases, ids and addresses for a text."""
-    rows = search_rows(Workspace(spark, data_dir).merged())
+    rows = _rows_to_search(Workspace(spark, data_dir, output_dir))
     return search(rows, query, page, page_size)
 
 
 def faceted_search(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     requests: Sequence[Mapping[str, Any]] = EXAMPLE_REQUESTS,
     page: int = 1,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Search by name with schema and dataset filters, dropping the latter if it leaves nothing."""
-    rows = search_rows(Workspace(spark, data_dir).merged())
+    rows = _rows_to_search(Workspace(spark, data_dir, output_dir))
     return filtered_search(rows, requests, page, page_size)
 
 
-def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_facets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the merged entities by each of the values that a search can be filtered on."""
-    return facet_counts(search_rows(Workspace(spark, data_dir).merged()))
+    return facet_counts(_rows_to_search(Workspace(spark, data_dir, output_dir)))

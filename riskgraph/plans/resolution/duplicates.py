@@ -12,8 +12,8 @@ from riskgraph.functions.schemata import compatible, is_a
 from riskgraph.functions.text import best_similarity, name_key, words
 from riskgraph.operators.blocking import build_index, entity_tokens, index_of
 from riskgraph.operators.entities import assemble, value_of, value_typed
-from riskgraph.operators.joins import join_by_key
-from riskgraph.operators.judgements import PAIR, judged_clusters, record, with_canonical_ends
+from riskgraph.operators.joins import join_by_key, keep_listed
+from riskgraph.operators.judgements import PAIR, judged_clusters, with_canonical_ends
 from riskgraph.operators.ordering import mark_most_frequent
 from riskgraph.operators.scoring import Scorer, by_rules, with_profiles
 from riskgraph.operators.tiling import matching_pairs
@@ -23,6 +23,8 @@ from riskgraph.storage.scratch import materialize, together
 
 SUGGESTIONS = 10_000
 
+SIDES = ("left", "right")
+
 # Words that never tell two names apart, and the share of the others that is too common to do so.
 FILLER_WORDS = ("of", "and", "for", "in", "the", "a", "an", "at", "on", "by", "with", "from")
 COMMON_WORDS_PER_MILLE = 10
@@ -136,6 +138,18 @@ def suggest_duplicates(
     )
 
 
+def contested_entities(suggestions: DataFrame, denials: DataFrame) -> DataFrame:
+    """Each entity_id that is suggested for both sides of a pair that is known to differ."""
+    matches = suggestions.selectExpr(
+        "stack(2, left_id, right_id, right_id, left_id) AS (entity_id, match_id)", "match_score"
+    )
+    left, right = (matches.toDF("entity_id", f"{side}_id", f"{side}_score") for side in SIDES)
+    # Starting from the denials never pairs up the many matches of a common name.
+    denials = keep_listed(denials.where("left_id != right_id"), right, "right_id")
+    contested = denials.join(left, "left_id").join(right, ["entity_id", "right_id"])
+    return contested.select("entity_id", *PAIR, "left_score", "right_score")
+
+
 def namesakes_by_country(statements: DataFrame) -> DataFrame:
     """Persons, and posts, that share a country and a telling word of their names."""
     entities = materialize(
@@ -248,10 +262,30 @@ def xref_suggest_duplicates(
         F.when(is_sure, "positive").otherwise("no_judgement").alias("verdict"),
         F.col("match_score").alias("score"),
     )
-    ws.table("judgements").write(record(judgements, decisions, "xref", as_of))
+    ws.record_decisions(decisions, "xref", as_of)
     return pairs
 
 
+def conflicting_matches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.7,
+    limit: int = SUGGESTIONS,
+    scorer: Scorer = by_rules,
+) -> DataFrame:
+    """Find entities whose best suggestions can't all be right, before anything is merged in bulk.
+
+    Such an entity scores at least `threshold` with two others that a negative decision keeps apart.
+    """
+    ws = Workspace(spark, data_dir)
+    statements, judgements = ws.canonical(external=True), ws.read("judgements")
+    barred = materialize(judged_clusters(judgements, ws.clusters, "negative", "unsure"))
+    suggestions = materialize(suggest_duplicates(statements, barred, limit=limit, scorer=scorer))
+    likely = suggestions.where(F.col("match_score") >= threshold)
+    return contested_entities(likely, judged_clusters(judgements, ws.clusters, "negative"))
+
+
 def match_within_country(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -259,5 +293,5 @@ def match_within_country(
     ws = Workspace(spark, data_dir, output_dir)
     pairs = materialize(namesakes_by_country(ws.statements(external=True)))
     decisions = pairs.selectExpr(*PAIR, "'no_judgement' AS verdict", "score")
-    ws.table("judgements").write(record(ws.read("judgements"), decisions, "namesakes", as_of))
+    ws.record_decisions(decisions, "namesakes", as_of)
     return pairs

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskgraph.clock import version_of
 from riskgraph.functions.lookups import Lookups
 from riskgraph.operators.entities import Merged, canonicalize, merge
-from riskgraph.operators.judgements import cluster_map
+from riskgraph.operators.judgements import cluster_map, record
 from riskgraph.operators.statements import as_run
 from riskgraph.session import apply_defaults
 from riskgraph.sources import runs
@@ -25,6 +25,8 @@ from riskgraph.storage.tables import PartitionedTable, Table
 
 RUN = ("dataset", "version")
 
+CLUSTERS = "clusters"
+
 
 class Ingested(NamedTuple):
     """What reading a source gives: the job's own result, its statements and its issues."""
@@ -70,18 +72,34 @@ class Workspace:
 
         The stored map is reused if it was made from the judgements as they are now.
         """
-        stored = self.cluster_table
-        if stored.exists() and stored.fingerprint() == self.judgements_fingerprint():
-            return stored.read().select("entity_id", "canonical_id")
-        return cluster_map(self.read("judgements"))
-
-    @property
-    def cluster_table(self) -> Table:
-        return self.table("clusters")
+        stored = self._if_current(self.table(CLUSTERS))
+        if stored is None:
+            return cluster_map(self.read("judgements"))
+        return stored.select("entity_id", "canonical_id")
 
+    @cached_property
     def judgements_fingerprint(self) -> str:
-        judgements = self.read("judgements")
-        return str(judgements.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0])
+        """A text that changes whenever the input judgements do."""
+        checksum = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
+        return str(self.read("judgements").agg(checksum).first()[0])
+
+    def _if_current(self, table: Table) -> DataFrame | None:
+        is_current = table.exists() and table.fingerprint() == self.judgements_fingerprint
+        return table.read() if is_current else None
+
+    def revise_judgements(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write the next version of the stored copy of the judgements.
+
+        The changes of several jobs add up in the copy. It starts afresh once the input has changed.
+        """
+        table = self.table("judgements")
+        stored = self._if_current(table)
+        revised = change(self.read("judgements") if stored is None else stored)
+        return table.write(revised, self.judgements_fingerprint)
+
+    def record_decisions(self, decisions: DataFrame, decided_by: str, as_of: str) -> DataFrame:
+        """Upsert merges or suggestions into the stored copy of the judgements."""
+        return self.revise_judgements(lambda stored: record(stored, decisions, decided_by, as_of))
 
     def statements(self, scope: str | None = None, external: bool = False) -> DataFrame:
         """The current statements of all datasets, or of one dataset or collection."""

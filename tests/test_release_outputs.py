@@ -155,6 +155,7 @@ def test_refreshing_one_scope_keeps_the_other_search_rows(spark, tmp_path, out):
     table = refresh_search_table(spark, data_dir, out, scope="one")
     assert_same_rows(table.select("entity_id", "name"), [("a", None), ("b", "Kept")])
     assert search_entities(spark, data_dir, query=" ", page=1).isEmpty()
+    assert search_entities(spark, f"{data_dir}/unread", out, query="KEP", page=1).count() == 1
 
 
 def test_an_exported_entity_file_imports_to_the_same_values(spark, odd_dir, out):
