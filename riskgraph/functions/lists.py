@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskgraph.functions.core import ColumnOrName, as_column, constant
+from riskgraph.functions.core import ColumnOrName, as_column, constant, let
 
 
 def or_empty(values: ColumnOrName) -> Column:
@@ -37,16 +37,18 @@ def holds_any(values: ColumnOrName, wanted: Iterable[str]) -> Column:
     return F.coalesce(F.arrays_overlap(values, texts(wanted)), F.lit(False))
 
 
-def distinct_by(values: ColumnOrName, key: Callable[[Column], Column]) -> Column:
-    """Keep the smallest of the values of a list that have an equal key."""
+def first_per_key(entries: ColumnOrName) -> Column:
+    """Sort an array of structs whose first field is `key`, and keep the first for each key."""
 
-    def firsts(keyed: Column) -> Column:
-        kept = F.filter(
-            keyed, lambda entry, i: ~entry["key"].eqNullSafe(F.get(keyed, i - 1)["key"])
+    def firsts(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda entry, i: (i == 0) | (entry["key"] != F.get(ordered, i - 1)["key"])
         )
-        return kept["value"]
 
-    keyed = F.transform(
-        values, lambda value: F.struct(key(value).alias("key"), value.alias("value"))
-    )
-    return F.sort_array(F.flatten(F.transform(F.array(F.sort_array(keyed)), firsts)))
+    return let(F.sort_array(F.filter(entries, lambda entry: entry["key"].isNotNull())), firsts)
+
+
+def distinct_by(values: ColumnOrName, key: Callable[[Column], Column]) -> Column:
+    """Keep the smallest of the values of a list that have an equal key."""
+    keyed = F.transform(values, lambda one: F.struct(key(one).alias("key"), one.alias("value")))
+    return F.sort_array(first_per_key(keyed)["value"])

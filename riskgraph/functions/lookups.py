@@ -6,6 +6,7 @@ lookup needs no join and does not care how often a value repeats.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -111,5 +112,6 @@ def _first_fit(kind: str, patterns: dict[str, int], text: Column) -> Column:
     if kind == "contains":
         entries = F.map_entries(constant(patterns, "map<string, int>"))
         fitting = F.filter(entries, lambda entry: F.contains(text, entry["key"]))
-        return F.array_min(fitting["value"])
+        # Most texts contain none of the patterns, which one search can tell.
+        return F.when(text.rlike("|".join(map(re.escape, patterns))), F.array_min(fitting["value"]))
     return F.coalesce(*(F.when(text.rlike(regex), rank) for regex, rank in patterns.items()))

@@ -38,6 +38,7 @@ FIELDS = {
 }
 
 TOKEN_LENGTH = 40
+WORDED_TYPES = ("name", "identifier", "address")
 
 # Props that many unrelated entities share by design.
 UNMATCHABLE_PROPS = ("programId",)
@@ -89,7 +90,7 @@ def tokenize(values: DataFrame, *keep: str) -> DataFrame:
     token = F.substring(F.concat(prefix, "text"), 1, TOKEN_LENGTH)
     return (
         values.where(F.col("prop_type").isin(*by_type))
-        .withColumn("words", words("prop_value"))
+        .withColumn("words", F.when(F.col("prop_type").isin(*WORDED_TYPES), words("prop_value")))
         .select(*keep, F.explode(texts).alias("field", "texts"))
         .select(*keep, "field", F.explode("texts").alias("text"))
         .where("text IS NOT NULL")

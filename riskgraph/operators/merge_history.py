@@ -23,7 +23,7 @@ from riskgraph.operators.joins import join_by_key, keep_listed, relabel
 from riskgraph.operators.ordering import with_position
 from riskgraph.storage.scratch import materialize, materialize_measured
 
-STEPS_PER_TASK = 200_000
+STEPS_PER_TASK = 250_000
 BATCH_ROWS = 2_000
 
 _SIDES = pa.schema(

@@ -35,5 +35,5 @@ def matching_pairs(
     tile = [*keys, "tile_a", "tile_b"]
     # The work lies in the comparisons, not the bytes, so the partitions must not be coalesced.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = firsts.repartition(tasks, *tile).join(seconds.hint("shuffle_hash"), tile)
+    pairs = firsts.repartition(tasks, *tile).join(seconds.hint("merge"), tile)
     return pairs.where(keep).select(*keys, "a", "b")

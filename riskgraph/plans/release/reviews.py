@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 KEY = ["dataset", "review_key"]
 MAX_KEY_LENGTH = 255
-CHUNK_ENTRIES = 2_000
+CHUNK_ENTRIES = 256
 
 REVISION_TYPE = """struct<is_accepted: boolean, crawler_version: int, source_value: string,
     source_slug: string, extraction: array<string>, created_at: timestamp_ntz>"""
@@ -78,18 +78,15 @@ def _chunks(review_log: DataFrame, chunk_entries: int) -> DataFrame:
         as_list("extraction"),
         "logged_at",
     ).cast(REVISION_TYPE)
-    entries = (
-        review_log.where("log_kind IN ('extracted', 'accepted')")
-        .select(
-            "dataset",
-            review_key("key_text").alias("review_key"),
-            "logged_at",
-            "log_id",
-            F.when(F.col("log_kind") == "extracted", revision).alias("revision"),
-        )
-        .where("review_key IS NOT NULL")
+    entries = review_log.where("log_kind IN ('extracted', 'accepted')").select(
+        "dataset",
+        review_key("key_text").alias("review_key"),
+        "logged_at",
+        "log_id",
+        F.when(F.col("log_kind") == "extracted", revision).alias("revision"),
     )
-    numbered = with_position(entries.distinct(), KEY, ["logged_at", "log_id"], "place")
+    entries = materialize(entries.distinct()).where("review_key IS NOT NULL")
+    numbered = with_position(entries, KEY, ["logged_at", "log_id"], "place")
     return numbered.groupBy(*KEY, F.expr(f"(place - 1) DIV {chunk_entries} AS chunk")).agg(
         F.sort_array(F.collect_list(F.struct("place", "revision"))).alias("entries"),
         F.max("revision.created_at").alias("last_seen"),

@@ -11,6 +11,7 @@ from riskgraph.clock import DEFAULT_AS_OF
 from riskgraph.functions.core import timestamp
 from riskgraph.functions.lists import as_list, collect_sorted, holds_any, texts
 from riskgraph.functions.props import is_target, prop_values, typed_values
+from riskgraph.ontology import lineage
 from riskgraph.operators.entities import Merged, value_of, value_typed
 from riskgraph.operators.ordering import with_position
 from riskgraph.plans.workspace import Workspace
@@ -26,8 +27,9 @@ def rank_by_sanctions(merged: Merged, countries: Sequence[str]) -> DataFrame:
     """The sanctioned persons of some countries. Those with equally many share a `place`."""
     is_country = (F.col("prop_type") == "country") & F.col("prop_value").isin(*countries)
     needed = F.expr("prop IN ('name', 'entity') OR prop_type = 'name'") | is_country
+    may_count = F.col("schema_name").isin("Sanction", *sorted(lineage("Person")))
     entities = materialize(
-        merged.statements.where(needed)
+        merged.statements.where(may_count & needed)
         .groupBy("entity_id")
         .agg(
             F.min(value_of("name")).alias("name"),

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph.functions.core import constant, one_row
-from riskgraph.functions.lists import collect_sorted
+from riskgraph.functions.lists import as_list, collect_sorted
 from riskgraph.functions.schemata import common_schema
 from riskgraph.operators.entities import assemble, facts_as_props, value_typed, without_clashes
+from riskgraph.operators.joins import join_by_key, keep_listed
 from riskgraph.operators.judgements import PAIR, live
 from riskgraph.operators.merge_history import sides_before
 from riskgraph.operators.scoring import Scorer, evidence, with_profiles
@@ -59,16 +60,20 @@ def judged_pairs(judgements: DataFrame, statements: DataFrame) -> DataFrame:
     members = materialize(assemble(statements).where("schema_name != 'Address'"))
     sides = materialize(sides_before(decisions, members))
     whole = sides.groupBy("judgement_id").agg(F.expr("min(side) != max(side) AS has_both"))
-    facts = statements.select("entity_id", "schema_name", "prop", "prop_type", "prop_value")
+    described = assemble(
+        keep_listed(statements, sides, "entity_id"),
+        names=F.collect_set(value_typed("name")),
+        facts=F.collect_set(F.expr("IF(prop = 'id', NULL, struct(prop, prop_value))")),
+    )
+    sides = sides.join(whole.where("has_both"), "judgement_id", "left_semi")
     entities = (
-        sides.join(whole.where("has_both"), "judgement_id", "left_semi")
-        .join(facts.distinct(), "entity_id")
+        join_by_key(sides, described, ["entity_id"])
+        .repartition("judgement_id")
         .groupBy("judgement_id", "side")
         .agg(
             collect_sorted("entity_id").alias("members"),
-            collect_sorted(value_typed("name")).alias("names"),
             collect_sorted("schema_name").alias("declared"),
-            collect_sorted(F.struct("prop", "prop_value"), F.expr("prop != 'id'")).alias("facts"),
+            *(as_list(F.flatten(F.collect_list(name))).alias(name) for name in ("names", "facts")),
         )
     )
     entity = F.struct(

@@ -1,9 +1,14 @@
-"""Fetched files, and the line-based formats they come in. These are all parsed inside the JVM."""
+"""Fetched files, and the CSV and JSON lines in them, which are parsed inside the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import io
+import tarfile
+import zipfile
+from collections.abc import Callable, Iterator
+from typing import IO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +29,46 @@ _STRICT_JSON = {
 
 def read_folder(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """The files under a path or glob in the shape of the `source_files` table."""
-    is_zip = F.endswith(F.lower("path"), F.lit(".zip"))
+    is_archive = F.col("path").rlike(r"(?i)\.(zip|tar|tgz|tar\.gz)$")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.lit(dataset).alias("dataset"),
         F.col("path").alias("url"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-        F.when(~is_zip, F.col("content").cast("string")).alias("body"),
-        F.when(is_zip, F.col("content")).alias("zip_bytes"),
+        F.when(~is_archive, F.col("content").cast("string")).alias("body"),
+        F.when(is_archive, F.col("content")).alias("zip_bytes"),
     )
 
 
+def unpack_archives(files: DataFrame, suffix: str, encoding: str = "utf-8") -> DataFrame:
+    """The members of ZIP or tar archives whose names have some ending, as text files.
+
+    A member keeps its archive's file_id, and its url goes on from the archive's. A broken archive
+    fails the job.
+    """
+
+    def members(content: bytes) -> Iterator[tuple[str, IO[bytes] | None]]:
+        if zipfile.is_zipfile(io.BytesIO(content)):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                yield from ((name, archive.open(name)) for name in archive.namelist())
+        else:
+            with tarfile.open(fileobj=io.BytesIO(content)) as archive:
+                yield from ((member.name, archive.extractfile(member)) for member in archive)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                for name, member in members(file.pop("zip_bytes")):
+                    if member and name.lower().endswith(suffix):
+                        text = {
+                            "url": f"{file['url']}/{name}", "body": member.read().decode(encoding)
+                        }
+                        yield pa.RecordBatch.from_pylist([file | text], batch.schema)
+
+    return files.where("zip_bytes IS NOT NULL").mapInArrow(unpack, files.schema)
+
+
 def latest_files(files: DataFrame, dataset: str) -> DataFrame:
     """The last fetch of each url of a dataset.
 
@@ -62,7 +95,9 @@ def json_lines(files: DataFrame, schema: str) -> DataFrame:
 
 def split_csv_records(body: ColumnOrName) -> Column:
     """The records of a CSV text, empty ones too. Line breaks within quotes end no record."""
-    return F.regexp_extract_all(F.ltrim(body, F.lit("﻿")), F.lit(_RECORD), 1)
+    return F.regexp_extract_all(
+        F.regexp_replace(body, "^\N{BYTE ORDER MARK}", ""), F.lit(_RECORD), 1
+    )
 
 
 def split_csv_cells(record: ColumnOrName) -> Column:

@@ -20,35 +20,17 @@ NAMES = [
         for given in ("Dara", "Kraso", "Milo")
         for family in ("Velkran", "Orrin")
     ),
-    *("DARA VELKRAN", "Velkran, Dara", "Dara Velkram", " Milo\u00a0 Orrin\n", "Dara", "DARA"),
-    *("Rene\u0301 Kral", "René Kral", "Straße Ltd", "ΟΔΟΣ Kra", "𝒜nna Kra", "Дара Велкран"),
-    *(
-        'Kra "Holding"; Ltd',
-        "???",
-        "",
-        " ",
-        "unknown",
-        "aka Dara",
-        "Mayor of the Town",
-        "Kra " * 70,
-    ),
+    "DARA VELKRAN", "Velkran, Dara", "Dara Velkram", " Milo\u00a0 Orrin\n", "Dara", "DARA",
+    "Rene\u0301 Kral", "René Kral", "Straße Ltd", "ΟΔΟΣ Kra", "𝒜nna Kra", "Дара Велкран",
+    'Kra "Holding"; Ltd', "???", "", " ", "unknown", "aka Dara", "Mayor of the Town", "Kra " * 70,
 ]
 DATES = [
-    *("1970", "1970-03", "1970-03-04", "1970-04-03", "1970-02-30", "1970-03-04T10:00:00", "1900"),
-    *(
-        "2010-05-06",
-        "2020-07-02",
-        "2020-07-03",
-        "2025",
-        "2025-07-01",
-        "2030-01",
-        "0000-00-00",
-        "soon",
-    ),
+    "1970", "1970-03", "1970-03-04", "1970-04-03", "1970-02-30", "1970-03-04T10:00:00", "1900",
+    "2010-05-06", "2020-07-02", "2020-07-03", "2025", "2025-07-01", "2030-01", "0000-00-00", "soon",
 ]
 CODES = [
-    *("XAZZ3CODKP17", "xazz 3codkp17", "XAZZ3CODKP18", "ZZZZ00ZZZZZN1GCNS165", "IMO 1234567", "--"),
-    *("1234568", "0017390415", "006344046068", "9903173617271", "XA58 0000 0000 0000 1", "ß1"),
+    "XAZZ3CODKP17", "xazz 3codkp17", "XAZZ3CODKP18", "ZZZZ00ZZZZZN1GCNS165", "IMO 1234567", "--",
+    "1234568", "0017390415", "006344046068", "9903173617271", "XA58 0000 0000 0000 1", "ß1",
 ]
 TOPICS = ["sanction"] * 3 + ["role.pep"] * 3 + ["sanction.linked", "role.rca", "corp.public", ""]
 POST_TOPICS = ["gov.national", "gov.head", "gov.state", "gov.muni", "gov.igo", "role.diplo", None]
@@ -68,9 +50,7 @@ VALUES = {
     "text": (["notes"], ['a "quoted",\nnote ', "x" * 300, "line\r\nbreak", "#1\\", "\rx", "\\N"]),
     "string": (["firstName", "position", "modifiedAt", "mmsi"], ["Dara", "DARA", " a;b "]),
 }
-THINGS = ["Person"] * 5 + ["Company"] * 4 + [
-    "Position", "Position", "Security", "Vessel", "Address"
-]
+THINGS = ["Person"] * 5 + ["Company"] * 4 + ["Position"] * 2 + ["Security", "Vessel", "Address"]
 VAGUER = {"Person": ["LegalEntity"], "Company": ["Organization", "Asset"], "Vessel": ["Vehicle"]}
 SOURCES = ["xa_sanctions", "xb_sanctions", "xh_sanctions", "xa_companies", "xi_wanted", "xp_house"]
 HUB = "hub"
@@ -372,13 +352,13 @@ def _list_rows(dice):
         "last_name": ["Orrin", " "],
         "aliases": ["Dara; ;12;Milo  O", ";"],
         "parties": [
-            *("A B, Ltd., C D, inc,", "Orrin, Milo", "A, B and C, LP, D", "A and B", "A AND B"),
-            *("A & B", "A + B, C", "A, Incas,, B", "Band, Sand, Jr", ",", "X, IIIé, Y"),
+            "A B, Ltd., C D, inc,", "Orrin, Milo", "A, B and C, LP, D", "A and B", "A AND B",
+            "A & B", "A + B, C", "A, Incas,, B", "Band, Sand, Jr", ",", "X, IIIé, Y",
         ],
         "birth_date": [
             *DATES,
-            *("2. März 2023", "May 1990", "31 may 1990", "Foo 1990", "4.3.1970", "4/3.1970"),
-            *("1970-3-4", "31.02.1970", "44876", "3999", "4000", "100001", "1799 or 1801, 2100"),
+            "2. März 2023", "May 1990", "31 may 1990", "Foo 1990", "4.3.1970", "4/3.1970",
+            "1970-3-4", "31.02.1970", "44876", "3999", "4000", "100001", "1799 or 1801, 2100",
         ],
         "country": ["Pinelia", "Alpine (a) x (b); both", "Nowhere/PINELIA;", "?", "()"],
         "street": ["1 Harbour Quay", "1 HARBOUR quay.", "-"],
@@ -389,18 +369,8 @@ def _list_rows(dice):
         "emails": ["a%40b.example./ c+d@e.example..,", "a%4@b,%C3%A9%20x,%FF", "."],
         "phones": ["(1) Tel: 1-2 EXTENSION 3 (2) fax 4/(9) 5", "extel, -", "t-el"],
         "amount": [
-            *(
-                "1,000",
-                "1.000,5 tons",
-                "-0.001",
-                "-0",
-                "007.00t",
-                "6.999",
-                "0.125 KG",
-                "1,,0",
-                "5.",
-            ),
-            *("-9.995", "9" * 45 + ".995", "1 0", "12 m2", "0,005"),
+            "1,000", "1.000,5 tons", "-0.001", "-0", "007.00t", "6.999", "0.125 KG", "1,,0", "5.",
+            "-9.995", "9" * 45 + ".995", "1 0", "12 m2", "0,005",
         ],
         "programme": ["Under BESOR", "besor", "Other"],
         "start_date": DATES,

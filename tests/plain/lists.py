@@ -226,7 +226,7 @@ def normalize_numbers(t):
 def _contacts(r):
     found = set()
     for piece in regex.split("[/,]", r.emails or ""):
-        if not regex.search("%(?![0-9a-fA-F]{2})", piece) and "�" not in unquote(piece):
+        if not regex.search("%(?![0-9a-fA-F]{2})", piece) and "\ufffd" not in unquote(piece):
             piece = unquote(piece)
         found.add(("email", squash(piece).rstrip(".")))
     for piece in regex.split(r"[,/]|\([1-8]\)", r.phones or ""):
@@ -310,9 +310,8 @@ def upsert_positions(t):
         post: (p.caption, listed(p.countries), listed(p.topics), p.is_pep, "kept")
         for post, p in _curated(t).items()
     }
-    for post, r in {
-        r.post: r for r in sorted(_terms(t), key=lambda r: r.term_id) if r.post
-    }.items():
+    incoming = {r.post: r for r in sorted(_terms(t), key=lambda r: r.term_id) if r.post}
+    for post, r in incoming.items():
         fresh = (r.position_name, listed([r.country]))
         if post not in state:
             state[post] = (*fresh, listed(r.position_topics), True, "inserted")

@@ -4,6 +4,7 @@ import unicodedata
 from collections import Counter
 from datetime import datetime
 from itertools import product
+from operator import attrgetter
 
 import regex
 
@@ -66,10 +67,8 @@ def _cleaned(schema, kind, value):
 
 
 def clean_statements(t):
-    rows = t.current(external=True)
-    for key in {
-        (s.dataset, s.entity_id, s.schema_name, s.prop, s.prop_type, s.prop_value) for s in rows
-    }:
+    key_of = attrgetter("dataset", "entity_id", "schema_name", "prop", "prop_type", "prop_value")
+    for key in set(map(key_of, t.current(external=True))):
         _, _, schema, _, kind, raw = key
         value = _cleaned(schema, kind, raw) or None
         outcome = "rejected" if value is None else "same" if value == raw else "changed"
@@ -105,9 +104,8 @@ def is_isin(code):
 def _is_inn(code):
     def fits(n):
         weights = [3, 7, 2, 4, 10, 3, 5, 9, 4, 6, 8][-n:]
-        return sum(
-            int(digit) * weight for digit, weight in zip(code, weights)
-        ) % 11 % 10 == int(code[n])
+        total = sum(int(digit) * weight for digit, weight in zip(code, weights))
+        return total % 11 % 10 == int(code[n])
 
     return all(map(fits, [9] if len(code) == 10 else [10, 11]))
 
@@ -125,9 +123,8 @@ def validate_identifiers(t):
         "ogrnCode": (r"\d{13}", lambda code: int(code[:12]) % 11 % 10 == int(code[12])),
         "innCode": (r"\d{10}|\d{12}", _is_inn),
     }
-    for prop, raw in {
-        (s.prop, s.prop_value) for s in t.current(external=True) if s.prop in schemes
-    }:
+    stated = {(s.prop, s.prop_value) for s in t.current(external=True) if s.prop in schemes}
+    for prop, raw in stated:
         code, (shape, check) = regex.sub("[^A-Z0-9]", "", raw.upper()), schemes[prop]
         yield prop, raw, code, bool(regex.fullmatch(shape, code) and check(code))
 

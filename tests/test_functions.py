@@ -63,9 +63,8 @@ def test_amounts_are_whole_or_have_two_decimals(spark):
 )
 def test_identifier_checks(spark, prop, valid, invalid):
     expected = {valid: True, invalid: False, "": False}
-    assert applied(
-        spark, lambda text: CHECKS[prop](normalize_identifier(text)), expected
-    ) == expected
+    found = applied(spark, lambda text: CHECKS[prop](normalize_identifier(text)), expected)
+    assert found == expected
 
 
 def test_the_most_general_common_schema(spark):
@@ -81,7 +80,7 @@ def test_the_most_general_common_schema(spark):
 
 
 def test_texts(spark):
-    assert applied(spark, nfc, ["René", None]) == {"René": "René", None: None}
+    assert applied(spark, nfc, ["Rene\u0301", None]) == {"Rene\u0301": "René", None: None}
     pieces = {"a) first  one b) second": ["first one", "second"], None: []}
     assert applied(spark, lambda text: split_on(text, ["a)", "b)"]), pieces) == pieces
     scores = {"dara": 1.0, "darä": 0.75, "milos": 0.8, "d": 0.0}

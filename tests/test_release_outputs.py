@@ -212,9 +212,8 @@ def test_linkage_files_type_every_name_identifier_and_pointer(spark, odd_dir, ou
             entry["REL_POINTER_KEY"] for entry in row.RELATIONSHIPS if "REL_POINTER_ROLE" in entry
         }
         assert (sorted(codes), sorted(pointers)) == (record.identifiers, record.pointers)
-        assert [
-            name["NAME_TYPE"] for name in row.NAMES
-        ] == ["PRIMARY"] + ["ALIAS"] * len(record.alias_names)
+        kinds = [name["NAME_TYPE"] for name in row.NAMES]
+        assert kinds == ["PRIMARY"] + ["ALIAS"] * len(record.alias_names)
 
 
 def test_a_custom_layout_gets_as_many_columns_as_the_data_needs(spark, odd_dir):
