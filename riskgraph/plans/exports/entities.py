@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgraph import defaults
 from riskgraph.functions.props import tidy_props
 from riskgraph.functions.schemata import prop_type
 from riskgraph.ontology import FILE_PROP_TYPES
@@ -19,8 +20,6 @@ from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.entity_files import document_fields, from_documents, read_entity_files
 from riskgraph.storage.scratch import materialize
 
-MAIN = "main"
-
 # The columns of a statement file, in the order in which they decide between repeated statements.
 STATEMENT_COLUMNS = (
     "dataset",
@@ -59,7 +58,7 @@ def _merged(ws: Workspace, scope: str) -> Merged:
 
 
 def export_collection_entities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scope: str = MAIN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scope: str = defaults.MAIN
 ) -> DataFrame:
     """Write the merged, consolidated entities of a collection or dataset, and read them back."""
     ws = Workspace(spark, data_dir, output_dir)
@@ -81,7 +80,9 @@ def export_collection_entities(
     )
 
 
-def consolidate_values(spark: SparkSession, data_dir: str, *, scope: str = MAIN) -> DataFrame:
+def consolidate_values(
+    spark: SparkSession, data_dir: str, *, scope: str = defaults.MAIN
+) -> DataFrame:
     """List the names and dates that the entity export leaves out as redundant, and why."""
     merged = _merged(Workspace(spark, data_dir), scope)
     return (
@@ -97,7 +98,7 @@ def dump_statement_files(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    scope: str = MAIN,
+    scope: str = defaults.MAIN,
     formats: Sequence[str] = ("csv", "json"),
     external: bool = True,
 ) -> DataFrame:

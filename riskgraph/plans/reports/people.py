@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgraph import defaults
 from riskgraph.functions.dates import is_iso_date
 from riskgraph.functions.lists import holds_any, or_empty
 from riskgraph.functions.props import prop_values, typed_values
@@ -98,7 +99,7 @@ def name_roster(
     spark: SparkSession,
     data_dir: str,
     *,
-    collection: str = "peps",
+    collection: str = defaults.PEPS,
     schemata: Sequence[str] = ("Person", "Organization", "Company", "LegalEntity"),
 ) -> DataFrame:
     """List every name of a collection's parties under each of their countries, for screening."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskgraph import defaults
 from riskgraph.clock import DEFAULT_AS_OF
 from riskgraph.functions.core import timestamp
 from riskgraph.functions.lists import as_list, collect_sorted, holds_any, texts
@@ -17,11 +18,6 @@ from riskgraph.operators.ordering import with_position
 from riskgraph.plans.workspace import Workspace
 from riskgraph.storage.scratch import materialize
 
-COUNTRIES = ("xa", "xb", "xe")
-HOME_LIST = "xa_sanctions"
-COLLECTION = "sanctions"
-EXCLUDED_LISTS = ("xh_sanctions",)
-
 
 def rank_by_sanctions(merged: Merged, countries: Sequence[str]) -> DataFrame:
     """The sanctioned persons of some countries. Those with equally many share a `place`."""
@@ -78,7 +74,7 @@ def _lists(ws: Workspace, collection: str, excluded: Sequence[str]) -> list[str]
 
 
 def most_sanctioned(
-    spark: SparkSession, data_dir: str, *, countries: Sequence[str] = COUNTRIES
+    spark: SparkSession, data_dir: str, *, countries: Sequence[str] = defaults.COUNTRIES
 ) -> DataFrame:
     """Rank persons by the number of sanctions they carry once their duplicates are merged."""
     return rank_by_sanctions(Workspace(spark, data_dir).merged(), countries)
@@ -88,9 +84,9 @@ def coverage_gap(
     spark: SparkSession,
     data_dir: str,
     *,
-    on_list: str = HOME_LIST,
-    not_on_list: str = "xb_sanctions",
-    countries: Sequence[str] = COUNTRIES,
+    on_list: str = defaults.HOME_LIST,
+    not_on_list: str = defaults.PEER_LIST,
+    countries: Sequence[str] = defaults.COUNTRIES,
 ) -> DataFrame:
     """List the targets that one sanctions list has and another lacks."""
     entities = Workspace(spark, data_dir).release()
@@ -118,8 +114,8 @@ def list_targets(
     spark: SparkSession,
     data_dir: str,
     *,
-    dataset: str = HOME_LIST,
-    countries: Sequence[str] = COUNTRIES,
+    dataset: str = defaults.HOME_LIST,
+    countries: Sequence[str] = defaults.COUNTRIES,
 ) -> DataFrame:
     """List one source's targets with each of their sanctions, numbered from the newest."""
     entities = Workspace(spark, data_dir).release()
@@ -149,8 +145,8 @@ def sanction_timeline(
     spark: SparkSession,
     data_dir: str,
     *,
-    collection: str = COLLECTION,
-    excluded: Sequence[str] = EXCLUDED_LISTS,
+    collection: str = defaults.SANCTIONS,
+    excluded: Sequence[str] = defaults.EXCLUDED_LISTS,
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Lay out who was sanctioned when and by whom, per country, and what is still in force."""
@@ -177,8 +173,8 @@ def new_listings(
     data_dir: str,
     *,
     since: str = "2022-01-01T00:00:00",
-    collection: str = COLLECTION,
-    excluded: Sequence[str] = EXCLUDED_LISTS,
+    collection: str = defaults.SANCTIONS,
+    excluded: Sequence[str] = defaults.EXCLUDED_LISTS,
 ) -> DataFrame:
     """List the targets first seen after a moment, once for each sanctions list that has them."""
     ws = Workspace(spark, data_dir)
@@ -195,7 +191,7 @@ def new_listings(
 
 
 def issuer_securities(
-    spark: SparkSession, data_dir: str, *, excluded: Sequence[str] = ("xa_debarred",)
+    spark: SparkSession, data_dir: str, *, excluded: Sequence[str] = defaults.DEBARMENT_LISTS
 ) -> DataFrame:
     """List securities by ISIN with their issuer and the datasets that it is in."""
     entities = Workspace(spark, data_dir).release()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgraph import defaults
 from riskgraph.functions.core import constant, one_row
 from riskgraph.functions.lists import as_list, collect_sorted
 from riskgraph.functions.schemata import common_schema
@@ -154,7 +156,7 @@ def replay_judged_pairs(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    noisy_datasets: tuple[str, ...] = ("xi_wanted",),
+    noisy_datasets: Sequence[str] = defaults.NOISY_DATASETS,
 ) -> DataFrame:
     """Export labelled pairs as the analyst saw them, so that later merges leak into no example."""
     ws = Workspace(spark, data_dir, output_dir)

@@ -81,12 +81,17 @@ def latest_files(files: DataFrame, dataset: str) -> DataFrame:
     return fetches.join(chosen, "file_id", "left_semi")
 
 
+def spread_records(records: DataFrame, position: str) -> DataFrame:
+    """Deal unparsed records out evenly, so that a large file is not parsed by a single task."""
+    return records.hint("rebalance", "file_id", position)
+
+
 def json_lines(files: DataFrame, schema: str) -> DataFrame:
     """One row per non-blank line. Its `record` is null unless it is an object of that schema."""
     lines = files.select(
-        "dataset", "file_id", "url", F.explode(F.split("body", r"\r?\n")).alias("line")
+        "dataset", "file_id", "url", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line")
     ).where(F.col("line").rlike(f"[^{SPACE}]"))
-    parsed = lines.withColumn(
+    parsed = spread_records(lines, "index").withColumn(
         "record", F.from_json("line", f"{schema}, _corrupt string", _STRICT_JSON)
     )
     is_object = F.col("record._corrupt").isNull() & F.col("line").rlike(r"(?s)^\s*\{.*\}\s*\z")
@@ -131,18 +136,18 @@ def csv_records(
         lambda above, row: F.zip_with(above, row, lambda a, b: F.concat_ws(" ", a, b)),
     )
     provenance = ("dataset", "file_id", "url")
-    return (
+    records = (
         files.select(*provenance, split_csv_records("body").alias("records"))
         .withColumn("header", F.transform(header, rename) if rename else header)
         .select(*provenance, "header", F.posexplode_outer("records").alias("index", "record"))
         .where(F.col("index") >= skip + header_rows)
-        .select(
-            *provenance,
-            "header",
-            "record",
-            (F.col("index") + 1).alias("row_no"),
-            split_csv_cells("record").alias("cells"),
-        )
+    )
+    return spread_records(records, "index").select(
+        *provenance,
+        "header",
+        "record",
+        (F.col("index") + 1).alias("row_no"),
+        split_csv_cells("record").alias("cells"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgraph import defaults
 from riskgraph.functions.text import best_similarity, name_key
 from riskgraph.operators.blocking import index_of, tokenize
 from riskgraph.operators.scoring import profiles
@@ -49,7 +50,7 @@ def stream_screening(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    against: str = "sanctions",
+    against: str = defaults.SANCTIONS,
     cutoff: float = CUTOFF,
     limit: int = MATCHES,
     files_per_batch: int | None = None,

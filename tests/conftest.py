@@ -8,16 +8,9 @@ from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
+def spark():
     session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        },
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
