@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskgraph.functions.facts import fact_value, facts_as_props, facts_of, stated_fact
 from riskgraph.functions.lists import collect_sorted, or_empty
 from riskgraph.functions.schemata import common_schema, source_prop, target_prop
 from riskgraph.ontology import RISK_TOPICS
@@ -111,15 +112,15 @@ def edge_aggregates() -> dict[str, Column]:
 
 
 def gather_facts(merged: Merged) -> DataFrame:
-    """One row per `scope` and existing entity, with all its distinct (prop, prop_value) `facts`."""
-    statements, fact = merged.statements, F.struct("prop", "prop_value")
+    """One row per `scope` and existing entity, with the list of all its `facts`."""
+    statements = merged.statements
     if "first_seen" not in statements.columns:
         statements = statements.withColumn("first_seen", F.lit(None).cast("timestamp_ntz"))
     return assemble(
         statements,
         by=["scope"],
-        facts=collect_sorted(fact, F.expr("prop != 'id'")),
-        dated_facts=collect_sorted(fact, F.expr("prop_type = 'date'")),
+        facts=collect_sorted(stated_fact()),
+        dated_facts=collect_sorted(stated_fact(), F.expr("prop_type = 'date'")),
         datasets=collect_sorted("dataset"),
         first_seen=F.min("first_seen"),
         last_seen=F.max("run_at"),
@@ -127,14 +128,6 @@ def gather_facts(merged: Merged) -> DataFrame:
     )
 
 
-def facts_as_props(facts: str = "facts") -> Column:
-    """Regroup sorted facts as one entry per prop."""
-    return F.expr(
-        f"""transform(array_distinct({facts}.prop), name -> named_struct(
-                'prop', name, 'vals', filter({facts}, fact -> fact.prop = name).prop_value))"""
-    )
-
-
 def build_entities(merged: Merged, consolidate: bool = True) -> DataFrame:
     """Whole entities, one to a row as in a release, from statements that are merged by `scope`."""
     entities = gather_facts(merged)
@@ -147,13 +140,13 @@ def build_entities(merged: Merged, consolidate: bool = True) -> DataFrame:
         .groupBy("scope", "entity_id")
         .agg(collect_sorted("referent").alias("referents"))
     )
-    first_name = "get(filter(facts, fact -> fact.prop = 'name'), 0).prop_value"
+    first_name = fact_value(F.get(facts_of("facts", "name"), 0))
     return entities.join(referents, ["scope", "entity_id"], "left").select(
         "scope",
         "entity_id",
         "schema_name",
-        F.expr(f"coalesce({first_name}, schema_name) AS caption"),
-        facts_as_props().alias("props"),
+        F.coalesce(first_name, "schema_name").alias("caption"),
+        facts_as_props("facts").alias("props"),
         "datasets",
         or_empty("referents").alias("referents"),
         "first_seen",

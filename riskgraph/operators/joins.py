@@ -30,6 +30,11 @@ def drop_listed(rows: DataFrame, listing: DataFrame, *keys: str) -> DataFrame:
     return join_by_key(rows, listing.select(*keys).distinct(), keys, "left_anti")
 
 
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows whose work lies in comparing them. Spark would merge partitions by bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def relabel(frame: DataFrame, labels: DataFrame, column: str, into: str | None = None) -> DataFrame:
     """Translate a column by a table of two columns, old and new. Unlisted values stay."""
     joined = frame.join(labels.toDF(column, "_label"), column, "left")

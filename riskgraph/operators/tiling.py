@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgraph.operators.joins import join_by_key
+from riskgraph.operators.joins import join_by_key, over_all_tasks
 from riskgraph.storage.scratch import materialize
 
 TILE_ROWS = 256
@@ -33,7 +33,5 @@ def matching_pairs(
     firsts = tiled.selectExpr(*keys, "row AS a", f"{own} AS tile_a", f"{every} AS tile_b")
     seconds = tiled.selectExpr(*keys, "row AS b", f"{every} AS tile_a", f"{own} AS tile_b")
     tile = [*keys, "tile_a", "tile_b"]
-    # The work lies in the comparisons, not the bytes, so the partitions must not be coalesced.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = firsts.repartition(tasks, *tile).join(seconds.hint("merge"), tile)
+    pairs = over_all_tasks(firsts, *tile).join(seconds.hint("merge"), tile)
     return pairs.where(keep).select(*keys, "a", "b")

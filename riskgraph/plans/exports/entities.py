@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph import defaults
+from riskgraph.functions.facts import fact_prop, fact_value
 from riskgraph.functions.props import tidy_props
 from riskgraph.functions.schemata import prop_type
 from riskgraph.ontology import FILE_PROP_TYPES
@@ -88,8 +89,9 @@ def consolidate_values(
     return (
         with_redundant_values(gather_facts(merged))
         .select("entity_id", F.explode("redundant").alias("reason", "facts"))
-        .select("entity_id", F.inline_outer("facts"), "reason")
-        .where("prop IS NOT NULL")
+        .withColumn("fact", F.explode("facts"))
+        .select("entity_id", fact_prop("fact"), fact_value("fact"), "reason")
+        .toDF("entity_id", "prop", "prop_value", "reason")
     )
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from riskgraph import defaults
 from riskgraph.functions.core import constant, one_row
+from riskgraph.functions.facts import facts_as_props, stated_fact
 from riskgraph.functions.lists import as_list, collect_sorted
 from riskgraph.functions.schemata import common_schema
-from riskgraph.operators.entities import assemble, facts_as_props, value_typed, without_clashes
+from riskgraph.operators.entities import assemble, value_typed, without_clashes
 from riskgraph.operators.joins import join_by_key, keep_listed
 from riskgraph.operators.judgements import PAIR, live
 from riskgraph.operators.merge_history import sides_before
@@ -64,8 +65,8 @@ def judged_pairs(judgements: DataFrame, statements: DataFrame) -> DataFrame:
     whole = sides.groupBy("judgement_id").agg(F.expr("min(side) != max(side) AS has_both"))
     described = assemble(
         keep_listed(statements, sides, "entity_id"),
-        names=F.collect_set(value_typed("name")),
-        facts=F.collect_set(F.expr("IF(prop = 'id', NULL, struct(prop, prop_value))")),
+        names=collect_sorted(value_typed("name")),
+        facts=collect_sorted(stated_fact()),
     )
     sides = sides.join(whole.where("has_both"), "judgement_id", "left_semi")
     entities = (
@@ -82,7 +83,7 @@ def judged_pairs(judgements: DataFrame, statements: DataFrame) -> DataFrame:
         common_schema("declared").alias("schema"),
         "members",
         "names",
-        F.map_from_entries(facts_as_props()).alias("properties"),
+        F.map_from_entries(facts_as_props("facts")).alias("properties"),
     )
     pairs = (
         entities.withColumn("entity", entity)

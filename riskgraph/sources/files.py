@@ -91,11 +91,16 @@ def json_lines(files: DataFrame, schema: str) -> DataFrame:
     lines = files.select(
         "dataset", "file_id", "url", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line")
     ).where(F.col("line").rlike(f"[^{SPACE}]"))
-    parsed = spread_records(lines, "index").withColumn(
-        "record", F.from_json("line", f"{schema}, _corrupt string", _STRICT_JSON)
+    # Spark stops reading after the first object, so a frame around the line exposes what follows.
+    framed = F.concat(F.lit('{"records": ['), "line", F.lit('], "is_whole": true}'))
+    frame = f"records array<struct<{schema}>>, is_whole boolean, _corrupt string"
+    is_object = "parsed.is_whole AND parsed._corrupt IS NULL AND size(parsed.records) = 1"
+    return (
+        spread_records(lines, "index")
+        .withColumn("parsed", F.from_json(framed, frame, _STRICT_JSON))
+        .withColumn("record", F.expr(f"IF({is_object}, get(parsed.records, 0), NULL)"))
+        .drop("index", "parsed")
     )
-    is_object = F.col("record._corrupt").isNull() & F.col("line").rlike(r"(?s)^\s*\{.*\}\s*\z")
-    return parsed.withColumn("record", F.when(is_object, F.col("record").dropFields("_corrupt")))
 
 
 def split_csv_records(body: ColumnOrName) -> Column:

@@ -61,6 +61,13 @@ def test_spread_finds_the_fewest_steps_despite_cycles(spark):
     assert_same_rows(reached, expected)
 
 
+def test_repeated_seeds_at_a_hub_are_not_multiplied_by_its_edges(spark):
+    spokes = spark.range(200_000)
+    seeds = spokes.selectExpr("'hub' AS node", "'x' AS label", "id AS cost")
+    edges = spokes.selectExpr("'hub' AS source", "string(id) AS target", "1 AS step")
+    assert_same_rows(spread(seeds, edges).groupBy("cost").count(), [(0, 1), (1, 200_000)])
+
+
 def test_spread_fails_rather_than_stay_unfinished(spark):
     edges = spark.createDataFrame([(*pair, 1) for pair in chain(5_000)], EDGE)
     with pytest.raises(NotConverged):
