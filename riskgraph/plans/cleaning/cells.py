@@ -64,7 +64,11 @@ def _warn(ws: Workspace, cells: DataFrame, code: str) -> None:
 
 
 def normalize_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read birth dates in many formats as ISO text that is no more precise than the source."""
+    """Read birth dates in many formats as ISO text that is no more precise than the source.
+
+    A text that fits no format gives the years it mentions; one without any gives an empty list and
+    an issue.
+    """
     ws = Workspace(spark, data_dir, output_dir)
     cells = materialize(with_dates(filled_cells(ws.read("list_rows"), "birth_date"), ws.lookups))
     _warn(ws, cells.where("size(dates) = 0"), "unreadable_date")
@@ -74,7 +78,10 @@ def normalize_dates(spark: SparkSession, data_dir: str, output_dir: str | None =
 def normalize_numbers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read amounts with local separators and units into one form of text."""
+    """Read amounts with local separators and units into one form of text.
+
+    `number` uses '.' as its decimal mark. It is null, with an issue, if the text is no amount.
+    """
     ws = Workspace(spark, data_dir, output_dir)
     cells = filled_cells(ws.read("list_rows"), "amount")
     cells = materialize(with_amounts(cells, ws.lookups, ws.catalog))
@@ -85,7 +92,10 @@ def normalize_numbers(
 def split_party_names(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split texts that name several parties, without breaking 'Acme, Ltd' or 'Doe, Jo'."""
+    """Split texts that name several parties, without breaking 'Acme, Ltd' or 'Doe, Jo'.
+
+    Where only a person can tell, and no rule does, the text stays whole and `is_unsure`.
+    """
     ws = Workspace(spark, data_dir, output_dir)
     cells = materialize(with_parties(filled_cells(ws.read("list_rows"), "parties"), ws.lookups))
     _warn(ws, cells.where("is_unsure"), "unsure_name_split")
@@ -107,7 +117,10 @@ def normalize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cryptocurrency wallet addresses in the notes on listed parties."""
+    """Find cryptocurrency wallet addresses in the notes on listed parties.
+
+    Addresses are told by their shape alone; no checksum is tested.
+    """
     rows = Workspace(spark, data_dir).read("list_rows")
     return (
         rows.select("row_id", F.explode(wallets_by_currency("notes")).alias("currency", "wallets"))

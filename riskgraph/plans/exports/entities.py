@@ -84,7 +84,11 @@ def export_collection_entities(
 def consolidate_values(
     spark: SparkSession, data_dir: str, *, scope: str = defaults.MAIN
 ) -> DataFrame:
-    """List the names and dates that the entity export leaves out as redundant, and why."""
+    """List the names and dates that the entity export leaves out as redundant, and why.
+
+    The `reason` is weak for a name that a source calls a weak alias, case for a spelling that
+    differs from another in case alone, and vague_date for a date that a more precise one covers.
+    """
     merged = _merged(Workspace(spark, data_dir), scope)
     return (
         with_redundant_values(gather_facts(merged))

@@ -76,7 +76,10 @@ def _lists(ws: Workspace, collection: str, excluded: Sequence[str]) -> list[str]
 def most_sanctioned(
     spark: SparkSession, data_dir: str, *, countries: Sequence[str] = defaults.COUNTRIES
 ) -> DataFrame:
-    """Rank persons by the number of sanctions they carry once their duplicates are merged."""
+    """Rank persons by the number of sanctions they carry once their duplicates are merged.
+
+    Ended sanctions count too. Persons with equally many share their `place`.
+    """
     return rank_by_sanctions(Workspace(spark, data_dir).merged(), countries)
 
 
@@ -88,7 +91,10 @@ def coverage_gap(
     not_on_list: str = defaults.PEER_LIST,
     countries: Sequence[str] = defaults.COUNTRIES,
 ) -> DataFrame:
-    """List the targets that one sanctions list has and another lacks."""
+    """List the targets that one sanctions list has and another lacks.
+
+    There is one row per target and chosen country, with the programmes that the first list gives.
+    """
     entities = Workspace(spark, data_dir).release()
     missing = targets_by_country(entities, on_list, countries).where(
         ~holds_any("datasets", [not_on_list])

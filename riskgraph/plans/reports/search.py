@@ -139,7 +139,11 @@ def _rows_to_search(ws: Workspace) -> DataFrame:
 def refresh_search_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scope: str | None = None
 ) -> DataFrame:
-    """Upsert the search rows of all datasets, or of one scope, into the stored search table."""
+    """Upsert the search rows of all datasets, or of one scope, into the stored search table.
+
+    Stored rows that the refresh doesn't mention stay. Searches with the same output folder read
+    this table instead of the statements.
+    """
     ws = Workspace(spark, data_dir, output_dir)
     return ws.table(TABLE).upsert(search_rows(ws.merged(scope)), "entity_id")
 
@@ -153,7 +157,10 @@ def search_entities(
     page: int = 2,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Search the merged entities' names, aliases, ids and addresses for a text."""
+    """Search the merged entities' names, aliases, ids and addresses for a text.
+
+    It returns one page of the hits, ordered by name, each with its `place` and the `total` of all.
+    """
     rows = _rows_to_search(Workspace(spark, data_dir, output_dir))
     return search(rows, query, page, page_size)
 

@@ -201,7 +201,11 @@ def blocking_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocking_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and store the weighted token index, without the tokens that are too common."""
+    """Build and store the weighted token index, without the tokens that are too common.
+
+    Each field has a fixed weight per entity, which its tokens there share, so an entity with many
+    names does not outscore one with few.
+    """
     ws = Workspace(spark, data_dir, output_dir)
     index = build_index(entity_tokens(ws.statements()))
     postings, _ = ws.together(
@@ -212,12 +216,20 @@ def blocking_index(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str, *, limit: int = SUGGESTIONS) -> DataFrame:
-    """Rank the pairs of source entities that are most worth comparing."""
+    """Rank the pairs of source entities that are most worth comparing.
+
+    A pair needs compatible schemata, and its `score` adds both sides' weights of the tokens they
+    share.
+    """
     return best_pairs(index_of(Workspace(spark, data_dir).statements()), limit, _if_compatible)
 
 
 def blocking_recall(spark: SparkSession, data_dir: str, *, limit: int = SUGGESTIONS) -> DataFrame:
-    """Measure how many of the duplicates that analysts have confirmed the token index proposes."""
+    """Measure how many of the duplicates that analysts have confirmed the token index proposes.
+
+    There is one row for the `top` pairs that would be suggested and one for `all` that share a
+    token; the gap between them is what a higher limit could gain.
+    """
     ws = Workspace(spark, data_dir)
     statements = ws.statements()
     index, clusters = ws.together(lambda: index_of(statements), lambda: ws.clusters)
@@ -289,7 +301,11 @@ def conflicting_matches(
 def match_within_country(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Suggest persons and posts of one country with alike names as duplicates."""
+    """Suggest persons and posts of one country with alike names as duplicates.
+
+    It suits lists of office holders, which give little but a name. Persons must be more than 60%
+    alike; posts are suggested whatever their score.
+    """
     ws = Workspace(spark, data_dir, output_dir)
     pairs = materialize(namesakes_by_country(ws.statements(external=True)))
     decisions = pairs.selectExpr(*PAIR, "'no_judgement' AS verdict", "score")

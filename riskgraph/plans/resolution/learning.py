@@ -19,8 +19,9 @@ from riskgraph.functions.lists import as_list, collect_sorted
 from riskgraph.functions.schemata import common_schema
 from riskgraph.operators.entities import assemble, value_typed, without_clashes
 from riskgraph.operators.joins import join_by_key, keep_listed
-from riskgraph.operators.judgements import PAIR, live
+from riskgraph.operators.judgements import PAIR, live, ordered_pair
 from riskgraph.operators.merge_history import sides_before
+from riskgraph.operators.ordering import with_position
 from riskgraph.operators.scoring import Scorer, evidence, with_profiles
 from riskgraph.plans.workspace import Workspace
 from riskgraph.storage.scratch import materialize, materialize_measured, together
@@ -105,14 +106,15 @@ def cross_validate(judgements: DataFrame, statements: DataFrame) -> tuple[DataFr
     """Each decision's probability by a model that never saw its pair, and a model of them all."""
     features = evidence(F.col("left"), F.col("right"))
     decisions = live(judgements, *DECIDED).where("left_id != right_id")
-    fold = F.pmod(F.hash(F.least(*PAIR), F.greatest(*PAIR)), F.lit(FOLDS))
+    decisions = decisions.select(
+        *ordered_pair(), "judgement_id", F.expr("verdict = 'positive' AS is_match")
+    )
+    pairs = with_profiles(decisions.select(*PAIR).distinct(), without_clashes(statements))
+    pairs = materialize(pairs.withColumns(features).drop("left", "right"))
+    # The pairs are shuffled by their hash and dealt out in turn, which makes the folds even.
+    pairs = with_position(pairs, [], [F.xxhash64(*PAIR), *PAIR], "place")
     examples, counts = materialize_measured(
-        with_profiles(decisions, without_clashes(statements)).select(
-            "judgement_id",
-            F.expr("verdict = 'positive' AS is_match"),
-            fold.alias("fold"),
-            *(feature.alias(name) for name, feature in features.items()),
-        ),
+        join_by_key(decisions, pairs, PAIR).withColumn("fold", F.expr(f"int(place % {FOLDS})")),
         **{
             f"{label}_{fold}": F.expr(f"count_if(fold = {fold} AND is_match = {label})")
             for fold in range(FOLDS)
@@ -176,7 +178,11 @@ def replay_judged_pairs(
 def train_match_scorer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit a match scorer to the analysts' decisions, save it, and measure it on unseen pairs."""
+    """Fit a match scorer to the analysts' decisions, save it, and measure it on unseen pairs.
+
+    Each decision is returned with its `fold` and the `probability` from a model fitted on the other
+    folds. `load_scorer` turns the saved model into a scorer for the matching jobs.
+    """
     ws = Workspace(spark, data_dir, output_dir)
     held_out, model = cross_validate(ws.read("judgements"), ws.statements())
     weights = constant(model.weights, "map<string, double>")

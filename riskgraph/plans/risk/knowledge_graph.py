@@ -111,7 +111,10 @@ def real_persons(claims: DataFrame, as_of: str) -> DataFrame:
 
 
 def classify_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the public offices in the knowledge graph with their level of government."""
+    """List the public offices in the knowledge graph with their level of government.
+
+    Posts without a country, of former states, or abolished long ago are left out.
+    """
     ws = Workspace(spark, data_dir)
     return public_offices(ws.read("graph_claims"), ws.lookups)
 
@@ -119,5 +122,8 @@ def classify_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligible_persons(
     spark: SparkSession, data_dir: str, *, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List the people in the knowledge graph who are real and could be alive or in office."""
+    """List the people in the knowledge graph who are real and could be alive or in office.
+
+    `passes_strict` is false for minors, the dead, and undated citizens of former states.
+    """
     return real_persons(Workspace(spark, data_dir).read("graph_claims"), as_of)

@@ -46,7 +46,11 @@ def stream_cluster_ids(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep a map from ids to clusters, each cluster named by its oldest decision."""
+    """Keep a map from ids to clusters, each cluster named by its oldest decision.
+
+    Unlike the smallest member, that name does not change as ids join, so consumers can store it.
+    Decisions that are retracted after they arrived need a new stream.
+    """
     ws = Workspace(spark, data_dir, output_dir)
     stored = ws.table("live_clusters")
 

@@ -79,7 +79,11 @@ def stream_release_deltas(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow arriving runs and keep what each one added, modified and deleted."""
+    """Follow arriving runs and keep what each one added, modified and deleted.
+
+    A run may arrive late or in pieces. The stored statements carry their first_seen, and the table
+    `history/latest` names each dataset's newest run.
+    """
     ws = Workspace(spark, data_dir, output_dir)
     deltas = follow(ws, "statements", partial(absorb, ws), ws.partitioned(DELTAS), files_per_batch)
     return deltas.drop("version")

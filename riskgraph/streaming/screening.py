@@ -55,7 +55,10 @@ def stream_screening(
     limit: int = MATCHES,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Screen the names on arriving list rows against a collection, and keep all matches."""
+    """Screen the names on arriving list rows against a collection, and keep all matches.
+
+    The index is built once per call, and a row that arrives twice is matched once.
+    """
     ws = Workspace(spark, data_dir, output_dir)
     screen = NameScreen(ws.statements(against), cutoff, limit)
     stored = ws.partitioned("screening/matches", ["batch"])

@@ -22,6 +22,11 @@ from riskgraph.plans.release.history import estimate_run_sizes, load_statement_t
 from riskgraph.plans.release.integrate import integrate_sources_to_release
 from riskgraph.plans.release.publish import EXPORT_FORMATS, Archive, run_dataset_release
 from riskgraph.plans.release.reviews import ReviewsPending, pending_reviews
+from riskgraph.plans.release.validation import (
+    AssertionsFailed,
+    check_assertions,
+    validate_references,
+)
 from riskgraph.plans.reports.people import traverse_positions_held
 from riskgraph.plans.reports.search import refresh_search_table, search_entities
 from riskgraph.plans.workspace import Workspace
@@ -247,6 +252,23 @@ def test_other_links_can_be_traversed(spark, odd_dir):
     )
 
 
+def test_checks_report_on_each_dataset_and_can_stop_a_release(spark, tmp_path, out):
+    rows = [
+        *stated("a", "Company", "looped"),
+        *stated("o", "Ownership", "looped", owner="a", asset="a"),
+        *stated("x", "Person", "hidden", is_external=True),
+    ]
+    datasets = [catalogued("looped"), catalogued("hidden")]
+    data_dir = write_tables(tmp_path, statements=rows, datasets=datasets)
+    validate_references(spark, data_dir, out)
+    logs = Workspace(spark, data_dir, out).partitioned("issues/references", ["dataset"])
+    assert_same_rows(logs.read([("hidden",)]).select("level", "code"), [("warning", "no_entities")])
+    assert_same_rows(logs.read([("looped",)]).select("level"), [("info",), ("info",)])
+    with pytest.raises(AssertionsFailed) as failure:
+        check_assertions(spark, data_dir, out, stop=True)
+    assert failure.value.datasets == ["hidden"]
+
+
 def test_pending_reviews_can_stop_a_release(spark, odd_dir):
     with pytest.raises(ReviewsPending, match="xl_watchlist"):
         pending_reviews(spark, odd_dir, stop=True)

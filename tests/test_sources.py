@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskgraph.functions.ids import slug_id
 from riskgraph.operators.statements import to_statements
+from riskgraph.plans.workspace import Workspace
 from riskgraph.sources import runs
 from riskgraph.sources.dumps import read_delimited, read_json_records, read_xml_records
 from riskgraph.sources.files import csv_cell, csv_records, json_lines, read_folder, unpack_archives
@@ -22,6 +23,12 @@ def test_many_runs_are_selected_by_a_join_like_few_by_a_filter(spark, odd_dir, m
     assert_same_rows(runs.current(statements), filtered)
 
 
+def test_a_scope_and_its_newest_runs_are_pushed_into_the_scan(spark, odd_dir, capsys):
+    Workspace(spark, odd_dir).statements("peps").select("entity_id").explain("formatted")
+    (pushed,) = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert "EqualTo(dataset,xp_house)" in pushed and "EqualTo(run_at,2025-06-29" in pushed
+
+
 def test_a_folder_of_downloads_reads_like_the_table_of_fetched_files(spark, tmp_path):
     (tmp_path / "a.xml").write_text("<r><x n='1'/></r>")
     (tmp_path / "b.ZIP").write_bytes(zipped({"in.xml": "<r><deep><x>2</x></deep></r>"}))
