@@ -93,12 +93,28 @@ def _chunks(review_log: DataFrame, chunk_entries: int) -> DataFrame:
     )
 
 
+def _expected_state() -> Column:
+    """The state before a chunk if the earlier ones change the same fields as in their last replay.
+
+    Guessing field by field lets an acceptance reach all later chunks in one pass.
+    """
+    earlier = Window.partitionBy(*KEY).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    after = F.try_element_at("revisions", F.lit(-1))
+    has_opened = F.expr("size(revisions) > IF(before IS NULL, 0, 1)")
+
+    def last_to(change: Column) -> Column:
+        return F.last(F.when(change, after), ignorenulls=True).over(earlier)
+
+    state = last_to(has_opened)
+    for field in ("is_accepted", "extraction"):
+        has_changed = has_opened | (after[field] != F.col("before")[field])
+        state = state.withField(field, last_to(has_changed)[field])
+    return state
+
+
 def _settle(chunks: DataFrame) -> DataFrame:
     """Replay the chunks of long logs until each starts from the state the one before leaves."""
-    earlier = Window.partitionBy(*KEY).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # A chunk that changed nothing is expected to pass on whatever it is given.
-    left_behind = F.expr("nullif(try_element_at(revisions, -1), before)")
-    expected = F.last(left_behind, ignorenulls=True).over(earlier).alias("expected")
+    expected = _expected_state().alias("expected")
     is_stale = F.expr("revisions IS NULL OR NOT (before <=> expected)")
     revisions = F.when(F.col("is_stale"), _replayed()).otherwise(F.col("revisions"))
     while True:
