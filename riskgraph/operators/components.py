@@ -9,12 +9,13 @@ Contractions" (2018).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgraph.operators.joins import relabel
@@ -22,20 +23,34 @@ from riskgraph.storage.scratch import materialize, materialize_measured
 
 MAX_PASSES = 200
 
+# The edges of one node are spread over up to this many tasks.
+HUB_LANES = 4_096
+
 
 class NotConverged(RuntimeError):
     """An iterative job used up its passes. It fails rather than return an unfinished result."""
 
 
-def connected_components(pairs: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Map each `node` of a frame of two text columns to its `component`, the smallest node in it.
+def connected_components(
+    pairs: DataFrame, max_passes: int = MAX_PASSES, edges_per_task: int | None = None
+) -> DataFrame:
+    """Map each `node` of a frame of two id columns to its `component`, the smallest node in it.
 
-    Pairs with a null end and pairs of a node with itself are ignored.
+    Pairs with a null end and pairs of a node with itself are ignored. Spark sizes the partitions
+    unless `edges_per_task` is given; larger ones contract more of the graph in each pass.
     """
     edges = pairs.toDF("a", "b").where("a != b")
+    id_type = dict(edges.dtypes)["a"]
     levels = []
     for level in range(max_passes):
-        stars = edges.hint("rebalance", "a").mapInArrow(_local_stars, "node string, root string")
+        if level or edges_per_task:
+            edges, measured = materialize_measured(edges.distinct(), edges=F.count("*"))
+        if edges_per_task:
+            tasks = math.ceil(measured["edges"] / edges_per_task)
+            dealt = edges.repartition(tasks, "a", _hub_lane()) if tasks > 1 else edges.coalesce(1)
+        else:
+            dealt = edges.hint("rebalance", "a")
+        stars = dealt.mapInArrow(_local_stars, f"node {id_type}, root {id_type}")
         # Choosing among roots at random makes chains of ascending ids shrink like any other. The
         # smallest node has no root but itself, so it ends up naming the component.
         choices = stars.groupBy("node").agg(
@@ -46,11 +61,14 @@ def connected_components(pairs: DataFrame, max_passes: int = MAX_PASSES) -> Data
         levels.append(parents.drop("is_split"))
         if not found["splits"]:
             return _compose(levels)
-        edges = relabel(relabel(edges, levels[-1], "a"), levels[-1], "b")
-        edges = materialize(edges.where("a != b").distinct())
+        edges = relabel(relabel(edges, levels[-1], "a"), levels[-1], "b").where("a != b")
     raise NotConverged(f"The components were not complete after {max_passes} passes.")
 
 
+def _hub_lane() -> Column:
+    return F.pmod(F.xxhash64("b"), F.lit(HUB_LANES))
+
+
 def _compose(levels: list[DataFrame]) -> DataFrame:
     components = levels[-1]
     for parents in reversed(levels[:-1]):
@@ -66,11 +84,15 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = pa.chunked_array([batch.column(side) for side in (0, 1) for batch in batches])
     nodes = pc.unique(ends).sort()
     a, b = np.split(pc.index_in(ends, value_set=nodes).to_numpy(), 2)
-    root = np.arange(len(nodes), dtype=a.dtype)
-    while len(a):
+    root = merge_roots(np.arange(len(nodes), dtype=a.dtype), a, b)
+    yield pa.record_batch([nodes, nodes.take(root)], names=["node", "root"])
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which each position points at the smallest of its tree."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(grandparent := root[root], root):
             root = grandparent
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    yield pa.record_batch([nodes, nodes.take(root)], names=["node", "root"])
+    return root
