@@ -193,7 +193,8 @@ def _aligned(words: Column, postings: dict, compiled: Column) -> Column:
 
     def unanimous(votes: Column) -> Column:
         def is_first_of_all(vote: Column, at: Column) -> Column:
-            return vote == F.get(votes, at + F.get(compiled, vote["template"])["anchors"] - 1)
+            last = at + F.get(compiled, vote["template"])["anchors"] - 1
+            return (vote["start"] >= 0) & (vote == F.get(votes, last))
 
         return F.filter(votes, is_first_of_all)
 
