@@ -11,7 +11,8 @@ from __future__ import annotations
 import base64
 import math
 from collections.abc import Mapping
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, islice
 from pathlib import Path
 
 import ahocorasick
@@ -28,7 +29,7 @@ from riskgraph.llm.corpus import whole_text
 # The GPT-2 pattern that cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each of a task's two memos starts afresh at this many entries.
+# A task remembers this many pairs of tokens, and about as many short chunks of text.
 MEMO_ENTRIES = 400_000
 MEMO_CHUNK_BYTES = 64
 
@@ -118,17 +119,22 @@ class Encoder:
     """The automaton and the memos of one task."""
 
     def __init__(self, ranks: Mapping[bytes, int], halves: dict[int, tuple[int, int]]):
-        self._halves = halves
-        self._merged = {pair: token for token, pair in halves.items()}
+        merged = {pair: token for token, pair in halves.items()}
+        self._fit = lru_cache(MEMO_ENTRIES)(lambda a, b: _are_compatible(a, b, halves, merged))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._ranks = ranks
+        self._longest_token = max(map(len, ranks))
+        self._memo: dict[bytes, tuple[int, ...]] = {}
         # The automaton matches text, so each byte stands as the Latin-1 character of its value.
         self._automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self._automaton.add_word(token.decode("latin-1"), (len(token), rank))
-        self._automaton.make_automaton()
-        self._compatible: dict[int, bool] = {}
-        self._chunks: dict[bytes, tuple[int, ...]] = {}
+            self._automaton.add_word(token.decode("latin-1"), rank)
+        # For each path in it, the tokens along it, longest first, as (id, length, the shorter ones).
+        self._matches = {"": None}
+        for token in self._automaton:
+            for length in range(1, len(token) + 1):
+                if (path := token[:length]) not in self._matches:
+                    rank, shorter = self._automaton.get(path, None), self._matches[path[:-1]]
+                    self._matches[path] = shorter if rank is None else (rank, length, shorter)
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A chunk of text that occurs many times is encoded once.
@@ -142,8 +148,12 @@ class Encoder:
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
         chunks = cut_bytes(data, cuts).dictionary_encode()
-        known = self._chunks.get
-        ids = [known(chunk) or self._encode_chunk(chunk) for chunk in chunks.dictionary.to_pylist()]
+        if len(self._memo) > MEMO_ENTRIES:
+            # Common words turn up early, so the older half is the one worth keeping.
+            self._memo = dict(islice(self._memo.items(), MEMO_ENTRIES // 2))
+        known = self._memo.get
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+        ids = [known(chunk) or self._encode_chunk(chunk) for chunk in distinct]
         by_chunk = pa.LargeListArray.from_arrays(
             offsets_of(list(map(len, ids))), np.fromiter(chain.from_iterable(ids), np.int32)
         ).take(chunks.indices)
@@ -151,45 +161,32 @@ class Encoder:
         return pa.ListArray.from_arrays(bounds.cast(pa.int32()), by_chunk.values)
 
     def _encode_chunk(self, chunk: bytes) -> tuple[int, ...]:
-        ids = []
-        for piece in self._split(chunk.decode()):
-            ids += self.encode_piece(piece.encode())
-        ids = tuple(ids)
+        text = chunk.decode()
+        if text[0] == " " and text[1:].isalpha():
+            ids = self.encode_piece(chunk)
+        else:
+            pieces = map(str.encode, self._split(text))
+            ids = tuple(chain(*[self._memo.get(each) or self.encode_piece(each) for each in pieces]))
         if len(chunk) <= MEMO_CHUNK_BYTES:
-            if len(self._chunks) >= MEMO_ENTRIES:
-                self._chunks.clear()
-            self._chunks[chunk] = ids
+            self._memo[chunk] = ids
         return ids
 
-    def encode_piece(self, piece: bytes) -> list[int]:
+    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Walk from the longest matches, backing up where no token fits the one before.
 
-        Only one valid sequence leads to each place, so a match that has failed there never needs
-        another try. Each is therefore used up, and the work is bounded by the number of matches.
+        Only one valid sequence leads to each place, so no place is entered twice.
         """
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        untried = [[] for _ in piece]
-        for last, match in self._automaton.iter(piece.decode("latin-1")):
-            untried[last + 1 - match[0]].append(match)
-        compatible, tokens, lengths, place, end = self._compatible, [], [], 0, len(piece)
-        while place < end:
-            if not untried[place]:
-                tokens.pop()
-                place -= lengths.pop()
-                continue
-            length, token = untried[place].pop()
-            if tokens:
-                pair = tokens[-1] << 32 | token
-                fits = compatible.get(pair)
-                if fits is None:
-                    if len(compatible) >= MEMO_ENTRIES:
-                        compatible.clear()
-                    fits = _are_compatible(tokens[-1], token, self._halves, self._merged)
-                    compatible[pair] = fits
-                if not fits:
-                    continue
-            tokens.append(token)
-            lengths.append(length)
-            place += length
-        return tokens
+        text, walk = piece.decode("latin-1"), self._automaton.longest_prefix
+        matches, fit, reach = self._matches, self._fit, self._longest_token
+        tokens, taken, place = [], [], 0
+        while ahead := text[place : place + reach]:
+            match = matches[ahead[: walk(ahead)]]
+            while tokens and not fit(tokens[-1], match[0]):
+                while (match := match[2]) is None:
+                    tokens.pop()
+                    match = taken.pop()
+                    place -= match[1]
+            tokens.append(match[0])
+            taken.append(match)
+            place += match[1]
+        return tuple(tokens)
