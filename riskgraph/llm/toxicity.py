@@ -12,12 +12,14 @@ letters. One insult thus counts as much in a long text as in a short one.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ from riskgraph.storage.scratch import materialize_measured
 STEM_LENGTHS = (4, 5, 6)
 
 # A longer run of letters counts as several words, which bounds the size of the lexicon's terms.
-_WORD = r"([\pL\pM]{1,40})"
+WORD_LETTERS = 40
 
 STEPS = 300
 LEARNING_RATE = 0.1
@@ -43,7 +45,7 @@ LEARNING_RATE = 0.1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a text are `bias` plus the weights of the terms in it. A stem ends in `-`."""
+    """The log odds of a text are `bias` plus the weights of its terms. Whole words end in `$`."""
 
     weights: dict[str, float]
     bias: float
@@ -116,26 +118,33 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def _words_of(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case runs of letters in some tokens, and the token of each."""
+    lowered = pc.ascii_trim(pc.utf8_lower(tokens), string.punctuation)
+    is_word = pc.and_(pc.utf8_is_alpha(lowered), pc.less(pc.binary_length(lowered), WORD_LETTERS))
+    is_word = is_word.to_numpy(zero_copy_only=False)
+    letters = rf"([\pL\pM]{{1,{WORD_LETTERS}}})"
+    parts = [regex.findall(letters, token) for token in lowered.filter(~is_word).to_pylist()]
+    parts = pa.array(parts, pa.list_(pa.string()))
+    owners = np.flatnonzero(is_word), np.flatnonzero(~is_word)[parts.value_parent_indices()]
+    return pa.concat_arrays([lowered.filter(is_word), parts.flatten()]), np.concatenate(owners)
+
+
 def _presence(texts: pa.Array, lexicon: pa.Array | None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The distinct pairs of a text's row and a term's place in a lexicon, by default of all terms."""
     tokens, rows = split_words(texts)
-    lowered = pc.utf8_lower(tokens.dictionary.cast(pa.string()))
-    is_plain = pc.and_(pc.utf8_is_alpha(lowered), pc.less_equal(pc.binary_length(lowered), 40))
-    mixed = pc.invert(is_plain)
-    spaced = pc.replace_substring_regex(lowered.filter(mixed), f"{_WORD}|.", r"\1 ")
-    words, token_of_word = split_words(pc.replace_with_mask(lowered, mixed, spaced))
-    words = words.dictionary_decode()
-    terms, owners, lengths = [words], [token_of_word], pc.utf8_length(words).to_numpy()
+    words, token_of_word = _words_of(tokens.dictionary.cast(pa.string()))
+    terms, owners = [pc.binary_join_element_wise(words, "$", "")], [token_of_word]
+    lengths = pc.utf8_length(words).to_numpy()
     for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(words.filter(lengths >= length), 0, length)
-        terms.append(pc.binary_join_element_wise(stems, "-", ""))
+        terms.append(pc.utf8_slice_codeunits(words, 0, length).filter(lengths >= length))
         owners.append(token_of_word[lengths >= length])
     terms = pa.concat_arrays(terms)
     lexicon = pc.unique(terms) if lexicon is None else lexicon
     places = pc.index_in(terms, value_set=lexicon).fill_null(-1).to_numpy()
     owners, places = np.concatenate(owners)[places >= 0], places[places >= 0]
     by_token = pa.LargeListArray.from_arrays(
-        offsets_of(np.bincount(owners, minlength=len(lowered))),
+        offsets_of(np.bincount(owners, minlength=len(tokens.dictionary))),
         places[np.argsort(owners, kind="stable")],
     ).take(tokens.indices)
     found_in = rows[by_token.value_parent_indices().to_numpy()]
