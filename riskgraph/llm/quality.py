@@ -29,8 +29,9 @@ MAX_ITERATIONS = 200
 TOLERANCE = 1e-7
 
 # Before any evidence, each rule is taken to have cast these many votes on texts of either class.
-# This breaks the tie between the classes, and keeps the estimates sane on a handful of texts.
-PRIOR_RIGHT, PRIOR_ABSTAINED, PRIOR_WRONG = 2.0, 2.0, 0.1
+# This breaks the tie between the classes, and keeps the estimates sane on a handful of texts. A bad
+# text usually has one defect, so most rules abstain on it.
+PRIOR_RIGHT, PRIOR_ABSTAINED, PRIOR_WRONG = 1.0, 3.0, 0.02
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ RULES = (
     Rule("small_vocabulary", bad_if="n_distinct_words < pow(n_words, 0.7)"),
     Rule(
         "letters",
-        bad_if="n_non_letters > 0.15 * word_chars",
+        bad_if="n_non_letters > 0.2 * word_chars",
         good_if="n_non_letters < 0.08 * word_chars",
     ),
     Rule(
