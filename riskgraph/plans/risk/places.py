@@ -1,13 +1,15 @@
 """The countries of knowledge-graph items, found by walking up to a known territory.
 
 The walk follows all of an item's direct claims, or else the first other claim that leads anywhere,
-and never returns to an item on its path. The path only matters within a cycle. So items first get
-the claims that they hand their answer over to, and countries then flow back along those.
+and never returns to an item on its path. So items first get the claims that they hand their answer
+over to, and countries then flow back along those. The path only matters within a cycle in which
+some item may have to fall back on another claim; only such cycles are walked, start by start.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Container
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskgraph.functions.lists import texts
 from riskgraph.functions.lookups import Lookups
-from riskgraph.operators.joins import join_by_key, keep_listed
+from riskgraph.operators.joins import drop_listed, join_by_key, keep_listed, over_all_tasks
 from riskgraph.operators.reachability import spread
 from riskgraph.plans.workspace import Workspace
 from riskgraph.storage.scratch import materialize, together
@@ -31,6 +33,9 @@ FALLBACK_PROPS = (
     "directs",
 )
 
+# The items of a cycle that is walked are shared out over tasks by this many.
+STARTS_PER_TASK = 256
+
 Steps = dict[str, list[tuple[str, bool]]]
 
 
@@ -88,7 +93,7 @@ def _tangles(steps: DataFrame) -> DataFrame:
 
 
 def _handovers(steps: DataFrame, tangles: DataFrame) -> DataFrame:
-    """For each node, the `next` nodes whose countries are its own. These links form no cycle."""
+    """For each node, the `next` nodes whose countries are its own."""
     inside = steps.join(tangles, "node").join(tangles.toDF("next", "tangle"), ["next", "tangle"])
     # A tangle can only hold a cycle if one of its steps goes up and one goes down in id order.
     may_cycle = F.expr("bool_or(node < next) AND bool_or(node > next) AS may_cycle")
@@ -104,9 +109,30 @@ def _handovers(steps: DataFrame, tangles: DataFrame) -> DataFrame:
     best = outside.groupBy("node", "via", "tangle").agg(F.min("rank").alias("rank"))
     first_choices = join_by_key(outside, best, ["via", "rank"], "left_semi")
     exits = best.where("tangle IS NOT NULL").withColumnRenamed("via", "next")
-    walks = inside.unionByName(exits).groupBy("tangle")
-    walked = walks.applyInArrow(_walk_tangle, "node string, next string")
-    return first_choices.selectExpr("via AS node", "next").unionByName(walked)
+    # A way out always leads somewhere, so the steps that rank after it are never tried.
+    beaten = exits.selectExpr("node AS beaten_node", "rank AS exit_rank")
+    inside = inside.join(beaten, F.expr("node = beaten_node AND rank > exit_rank"), "left_anti")
+    return first_choices.selectExpr("via AS node", "next").union(_within_tangles(inside, exits))
+
+
+def _within_tangles(inside: DataFrame, exits: DataFrame) -> DataFrame:
+    """If no node of a tangle has a choice to fall back on, all steps are taken; else it is walked."""
+    steps = materialize(inside.unionByName(exits))
+    walked = materialize(
+        steps.groupBy("tangle", "node")
+        .agg(F.expr("count(*) > 1 AND max(rank[0]) > 0 AS may_fall_back"))
+        .groupBy("tangle")
+        .agg(F.expr(f"IF(bool_or(may_fall_back), ceil(count(*) / {STARTS_PER_TASK}), 0) AS tasks"))
+        .where("tasks > 0")
+    )
+    shared = (
+        join_by_key(steps, walked, ["tangle"])
+        .withColumn("task", F.expr("explode(sequence(0, tasks - 1))"))
+        .withColumn("is_start", F.expr("pmod(xxhash64(node), tasks) = task"))
+    )
+    walks = over_all_tasks(shared, "tangle", "task").groupBy("tangle", "task")
+    ends = walks.applyInArrow(_walk_tangle, "node string, next string")
+    return drop_listed(steps, walked, "tangle").select("node", "next").union(ends)
 
 
 def _walk_tangle(table: pa.Table) -> pa.Table:
@@ -115,10 +141,11 @@ def _walk_tangle(table: pa.Table) -> pa.Table:
         steps[row["node"]].append((row["next"], row["rank"][0] == 0))
     pairs = [(node, following) for node, own in steps.items() for following, _ in own]
     cyclic = _behind_cycles(pairs) & _behind_cycles([pair[::-1] for pair in pairs])
+    cycles, no_cycles = _Walk(steps, cyclic), _Walk(steps, set())
     rows = [
         {"node": node, "next": end}
-        for node in steps
-        for end in _walk_out(node, steps, cyclic if node in cyclic else set())
+        for node in set(table["node"].filter(table["is_start"]).to_pylist())
+        for end in (cycles if node in cyclic else no_cycles).ends_from(node)
     ]
     return pa.Table.from_pylist(rows, pa.schema({"node": pa.string(), "next": pa.string()}))
 
@@ -139,26 +166,52 @@ def _behind_cycles(pairs: list[tuple[str, str]]) -> set[str]:
     return set()
 
 
-def _walk_out(start: str, steps: Steps, within: set[str]) -> set[str]:
-    """The nodes at which the walk from a start first leaves a set of nodes."""
-    # A node that led nowhere stays barred until the part of the path that blocked it is left.
-    barred = {start: None}
-    path = [(iter(steps[start]), set(), 0)]
-    while True:
-        pending, found, barred_before = path[-1]
-        following, is_direct = next(pending, (None, False))
-        if following is None or (found and not is_direct):
-            path.pop()
-            if not path:
-                return found
-            path[-1][1].update(found)
-            while found and len(barred) > barred_before:
-                barred.popitem()
-        elif following not in within:
-            found.add(following)
-        elif following not in barred:
-            path.append((iter(steps[following]), set(), len(barred)))
-            barred[following] = None
+class _Walk:
+    """Where walks first leave a set of nodes.
+
+    A step finds something just if a way out can be reached from it without crossing the path. So a
+    search tells which steps a node takes, and only those that may find a new way out are followed.
+    """
+
+    def __init__(self, steps: Steps, within: set[str]):
+        self.steps, self.within = steps, within
+        self.ways_out = {end for node in within for end, _ in steps[node]} - within
+        self.fallbacks = {
+            node: {end for end, is_direct in steps[node] if not is_direct} for node in within
+        }
+
+    def ends_from(self, start: str) -> set[str]:
+        found, path = set(), {start: []}
+        path[start] = self._taken(start, path)
+        while path and not (found and found == self.ways_out):
+            pending = next(reversed(path.values()))
+            found.update(end for end in pending if end not in self.within)
+            pending[:] = [node for node in pending if node in self.within]
+            if not pending or (found and not self._leads_out(pending, path, found)):
+                path.popitem()
+                continue
+            # A node only falls back once its neighbours are on the path, so it is left for last.
+            node = min(pending, key=lambda each: not self.fallbacks[each] <= found)
+            pending.remove(node)
+            path[node] = []
+            path[node] = self._taken(node, path)
+        return found
+
+    def _taken(self, node: str, path: Container[str]) -> list[str]:
+        steps = [step for step in self.steps[node] if step[0] not in path]
+        direct = [end for end, is_direct in steps if is_direct]
+        *preferred, last = direct, *([end] for end, is_direct in steps if not is_direct)
+        return next((each for each in preferred if self._leads_out(each, path, set())), last)
+
+    def _leads_out(self, starts: list[str], path: Container[str], known: set[str]) -> bool:
+        queue, seen = list(starts), set(starts)
+        for node in queue:
+            ends = [end for end, _ in self.steps[node]] if node in self.within else [node]
+            if any(end not in self.within and end not in known for end in ends):
+                return True
+            queue += [end for end in ends if end not in seen and end not in path]
+            seen.update(ends)
+        return False
 
 
 def resolve_item_countries(spark: SparkSession, data_dir: str) -> DataFrame:
