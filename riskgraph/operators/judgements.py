@@ -60,18 +60,20 @@ def soft_delete(judgements: DataFrame, retracted: DataFrame, as_of: str) -> Data
 def record(judgements: DataFrame, decisions: DataFrame, decided_by: str, as_of: str) -> DataFrame:
     """Upsert merges and suggestions, given as left_id, right_id, verdict and score.
 
-    A pair that is already decided, or already suggested with that score, is left alone. Otherwise
-    its earlier suggestions are soft-deleted, so that it never has two.
+    Every merge is stored, once, and soft-deletes its pair's suggestions and unsure decisions. A
+    negative decision stays beside it, for an analyst to settle. A suggestion replaces an earlier
+    one with another score, and is not stored for a pair that is already decided.
     """
     decisions = decisions.select(*ordered_pair(), "verdict", "score")
     stored = live(judgements, "positive", "negative", "unsure", "no_judgement").select(
         *ordered_pair(), "judgement_id", F.struct("verdict", "score").alias("stored")
     )
     settled = decisions.join(stored, PAIR).where(
-        "stored.verdict != 'no_judgement' OR (stored.verdict = verdict AND stored.score <=> score)"
+        """IF(verdict = 'positive', stored.verdict = 'positive',
+              stored.verdict != 'no_judgement' OR stored.score <=> score)"""
     )
     fresh = drop_listed(decisions, settled, *PAIR)
-    superseded = stored.join(fresh, PAIR, "left_semi")
+    superseded = stored.where("stored.verdict != 'negative'").join(fresh, PAIR, "left_semi")
     added = with_unused_ids(fresh, judgements, "judgement_id", PAIR).withColumns(
         {"decided_by": F.lit(decided_by), "created_at": timestamp(as_of)}
     )

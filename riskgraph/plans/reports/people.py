@@ -120,6 +120,8 @@ def name_roster(
     )
 
 
-def source_conflicts(spark: SparkSession, data_dir: str, *, prop: str = "birthDate") -> DataFrame:
+def source_conflicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, prop: str = "birthDate"
+) -> DataFrame:
     """Find merged entities whose sources disagree on a date, and spot swapped days and months."""
-    return conflicting_dates(Workspace(spark, data_dir).canonical(), prop)
+    return conflicting_dates(Workspace(spark, data_dir, output_dir).canonical(), prop)

@@ -74,13 +74,17 @@ def _lists(ws: Workspace, collection: str, excluded: Sequence[str]) -> list[str]
 
 
 def most_sanctioned(
-    spark: SparkSession, data_dir: str, *, countries: Sequence[str] = defaults.COUNTRIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    countries: Sequence[str] = defaults.COUNTRIES,
 ) -> DataFrame:
     """Rank persons by the number of sanctions they carry once their duplicates are merged.
 
     Ended sanctions count too. Persons with equally many share their `place`.
     """
-    return rank_by_sanctions(Workspace(spark, data_dir).merged(), countries)
+    return rank_by_sanctions(Workspace(spark, data_dir, output_dir).merged(), countries)
 
 
 def coverage_gap(

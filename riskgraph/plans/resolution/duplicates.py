@@ -12,17 +12,25 @@ from riskgraph.functions.schemata import compatible, is_a
 from riskgraph.functions.text import best_similarity, name_key, words
 from riskgraph.operators.blocking import build_index, entity_tokens, index_of
 from riskgraph.operators.entities import assemble, value_of, value_typed
-from riskgraph.operators.joins import join_by_key, keep_listed
-from riskgraph.operators.judgements import PAIR, judged_clusters, with_canonical_ends
+from riskgraph.operators.joins import join_by_key, keep_listed, over_all_tasks
+from riskgraph.operators.judgements import (
+    PAIR,
+    judged_clusters,
+    live,
+    ordered_pair,
+    with_canonical_ends,
+)
 from riskgraph.operators.ordering import mark_most_frequent
-from riskgraph.operators.scoring import Scorer, by_rules, with_profiles
-from riskgraph.operators.tiling import matching_pairs
+from riskgraph.operators.scoring import Scorer, by_rules, profiles, with_profiles
+from riskgraph.operators.tiling import TILE_ROWS, matching_pairs
 from riskgraph.operators.token_join import best_pairs, count_pairs
-from riskgraph.plans.workspace import Workspace
+from riskgraph.plans.workspace import Workspace, fingerprint_of
 from riskgraph.storage.scratch import materialize, together
 
 SUGGESTIONS = 10_000
 
+POSTINGS = "index/postings"
+
 SIDES = ("left", "right")
 
 # Words that never tell two names apart, and the share of the others that is too common to do so.
@@ -138,6 +146,36 @@ def suggest_duplicates(
     )
 
 
+def likely_matches(
+    statements: DataFrame, subjects: DataFrame, threshold: float, scorer: Scorer
+) -> DataFrame:
+    """Every pair that one of the `subjects` is in, that shares a token and that scores high enough.
+
+    A crowded token's holders are cut into tiles, and only pairs that pass leave a task.
+    """
+    index = index_of(statements).where("holders > 1").select("token", "holders", "kind", "entity_id")
+    own = materialize(keep_listed(index, subjects, "entity_id"))
+    others = materialize(keep_listed(index, own, "token"))
+    described = materialize(profiles(statements, others.select("entity_id")))
+
+    def tiled(postings: DataFrame, side: str, tile: str) -> DataFrame:
+        party = f"struct(entity_id, kind, profile) AS {side}"
+        return postings.join(described, "entity_id").selectExpr("token", party, f"{tile} AS tile")
+
+    tiles = f"ceil(holders / {TILE_ROWS})"
+    firsts = over_all_tasks(tiled(own, "a", f"explode(sequence(0, {tiles} - 1))"), "token", "tile")
+    seconds = tiled(others, "b", f"pmod(xxhash64(entity_id), {tiles})")
+    score = scorer(F.col("a.profile"), F.col("b.profile"))
+    return (
+        firsts.join(seconds.hint("merge"), ["token", "tile"])
+        .where(F.expr("a.entity_id != b.entity_id") & compatible("a.kind", "b.kind"))
+        # Behind a generator, the score is not computed a second time for the filter.
+        .select(*ordered_pair("a.entity_id", "b.entity_id"), F.explode(F.array(score)))
+        .toDF(*PAIR, "match_score")
+        .where(F.col("match_score") >= threshold)
+    )
+
+
 def contested_entities(suggestions: DataFrame, denials: DataFrame) -> DataFrame:
     """Each entity_id that is suggested for both sides of a pair that is known to differ."""
     matches = suggestions.selectExpr(
@@ -175,15 +213,23 @@ def namesakes_by_country(statements: DataFrame) -> DataFrame:
     vocabulary = mark_most_frequent(holders, "schema_name", "word", F.lit(COMMON_WORDS_PER_MILLE))
     telling = vocabulary.where("NOT is_stop AND holders > 1")
 
-    blocks = postings.join(telling, ["schema_name", "word"], "left_semi").selectExpr(
-        "schema_name",
-        "word",
-        "explode(countries) AS country",
-        "entity_id",
-        "IF(schema_name = 'Person', keys, array(lower(coalesce(caption, schema_name)))) AS labels",
+    telling_words = (
+        postings.join(telling, ["schema_name", "word"], "left_semi")
+        .groupBy("entity_id")
+        .agg(F.collect_list("word").alias("words"))
+    )
+    labels = "IF(schema_name = 'Person', keys, array(lower(coalesce(caption, schema_name))))"
+    blocks = (
+        described.join(telling_words, "entity_id")
+        .selectExpr("schema_name", "entity_id", "words", "countries", f"{labels} AS labels")
+        .withColumn("word", F.explode("words"))
+        .withColumn("country", F.explode("countries"))
     )
+    in_first_shared_block = """a.entity_id > b.entity_id
+        AND word = array_min(array_intersect(a.words, b.words))
+        AND country = array_min(array_intersect(a.countries, b.countries))"""
     pairs = matching_pairs(
-        blocks, ["schema_name", "word", "country"], F.expr("a.entity_id > b.entity_id")
+        blocks, ["schema_name", "word", "country"], F.expr(in_first_shared_block)
     ).select(
         F.col("a.entity_id").alias("left_id"),
         F.col("b.entity_id").alias("right_id"),
@@ -192,7 +238,14 @@ def namesakes_by_country(statements: DataFrame) -> DataFrame:
         .otherwise(best_similarity("a.labels", "b.labels", MIN_PERSON_SCORE))
         .alias("score"),
     )
-    return pairs.where(f"schema_name = 'Position' OR score > {MIN_PERSON_SCORE}D").distinct()
+    return pairs.where(f"schema_name = 'Position' OR score > {MIN_PERSON_SCORE}D")
+
+
+def _current_index(ws: Workspace, statements: DataFrame) -> DataFrame:
+    """The stored index if it was made from these very statements, else a new one."""
+    stored = ws.table(POSTINGS)
+    is_current = stored.exists() and stored.fingerprint() == fingerprint_of(statements)
+    return stored.read() if is_current else index_of(statements)
 
 
 def blocking_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,35 +257,44 @@ def blocking_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Build and store the weighted token index, without the tokens that are too common.
 
     Each field has a fixed weight per entity, which its tokens there share, so an entity with many
-    names does not outscore one with few.
+    names does not outscore one with few. Later jobs with the same output folder reuse the index as
+    long as the statements are unchanged.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    index = build_index(entity_tokens(ws.statements()))
+    statements = ws.statements()
+    index, fingerprint = ws.together(
+        lambda: build_index(entity_tokens(statements)), lambda: fingerprint_of(statements)
+    )
     postings, _ = ws.together(
-        lambda: ws.table("index/postings").write(index.postings),
+        lambda: ws.table(POSTINGS).write(index.postings, fingerprint),
         lambda: ws.table("index/stop_tokens").write(index.stop_tokens),
     )
     return postings.select("entity_id", "token", "field", "weight")
 
 
-def candidate_pairs(spark: SparkSession, data_dir: str, *, limit: int = SUGGESTIONS) -> DataFrame:
+def candidate_pairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: int = SUGGESTIONS
+) -> DataFrame:
     """Rank the pairs of source entities that are most worth comparing.
 
     A pair needs compatible schemata, and its `score` adds both sides' weights of the tokens they
     share.
     """
-    return best_pairs(index_of(Workspace(spark, data_dir).statements()), limit, _if_compatible)
+    ws = Workspace(spark, data_dir, output_dir)
+    return best_pairs(_current_index(ws, ws.statements()), limit, _if_compatible)
 
 
-def blocking_recall(spark: SparkSession, data_dir: str, *, limit: int = SUGGESTIONS) -> DataFrame:
+def blocking_recall(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: int = SUGGESTIONS
+) -> DataFrame:
     """Measure how many of the duplicates that analysts have confirmed the token index proposes.
 
     There is one row for the `top` pairs that would be suggested and one for `all` that share a
     token; the gap between them is what a higher limit could gain.
     """
-    ws = Workspace(spark, data_dir)
+    ws = Workspace(spark, data_dir, output_dir)
     statements = ws.statements()
-    index, clusters = ws.together(lambda: index_of(statements), lambda: ws.clusters)
+    index, clusters = ws.together(lambda: _current_index(ws, statements), lambda: ws.clusters)
     return measure_recall(index, assemble(statements).where(is_a("Thing")), clusters, limit)
 
 
@@ -281,21 +343,31 @@ def xref_suggest_duplicates(
 def conflicting_matches(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     threshold: float = 0.7,
-    limit: int = SUGGESTIONS,
     scorer: Scorer = by_rules,
 ) -> DataFrame:
-    """Find entities whose best suggestions can't all be right, before anything is merged in bulk.
+    """Find entities whose likely matches can't all be right, before anything is merged in bulk.
 
-    Such an entity scores at least `threshold` with two others that a negative decision keeps apart.
+    Such an entity scores at least `threshold` with two others that a negative decision keeps apart,
+    be it in a stored suggestion or by the scorer, which sees every pair with a denied side that
+    shares a token. The higher score counts.
     """
-    ws = Workspace(spark, data_dir)
-    statements, judgements = ws.canonical(external=True), ws.read("judgements")
-    barred = materialize(judged_clusters(judgements, ws.clusters, "negative", "unsure"))
-    suggestions = materialize(suggest_duplicates(statements, barred, limit=limit, scorer=scorer))
-    likely = suggestions.where(F.col("match_score") >= threshold)
-    return contested_entities(likely, judged_clusters(judgements, ws.clusters, "negative"))
+    ws = Workspace(spark, data_dir, output_dir)
+    statements, judgements = ws.canonical(external=True), ws.revised_judgements()
+    denials = judged_clusters(judgements, ws.clusters, "negative").where("left_id != right_id")
+    denials = materialize(denials)
+    denied = denials.select(F.explode(F.array(*PAIR)).alias("entity_id"))
+    barred = judged_clusters(judgements, ws.clusters, "negative", "unsure")
+    scored = likely_matches(statements, denied, threshold, scorer).join(barred, PAIR, "left_anti")
+    suggested = live(judgements, "no_judgement").where(F.col("score").between(threshold, 1))
+    stored = with_canonical_ends(suggested, ws.clusters).select(
+        *ordered_pair("left_canonical", "right_canonical"), F.col("score").alias("match_score")
+    )
+    matches = union_all(scored, stored.where("left_id != right_id")).groupBy(*PAIR)
+    matches = materialize(matches.agg(F.max("match_score").alias("match_score")))
+    return contested_entities(matches, denials)
 
 
 def match_within_country(

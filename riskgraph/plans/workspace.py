@@ -36,6 +36,12 @@ class Ingested(NamedTuple):
     issues: DataFrame | None = None
 
 
+def fingerprint_of(rows: DataFrame) -> str:
+    """A text that changes whenever some rows do."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+    return str(rows.agg(checksum).first()[0])
+
+
 class Workspace:
     """The input tables under `data_dir` and the output tables under `output_dir`.
 
@@ -79,23 +85,24 @@ class Workspace:
 
     @cached_property
     def judgements_fingerprint(self) -> str:
-        """A text that changes whenever the input judgements do."""
-        checksum = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
-        return str(self.read("judgements").agg(checksum).first()[0])
+        return fingerprint_of(self.read("judgements"))
 
     def _if_current(self, table: Table) -> DataFrame | None:
         is_current = table.exists() and table.fingerprint() == self.judgements_fingerprint
         return table.read() if is_current else None
 
-    def revise_judgements(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Write the next version of the stored copy of the judgements.
+    def revised_judgements(self) -> DataFrame:
+        """The stored copy of the judgements, in which the changes of several jobs add up.
 
-        The changes of several jobs add up in the copy. It starts afresh once the input has changed.
+        It starts afresh from the input once that has changed.
         """
-        table = self.table("judgements")
-        stored = self._if_current(table)
-        revised = change(self.read("judgements") if stored is None else stored)
-        return table.write(revised, self.judgements_fingerprint)
+        stored = self._if_current(self.table("judgements"))
+        return self.read("judgements") if stored is None else stored
+
+    def revise_judgements(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write the next version of the stored copy of the judgements."""
+        revised = change(self.revised_judgements())
+        return self.table("judgements").write(revised, self.judgements_fingerprint)
 
     def record_decisions(self, decisions: DataFrame, decided_by: str, as_of: str) -> DataFrame:
         """Upsert merges or suggestions into the stored copy of the judgements."""
