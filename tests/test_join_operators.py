@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskgraph.functions.schemata import compatible
+from riskgraph.operators import token_join
 from riskgraph.operators.edit_join import similar_texts
 from riskgraph.operators.joins import join_by_key
 from riskgraph.operators.tiling import matching_pairs
@@ -70,6 +71,31 @@ def test_best_pairs_are_those_of_the_full_join(spark, limit, crowd, barred):
     assert_same_rows(found, [(*pair, place) for place, pair in enumerate(expected, 1)])
 
 
+def test_split_and_tiled_classes_give_the_same_pairs(spark, monkeypatch):
+    monkeypatch.setattr(token_join, "TILE_CLASSES", 3)
+    monkeypatch.setattr(token_join, "FEW_CLASSES", 2)
+    entities = random_entities(5, 130)
+    index, pairs = as_index(spark, entities), all_pairs(entities)
+    found = best_pairs(index, 2_000, if_compatible, crowd=2).drop("place")
+    assert_same_rows(found, pairs[:2_000])
+    assert count_pairs(index, compatible, crowd=2).first().pairs == len(pairs)
+
+
+def test_holders_of_one_phone_with_all_different_tails_are_not_paired_up(spark):
+    # Each has its own two name words, which are said to be still more common than the phone.
+    holders = 50_000
+    index = spark.range(holders).selectExpr(
+        "format_string('e%05d', id) AS entity_id",
+        "'Company' AS kind",
+        """stack(3, 'phone', 1D, 50000,
+                    'row' || id DIV 200, 2D, 60000,
+                    'col' || id % 200, 1D, 70000) AS (token, weight, holders)""",
+    )
+    best = [("e00001", "e00000", 6, 1), ("e00002", "e00000", 6, 2), ("e00002", "e00001", 6, 3)]
+    assert_same_rows(best_pairs(index, 3, if_compatible), best)
+    assert count_pairs(index, compatible).first().pairs == holders * (holders - 1) // 2
+
+
 def test_best_pairs_of_a_vast_group_of_copies(spark):
     copies = spark.range(300_000).selectExpr(
         "format_string('e%06d', id) AS entity_id",
