@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+SCANNED_ENTRIES = 100
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -22,8 +25,18 @@ def constant(value: object, data_type: str) -> Column:
 
 
 def mapped(key: ColumnOrName, table: Mapping[str, object], value_type: str = "string") -> Column:
-    """The entry of a small constant table for a text key; null if it has none."""
-    return F.try_element_at(constant(dict(table), f"map<string, {value_type}>"), key)
+    """The entry of a constant table for a text key; null if it has none.
+
+    Spark searches a map from its start, so a larger table is dealt into many by a hash of the key.
+    """
+    if len(table) <= SCANNED_ENTRIES:
+        return F.try_element_at(constant(dict(table), f"map<string, {value_type}>"), key)
+    buckets = [{} for _ in range(len(table) // 2)]
+    for text, value in table.items():
+        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = value
+    place = (F.crc32(key) % len(buckets)).cast("int")
+    bucket = F.get(constant(buckets, f"array<map<string, {value_type}>>"), place)
+    return F.try_element_at(bucket, key)
 
 
 def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:

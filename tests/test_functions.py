@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskgraph.functions.core import mapped
 from riskgraph.functions.dates import parse_dates
 from riskgraph.functions.identifiers import CHECKS, normalize_identifier
 from riskgraph.functions.lookups import Lookups, Rule
@@ -117,3 +118,10 @@ def test_higher_offices_expose_for_longer(spark):
     )
     status = occupancy_status("2021-01-01T00:00:00", coverage_end=F.lit("2030"))
     assert terms.where(~status.eqNullSafe(F.col("expected"))).collect() == []
+
+
+def test_a_large_constant_table_is_searched_by_hash(spark):
+    table = {f"é{number}": number for number in range(0, 20_000, 2)}
+    keys = spark.range(20_000).selectExpr("id", "IF(id = 1, NULL, 'é' || id) AS key")
+    found = keys.withColumn("value", mapped("key", table, "int"))
+    assert found.where("value <=> IF(id % 2 = 0, id, NULL)").count() == 20_000
