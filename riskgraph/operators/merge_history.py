@@ -14,20 +14,31 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskgraph.functions.core import union_all
 from riskgraph.functions.schemata import common_schema
 from riskgraph.ontology import can_merge
 from riskgraph.operators.components import connected_components
-from riskgraph.operators.joins import join_by_key, keep_listed, relabel
+from riskgraph.operators.joins import join_by_key, keep_listed, over_all_tasks, relabel
 from riskgraph.operators.ordering import with_position
 from riskgraph.storage.scratch import materialize, materialize_measured
 
 STEPS_PER_TASK = 250_000
 BATCH_ROWS = 2_000
 
-_SIDES = pa.schema(
-    [("judgement_id", pa.int64()), ("side", pa.string()), ("nodes", pa.list_(pa.string()))]
+# The nodes of a large group are joined to its sides in blocks of this many.
+BLOCK_NODES = 1_024
+
+# Either a `node` takes a `place` in a `group`, or a decision's side is that group up to a place.
+_EVENTS = pa.schema(
+    {
+        "group": pa.string(),
+        "place": pa.int32(),
+        "node": pa.string(),
+        "judgement_id": pa.int64(),
+        "side": pa.string(),
+    }
 )
 
 
@@ -95,25 +106,36 @@ def _halve(steps: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _replay(steps: DataFrame, members: DataFrame) -> DataFrame:
     schemata = _schemata(members)
-    sides = (
+    events = materialize(
         steps.join(schemata, "node", "left")
         .withColumn("partner", F.coalesce("partner", "node"))
         .join(schemata.toDF("partner", "partner_schemata"), "partner", "left")
         .repartition("component")
         .sortWithinPartitions("component", *_step_order())
         .drop("created_at")
-        .mapInArrow(_replay_partition, "judgement_id bigint, side string, nodes array<string>")
+        .mapInArrow(_replay_partition, from_arrow_schema(_EVENTS))
     )
-    nodes = sides.select("judgement_id", "side", F.explode("nodes").alias("node"))
+    sides = events.where("node IS NULL").selectExpr(
+        "judgement_id",
+        "side",
+        "group",
+        "place AS last_place",
+        f"explode(sequence(0, place DIV {BLOCK_NODES})) AS block",
+    )
+    placed = events.where("node IS NOT NULL").selectExpr(
+        "node", "group", "place", f"place DIV {BLOCK_NODES} AS block"
+    )
+    nodes = over_all_tasks(sides, "group", "block").join(placed, ["group", "block"])
+    nodes = nodes.where("place <= last_place")
     return nodes.join(members, "node").select("judgement_id", "side", "entity_id")
 
 
 def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     steps = (step for batch in batches for step in batch.to_pylist())
     components = groupby(steps, itemgetter("component"))
-    sides = (side for _, component in components for side in _replay_component(component))
-    while rows := list(islice(sides, BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(rows, schema=_SIDES)
+    events = (event for _, component in components for event in _replay_component(component))
+    while rows := list(islice(events, BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(rows, schema=_EVENTS)
 
 
 class _Group:
@@ -122,6 +144,14 @@ class _Group:
         self.with_members = [node] if schemata else []
         self.schemata = set(schemata or ())
         self.clashes = not can_merge(self.schemata)
+        self.placed = 0
+
+    def as_side(self, step: dict) -> Iterator[dict]:
+        """A group only grows at its end, so each node is placed once and a side is one row."""
+        for place in range(self.placed, len(self.with_members)):
+            yield {"group": self.nodes[0], "place": place, "node": self.with_members[place]}
+        self.placed = len(self.with_members)
+        yield {**step, "group": self.nodes[0], "place": self.placed - 1, "node": None}
 
     def absorb(self, other: _Group) -> None:
         self.nodes += other.nodes
@@ -142,7 +172,7 @@ def _replay_component(steps: Iterable[dict]) -> Iterator[dict]:
     for step in steps:
         group = group_of(step["node"], step["schemata"])
         if group.with_members and not group.clashes:
-            yield {**step, "nodes": list(group.with_members)}
+            yield from group.as_side(step)
         partner = group_of(step["partner"], step["partner_schemata"])
         if partner is not group:
             smaller, larger = sorted((group, partner), key=lambda one: len(one.nodes))
