@@ -20,8 +20,9 @@ from riskgraph.sources import runs
 from riskgraph.sources.config import Catalog, config_rows, load_lookups
 from riskgraph.sources.files import latest_files
 from riskgraph.sources.tables import read_table
+from riskgraph.storage.exports import Export
 from riskgraph.storage.scratch import shared_dir, together
-from riskgraph.storage.tables import PartitionedTable, Table
+from riskgraph.storage.tables import KeyedTable, PartitionedTable, Table
 
 RUN = ("dataset", "version")
 
@@ -42,6 +43,14 @@ def fingerprint_of(rows: DataFrame) -> str:
     return str(rows.agg(checksum).first()[0])
 
 
+def _attempts(table: PartitionedTable, run_at: str, datasets: Sequence[str] | None) -> list[tuple]:
+    return [
+        (dataset, version)
+        for dataset, version in table.partitions()
+        if version == version_of(run_at) and (datasets is None or dataset in datasets)
+    ]
+
+
 class Workspace:
     """The input tables under `data_dir` and the output tables under `output_dir`.
 
@@ -138,6 +147,12 @@ class Workspace:
     def table(self, name: str, file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.output_dir}/{name}", file_format)
 
+    def export(self, name: str, file_format: str) -> Export:
+        return Export(self.spark, f"{self.output_dir}/{name}", file_format)
+
+    def keyed(self, name: str, key: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/{name}", key)
+
     def partitioned(
         self, name: str, keys: Sequence[str] = RUN, file_format: str = "parquet"
     ) -> PartitionedTable:
@@ -151,13 +166,16 @@ class Workspace:
         self, name: str, rows: DataFrame, run_at: str, datasets: Sequence[str] | None = None
     ) -> None:
         """Write the rows of a run, replacing those of an earlier attempt at it and no others."""
-        table, version = self.partitioned(name), version_of(run_at)
-        attempted = [
-            (dataset, stored)
-            for dataset, stored in table.partitions()
-            if stored == version and (datasets is None or dataset in datasets)
-        ]
-        table.replace(rows.withColumn("version", F.lit(version)), attempted)
+        table = self.partitioned(name)
+        versioned = rows.withColumn("version", F.lit(version_of(run_at)))
+        table.replace(versioned, _attempts(table, run_at, datasets))
+
+    def stored_run(
+        self, name: str, run_at: str, datasets: Sequence[str] | None = None
+    ) -> DataFrame:
+        """What `replace_run` has written."""
+        table = self.partitioned(name)
+        return table.read(_attempts(table, run_at, datasets)).drop("version")
 
     def store(
         self,

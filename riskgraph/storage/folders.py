@@ -22,6 +22,14 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._resolve(name))
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._resolve(name))
+
+    def rename(self, old: str, new: str) -> None:
+        self._fs.mkdirs(self._resolve(new).getParent())
+        if not self._fs.rename(self._resolve(old), self._resolve(new)):
+            raise OSError(f"Could not rename {old} to {new} in {self.path}")
+
     def find(self, pattern: str) -> list[list[str]]:
         """The paths below the folder that match a glob, each as the list of its names."""
         depth = pattern.count("/") + 1
@@ -37,14 +45,13 @@ class Folder:
 
     def publish_json(self, name: str, content: object) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._resolve(f"{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._resolve(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._resolve(name)):
-            raise OSError(f"Could not publish {self.path}/{name}")
+        self.rename(draft, name)
 
 
 class TemporaryFolder(Folder):
