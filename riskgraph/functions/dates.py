@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -17,6 +18,7 @@ NUMERIC_LAYOUTS = (
     (r"^(\d{1,2})([./])(\d{1,2})\2(\d{4})$", "$4-$3-$1"),
 )
 NAMED_MONTH_LAYOUT = rf"^(?:(\d{{1,2}})\.? )?({WORD}) (\d{{4}})$"
+FORMAT_FIELDS = {"%Y": r"(\d{4})", "%m": r"(\d{1,2})", "%d": r"(\d{1,2})"}
 
 # Spreadsheets count days from this date; only this range of counts is taken for a date.
 SPREADSHEET_EPOCH = "1899-12-30"
@@ -47,21 +49,36 @@ def day_first_date(text: ColumnOrName, separator: str) -> Column:
     return calendar_day(F.regexp_replace(F.regexp_extract(text, layout, 0), layout, "$3-$2-$1"))
 
 
+def layout_of(date_format: str) -> tuple[str, str]:
+    """The layout for a format such as `%m/%d/%Y`, which may lack the day, or day and month."""
+    fields = re.findall("%.?", date_format)
+    if not fields or sorted(fields) != sorted(list(FORMAT_FIELDS)[: len(fields)]):
+        raise ValueError(f"{date_format!r} must have %Y, %Y and %m, or %Y, %m and %d, once each.")
+    pieces = re.split("(%.)", date_format)
+    pattern = "".join(FORMAT_FIELDS.get(piece) or re.escape(piece) for piece in pieces)
+    groups = (f"${fields.index(field) + 1}" for field in FORMAT_FIELDS if field in fields)
+    return f"^{pattern}$", "-".join(groups)
+
+
+def read_layouts(text: ColumnOrName, layouts: Sequence[tuple[str, str]]) -> Column:
+    """The ISO date by the first layout that fits the text and gives a date of the calendar."""
+    readings = (
+        F.when(as_column(text).rlike(layout), _padded(F.regexp_replace(text, layout, rewriting)))
+        for layout, rewriting in layouts
+    )
+    return F.coalesce(*readings)
+
+
 def parse_dates(
-    text: ColumnOrName,
-    month_number: Callable[[Column], Column],
-    layouts: Sequence[tuple[str, str]] = NUMERIC_LAYOUTS,
+    text: ColumnOrName, month_number: Callable[[Column], Column], preferred: Sequence[Column] = ()
 ) -> Column:
     """The list of ISO dates that a squashed text stands for, at the precision it gives.
 
-    The first reading that fits the whole text wins: a numeric layout, a month by name, or a
-    spreadsheet's day count. Failing that, each plausible year in the text is a date.
+    The first reading that fits the whole text wins: a `preferred` one, a numeric layout, a month by
+    name, or a spreadsheet's day count. Failing that, each plausible year in the text is a date.
     """
     text = as_column(text)
-    readings = [
-        F.when(text.rlike(layout), _padded(F.regexp_replace(text, layout, rewriting)))
-        for layout, rewriting in layouts
-    ]
+    readings = [*preferred, read_layouts(text, NUMERIC_LAYOUTS)]
     day, month, year = (F.regexp_extract(text, NAMED_MONTH_LAYOUT, group) for group in (1, 2, 3))
     spelled = F.concat(year, F.lit("-"), month_number(month), F.regexp_replace(day, ".+", "-$0"))
     readings.append(F.when(text.rlike(NAMED_MONTH_LAYOUT), _padded(spelled)))

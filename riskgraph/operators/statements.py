@@ -13,7 +13,7 @@ from riskgraph.functions.ids import statement_id
 from riskgraph.functions.lists import or_empty, texts
 from riskgraph.functions.lookups import OUTCOME_TYPE, Lookups
 from riskgraph.functions.schemata import prop_type, source_prop, target_prop
-from riskgraph.functions.text import squash
+from riskgraph.functions.text import non_empty, squash
 from riskgraph.ontology import STATEMENT_PROP_TYPES
 
 FACT = ["entity_id", "schema_name", "prop", "prop_value"]
@@ -22,6 +22,9 @@ PROPS_TYPE = "array<struct<prop: string, vals: array<string>>>"
 
 TYPE_LOOKUP = "type."
 
+# The types of values that are written in some language.
+WORDED_TYPES = ("name", "address", "text", "string")
+
 
 def to_statements(
     records: DataFrame,
@@ -29,12 +32,17 @@ def to_statements(
     schema: Column | str,
     props: Mapping[str, ColumnOrName],
     more: Column | None = None,
+    lang: ColumnOrName | None = None,
+    originals: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
     """Unpivot records that have a `dataset` and an `origin` into the statements of one entity each.
 
     `schema` is a schema's name or a column of such names. A prop's column holds one value or an
     array of them; `more` is an array of (prop, value) structs for props that vary by row. Records
     without an id, and null or empty values, give nothing.
+
+    `lang` is the language of a record's names and texts. `originals` names, for props whose values
+    were parsed or looked up, the source's text, which is kept as `original_value` if it differs.
     """
     props = {"id": entity_id, **props}
     kinds = [kind for _, kind in records.select(*props.values()).dtypes]
@@ -48,12 +56,23 @@ def to_statements(
         varying = F.transform(pairs, lambda pair: F.struct(pair["prop"], F.array(pair["value"])))
         entries = F.concat(entries, varying.cast(PROPS_TYPE))
     entity = [as_column(entity_id).alias("entity_id"), F.lit(schema).alias("schema_name")]
+    sources = {f"raw_{prop}": as_column(text) for prop, text in (originals or {}).items()}
+    provenance = {}
+    if originals:
+        raw = (F.when(F.col("prop") == prop, F.col(f"raw_{prop}")) for prop in originals)
+        provenance["original_value"] = F.nullif(F.coalesce(*raw), "prop_value")
+    if lang is not None:
+        sources["raw_lang"] = as_column(lang)
+        is_worded = prop_type(STATEMENT_PROP_TYPES).isin(*WORDED_TYPES)
+        provenance["lang"] = F.when(is_worded, non_empty("raw_lang"))
+    carried = (source.alias(name) for name, source in sources.items())
     return (
-        records.select("dataset", "origin", *entity, entries.alias("entries"))
+        records.select("dataset", "origin", *entity, entries.alias("entries"), *carried)
         .select("*", F.inline_outer("entries"))
         .withColumn("prop_value", F.explode("vals"))
         .where("entity_id IS NOT NULL AND prop IS NOT NULL AND prop_value != ''")
-        .drop("entries", "vals")
+        .withColumns(provenance)
+        .drop("entries", "vals", *sources)
     )
 
 
@@ -69,7 +88,11 @@ def stated_values(statements: DataFrame) -> DataFrame:
 
 def as_run(statements: DataFrame, run_at: str) -> DataFrame:
     """Complete fresh statements to rows of the `statements` table, each stated once."""
-    distinct = statements.groupBy("dataset", *FACT).agg(F.min("origin").alias("origin"))
+    provenance = (
+        F.min(name if name in statements.columns else F.lit(None).cast("string")).alias(name)
+        for name in ("original_value", "lang", "origin")
+    )
+    distinct = statements.groupBy("dataset", *FACT).agg(*provenance)
     return distinct.select(
         statement_id().alias("statement_id"),
         "entity_id",
@@ -77,8 +100,8 @@ def as_run(statements: DataFrame, run_at: str) -> DataFrame:
         "prop",
         prop_type(STATEMENT_PROP_TYPES).alias("prop_type"),
         "prop_value",
-        F.expr("CAST(NULL AS STRING) AS original_value"),
-        F.expr("CAST(NULL AS STRING) AS lang"),
+        "original_value",
+        "lang",
         "origin",
         F.expr("false AS is_external"),
         "dataset",

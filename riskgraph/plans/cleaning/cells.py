@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph.functions.contacts import split_emails, split_phones
-from riskgraph.functions.dates import parse_dates
 from riskgraph.functions.lookups import Lookups
 from riskgraph.functions.names import is_doubtful_list, protect_suffixes
 from riskgraph.functions.numbers import parse_amount
@@ -14,7 +13,7 @@ from riskgraph.functions.text import all_present, present
 from riskgraph.functions.wallets import wallets_by_currency
 from riskgraph.operators.issues import WARNING, issues_from
 from riskgraph.plans.workspace import Workspace
-from riskgraph.sources.config import Catalog
+from riskgraph.sources.config import Catalog, dataset_dates
 from riskgraph.storage.scratch import materialize
 
 
@@ -25,11 +24,6 @@ def filled_cells(rows: DataFrame, column: str) -> DataFrame:
     return cells.where("text IS NOT NULL").distinct()
 
 
-def with_dates(cells: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add the `dates` that each text stands for; names of months come from the lookup `month`."""
-    return cells.withColumn("dates", parse_dates("text", lambda name: lookups.first("month", name)))
-
-
 def with_amounts(cells: DataFrame, lookups: Lookups, catalog: Catalog) -> DataFrame:
     """Add `number` and `unit`, reading each text with the decimal mark of its dataset."""
     unit = F.col("amount.unit")
@@ -70,7 +64,8 @@ def normalize_dates(spark: SparkSession, data_dir: str, output_dir: str | None =
     an issue.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    cells = materialize(with_dates(filled_cells(ws.read("list_rows"), "birth_date"), ws.lookups))
+    cells = filled_cells(ws.read("list_rows"), "birth_date")
+    cells = materialize(cells.withColumn("dates", dataset_dates("text", ws.lookups, ws.catalog)))
     _warn(ws, cells.where("size(dates) = 0"), "unreadable_date")
     return cells.select("row_id", "dates")
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskgraph.functions.core import ColumnOrName, mapped
+from riskgraph.functions.dates import layout_of, parse_dates, read_layouts
 from riskgraph.functions.lookups import Lookups, Rule
 
 MAX_CONFIG_ROWS = 100_000
@@ -64,3 +65,19 @@ class Catalog:
             for leaf in self.leaves(name):
                 covering.setdefault(leaf, []).append(name)
         return mapped(dataset, covering, "array<string>")
+
+
+def dataset_dates(text: ColumnOrName, lookups: Lookups, catalog: Catalog) -> Column:
+    """The ISO dates in a squashed text, trying the `date_formats` of the row's dataset first.
+
+    Names of months come from the lookup `month`.
+    """
+    datasets: dict[tuple, list[str]] = {}
+    for name, entry in catalog.entries.items():
+        if layouts := tuple(map(layout_of, filter(None, entry["date_formats"] or ()))):
+            datasets.setdefault(layouts, []).append(name)
+    own = [
+        F.when(F.col("dataset").isin(names), read_layouts(text, layouts))
+        for layouts, names in datasets.items()
+    ]
+    return parse_dates(text, lambda name: lookups.first("month", name), own)

@@ -11,6 +11,7 @@ from typing import IO
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from riskgraph.functions.core import ColumnOrName
 from riskgraph.functions.text import SPACE, present
@@ -81,25 +82,48 @@ def latest_files(files: DataFrame, dataset: str) -> DataFrame:
     return fetches.join(chosen, "file_id", "left_semi")
 
 
-def spread_records(records: DataFrame, position: str) -> DataFrame:
+def spread_records(records: DataFrame, *position: str) -> DataFrame:
     """Deal unparsed records out evenly, so that a large file is not parsed by a single task."""
-    return records.hint("rebalance", "file_id", position)
+    return records.hint("rebalance", "file_id", *position)
 
 
-def json_lines(files: DataFrame, schema: str) -> DataFrame:
-    """One row per non-blank line. Its `record` is null unless it is an object of that schema."""
+def text_lines(files: DataFrame) -> DataFrame:
+    """Each `line` of some files, with their dataset and url."""
     lines = files.select(
         "dataset", "file_id", "url", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line")
-    ).where(F.col("line").rlike(f"[^{SPACE}]"))
+    )
+    return spread_records(lines, "index").select("dataset", "url", "line")
+
+
+def json_records(lines: DataFrame, schema: str) -> DataFrame:
+    """Add to each line that is not blank its `record`, which is null unless it is one JSON object.
+
+    A field that doesn't fit the schema is null, and is named in `misfits`.
+    """
     # Spark stops reading after the first object, so a frame around the line exposes what follows.
     framed = F.concat(F.lit('{"records": ['), "line", F.lit('], "is_whole": true}'))
-    frame = f"records array<struct<{schema}>>, is_whole boolean, _corrupt string"
+    fields = StructType.fromDDL(schema).fields
+    # Read as text, a nested field keeps its JSON, so each can be parsed, and can fail, by itself.
+    untyped = ", ".join(f"`{field.name}`: string" for field in fields)
+    frame = f"records array<struct<{untyped}>>, is_whole boolean, _corrupt string"
     is_object = "parsed.is_whole AND parsed._corrupt IS NULL AND size(parsed.records) = 1"
+
+    def typed(field: StructField) -> Column:
+        raw = F.col("raw")[field.name]
+        if isinstance(field.dataType, AtomicType):
+            return raw.try_cast(field.dataType).alias(field.name)
+        return F.from_json(raw, field.dataType).alias(field.name)
+
+    def misfit(name: str) -> Column:
+        return F.when(F.col("raw")[name].isNotNull() & F.col("record")[name].isNull(), name)
+
     return (
-        spread_records(lines, "index")
+        lines.where(F.col("line").rlike(f"[^{SPACE}]"))
         .withColumn("parsed", F.from_json(framed, frame, _STRICT_JSON))
-        .withColumn("record", F.expr(f"IF({is_object}, get(parsed.records, 0), NULL)"))
-        .drop("index", "parsed")
+        .withColumn("raw", F.expr(f"IF({is_object}, get(parsed.records, 0), NULL)"))
+        .withColumn("record", F.when(F.col("raw").isNotNull(), F.struct(*map(typed, fields))))
+        .withColumn("misfits", F.array_compact(F.array(*(misfit(field.name) for field in fields))))
+        .drop("parsed", "raw")
     )
 
 

@@ -74,6 +74,7 @@ SCHEMAS = {
     "datasets": """
         dataset string, title string, kind string, publisher string, publisher_country string,
         children array<string>, is_disabled boolean, coverage_end string, decimal_mark string,
+        date_formats array<string>, lang string,
         assertions array<struct<bound: string, metric: string, subject: string, prop: string,
             threshold: bigint>>
     """,

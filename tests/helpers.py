@@ -96,3 +96,16 @@ def catalogued(name, children=None, **fields):
     kind = "source" if children is None else "collection"
     entry = {"dataset": name, "title": name.title(), "kind": kind, "children": children}
     return {**entry, "is_disabled": False, "decimal_mark": ".", **fields}
+
+
+def fetched(*files):
+    """Rows of fetched files from tuples of a dataset, a url and a text."""
+    return [
+        {"file_id": number, "dataset": dataset, "url": url, "fetched_at": JUNE[30], "body": body}
+        for number, (dataset, url, body) in enumerate(files)
+    ]
+
+
+def rule(number, lookup_name, match_text, *results):
+    fit = {"match_kind": "match", "match_text": match_text, "lowercase": False}
+    return {"rule_id": number, "lookup_name": lookup_name, "results": list(results), **fit}

@@ -9,7 +9,14 @@ from riskgraph.operators.statements import to_statements
 from riskgraph.plans.workspace import Workspace
 from riskgraph.sources import runs
 from riskgraph.sources.dumps import read_delimited, read_json_records, read_xml_records
-from riskgraph.sources.files import csv_cell, csv_records, json_lines, read_folder, unpack_archives
+from riskgraph.sources.files import (
+    csv_cell,
+    csv_records,
+    json_records,
+    read_folder,
+    text_lines,
+    unpack_archives,
+)
 from riskgraph.sources.tables import read_table
 from riskgraph.sources.xml import xml_records
 from tests.helpers import assert_same_rows
@@ -38,12 +45,27 @@ def test_a_folder_of_downloads_reads_like_the_table_of_fetched_files(spark, tmp_
         assert_same_rows(records.select("dataset", "xml"), [("downloads", xml)])
 
 
+def test_the_members_of_one_archive_are_cut_by_several_tasks(spark, tmp_path, monkeypatch):
+    members = {f"{n}.xml": "<r>" + f"<x>{n}</x>" * 500 + "</r>" for n in range(30)}
+    # This member is cut off for the test.
+    members["broken.xml"] = "<r>" + "<x>lost</x>" * 500
+    (tmp_path / "a.zip").write_bytes(zipped(members))
+    monkeypatch.setattr("riskgraph.sources.xml.READ_BYTES", 1_000)
+    monkeypatch.setattr("riskgraph.sources.xml.spread_records", lambda records, *_: records)
+    records = xml_records(read_folder(spark, str(tmp_path), "dumps"), "x", zipped=True)
+    rows = records.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(n, record + 1, f"<x>{n}</x>") for n in range(30) for record in range(500)]
+    found = [(row.member_no, row.record_no, row.xml) for row in rows]
+    assert_same_rows(found, [*expected, (30, None, None)])
+    assert len({row.task for row in rows}) > 4
+
+
 def test_a_line_is_a_record_only_if_it_is_exactly_one_object(spark):
     # The damaged lines are made up for the test.
     damaged = ['{"a": "x"}}', '{"a": "x"}]}', '{"a": "x"}, {}', '[{"a": "x"}]', '{"a": "x', "null"]
     body = "\r\n".join([' {"a": 1, "b": []} ', "", *damaged])
     files = spark.createDataFrame([("feed", 1, "url", body)], ["dataset", "file_id", "url", "body"])
-    lines = json_lines(files, "a string").select(F.trim("line"), "record")
+    lines = json_records(text_lines(files), "a string").select(F.trim("line"), "record")
     assert_same_rows(lines, [('{"a": 1, "b": []}', ("1",)), *((line, None) for line in damaged)])
 
 
