@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from riskgraph.operators.consolidation import with_redundant_values
 from riskgraph.operators.entities import Merged, build_entities, clash_issues, gather_facts, merge
 from riskgraph.operators.joins import relabel
 from riskgraph.operators.statements import one_row_per
+from riskgraph.plans.release.history import dated_current
 from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.entity_files import document_fields, from_documents, read_entity_files
 from riskgraph.storage.scratch import materialize
@@ -53,20 +54,26 @@ def unpivot_entities(entities: DataFrame) -> DataFrame:
     )
 
 
-def _merged(ws: Workspace, scope: str) -> Merged:
-    statements, clusters = ws.statements_and_clusters(scope)
-    return merge(statements.withColumn("scope", F.lit(scope)), clusters, ["scope"])
+def _merged(ws: Workspace, scope: str, statements: Callable[[], DataFrame]) -> Merged:
+    stated, clusters = ws.together(statements, lambda: ws.clusters)
+    return merge(stated.withColumn("scope", F.lit(scope)), clusters, ["scope"])
 
 
 def export_collection_entities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scope: str = defaults.MAIN
 ) -> DataFrame:
-    """Write the merged, consolidated entities of a collection or dataset, and read them back."""
+    """Write the merged, consolidated entities of a collection or dataset, and read them back.
+
+    In the file, an entity's first_seen and last_change are when its oldest and its newest statement
+    were first made.
+    """
     ws = Workspace(spark, data_dir, output_dir)
-    merged = _merged(ws, scope)
+    archive = ws.read("statements", ws.catalog.leaves(scope))
+    archive = archive.drop("original_value", "lang", "origin")
+    merged = _merged(ws, scope, lambda: dated_current(archive).where("NOT is_external"))
     documents = build_entities(merged).select(*document_fields())
     written, _ = ws.together(
-        lambda: ws.table(f"exports/{scope}/entities", "json").write(documents),
+        lambda: ws.export(f"exports/{scope}/entities", "json").write(documents),
         lambda: ws.log(f"export_{scope}", clash_issues(merged.clashes)),
     )
     return from_documents(written).select(
@@ -82,14 +89,15 @@ def export_collection_entities(
 
 
 def consolidate_values(
-    spark: SparkSession, data_dir: str, *, scope: str = defaults.MAIN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scope: str = defaults.MAIN
 ) -> DataFrame:
     """List the names and dates that the entity export leaves out as redundant, and why.
 
     The `reason` is weak for a name that a source calls a weak alias, case for a spelling that
     differs from another in case alone, and vague_date for a date that a more precise one covers.
     """
-    merged = _merged(Workspace(spark, data_dir), scope)
+    ws = Workspace(spark, data_dir, output_dir)
+    merged = _merged(ws, scope, partial(ws.statements, scope))
     return (
         with_redundant_values(gather_facts(merged))
         .select("entity_id", F.explode("redundant").alias("reason", "facts"))
@@ -116,7 +124,7 @@ def dump_statement_files(
     rows = resolved.select("statement_id", "canonical_id", *STATEMENT_COLUMNS)
     if len(formats) > 1:
         rows = materialize(rows)
-    tables = (ws.table(f"exports/{scope}/statements_{kind}", kind) for kind in formats)
+    tables = (ws.export(f"exports/{scope}/statements_{kind}", kind) for kind in formats)
     return ws.together(*(partial(table.write, rows) for table in tables))[0]
 
 

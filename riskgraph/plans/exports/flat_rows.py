@@ -105,4 +105,4 @@ def export_flat_rows(
 ) -> DataFrame:
     """Write selected entities in a customer's CSV layout, and read it back."""
     ws = Workspace(spark, data_dir, output_dir)
-    return ws.table("exports/flat_rows", "csv").write(flat_rows(ws.release(), layout))
+    return ws.export("exports/flat_rows", "csv").write(flat_rows(ws.release(), layout))

@@ -136,7 +136,7 @@ def release_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
         *published_details(Archive(ws)),
     ):
         entries = entries.join(facts.withColumnRenamed("scope", "dataset"), "dataset", "left")
-    index = ws.table("catalog/index", "json").write(entries.fillna(0, ["run_count", *SIZES]))
+    index = ws.export("catalog/index", "json").write(entries.fillna(0, ["run_count", *SIZES]))
 
     by_name = "array_sort(collect_list(entry), (a, b) -> IF(a.dataset < b.dataset, -1, 1))"
     members = (
@@ -145,7 +145,7 @@ def release_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
         .agg(F.expr(by_name).alias("datasets"))
     )
     collections = index.where("kind = 'collection'").join(members, "dataset", "left")
-    ws.table("catalog/collections", "json").write(collections)
+    ws.export("catalog/collections", "json").write(collections)
     return index.select(
         "dataset", "title", "kind", "source_count", "run_count", "updated_at", *SIZES
     )

@@ -153,7 +153,7 @@ def likely_matches(
 
     A crowded token's holders are cut into tiles, and only pairs that pass leave a task.
     """
-    index = index_of(statements).where("holders > 1").select("token", "holders", "kind", "entity_id")
+    index = index_of(statements).where("holders > 1").drop("field", "weight")
     own = materialize(keep_listed(index, subjects, "entity_id"))
     others = materialize(keep_listed(index, own, "token"))
     described = materialize(profiles(statements, others.select("entity_id")))

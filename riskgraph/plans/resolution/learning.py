@@ -164,7 +164,7 @@ def replay_judged_pairs(
     """Export labelled pairs as the analyst saw them, so that later merges leak into no example."""
     ws = Workspace(spark, data_dir, output_dir)
     statements = ws.statements(external=True).where(~F.col("dataset").isin(list(noisy_datasets)))
-    pairs = ws.table("judged_pairs", "json").write(judged_pairs(ws.read("judgements"), statements))
+    pairs = ws.export("judged_pairs", "json").write(judged_pairs(ws.read("judgements"), statements))
     return pairs.selectExpr(
         "judgement_id",
         "is_match",

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,7 @@ from riskgraph.plans.release.catalog import release_catalog
 from riskgraph.plans.release.deltas import merge_aware_delta, release_entity_delta, target_delta
 from riskgraph.plans.release.history import estimate_run_sizes, load_statement_table, serving_table
 from riskgraph.plans.release.integrate import integrate_sources_to_release
-from riskgraph.plans.release.publish import EXPORT_FORMATS, Archive, run_dataset_release
+from riskgraph.plans.release.publish import DEFAULT_EXPORTS, Archive, run_dataset_release
 from riskgraph.plans.release.reviews import ReviewsPending, pending_reviews
 from riskgraph.plans.release.validation import (
     AssertionsFailed,
@@ -30,12 +31,15 @@ from riskgraph.plans.release.validation import (
 from riskgraph.plans.reports.people import traverse_positions_held
 from riskgraph.plans.reports.search import refresh_search_table, search_entities
 from riskgraph.plans.workspace import Workspace
+from riskgraph.storage.exports import Export
 from riskgraph.storage.tables import Table
 from tests.helpers import (
     JUNE,
     assert_same_rows,
     catalogued,
     decided,
+    fetched,
+    rule,
     stated,
     write_table,
     write_tables,
@@ -96,7 +100,7 @@ def test_releases_are_published_whole_or_not_at_all(spark, tmp_path, out, monkey
                 ("s", "ADD", JUNE[30], JUNE[30]),
             ],
         )
-    for name in EXPORT_FORMATS:
+    for name in DEFAULT_EXPORTS:
         assert set(archive.files(name).partitions()) == {
             ("good", old), ("good", new), ("shrunk", old)
         }
@@ -108,9 +112,9 @@ def test_releases_are_published_whole_or_not_at_all(spark, tmp_path, out, monkey
     assert sorted(row.entity_id for row in served.collect()) == ["a", "c", "d", "s"]
 
     release_catalog(spark, data_dir, out)
-    good, shrunk = archive.ws.table("catalog/collections", "json").read().first().datasets
+    good, shrunk = archive.ws.export("catalog/collections", "json").read().first().datasets
     assert (good.versions, good.issues, shrunk.issues) == ([new, old], {"warning": 1}, {"error": 1})
-    assert {file.name for file in good.files} == set(EXPORT_FORMATS)
+    assert {file.name for file in good.files} == set(DEFAULT_EXPORTS)
     for file in good.files:
         content = Path(file.path.removeprefix("file:")).read_bytes()
         assert (file.size, file.checksum) == (len(content), hashlib.sha1(content).hexdigest())
@@ -145,7 +149,7 @@ def test_the_next_delta_compares_with_the_stored_state(spark, tmp_path, out):
 @pytest.mark.parametrize("job, name", [(merge_aware_delta, "daily"), (target_delta, "targets")])
 def test_each_change_is_written_with_its_entity(spark, odd_dir, out, job, name):
     changes = job(spark, odd_dir, out, earlier="2025-06-28", latest="2025-06-29")
-    written = Table(spark, f"{out}/deltas/{name}", "json").read()
+    written = Export(spark, f"{out}/deltas/{name}", "json").read()
     seen = F.when(F.col("op") == "REMOVED", 28).otherwise(29)
     assert_same_rows(written.select("op", F.day("entity.last_seen")), changes.select("op", seen))
 
@@ -165,7 +169,7 @@ def test_refreshing_one_scope_keeps_the_other_search_rows(spark, tmp_path, out):
 
 def test_an_exported_entity_file_imports_to_the_same_values(spark, odd_dir, out):
     exported = export_collection_entities(spark, odd_dir, out, scope="sanctions").collect()
-    files = Table(spark, f"{out}/exports/sanctions/entities").current_path()
+    files = f"{out}/exports/sanctions/entities"
     imported = import_entity_files(spark, odd_dir, out, files=files).where("prop != 'id'")
     assert_same_rows(
         imported.select("entity_id", "prop", "prop_value"),
@@ -181,7 +185,7 @@ def test_an_exported_entity_file_imports_to_the_same_values(spark, odd_dir, out)
 
 def test_both_statement_formats_hold_the_same_rows(spark, odd_dir, out):
     from_csv = dump_statement_files(spark, odd_dir, out, external=False)
-    assert_same_rows(Table(spark, f"{out}/exports/main/statements_json", "json").read(), from_csv)
+    assert_same_rows(Export(spark, f"{out}/exports/main/statements_json", "json").read(), from_csv)
     assert from_csv.where("is_external").isEmpty()
 
 
@@ -200,13 +204,13 @@ def test_nested_documents_hold_exactly_the_listed_entities_whole(spark, odd_dir,
         assert sorted({other["id"] for other in near}) == target.neighbour_ids
         assert sorted({other["id"] for other in far}) == target.far_ids
         assert not any(map(inlined, far))
-    written = Table(spark, f"{out}/exports/targets_nested", "text").read()
+    written = Export(spark, f"{out}/exports/targets_nested", "text").read()
     assert_same_rows(written, targets.select("document"))
 
 
 def test_linkage_files_type_every_name_identifier_and_pointer(spark, odd_dir, out):
     records = {row.entity_id: row for row in export_linkage_records(spark, odd_dir, out).collect()}
-    written = Table(spark, f"{out}/exports/linkage_records", "json").read().collect()
+    written = Export(spark, f"{out}/exports/linkage_records", "json").read().collect()
     assert len(written) == len(records) and any(row.DATES and row.COUNTRIES for row in written)
     for row in written:
         record = records[row.RECORD_ID]
@@ -297,7 +301,7 @@ def test_the_whole_chain_publishes_merged_enriched_and_tagged_entities(spark, sa
     datasets = {name for entity in published for name in entity.datasets}
     derived = {"ext_registers", "graph_topics", "pep_influence"}
     raw = {"xl_watchlist", "xp_legislature", "xt_sanctions_xml", "xu_targets_xml", "xx_linked_xml"}
-    assert {"xa_sanctions", "zz_instrument_feed"} | raw | derived <= datasets
+    assert {"xa_sanctions", "zz_instrument_feed", "xy_notices"} | raw | derived <= datasets
     assert datasets <= tables.leaves("main").keys() | derived
 
     tables.statements = tables.current("main")
@@ -307,6 +311,61 @@ def test_the_whole_chain_publishes_merged_enriched_and_tagged_entities(spark, sa
     assert Archive(Workspace(spark, sample_dir, out)).history() == {"main": ["20250701T000000"]}
 
 
+def test_a_week_later_the_chain_keeps_the_dates_of_what_has_not_changed(spark, tmp_path, out):
+    def release(day, *countries):
+        sheet = "Title\nName of,Country,Excluded\nsupplier,,since\nOrrin Ltd,Xaland,2020-01-02\n"
+        page = "<table><tr><th>Name of party<th>Date<th>Action taken<tr><td>Dara<td>2021<td>Ban"
+        data_dir = write_tables(
+            tmp_path / str(day),
+            datasets=[
+                catalogued("main", ["xy_notices", "xz_sheets"]),
+                *map(catalogued, ["xy_notices", "xz_sheets"]),
+            ],
+            source_files=fetched(("xy_notices", "n", page + "</table>"), ("xz_sheets", "s", sheet)),
+            lookup_rules=[rule(1, "type.country", "Xaland", *countries)],
+        )
+        return integrate_sources_to_release(spark, data_dir, out, as_of=f"2025-07-0{day}T00:00:00")
+
+    release(1, "xa")
+    published = [
+        (
+            entity.schema_name,
+            [value for prop, values in entity.props if prop != "entity" for value in values],
+            entity.first_seen,
+            entity.last_change,
+        )
+        for entity in release(8, "xa", "xb").collect()
+    ]
+    first, second = datetime(2025, 7, 1), datetime(2025, 7, 8)
+    expected = [
+        ("Company", ["xa", "xb", "Orrin Ltd", "debarment"], first, second),
+        ("LegalEntity", ["Dara", "reg.action"], first, first),
+        ("Sanction", ["2020-01-02"], first, first),
+        ("Sanction", ["Ban", "2021"], first, first),
+    ]
+    assert_same_rows(published, expected)
+
+
+def test_the_entity_file_says_when_an_entity_appeared_and_last_changed(spark, tmp_path, out):
+    rows = stated("a", "Person", day=2, name="Dara")
+    rows += [row for day in (9, 16) for row in stated("a", "Person", day=day, country="xa")]
+    data_dir = write_tables(tmp_path, statements=rows)
+    export_collection_entities(spark, data_dir, out, scope="xa_sanctions")
+    entity = Export(spark, f"{out}/exports/xa_sanctions/entities", "json").read().first()
+    assert (entity.first_seen, entity.last_change, entity.last_seen) == (JUNE[2], JUNE[9], JUNE[16])
+
+
+def test_a_release_holds_just_the_chosen_exports(spark, tmp_path, out):
+    rows = stated("ship", "Vessel", name="Orrin", imoNumber="IMO9074729", topics="sanction")
+    rows += stated("firm", "Company", name="Firm", leiCode="L", topics="sanction")
+    data_dir = write_tables(tmp_path, statements=rows, datasets=[catalogued("xa_sanctions")])
+    counts = {"statements": 8, "linkage": 2, "securities": 1, "maritime": 1}
+    run_dataset_release(spark, data_dir, out, exports=list(counts))
+    archive = Archive(Workspace(spark, data_dir, out))
+    assert {name: archive.files(name).read().count() for name in counts} == counts
+    assert not any(archive.files(name).exists() for name in DEFAULT_EXPORTS)
+
+
 def test_the_command_line_runs_a_job_with_options(spark, odd_dir, out, capsys):
     main(["search_entities", odd_dir, "--output-dir", out, "--query", "orrin", "--page", "1"])
     assert "Orrin" in capsys.readouterr().out
