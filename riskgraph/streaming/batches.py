@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.tables import stream_table
 from riskgraph.storage.scratch import materialize, scratch_scope
-from riskgraph.storage.tables import PartitionedTable, Table
+from riskgraph.storage.tables import KeyedTable, PartitionedTable, Table
 
 Update = Callable[[DataFrame, int], None]
 
@@ -18,7 +18,7 @@ def follow(
     ws: Workspace,
     source: str,
     update: Update,
-    target: Table | PartitionedTable,
+    target: Table | KeyedTable | PartitionedTable,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply the files of a table that have arrived since the last call, and read the target.

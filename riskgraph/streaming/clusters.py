@@ -6,37 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph.operators.components import connected_components
-from riskgraph.operators.joins import relabel
+from riskgraph.operators.joins import drop_listed, join_by_key, keep_listed, relabel
 from riskgraph.operators.judgements import PAIR, live
 from riskgraph.plans.workspace import Workspace
+from riskgraph.storage.scratch import materialize
 from riskgraph.streaming.batches import follow
 
 
-def grow_clusters(stored: DataFrame | None, judgements: DataFrame) -> DataFrame:
-    """Add decisions to a map of entity_id, canonical_id, `oldest` decision and cluster_size.
+def changed_members(stored: DataFrame | None, judgements: DataFrame) -> DataFrame:
+    """The rows that decisions change in a map of entity_id, `cluster` and its `oldest` decision.
 
-    Each stored cluster takes part as one node, so only the new decisions have to be connected.
+    Each stored cluster takes part as one node, so only the new decisions have to be connected. Of
+    clusters that merge, the largest keeps its name and with it its rows.
     """
     decisions = live(judgements, "positive").where("left_id != right_id")
     ends = decisions.selectExpr(
         "explode(array(left_id, right_id)) AS entity_id",
         "struct(created_at IS NULL AS is_undated, created_at, judgement_id) AS oldest",
+        "CAST(NULL AS STRING) AS cluster",
     )
-    pairs, members = decisions.select(*PAIR), ends.withColumn("canonical_id", F.col("entity_id"))
-    if stored is not None:
-        known = stored.select("entity_id", "canonical_id")
-        pairs = relabel(relabel(pairs, known, "left_id"), known, "right_id")
-        members = relabel(members, known, "canonical_id").unionByName(stored.drop("cluster_size"))
-
-    members = (
-        relabel(members, connected_components(pairs), "canonical_id")
-        .groupBy("entity_id", "canonical_id")
-        .agg(F.min("oldest").alias("oldest"))
+    stored = ends.limit(0) if stored is None else stored
+    named = materialize(
+        ends.unionByName(keep_listed(stored, ends, "entity_id"))
+        .groupBy("entity_id")
+        .agg(F.expr("min(oldest) oldest"), F.expr("coalesce(max(cluster), entity_id) cluster"))
     )
-    clusters = members.groupBy("canonical_id").agg(
-        F.min("oldest").alias("oldest"), F.count("*").alias("cluster_size")
-    )
-    return members.drop("oldest").join(clusters, "canonical_id")
+    known = named.select("entity_id", "cluster")
+    pairs = relabel(relabel(decisions.select(*PAIR), known, "left_id"), known, "right_id")
+    merging = connected_components(pairs).toDF("cluster", "merged")
+
+    others = drop_listed(keep_listed(stored, merging, "cluster"), named, "entity_id")
+    sizes = named.unionByName(others).groupBy("cluster").count().join(merging, "cluster")
+    largest = sizes.groupBy("merged").agg(F.expr("max_by(cluster, struct(count, cluster)) AS name"))
+    renamed = join_by_key(merging, largest, ["merged"]).where("cluster != name").drop("merged")
+    renamed = materialize(renamed)
+    return relabel(named.unionByName(keep_listed(others, renamed, "cluster")), renamed, "cluster")
 
 
 def stream_cluster_ids(
@@ -52,10 +56,13 @@ def stream_cluster_ids(
     Decisions that are retracted after they arrived need a new stream.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    stored = ws.table("live_clusters")
+    stored = ws.keyed("live_clusters", "entity_id")
 
     def grow(judgements: DataFrame, _: int) -> None:
-        stored.write(grow_clusters(stored.read() if stored.exists() else None, judgements))
+        stored.update(changed_members(stored.read() if stored.exists() else None, judgements))
 
-    clusters = follow(ws, "judgements", grow, stored, files_per_batch)
-    return clusters.selectExpr("entity_id", "oldest.judgement_id AS cluster_id", "cluster_size")
+    members = follow(ws, "judgements", grow, stored, files_per_batch)
+    clusters = members.groupBy("cluster").agg(
+        F.expr("min(oldest).judgement_id AS cluster_id"), F.expr("count(*) AS cluster_size")
+    )
+    return join_by_key(members, clusters, ["cluster"]).select("entity_id", *clusters.columns[1:])

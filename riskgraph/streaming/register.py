@@ -36,15 +36,16 @@ def stream_register_updates(
     """Fold arriving register records into the stored register.
 
     A late record can move end dates anywhere in a company's past, so the companies that a batch
-    names, and only those, are folded again from all their stored records.
+    names, and only those, are folded again from all their stored records and written.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    snapshots, companies = ws.partitioned("register/arrived", ["batch"]), ws.table("register/live")
+    snapshots = ws.partitioned("register/arrived", ["batch"])
+    companies = ws.keyed("register/live", "company_id")
 
     def refold(records: DataFrame, number: int) -> None:
         snapshots.replace(one_record_per_dump(records).withColumn("batch", F.lit(str(number))))
         changed = records.select("company_id").distinct()
         history = snapshots.read().join(changed, "company_id", "left_semi")
-        companies.upsert(fold(one_record_per_dump(history)), "company_id")
+        companies.update(fold(one_record_per_dump(history)))
 
     return company_summaries(follow(ws, "register_records", refold, companies, files_per_batch))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskgraph.functions.core import mapped, union_all
 from riskgraph.functions.ids import run_version
 from riskgraph.operators.statements import FACT, first_seen_by_run, with_previous_run
-from riskgraph.plans.workspace import RUN, Workspace
+from riskgraph.plans.release.publish import publish
+from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.config import config_rows
 from riskgraph.storage.scratch import materialize
 from riskgraph.streaming.batches import follow
@@ -43,14 +44,13 @@ def run_deltas(statements: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def absorb(ws: Workspace, batch: DataFrame, _: int) -> None:
+def absorb(ws: Workspace, batch: DataFrame) -> None:
     """Add statements to the stored runs, and redo just the runs from the earliest they touch."""
     stored = ws.partitioned(STATEMENTS)
     rows = batch.withColumn("version", run_version())
-    arrived = sorted(map(tuple, config_rows(rows.select(*RUN).distinct())))
-    earliest = dict(reversed(arrived))
+    earliest = dict(config_rows(rows.groupBy("dataset").agg(F.min("version"))))
     known = sorted(run for run in stored.partitions() if run[0] in earliest)
-    redone = {*arrived, *(run for run in known if run[1] >= earliest[run[0]])}
+    redone = {run for run in known if run[1] >= earliest[run[0]]}
     last_untouched = dict(run for run in known if run not in redone)
     if known:
         earlier = stored.read(redone).drop("first_seen"), stored.read(last_untouched.items())
@@ -72,18 +72,37 @@ def absorb(ws: Workspace, batch: DataFrame, _: int) -> None:
     ws.table(LATEST).upsert(runs.where("next_run IS NULL").select("dataset", "run_at"), "dataset")
 
 
+def release_newest(ws: Workspace, batch: DataFrame) -> None:
+    """Validate and publish the newest stored run of each catalogued dataset in a batch."""
+    stored = ws.partitioned(STATEMENTS)
+    arrived = {row["dataset"] for row in config_rows(batch.select("dataset").distinct())}
+    wanted = arrived & ws.catalog.entries.keys()
+    if newest := dict(sorted(run for run in stored.partitions() if run[0] in wanted)):
+        rows = stored.read(newest.items()).drop("version").withColumn("scope", F.col("dataset"))
+        runs = materialize(rows.select("scope", "run_at").distinct())
+        publish(ws, rows.where("NOT is_external"), ws.clusters, runs)
+
+
 def stream_release_deltas(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    release: bool = False,
 ) -> DataFrame:
     """Follow arriving runs and keep what each one added, modified and deleted.
 
     A run may arrive late or in pieces. The stored statements carry their first_seen, and the table
-    `history/latest` names each dataset's newest run.
+    `history/latest` names each dataset's newest run. With `release`, that run is also validated and
+    published after each batch; a dataset's assertions hold back a run that is still incomplete.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    deltas = follow(ws, "statements", partial(absorb, ws), ws.partitioned(DELTAS), files_per_batch)
-    return deltas.drop("version")
+
+    def update(batch: DataFrame, _: int) -> None:
+        absorb(ws, batch)
+        if release:
+            # A workspace of its own, since the cluster map is scratch that ends with the batch.
+            release_newest(Workspace(spark, data_dir, ws.output_dir), batch)
+
+    return follow(ws, "statements", update, ws.partitioned(DELTAS), files_per_batch).drop("version")
