@@ -116,7 +116,7 @@ def _handovers(steps: DataFrame, tangles: DataFrame) -> DataFrame:
 
 
 def _within_tangles(inside: DataFrame, exits: DataFrame) -> DataFrame:
-    """If no node of a tangle has a choice to fall back on, all steps are taken; else it is walked."""
+    """If no node of a tangle has a step to fall back on, all are taken; else it is walked."""
     steps = materialize(inside.unionByName(exits))
     walked = materialize(
         steps.groupBy("tangle", "node")

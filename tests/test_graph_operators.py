@@ -142,7 +142,7 @@ def test_places_that_all_claim_each_other_are_not_walked_path_by_path(spark):
         places = [f"{name} {n}" for n in range(size)]
         steps += [(place, "country", other) for place in places for other in places]
         steps += [(places[n], prop, f"land:{n}") for n, prop in enumerate(ways_out)]
-        # A place falls back only at the end of a path through all others, so never at its own start.
+        # A place falls back only at the end of a path through all others, so never as the start.
         expected += [
             (places[start], f"land:{n}")
             for start in range(size)
