@@ -128,7 +128,7 @@ class Encoder:
         self._automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self._automaton.add_word(token.decode("latin-1"), rank)
-        # For each path in it, the tokens along it, longest first, as (id, length, the shorter ones).
+        # For each path in it, the tokens along it, longest first: (id, length, the shorter ones).
         self._matches = {"": None}
         for token in self._automaton:
             for length in range(1, len(token) + 1):
@@ -165,8 +165,8 @@ class Encoder:
         if text[0] == " " and text[1:].isalpha():
             ids = self.encode_piece(chunk)
         else:
-            pieces = map(str.encode, self._split(text))
-            ids = tuple(chain(*[self._memo.get(each) or self.encode_piece(each) for each in pieces]))
+            pieces, known = map(str.encode, self._split(text)), self._memo.get
+            ids = tuple(chain(*[known(piece) or self.encode_piece(piece) for piece in pieces]))
         if len(chunk) <= MEMO_CHUNK_BYTES:
             self._memo[chunk] = ids
         return ids

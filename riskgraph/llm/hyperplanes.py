@@ -127,7 +127,7 @@ def _buckets(rows: pa.RecordBatch, bits: int, tables: int, seed: int) -> Iterato
             sides = matrix @ random.standard_normal((matrix.shape[1], bits)) > 0
             code = sides @ (1 << np.arange(bits))
             group = own["scope"].to_numpy() ^ random.integers(1 << 63) ^ code
-            yield pa.record_batch([group, own["node"], own["load"]], names=["group", "node", "load"])
+            yield pa.record_batch({"group": group, "node": own["node"], "load": own["load"]})
 
 
 def _cosine_test(rows: pa.Table, min_cosine: float) -> Callable:
@@ -163,8 +163,9 @@ def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
     norms = F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre"))
     to_centre = F.try_divide(_dot("embedding", "centre"), norms)
     is_settled = to_centre.between(math.cos(math.acos(min_cosine) / 2) + 1e-9, 1 + 1e-9)
-    members = join_by_key(members, centres, ["group"])
-    members = materialize(members.withColumn("is_open", ~is_settled.eqNullSafe(True)).drop("centre"))
+    centred = join_by_key(members, centres, ["group"])
+    is_open = (~is_settled.eqNullSafe(True)).alias("is_open")
+    members = materialize(centred.select(*members.columns, is_open))
     totals = members.groupBy("group").agg(
         F.min("first_id").alias("component_id"),
         F.expr("sum(if(is_open, 0, copies)) AS settled_rows"),
@@ -188,7 +189,8 @@ def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
 
 
 def _dot(one: str, other: str) -> Column:
-    return F.expr(f"aggregate(zip_with({one}, {other}, (x, y) -> double(x) * y), 0D, (s, p) -> s + p)")
+    products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _neighbours(rows: pa.Table, min_cosine: float) -> pa.RecordBatch:
@@ -198,7 +200,8 @@ def _neighbours(rows: pa.Table, min_cosine: float) -> pa.RecordBatch:
         own, squares = rows.take(numbers), (matrix * matrix).sum(axis=1)
         sides, copies, bounds = own["side"].to_numpy(), own["copies"].to_numpy(), tile_bounds(own)
         for tile in map(slice, bounds, bounds[1:]):
-            cosines = matrix[tile] @ matrix[tile].T / np.sqrt(np.outer(squares[tile], squares[tile]))
+            norms = np.sqrt(np.outer(squares[tile], squares[tile]))
+            cosines = matrix[tile] @ matrix[tile].T / norms
             linked = (cosines >= min_cosine) & (sides[tile, None] == -sides[tile])
             np.fill_diagonal(linked, False)
             found[numbers[tile]] = linked @ copies[tile]

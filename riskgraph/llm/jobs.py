@@ -65,13 +65,16 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data. Counts and digest cover what its form gives away."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("bigint")
 
     found = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
-    counts = (f"bigint(size(filter(base, s -> s.kind = '{kind}'))) n_{kind}" for kind in PLAIN_KINDS)
-    return found.withColumn("base", F.expr("filter(spans, s -> NOT s.is_inferred)")).select(
+    return found.withColumn("base", F.filter("spans", lambda span: ~span.is_inferred)).select(
         "doc_id",
-        *map(F.expr, counts),
+        *(counted(kind).alias(f"n_{kind}") for kind in PLAIN_KINDS),
         F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )

@@ -212,8 +212,8 @@ def _verified(words: Column, place: Column, compiled: Column) -> Column:
         has_phrases = (
             F.slice(words, start + 1, F.size(template["phrase"])) == template["phrase"]
         ) & F.forall(template["more_phrases"], lambda phrase: wording.contains(phrase))
-        missing = F.filter(template["weights"], lambda each: ~F.array_contains(around, each["word"]))
-        score = F.aggregate(missing, F.lit(1.0), lambda rest, each: rest - each["share"])
+        missing = F.filter(template["weights"], lambda each: ~F.array_contains(around, each.word))
+        score = F.aggregate(missing, F.lit(1.0), lambda rest, each: rest - each.share)
         fields = {"start": start, "template": template["name"], "label": template["label"]}
         named = (value.alias(name) for name, value in {**fields, "score": score}.items())
         return F.when(has_phrases, F.struct(*named))

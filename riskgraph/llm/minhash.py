@@ -72,20 +72,16 @@ class HammingIndex:
         return self.chunks * (self.errors + 1) - 1
 
     def miss_rate(self, similarity: float) -> float:
+        """How often the signatures of two sets this similar lie further apart than the radius."""
         return sum(
-            math.comb(self.length, same) * similarity**same * (1 - similarity) ** (self.length - same)
-            for same in range(self.length - self.radius)
+            math.comb(self.length, far) * (1 - similarity) ** far * similarity**near
+            for near, far in enumerate(range(self.length, self.radius, -1))
         )
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """For each signature, a hash for every chunk and choice of errors in it."""
-        compared = np.array(
-            [
-                places
-                for start in range(0, self.length, self.width)
-                for places in combinations(range(start, start + self.width), self.width - self.errors)
-            ]
-        )
+        in_chunk = np.array(list(combinations(range(self.width), self.width - self.errors)))
+        compared = np.concatenate([in_chunk + start for start in range(0, self.length, self.width)])
         keys = _mixed(np.arange(1, len(compared) + 1, dtype=np.uint64))
         for places in compared.T:
             keys = _mixed(keys + signatures[:, places])
@@ -127,12 +123,15 @@ def find_near_duplicates(
     schema = "n_shingles bigint, fingerprint binary, signature binary"
     sketches = materialize(with_computed(texts, F.col("text"), sketch, schema).drop("text"))
     linkable = sketches.where("n_shingles > 0 AND node IS NOT NULL")
-    distinct = materialize(linkable.groupBy("fingerprint", "signature").agg(F.expr("min(node) node")))
+    distinct = materialize(
+        linkable.groupBy("fingerprint", "signature").agg(F.min("node").alias("node"))
+    )
     firsts = distinct.selectExpr("fingerprint", "node AS first")
     copies = join_by_key(linkable, firsts, ["fingerprint"]).select("node", "first")
 
     signatures = distinct.select("node", "signature")
-    families = components_within_groups(_postings(signatures, index), signatures, index.within_radius)
+    postings = _postings(signatures, index)
+    families = components_within_groups(postings, signatures, index.within_radius)
     families = broadcast_if_small(families.toDF("node", "group"), families.count())
     members = materialize(texts.join(families, "node").distinct())
 
@@ -143,7 +142,8 @@ def find_near_duplicates(
 
         def are_linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             found = are_near(a, b)
-            found[found] = [_is_similar(sets[i], sets[j], least) for i, j in zip(a[found], b[found])]
+            pairs = zip(a[found], b[found])
+            found[found] = [_is_similar(sets[i], sets[j], least) for i, j in pairs]
             return found
 
         return are_linked
@@ -222,5 +222,5 @@ def _postings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
 def _is_similar(one: np.ndarray, other: np.ndarray, least: Fraction) -> bool:
     if not len(one) or not len(other):
         return False
-    shared = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
-    return int(shared) * least.denominator >= (len(one) + len(other) - int(shared)) * least.numerator
+    shared = int(np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one))
+    return shared * least.denominator >= (len(one) + len(other) - shared) * least.numerator

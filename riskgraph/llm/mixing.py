@@ -21,7 +21,7 @@ from riskgraph.llm.corpus import other_columns
 from riskgraph.operators.joins import join_by_key
 from riskgraph.storage.scratch import materialize
 
-# The part of a budget that is left to the knapsack. A budget up to this is met as well as it can be.
+# The part of a budget that is left to the knapsack. One up to this is met as well as it can be.
 KNAPSACK_TOKENS = 1 << 16
 
 # The documents of one source and length are ranked in 2 to this power of separate ranges.
@@ -39,8 +39,8 @@ def mix_sources(
     """Add how many `copies` of each row the mix takes, and its `source_size` and `target`.
 
     `docs` needs `doc_id`, `source` and a `size` in tokens. `weigh` adds a `weight` to a frame of
-    the distinct `source` values. The sources share `budget_share` of all tokens by weight. No target
-    exceeds `max_epochs` times its source, and what that cuts off is shared among the others.
+    the distinct `source` values. The sources share `budget_share` of all tokens by weight. No
+    target exceeds `max_epochs` times its source, and what that cuts off goes to the others.
 
     Null is a source like any other. A source without a positive weight gets no copies, nor does a
     row whose size is null or not positive. Each repeat of a row is a document of its own. The same
@@ -54,22 +54,7 @@ def mix_sources(
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
     ).withColumn("lane", F.shiftright("draw", 64 - LANE_BITS))
     lanes = materialize(rows.groupBy("key", "size", "lane").count())
-    targets = _targets(lanes, weigh, budget_share, max_epochs)
-
-    def fit(lengths: pa.Table) -> pa.Table:
-        lengths = lengths.sort_by([("size", "descending")])
-        source_size, target = (lengths[name][0].as_py() for name in ("source_size", "target"))
-        epochs, rest = divmod(round(target), max(source_size, 1))
-        drawn = fit_budget(lengths["size"].to_numpy(), lengths["count"].to_numpy(), rest, seed)
-        kept = lengths.select(["key", "size", "source_size", "target"])
-        return kept.append_column("epochs", [np.full(len(kept), epochs)]).append_column(
-            "drawn", [drawn]
-        )
-
-    lengths = lanes.groupBy("key", "size").agg(F.sum("count").alias("count"))
-    lengths = join_by_key(lengths, targets, ["key"])
-    schema = lengths.select("key", "size", "source_size", "target").schema
-    quotas = lengths.groupBy("key").applyInArrow(fit, schema.add("epochs", "long").add("drawn", "long"))
+    quotas = _quotas(lanes, _targets(lanes, weigh, budget_share, max_epochs), seed)
 
     # A length's quota fills its lanes in the order of their draws.
     lanes_before = F.sum("count").over(Window.partitionBy("key", "size").orderBy("lane"))
@@ -111,10 +96,28 @@ def _targets(lanes: DataFrame, weigh: Callable, budget_share: float, max_epochs:
         ).first()
         raised = (budget_share * total - (capped or 0)) / open_weight if open_weight else level
         if raised <= level:
-            return sources.select("key", "source_size", F.least(weight * level, cap).alias("target"))
+            return sources.withColumn("target", F.least(weight * level, cap)).drop("weight")
         level = raised
 
 
+def _quotas(lanes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Per source and size: its whole `epochs`, and how many documents are `drawn` once more."""
+    carried = ["key", "size", "source_size", "target"]
+
+    def fit(lengths: pa.Table) -> pa.Table:
+        lengths = lengths.sort_by([("size", "descending")])
+        source_size, target = (lengths[name][0].as_py() for name in ("source_size", "target"))
+        epochs, rest = divmod(round(target), max(source_size, 1))
+        drawn = fit_budget(lengths["size"].to_numpy(), lengths["count"].to_numpy(), rest, seed)
+        columns = {name: lengths[name] for name in carried}
+        return pa.table({**columns, "epochs": np.full(len(drawn), epochs), "drawn": drawn})
+
+    lengths = lanes.groupBy("key", "size").agg(F.sum("count").alias("count"))
+    lengths = join_by_key(lengths, targets, ["key"])
+    schema = lengths.select(*carried).schema.add("epochs", "long").add("drawn", "long")
+    return lengths.groupBy("key").applyInArrow(fit, schema)
+
+
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
     """How many documents of each length, longest first, to take to come near a budget."""
     taken = np.zeros_like(counts)

@@ -28,7 +28,7 @@ KINDS = (*PLAIN_KINDS, "url", "iban", "account", "secret")
 
 # Words that announce an identifier, matched in any ASCII letter case.
 ACCOUNT_CUES = ("account", "acct", "konto", "compte", "cuenta", "passport", "ssn")
-SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "api-key", "apikey", "access_key")
+SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key")
 
 _MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DIGITS = frozenset(string.digits)
@@ -170,8 +170,8 @@ def _card(text: str, start: int, after: int, floor: int) -> Parsed:
     run = _DIGIT_RUN.match(text, start)
     if _is_card_number(run[0]):
         return run.end(), [Span("card", start, run.end())]
-    inner = (part for part in _CARD_IN_RUN.finditer(run[0]) if _is_card_number(part[0]))
-    return run.end(), [Span("card", start + part.start(), start + part.end(), True) for part in inner]
+    inner = (part.span() for part in _CARD_IN_RUN.finditer(run[0]) if _is_card_number(part[0]))
+    return run.end(), [Span("card", start + first, start + end, True) for first, end in inner]
 
 
 def _phone(text: str, plus: int, after: int, floor: int) -> Parsed:

@@ -44,11 +44,11 @@ class SpanRule:
     def spans(self, word_counts: list[int]) -> list[tuple[int, int]]:
         """The shortest such run from each sentence and up to each, as start and exclusive end."""
         before = [0, *accumulate(word_counts)]
-        several, few, ample, last = self.sentences, self.min_words, self.ample_words, len(word_counts)
+        several, few, ample = self.sentences, self.min_words, self.ample_words
         found = set()
         for place, words in enumerate(before):
             end = max(place + several, bisect_left(before, words + few))
-            if (end := min(end, bisect_left(before, words + ample))) <= last:
+            if (end := min(end, bisect_left(before, words + ample))) < len(before):
                 found.add((place, end))
             start = min(place - several, bisect_right(before, words - few) - 1)
             if (start := max(start, bisect_right(before, words - ample) - 1)) >= 0:

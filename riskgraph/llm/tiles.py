@@ -45,8 +45,10 @@ def components_within_groups(
     `members` has `group`, `node` and `load`. `payloads` has `node` and what the test reads. `known`
     pairs of nodes count as links too. Returns each linked `node` and its smallest as `component`.
     """
-    sizes = members.groupBy("group").agg(F.expr("count(*) AS n"), F.expr("ceil(sum(load)) AS blocks"))
-    crowded = join_by_key(members, sizes.where("n > 1").drop("n"), ["group"])
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("count"), F.ceil(F.sum("load")).alias("blocks")
+    )
+    crowded = join_by_key(members, sizes.where("count > 1").drop("count"), ["group"])
     members, largest = materialize_measured(crowded, blocks=F.max("blocks"))
 
     own, other = (F.pmod(F.xxhash64(F.lit(salt), "group", "node"), "blocks") for salt in (0, 1))
@@ -114,7 +116,8 @@ def map_tiles(
         if waiting:
             yield compare(pa.Table.from_batches(waiting).combine_chunks())
 
-    return over_all_tasks(tiled, "tile").sortWithinPartitions("tile", "side").mapInArrow(run, schema)
+    ordered = over_all_tasks(tiled, "tile").sortWithinPartitions("tile", "side")
+    return ordered.mapInArrow(run, schema)
 
 
 def tile_bounds(rows: pa.Table) -> np.ndarray:

@@ -131,7 +131,7 @@ def _words_of(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _presence(texts: pa.Array, lexicon: pa.Array | None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a text's row and a term's place in a lexicon, by default of all terms."""
+    """The distinct pairs of a text's row and a term's place in the lexicon, or among all terms."""
     tokens, rows = split_words(texts)
     words, token_of_word = _words_of(tokens.dictionary.cast(pa.string()))
     terms, owners = [pc.binary_join_element_wise(words, "$", "")], [token_of_word]
@@ -179,9 +179,8 @@ def _enriched_terms(
     counts = candidates["count"], overall["count"].take(pc.index_in(terms, overall["term"]))
     in_toxic, in_all = ((n.to_numpy() + prior) / (size + 1) for n, size in zip(counts, sizes))
     # The log-likelihood ratio of the toxic texts having a rate of their own.
-    evidence = sizes[0] * (
-        in_toxic * np.log(in_toxic / in_all) + (1 - in_toxic) * np.log((1 - in_toxic) / (1 - in_all))
-    )
+    when_present, when_absent = np.log(in_toxic / in_all), np.log((1 - in_toxic) / (1 - in_all))
+    evidence = sizes[0] * (in_toxic * when_present + (1 - in_toxic) * when_absent)
     is_telling = (in_toxic > in_all) & (2 * prior * in_toxic > in_all)
     is_telling &= evidence > math.log(len(terms))
     ranked = np.argsort(-evidence, kind="stable")
@@ -199,19 +198,21 @@ def _term_sets(texts: DataFrame, lexicon: list[str], size: int, limit: int, seed
 
     drawn = texts.withColumn("draw", _draw(seed + 1)).where(F.col("draw") * size < limit)
     sets = with_computed(drawn, F.col("text"), terms, "terms array<int>").select("draw", "terms")
-    return sets.orderBy("draw", "terms").limit(limit).groupBy("terms").count().sort("terms").toArrow()
+    sample = sets.orderBy("draw", "terms").limit(limit)
+    return sample.groupBy("terms").count().sort("terms").toArrow()
 
 
 class _Sample:
-    """Texts as a sparse matrix of their terms, with the bias as a last term that all of them have."""
+    """Texts as a sparse matrix of their terms, with the bias as a last term in all of them."""
 
     def __init__(self, sets: pa.Table):
         terms, counts = sets["terms"].combine_chunks(), sets["count"].to_numpy()
-        self._rows, self._terms = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
+        self._rows = terms.value_parent_indices().to_numpy()
+        self._terms = terms.flatten().to_numpy()
         self._shares = counts / counts.sum()
 
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, which is the sigmoid loss of calling the texts clean, and its gradient."""
+        """The mean score, or sigmoid loss of calling the texts clean, and its gradient."""
         log_odds = np.bincount(self._rows, weights[self._terms], len(self._shares)) + weights[-1]
         scores = _sigmoid(log_odds)
         slopes = self._shares * scores * (1 - scores)

@@ -39,10 +39,14 @@ def words_of(text):
     return re.findall(r"[^ \t-\r]+", text or "")
 
 
-def frame(spark, rows, schema="doc_id bigint, text string"):
+def as_table(rows, schema):
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).repartition(3)
+    named = [dict(zip(struct.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def frame(spark, rows, schema="doc_id bigint, text string"):
+    return spark.createDataFrame(as_table(rows, schema), StructType.fromDDL(schema)).repartition(3)
 
 
 def numbered(spark, texts):
@@ -60,9 +64,7 @@ def in_order(rows):
 
 def write_corpus(folder, **tables):
     for name, schema in SCHEMAS.items():
-        struct = StructType.fromDDL(schema)
-        rows = [dict(zip(struct.names, row)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(struct)), folder / f"{name}.parquet")
+        pq.write_table(as_table(tables.get(name, ()), schema), folder / f"{name}.parquet")
     return str(folder)
 
 

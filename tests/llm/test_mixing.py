@@ -51,7 +51,8 @@ def test_the_job_reshares_what_small_sources_cannot_supply(spark, tmp_path):
         taken[row.source] += row.taken
     weights, capped = dict(zip(volumes, [1, 2, 3] * 2)), {}
     for _ in volumes:
-        level = (sum(sizes) - sum(capped.values())) / sum(weights[s] for s in weights.keys() - capped)
+        open_weight = sum(weights[source] for source in weights.keys() - capped)
+        level = (sum(sizes) - sum(capped.values())) / open_weight
         capped |= {s: 3 * supply[s] for s in weights if weights[s] * level > 3 * supply[s]}
     assert capped.keys() == {"a", "é"} and len(result) == len(rows)
     for row in result:
@@ -64,8 +65,11 @@ def test_the_job_reshares_what_small_sources_cannot_supply(spark, tmp_path):
 def test_the_seed_decides_and_the_partitioning_does_not(like_a_cluster):
     docs = like_a_cluster.range(6000).selectExpr("id AS doc_id", "'hot' AS source", "7 AS size")
 
+    def equally(sources):
+        return sources.withColumn("weight", F.lit(1))
+
     def drawn(rows, seed):
-        mixed = mix_sources(rows, lambda s: s.withColumn("weight", F.lit(1)), budget_share=0.25, seed=seed)
+        mixed = mix_sources(rows, equally, budget_share=0.25, seed=seed)
         return {row.doc_id for row in repeat_rows(mixed).collect()}
 
     first = drawn(docs, 0)
@@ -82,4 +86,5 @@ def test_nulls_repeats_unweighted_sources_and_clashing_columns(spark):
         mixed.select("doc_id", "target", "copies"),
         [(1, 15, 2), (1, 15, 1), (None, 10, 2), (2, 10, 0), (3, 15, 0), (4, 0, 0)],
     )
-    assert_same_rows(repeat_rows(mixed).select("copy", "lane"), [(0, "extra")] * 3 + [(1, "extra")] * 2)
+    repeated = repeat_rows(mixed).select("copy", "lane")
+    assert_same_rows(repeated, [(0, "extra")] * 3 + [(1, "extra")] * 2)

@@ -53,7 +53,8 @@ def by_expressions(text):
 def test_plain_spans_are_the_leftmost_valid_matches():
     scan = Scanner().scan
     for text in noise(1, PIECES, 30_000, 25):
-        assert [span[:3] for span in scan(text) if not span.is_inferred] == by_expressions(text), text
+        plain = [span[:3] for span in scan(text) if not span.is_inferred]
+        assert plain == by_expressions(text), text
 
 
 @pytest.mark.parametrize(
@@ -70,8 +71,8 @@ def test_plain_spans_are_the_leftmost_valid_matches():
     ],
 )
 def test_context_reveals_more(text, kind, value):
-    found = [(span.kind, text[span.start : span.end], span.is_inferred) for span in Scanner().scan(text)]
-    assert found == [(kind, value, True)]
+    (span,) = Scanner().scan(text)
+    assert (span.kind, text[span.start : span.end], span.is_inferred) == (kind, value, True)
 
 
 def test_clean_text_has_no_spans():
@@ -102,7 +103,8 @@ def test_redaction_of_overlaps_nulls_and_repeated_rows(spark):
     rows = [(1, "é a@1.2.3.4 or 1.2.3.4!")] * 2 + [(2, ""), (None, None)]
     docs = with_extras(frame(spark, rows), "spans", "n_redacted")
     result = [(row.text, row.n_redacted, row.spans) for row in in_order(redact_personal_data(docs))]
-    assert result == [("é [EMAIL] or [IP]!", 2, "extra")] * 2 + [("", 0, "extra"), (None, 0, "extra")]
+    assert result[:2] == [("é [EMAIL] or [IP]!", 2, "extra")] * 2
+    assert result[2:] == [("", 0, "extra"), (None, 0, "extra")]
     assert [len(row.spans) for row in in_order(find_personal_data(docs))] == [3, 3, 0, 0]
 
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskgraph.llm.corpus import read_corpus_table
 from riskgraph.llm.jobs import quality_verdicts
@@ -55,7 +56,8 @@ def test_accuracies_are_recovered_and_outvote_a_poor_rule(spark):
         for good in truth
     ]
     votes = frame(spark, rows, "a int, b int, c int, d int")
-    model = fit_label_model(votes, [Rule(name, f"{name} < 0", f"{name} > 0") for name in accuracies])
+    rules = [Rule(name, f"{name} < 0", f"{name} > 0") for name in accuracies]
+    model = fit_label_model(votes, rules)
     assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
     outvoted = score_quality(votes, model).where("a = 1 AND b = 1 AND c = 0 AND d = -1").first()
@@ -65,7 +67,7 @@ def test_accuracies_are_recovered_and_outvote_a_poor_rule(spark):
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     labels = read_corpus_table(spark, sample_dir, "labels").selectExpr("doc_id", "quality AS truth")
     judged = quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
-    kept = dict(judged.selectExpr("truth", "int(kept) AS kept").groupBy("truth").avg("kept").collect())
+    kept = dict(judged.groupBy("truth").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.97 and kept[0] < 0.1
 
 

@@ -25,7 +25,8 @@ INSULTS = ["blorg", "Zwump!", "(QUIBBLY)", "grüxx"]
 def corpus():
     rng = random.Random(1)
     truth = [int(rng.random() < 0.15) for _ in range(2000)]
-    return truth, [f"{prose(rng, 20)} {rng.choice(INSULTS) * bad} {prose(rng, 20)}" for bad in truth]
+    texts = [f"{prose(rng, 20)} {rng.choice(INSULTS) * bad} {prose(rng, 20)}" for bad in truth]
+    return truth, texts
 
 
 def test_the_job_finds_unlabelled_toxic_texts_and_ignores_held_out_labels(spark, tmp_path, corpus):
