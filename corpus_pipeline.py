@@ -29,7 +29,7 @@ def _documents(docs: DataFrame, **changed: Column) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what language ID rejects, which includes null and empty texts, and fill in null `lang`.
 
-    The models are learnt from the documents themselves. If none has a `lang`, all with letters stay.
+    The models are learnt from these documents. If none has a `lang`, all with letters stay.
     """
     apply_defaults(spark)
     identified = identify_languages(docs, fit_language_models(docs.where(~is_held_out())))
@@ -44,7 +44,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount `n_chars`. Every row stays, null as null."""
+    """Replace personal data by placeholders and recount `n_chars`. A null text stays null."""
     apply_defaults(spark)
     return _documents(redact_personal_data(docs), n_chars=F.length("text").cast("bigint"))
 
