@@ -8,6 +8,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,17 +19,22 @@ from riskgraph.storage.tables import Table
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions of `(spark, data_dir)`, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """The public functions of `(spark, data_dir)` in the job packages, by name."""
+    """The batch and streaming jobs on the entity graph."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                parameters = list(inspect.signature(function).parameters)
-                if is_own and parameters[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
@@ -53,9 +59,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run a job and show its first rows. With an output folder, store them all under `results`."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, output_dir = options.pop("job"), options["output_dir"]
     if "output_dir" not in inspect.signature(jobs[name]).parameters:

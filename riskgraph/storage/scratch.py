@@ -55,7 +55,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and return a scan of the result, in another session if one is given."""
     spark = reader or frame.sparkSession
-    folder = _scoped_folder.get() or _session_folder(spark, shared_dir(spark))
+    return _write(frame, _scoped_folder.get() or _session_folder(spark, shared_dir(spark)), spark)
+
+
+@contextmanager
+def materialized_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a large frame for one block, within which all that needs it must be written."""
+    folder = TemporaryFolder(frame.sparkSession, shared_dir(frame.sparkSession))
+    try:
+        yield _write(frame, folder, frame.sparkSession)
+    finally:
+        folder.remove()
+
+
+def _write(frame: DataFrame, folder: TemporaryFolder, spark: SparkSession) -> DataFrame:
     path = f"{folder.path}/{uuid.uuid4().hex}"
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
