@@ -58,7 +58,7 @@ def fit_toxicity_model(
     *,
     max_examples: int = 100_000,
     max_candidates: int = 100_000,
-    max_terms: int = 2_000,
+    max_terms: int = 5_000,
     penalty: float = 2e-6,
     seed: int = 0,
 ) -> ToxicityModel:
@@ -69,8 +69,8 @@ def fit_toxicity_model(
     form the lexicon. Its weights are fitted on seeded samples of at most `max_examples` toxic and
     as many unlabelled rows, under an L1 `penalty`.
 
-    A null text is an empty one. Copies of a toxic text are one example, and null or unknown ids are
-    none. Without examples, or without telling terms, the model gives every text the prior.
+    A null text is an empty one. Repeated rows count each time, on both sides alike, and null or
+    unknown ids don't count. Without examples, or telling terms, every text gets the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("The class prior must lie between 0 and 1.")
@@ -78,9 +78,7 @@ def fit_toxicity_model(
     texts = docs.select("doc_id", whole_text().alias("text"))
     ids = toxic_ids.select("doc_id").distinct().orderBy(_draw(seed), "doc_id").limit(max_examples)
     toxic = texts.join(broadcast_if_small(ids, max_examples), "doc_id", "left_semi")
-    toxic, measured = materialize_measured(
-        toxic.groupBy("text").agg(F.min("doc_id").alias("doc_id")), rows=F.count("*")
-    )
+    toxic, measured = materialize_measured(toxic, rows=F.count("*"))
     sizes = measured["rows"], texts.count()
     if not sizes[0]:
         return uninformed
@@ -176,13 +174,14 @@ def _enriched_terms(
         return []
     terms = candidates["term"].combine_chunks().cast(pa.string())
     overall = _document_frequencies(texts, terms).toArrow()
-    counts = candidates["count"], overall["count"].take(pc.index_in(terms, overall["term"]))
-    in_toxic, in_all = ((n.to_numpy() + prior) / (size + 1) for n, size in zip(counts, sizes))
-    # The log-likelihood ratio of the toxic texts having a rate of their own.
-    when_present, when_absent = np.log(in_toxic / in_all), np.log((1 - in_toxic) / (1 - in_all))
-    evidence = sizes[0] * (in_toxic * when_present + (1 - in_toxic) * when_absent)
-    is_telling = (in_toxic > in_all) & (2 * prior * in_toxic > in_all)
-    is_telling &= evidence > math.log(len(terms))
+    in_toxic = candidates["count"].to_numpy()
+    in_all = overall["count"].take(pc.index_in(terms, overall["term"])).to_numpy()
+    # Of a term's texts this share is confirmed as toxic, against the usual share of all texts.
+    usual = sizes[0] / (sizes[1] + 1)
+    share = (in_toxic + usual) / (in_all + 1)
+    divergence = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
+    evidence = in_all * divergence
+    is_telling = (share > usual) & (prior * share / usual > 0.5) & (evidence > math.log(len(terms)))
     ranked = np.argsort(-evidence, kind="stable")
     return terms.take(ranked[is_telling[ranked]]).to_pylist()
 

@@ -71,6 +71,13 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     assert kept[1] > 0.97 and kept[0] < 0.1
 
 
+def test_a_corpus_without_junk_is_not_split_in_two(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, rng.randint(12, 200), rng.choice(["en", "ru"])) for _ in range(2000)]
+    measured = measure_texts(frame(spark, enumerate(texts))).cache()
+    assert score_quality(measured, fit_label_model(measured)).where("quality < 0.5").count() < 20
+
+
 def test_repeated_rows_and_clashing_columns_without_python(spark):
     text = prose(random.Random(3), 80)
     docs = frame(spark, [(1, text), (1, text), (None, None)])

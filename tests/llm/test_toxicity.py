@@ -49,6 +49,14 @@ def test_a_bounded_sample_of_odd_rows_is_enough(spark, corpus):
     assert [row.score > 0.5 for row in in_order(score_toxicity(docs, model))[1:-1]] == truth
 
 
+def test_a_third_of_all_rows_being_one_toxic_text_does_not_hide_its_insult(spark, corpus):
+    truth, texts = corpus
+    truth, texts = truth + [1] * 1000, texts + [texts[truth.index(1)]] * 1000
+    docs, ids = numbered(spark, texts), [(n,) for n, bad in enumerate(truth) if bad][::2]
+    model = fit_toxicity_model(docs, frame(spark, ids, "doc_id bigint"), sum(truth) / len(truth))
+    assert [row.score > 0.5 for row in in_order(score_toxicity(docs, model))] == truth
+
+
 def test_a_term_counts_once_wherever_it_stands(spark):
     model = ToxicityModel({"blorg$": 6.0, "zwum": 6.0}, -3.0)
     texts = ["calm " * 800_000 + "BLORG", "blorg,blorg", "a/zwumpish", "blorgs", None]
