@@ -25,6 +25,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def total_bytes(self, name: str) -> int:
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def rename(self, old: str, new: str) -> None:
         self._fs.mkdirs(self._resolve(new).getParent())
         if not self._fs.rename(self._resolve(old), self._resolve(new)):
