@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskgraph.llm.batches import slices, with_computed
 from riskgraph.llm.corpus import column_names, other_columns, whole_text
 from riskgraph.operators.joins import join_by_key
-from riskgraph.storage.scratch import materialize
+from riskgraph.storage.scratch import materialize, materialized_briefly
 
 # A sentence ends with its line, or with a stop before white space. The white space belongs to it.
 _SENTENCE = re.compile(r"\s*+(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?=\S))*+[.!?。！？]*+\s*+")
@@ -76,16 +76,15 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         return (_hash_spans(part, rule) for batch in batches for part in slices(batch))
 
     named = docs.select(*_identity(), whole_text().alias("text"))
-    schema = "doc_id long, version int, high long, low long, start int, end int, is_echo boolean"
-    spans = materialize(named.mapInArrow(hashed_spans, schema))
+    schema = "doc_id long, version int, high long, low int, start int, end int, is_echo boolean"
+    # Most spans occur once. They are weeded out by a count that shuffles nothing but 64 bits each.
+    with materialized_briefly(named.mapInArrow(hashed_spans, schema)) as all_spans:
+        repeated = all_spans.groupBy("high").count().where("count > 1")
+        spans = materialize(join_by_key(all_spans, repeated, ["high"], "left_semi"))
     document = F.struct("doc_id", "version")
-    firsts = (
-        spans.groupBy("high", "low")
-        .agg(F.min(document).alias("first"), F.count("*").alias("count"))
-        .where("count > 1")
-    )
+    firsts = spans.groupBy("high", "low").agg(F.min(document).alias("first"))
     cuts = (
-        join_by_key(spans, materialize(firsts), ["high", "low"])
+        join_by_key(spans, firsts, ["high", "low"])
         .where(F.col("is_echo") | (document != F.col("first")))
         .groupBy(document.alias("document"))
         .agg(F.collect_set(F.array("start", "end")).alias("cuts"))
@@ -104,7 +103,7 @@ def _identity() -> list[Column]:
 
 
 def _hash_spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
-    """A row with a 128-bit hash for each span. An echo repeats an earlier span of its own text."""
+    """A row with a 96-bit hash for each span. An echo repeats an earlier span of its own text."""
     counts, digests, bounds, echoes = [], [], [], []
     for text in docs["text"].to_pylist():
         sentences = [sentence.split() for sentence in split_sentences(text)]
@@ -117,10 +116,10 @@ def _hash_spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
         counts.append(len(spans))
         bounds += spans
     owners = docs.select(["doc_id", "version"]).take(np.repeat(np.arange(len(docs)), counts))
-    hashes = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+    high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     places = np.array(bounds, np.int32).reshape(-1, 2).T
     return pa.record_batch(
-        [*owners.columns, *hashes, *places, pa.array(echoes, pa.bool_())],
+        [*owners.columns, high, low.astype(np.int32), *places, pa.array(echoes, pa.bool_())],
         names=["doc_id", "version", "high", "low", "start", "end", "is_echo"],
     )
 
