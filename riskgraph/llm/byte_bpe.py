@@ -46,42 +46,59 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Mapping[bytes, int], *, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add the `token_ids` of each whole text, without special tokens.
 
-    A null or empty text has none. Every row is encoded for itself, repeated or not.
+    They are a list or, if `packed`, the bytes of little-endian unsigned 32-bit integers, as data
+    loaders map them into memory. A `round_trip` also adds what `decode` would, in the same worker.
+    A null or empty text has no tokens. Every row is encoded for itself, repeated or not.
     """
     shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), merge_rules(ranks)))
-    encoder = None
+    encoder = tokens = None
 
     def token_ids(texts: pa.Array) -> list[pa.Array]:
-        nonlocal encoder
-        encoder = encoder or Encoder(*shared.value)
-        return [encoder.encode_texts(texts)]
+        nonlocal encoder, tokens
+        if encoder is None:
+            encoder, tokens = Encoder(*shared.value), _tokens_by_id(shared.value[0])
+        ids = encoder.encode_texts(texts)
+        return [_packed(ids) if packed else ids, *([_decoded(ids, tokens)] if round_trip else [])]
 
-    return with_computed(docs, whole_text(), token_ids, "token_ids array<int>")
+    schema = "token_ids binary" if packed else "token_ids array<int>"
+    return with_computed(docs, whole_text(), token_ids, schema + ", decoded binary" * round_trip)
 
 
 def decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add the bytes that `token_ids` stand for, as `decoded`; they need not be whole characters.
+    """Add the bytes that a list of `token_ids` stands for, as `decoded`; they need not be UTF-8.
 
     An empty list gives no bytes. A list that is null, or holds a null or unknown id, gives null.
     """
+    tokens, ids = _tokens_by_id(ranks), F.col("token_ids")
+    return with_computed(docs, ids, lambda lists: [_decoded(lists, tokens)], "decoded binary")
+
+
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    """Unused ids are null, and so is one more at the end."""
     by_id = [None] * (max(ranks.values()) + 2)
     for token, rank in ranks.items():
         by_id[rank] = token
-    tokens = pa.array(by_id, pa.binary())
-
-    def decoded(lists: pa.Array) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        pieces = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        unknown = offsets_of(pieces.is_null().to_numpy(zero_copy_only=False))
-        is_valid = pc.and_(lists.is_valid(), pa.array(np.diff(unknown[bounds]) == 0))
-        data, starts = byte_view(pieces)
-        return [pc.if_else(is_valid, cut_bytes(data, starts[bounds]), None).cast(pa.binary())]
-
-    return with_computed(docs, F.col("token_ids"), decoded, "decoded binary")
+    return pa.array(by_id, pa.binary())
+
+
+def _packed(lists: pa.Array) -> pa.Array:
+    data = lists.flatten().to_numpy().astype("<u4").view(np.uint8)
+    return cut_bytes(data, 4 * offsets_of(lists.value_lengths().to_numpy())).cast(pa.binary())
+
+
+def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    pieces = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
+    bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    unknown = offsets_of(pieces.is_null().to_numpy(zero_copy_only=False))
+    is_valid = pc.and_(lists.is_valid(), pa.array(np.diff(unknown[bounds]) == 0))
+    data, starts = byte_view(pieces)
+    return pc.if_else(is_valid, cut_bytes(data, starts[bounds]), None).cast(pa.binary())
 
 
 def merge_rules(ranks: Mapping[bytes, int]) -> dict[int, tuple[int, int]]:

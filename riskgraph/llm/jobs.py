@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph.llm import byte_bpe
-from riskgraph.llm.batches import with_computed
 from riskgraph.llm.corpus import WORD, is_held_out, read_corpus_table, whole_text
 from riskgraph.llm.hyperplanes import find_similar_vectors
 from riskgraph.llm.language_id import fit_language_models, identify_languages
@@ -124,17 +121,11 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and its decoded bytes."""
-
-    def digests(lists: pa.Array) -> list[list[str]]:
-        return [[hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]]
-
-    ranks = multilingual_ranks(tokenizer_dir)
-    encoded = byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks)
-    decoded = byte_bpe.decode(encoded, ranks)
-    return with_computed(decoded, F.col("token_ids"), digests, "ids_sha256 string").selectExpr(
+    docs, ranks = read_corpus_table(spark, data_dir, "documents"), multilingual_ranks(tokenizer_dir)
+    return byte_bpe.encode(docs, ranks, packed=True, round_trip=True).selectExpr(
         "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "ids_sha256",
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 
