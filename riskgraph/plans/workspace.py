@@ -61,6 +61,7 @@ class Workspace:
         apply_defaults(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
+        self.is_reusable = bool(output_dir)
         self.output_dir = str(
             output_dir or f"{shared_dir(spark)}/riskgraph-output-{uuid.uuid4().hex}"
         )

@@ -49,7 +49,8 @@ SCHEMAS = {
         street string, city string, postal_code string, doc_type string, doc_number string,
         emails string, phones string, amount string, programme string, start_date string,
         end_date string, rel_type string, rel_other string, notes string, article_url string,
-        article_date string, extra_cells array<struct<heading: string, cell: string>>
+        article_date string, extra_cells array<struct<heading: string, cell: string>>,
+        patronymic string, maiden_name string
     """,
     "office_terms": """
         term_id bigint, dataset string, person_key string, person_name string,
@@ -74,7 +75,7 @@ SCHEMAS = {
     "datasets": """
         dataset string, title string, kind string, publisher string, publisher_country string,
         children array<string>, is_disabled boolean, coverage_end string, decimal_mark string,
-        date_formats array<string>, lang string,
+        date_formats array<string>, lang string, boilerplate array<string>,
         assertions array<struct<bound: string, metric: string, subject: string, prop: string,
             threshold: bigint>>
     """,
