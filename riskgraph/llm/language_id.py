@@ -209,7 +209,9 @@ def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
     ]
     keys = ["lang", "fold", "length"]
     counted = (
-        counts.withColumn("fold", F.explode(F.array("fold", F.lit(BOTH_FOLDS))))
+        counts.groupBy("lang", "fold", "gram")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("fold", F.explode(F.array("fold", F.lit(BOTH_FOLDS))))
         .select("lang", "fold", "count", F.inline(F.array(*suffixes)))
         .groupBy(*keys, "gram", "longer")
         .agg(F.sum("count").alias("count"))
