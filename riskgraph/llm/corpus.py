@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskgraph.functions.core import ColumnOrName
 from riskgraph.session import apply_defaults
+from riskgraph.storage.folders import Folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -20,11 +21,23 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = 500_000
 
+# Spark splits larger files by itself.
+SPREAD_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of a table, in the types that it stores them in."""
+    """The declared columns of a table, in the types that it stores them in.
+
+    Work on a text costs far more than reading it, so documents that come in a few small files are
+    first spread over all cores.
+    """
     apply_defaults(spark)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*column_names(SCHEMAS[name]))
+    file_name, cores = f"{name}.parquet", spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(f"{data_dir}/{file_name}").select(*column_names(SCHEMAS[name]))
+    has_few_files = name == "documents" and len(table.inputFiles()) < cores
+    if has_few_files and Folder(spark, data_dir).total_bytes(file_name) <= SPREAD_BYTES:
+        return table.repartition(cores, "doc_id")
+    return table
 
 
 def column_names(schema: str) -> list[str]:
