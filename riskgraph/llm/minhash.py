@@ -8,6 +8,7 @@ Search in Hamming Space with Multi-Index Hashing" (2012).
 
 Equal sets are collapsed first. The Hamming join, which moves only signatures, then gathers the
 rest into families. Only the texts of family members are shuffled, to confirm links on full sets.
+A family too large for one task, as boilerplate makes them, is first split by its rarest shingles.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgraph.llm.batches import (
+    add_up,
     byte_view,
     cut_bytes,
     offsets_of,
@@ -35,13 +37,22 @@ from riskgraph.llm.batches import (
     with_computed,
 )
 from riskgraph.llm.corpus import broadcast_if_small, other_columns, whole_text
-from riskgraph.llm.tiles import block_share, components_within_groups
+from riskgraph.llm.tiles import (
+    block_share,
+    components_of,
+    components_within_groups,
+    rough_components,
+    star_links,
+)
 from riskgraph.operators.joins import join_by_key, relabel
 from riskgraph.operators.ordering import top_per_group
-from riskgraph.storage.scratch import materialize, materialize_measured
+from riskgraph.storage.scratch import materialize, materialize_measured, together
 
 MAX_CHUNKS = 128
 
+# This many shingles are known to be common. The number affects the cost, never the result.
+COMMON_SHINGLES = 500_000
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,13 +138,17 @@ def find_near_duplicates(
         linkable.groupBy("fingerprint", "signature").agg(F.min("node").alias("node"))
     )
     firsts = distinct.selectExpr("fingerprint", "node AS first")
-    copies = join_by_key(linkable, firsts, ["fingerprint"]).select("node", "first")
+    copies = join_by_key(linkable, firsts, ["fingerprint"]).where("node != first")
 
     signatures = distinct.select("node", "signature")
-    postings = _postings(signatures, index)
-    families = components_within_groups(postings, signatures, index.within_radius)
+    copies, families = together(
+        docs.sparkSession,
+        lambda: materialize(copies.select("node", "first")),
+        lambda: rough_components(_postings(signatures, index), signatures, index.within_radius),
+    )
     families = broadcast_if_small(families.toDF("node", "group"), families.count())
-    members = materialize(texts.join(families, "node").distinct())
+    members = texts.join(families, "node").distinct()
+    members = materialize(members.withColumn("load", block_share(F.octet_length("text"))))
 
     def confirm(rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         parts = slices(rows["text"].combine_chunks())
@@ -148,8 +163,8 @@ def find_near_duplicates(
 
         return are_linked
 
-    loads = members.select("group", "node", block_share(F.octet_length("text")).alias("load"))
-    groups = components_within_groups(loads, members.drop("group"), confirm, known=copies)
+    families = _split_large_families(members, least, shingle_words)
+    groups = components_within_groups(families, members.select("node", "text"), confirm, copies)
     return relabel(sketches, groups, "node", into="component_id").selectExpr(
         "node AS doc_id", "n_shingles", "component_id", "node <=> component_id AS kept"
     )
@@ -219,6 +234,58 @@ def _postings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     return postings.withColumn("load", block_share(F.lit(2 * index.length)))
 
 
+def _split_large_families(members: DataFrame, least: Fraction, size: int) -> DataFrame:
+    """The `group`, `node` and `load` of each member, with families of several blocks taken apart.
+
+    In any one order of shingles, two sets of similarity s share one of the first 1 - s of each. So
+    with common shingles last, texts that have only boilerplate in common fall into separate parts,
+    and no link is cut.
+    """
+    loads = members.select("group", "node", "load")
+    large = loads.groupBy("group").agg(F.sum("load").alias("blocks")).where("blocks > 1")
+    large, found = materialize_measured(large, families=F.count("*"))
+    if not found["families"]:
+        return loads
+    crowds = members.join(large, "group", "left_semi")
+    common = members.sparkSession.sparkContext.broadcast(_common_shingles(crowds, size))
+
+    def rarest(texts: pa.Array) -> list[list[np.ndarray]]:
+        known, counts = common.value
+        prefixes = []
+        for shingles in shingle_sets(texts, size):
+            places = known.searchsorted(shingles)
+            order = np.argsort(counts[places] * (known[places] == shingles), kind="stable")
+            prefixes.append(shingles[order[: int(len(order) * (1 - least)) + 1]].view(np.int64))
+        return [prefixes]
+
+    keyed = with_computed(crowds, F.col("text"), rarest, "prefix array<bigint>")
+    keyed = materialize(keyed.select("group", "node", F.explode("prefix").alias("shingle")))
+    parts = components_of(star_links(keyed.withColumn("group", F.xxhash64("group", "shingle"))))
+    regrouped = loads.join(parts, "node").selectExpr("component AS group", "node", "load")
+    return loads.join(large, "group", "left_anti").union(regrouped)
+
+
+def _common_shingles(crowds: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted `COMMON_SHINGLES` that most often recur within a slice of texts, and how often."""
+
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                shingles = np.concatenate(shingle_sets(texts, size)).view(np.int64)
+                distinct, counts = np.unique(shingles, return_counts=True)
+                yield pa.table({"shingle": distinct, "count": counts}).filter(counts > 1)
+
+    partial = crowds.select("text").mapInArrow(
+        lambda batches: add_up(tables(batches), ["shingle"]), "shingle bigint, count bigint"
+    )
+    totals = partial.groupBy("shingle").agg(F.sum("count").alias("count"))
+    top = totals.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    # The greatest hash ends the table, so that every search lands on an entry.
+    shingles = np.append(top["shingle"].to_numpy(), -1).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], np.append(top["count"].to_numpy(), 0)[order]
+
+
 def _is_similar(one: np.ndarray, other: np.ndarray, least: Fraction) -> bool:
     if not len(one) or not len(other):
         return False

@@ -28,6 +28,8 @@ VISITOR_RATE = 8
 PAIRS_AT_ONCE = 1 << 16
 EDGES_PER_TASK = 1_000_000
 
+_WITHIN_BLOCK = ("0 AS side", "node", "node AS label")
+
 # Given the rows of some tiles, a function that tells which pairs of row numbers are linked.
 LinkTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
@@ -37,6 +39,36 @@ def block_share(payload_bytes: Column) -> Column:
     return F.greatest(F.lit(1 / BLOCK_ROWS), payload_bytes / BLOCK_BYTES)
 
 
+def components_of(links: DataFrame) -> DataFrame:
+    return connected_components(links, edges_per_task=EDGES_PER_TASK)
+
+
+def star_links(members: DataFrame) -> DataFrame:
+    """Links that connect each `group` as a whole, from every `node` to its smallest."""
+    centres = members.groupBy("group").agg(F.expr("min(node) first"), F.expr("max(node) last"))
+    stars = join_by_key(members, centres.where("first != last"), ["group"])
+    return stars.where("node != first").select("node", "first")
+
+
+def _in_shared_groups(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their group, with its number of `blocks`."""
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("count"), F.ceil(F.sum("load")).alias("blocks")
+    )
+    return join_by_key(members, sizes.where("count > 1").drop("count"), ["group"])
+
+
+def rough_components(members: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
+    """As `components_within_groups`, but a group of several blocks is connected without a test.
+
+    No link is lost, and the cost is linear whatever the groups hold.
+    """
+    members = materialize(_in_shared_groups(members))
+    tiles = members.where("blocks = 1").selectExpr("group AS tile", *_WITHIN_BLOCK)
+    untested = star_links(members.where("blocks > 1"))
+    return components_of(_spanning_links(tiles, payloads, test).union(untested))
+
+
 def components_within_groups(
     members: DataFrame, payloads: DataFrame, test: LinkTest, known: DataFrame | None = None
 ) -> DataFrame:
@@ -44,21 +76,19 @@ def components_within_groups(
 
     `members` has `group`, `node` and `load`. `payloads` has `node` and what the test reads. `known`
     pairs of nodes count as links too. Returns each linked `node` and its smallest as `component`.
+
+    Links are first sought within each block. In a group of several blocks, the largest part that
+    this connects is settled, and the other members are then compared with all.
     """
-    sizes = members.groupBy("group").agg(
-        F.count("*").alias("count"), F.ceil(F.sum("load")).alias("blocks")
-    )
-    crowded = join_by_key(members, sizes.where("count > 1").drop("count"), ["group"])
-    members, largest = materialize_measured(crowded, blocks=F.max("blocks"))
+    members, largest = materialize_measured(_in_shared_groups(members), blocks=F.max("blocks"))
 
     own, other = (F.pmod(F.xxhash64(F.lit(salt), "group", "node"), "blocks") for salt in (0, 1))
     visits = (F.pmod(F.xxhash64("node", "group"), F.lit(VISITOR_RATE)) == 0) & (own != other)
     blocks = members.withColumn(
         "block", F.explode(F.when(visits, F.array(own, other)).otherwise(F.array(own)))
-    ).selectExpr("xxhash64(group, block) AS tile", "0 AS side", "node", "node AS label")
+    ).selectExpr("xxhash64(group, block) AS tile", *_WITHIN_BLOCK)
     links = _spanning_links(blocks, payloads, test)
-    links = links if known is None else links.union(known)
-    components = connected_components(links, edges_per_task=EDGES_PER_TASK)
+    components = components_of(links if known is None else links.union(known))
     if (largest["blocks"] or 0) <= 1:
         return components
 
@@ -74,8 +104,7 @@ def components_within_groups(
         )
     )
     rest = join_by_key(large, main_parts, ["group"]).withColumn("is_open", F.expr("label != main"))
-    links = _spanning_links(open_tiles(rest, "node", "label"), payloads, test)
-    merges = connected_components(links, edges_per_task=EDGES_PER_TASK)
+    merges = components_of(_spanning_links(open_tiles(rest, "node", "label"), payloads, test))
     newcomers = merges.join(components, "node", "left_anti")
     return materialize(relabel(components, merges, "component").union(newcomers))
 

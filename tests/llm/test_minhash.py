@@ -87,6 +87,16 @@ def test_groups_that_span_many_blocks_lose_no_link(like_a_cluster, monkeypatch):
     assert_same_rows(result, by_all_pairs(texts, Fraction("0.8")))
 
 
+def test_texts_that_are_mostly_one_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = prose(rng, 150)
+    texts = [f"{passage} {prose(rng, 60)}" for _ in range(6000)]
+    texts += [f"{text} more" for text in texts[:1000]]
+    monkeypatch.setattr(tiles, "open_tiles", None)
+    result = find_near_duplicates(numbered(spark, texts)).select("doc_id", "component_id")
+    assert_same_rows(result, [(n, n % 6000) for n in range(7000)])
+
+
 def test_dropping_with_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(random.Random(4), 100)
     rows = [(1, text), (1, text), (2, text + " more"), (None, text), (3, None), (4, ""), (5, "")]
