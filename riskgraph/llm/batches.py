@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
@@ -33,19 +34,32 @@ def slices(batch: Batch) -> Iterator[Batch]:
 
 
 def with_computed(
-    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[..., Iterable],
+    schema: str,
+    setup: Callable[[], tuple] = tuple,
 ) -> DataFrame:
-    """Add the columns of a schema, which `compute` returns for each slice of one column."""
+    """Add the columns of a schema, which `compute` returns for each slice of one column.
+
+    It also gets what `setup` returns, which is made once per task and freed at its end.
+    """
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
     @F.arrow_udf(result)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        helpers = setup()
         for batch in batches:
             for part in slices(batch):
-                columns = zip(compute(part), fields, strict=True)
+                columns = zip(compute(part, *helpers), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker lives on, and what it holds while idle counts against its executor's memory.
+        if helpers:
+            del helpers
+            gc.collect()
+        pa.default_memory_pool().release_unused()
 
     # Behind a generator, the function runs once per row however its results are filtered.
     return rows.select(*other_columns(rows, *result.names), F.inline(F.array(computed(source))))

@@ -56,17 +56,17 @@ def encode(
     A null or empty text has no tokens. Every row is encoded for itself, repeated or not.
     """
     shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), merge_rules(ranks)))
-    encoder = tokens = None
 
-    def token_ids(texts: pa.Array) -> list[pa.Array]:
-        nonlocal encoder, tokens
-        if encoder is None:
-            encoder, tokens = Encoder(*shared.value), _tokens_by_id(shared.value[0])
+    def setup() -> tuple[Encoder, pa.Array]:
+        return Encoder(*shared.value), _tokens_by_id(shared.value[0])
+
+    def token_ids(texts: pa.Array, encoder: Encoder, tokens: pa.Array) -> list[pa.Array]:
         ids = encoder.encode_texts(texts)
         return [_packed(ids) if packed else ids, *([_decoded(ids, tokens)] if round_trip else [])]
 
     schema = "token_ids binary" if packed else "token_ids array<int>"
-    return with_computed(docs, whole_text(), token_ids, schema + ", decoded binary" * round_trip)
+    schema += ", decoded binary" if round_trip else ""
+    return with_computed(docs, whole_text(), token_ids, schema, setup)
 
 
 def decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
