@@ -59,8 +59,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, none for a null text, and whether they decode to its text."""
     apply_defaults(spark)
-    ranks = multilingual_ranks()
-    return byte_bpe.decode(byte_bpe.encode(_documents(docs), ranks), ranks).selectExpr(
+    return byte_bpe.encode(_documents(docs), multilingual_ranks(), round_trip=True).selectExpr(
         "doc_id",
         "lang",
         "source",
