@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskgraph.functions.core import union_all
 from riskgraph.llm.batches import slices
 from riskgraph.llm.tiles import (
     block_share,
@@ -35,6 +38,36 @@ MAX_TABLES = 256
 VALUES_AT_ONCE = 1 << 21
 
 
+@dataclass(frozen=True)
+class HashTables:
+    """Some `tables`, each of which files vectors by `bits` seeded hyperplanes."""
+
+    bits: int
+    tables: int
+    seed: int = 0
+
+    def codes(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """For each table, the bucket of each vector. No two tables name a bucket alike."""
+        random = np.random.default_rng([self.seed, matrix.shape[1]])
+        for _ in range(self.tables):
+            sides = matrix @ random.standard_normal((matrix.shape[1], self.bits)) > 0
+            yield sides @ (1 << np.arange(self.bits)) ^ random.integers(1 << 63)
+
+    def postings(self, vectors: DataFrame) -> DataFrame:
+        """Each row once per `table` with its `bucket` there, and without its `embedding`."""
+
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (part for batch in batches for part in slices(batch)):
+                for numbers, matrix in _by_length(rows):
+                    own = rows.drop_columns("embedding").take(numbers)
+                    for table, codes in enumerate(self.codes(matrix)):
+                        filed = own.append_column("table", pa.repeat(table, len(own)))
+                        yield filed.append_column("bucket", pa.array(codes))
+
+        schema = vectors.drop("embedding").schema.add("table", "long").add("bucket", "long")
+        return vectors.mapInArrow(post, schema)
+
+
 def find_similar_vectors(
     embeddings: DataFrame, *, min_cosine: float = 0.98, miss_rate: float = 1e-6, seed: int = 0
 ) -> DataFrame:
@@ -69,20 +102,15 @@ def find_similar_vectors(
         .withColumn("load", block_share(8 * F.size("embedding"))),
         vectors=F.count("*"),
     )
-    bits, tables = table_shape(measured["vectors"], min_cosine, miss_rate)
-
-    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                yield from _buckets(part, bits, tables, seed)
-
-    hashed = distinct.select("node", "load", "scope", "embedding")
+    index = HashTables(*table_shape(measured["vectors"], min_cosine, miss_rate), seed)
+    postings = index.postings(distinct.select("node", "load", "scope", "embedding"))
     components = components_within_groups(
-        hashed.mapInArrow(buckets, "group long, node long, load double"),
+        postings.selectExpr("xxhash64(scope, bucket) AS group", "node", "load"),
         distinct.select("node", "embedding"),
         lambda tiles: _cosine_test(tiles, min_cosine),
     )
-    linked = _count_links(distinct.join(components.toDF("node", "group"), "node"), min_cosine)
+    members = distinct.drop("fingerprint", "scope").join(components.toDF("node", "group"), "node")
+    linked = _count_links(_mark_open(materialize(members), min_cosine), index, min_cosine)
     verdicts = distinct.join(linked, "node", "left").selectExpr(
         "fingerprint",
         "copies - 1 + coalesce(neighbours, 0) AS n_links",
@@ -120,16 +148,6 @@ def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np
         yield numbers, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _buckets(rows: pa.RecordBatch, bits: int, tables: int, seed: int) -> Iterator[pa.RecordBatch]:
-    for numbers, matrix in _by_length(rows):
-        own, random = rows.take(numbers), np.random.default_rng([seed, matrix.shape[1]])
-        for _ in range(tables):
-            sides = matrix @ random.standard_normal((matrix.shape[1], bits)) > 0
-            code = sides @ (1 << np.arange(bits))
-            group = own["scope"].to_numpy() ^ random.integers(1 << 63) ^ code
-            yield pa.record_batch({"group": group, "node": own["node"], "load": own["load"]})
-
-
 def _cosine_test(rows: pa.Table, min_cosine: float) -> Callable:
     matrices = [(numbers, each, (each * each).sum(axis=1)) for numbers, each in _by_length(rows)]
 
@@ -146,13 +164,11 @@ def _cosine_test(rows: pa.Table, min_cosine: float) -> Callable:
     return are_linked
 
 
-def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
-    """For each `node` of a `group`: how many rows are its `neighbours`, and its `component_id`.
+def _mark_open(members: DataFrame, min_cosine: float) -> DataFrame:
+    """Add `is_open`, which is false within half the largest angle of a group's centre.
 
-    Vectors within half the largest angle of their group's centre are all linked with each other.
-    They are settled, and are only compared with the rest.
+    The vectors there are all linked with each other, so they are only compared with the rest.
     """
-    members = materialize(members.drop("fingerprint", "scope"))
     centres = (
         members.select("group", F.posexplode("embedding"))
         .groupBy("group", "pos")
@@ -165,20 +181,53 @@ def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
     is_settled = to_centre.between(math.cos(math.acos(min_cosine) / 2) + 1e-9, 1 + 1e-9)
     centred = join_by_key(members, centres, ["group"])
     is_open = (~is_settled.eqNullSafe(True)).alias("is_open")
-    members = materialize(centred.select(*members.columns, is_open))
+    return materialize(centred.select(*members.columns, is_open))
+
+
+def _block_counts() -> list[Column]:
+    """Aggregate how many blocks of either kind a group has, and the `cost` of its tiles."""
+    return [
+        F.expr("ceil(sum(if(is_open, load, 0))) AS open_blocks"),
+        F.expr("ceil(sum(if(is_open, 0, load))) AS settled_blocks"),
+        F.expr("ceil(sum(if(is_open, load, 0))) * sum(load) AS cost"),
+    ]
+
+
+def _counting_tiles(members: DataFrame, totals: DataFrame, index: HashTables) -> DataFrame:
+    """Tiles of whole groups; of their buckets where that costs less, as for a long chain."""
+    blocks = ["group", "open_blocks", "settled_blocks"]
+    whole = members.join(totals.select(*blocks), "group").withColumn("table", F.lit(0))
+    wide = totals.where(F.col("open_blocks") > index.tables).selectExpr("group", "cost AS whole")
+    if wide.isEmpty():
+        return open_tiles(whole, "node", "table")
+    sprawling = members.join(wide, "group", "left_semi")
+    postings = index.postings(sprawling.select("group", "node", "load", "is_open", "embedding"))
+    postings = materialize(postings)
+    buckets = materialize(postings.groupBy("group", "bucket").agg(*_block_counts()))
+    costs = buckets.groupBy("group").agg(F.sum("cost").alias("cost")).join(wide, "group")
+    cheaper = materialize(costs.where("cost < whole"))
+    filed = postings.join(cheaper, "group", "left_semi").join(buckets, ["group", "bucket"])
+    parts = union_all(
+        whole.join(cheaper, "group", "left_anti"),
+        filed.withColumn("group", F.xxhash64("group", "bucket")),
+    )
+    return open_tiles(parts, "node", "table")
+
+
+def _count_links(members: DataFrame, index: HashTables, min_cosine: float) -> DataFrame:
+    """For each `node` of a `group`: how many rows are its `neighbours`, and its `component_id`."""
     totals = members.groupBy("group").agg(
         F.min("first_id").alias("component_id"),
         F.expr("sum(if(is_open, 0, copies)) AS settled_rows"),
-        F.expr("ceil(sum(if(is_open, 0, load))) AS settled_blocks"),
-        F.expr("ceil(sum(if(is_open, load, 0))) AS open_blocks"),
+        *_block_counts(),
     )
-    members = join_by_key(members, materialize(totals), ["group"])
+    totals, vectors = materialize(totals), members.select("node", "copies", "embedding")
     compared = map_tiles(
-        open_tiles(members, "node", "copies", "embedding"),
-        lambda tiles: _neighbours(tiles, min_cosine),
+        _counting_tiles(members, totals, index).join(vectors, "node"),
+        lambda tiles: _neighbours(tiles, index, min_cosine),
         "node long, neighbours long",
     )
-    known = members.selectExpr(
+    known = members.join(totals, "group").selectExpr(
         "node", "if(is_open, 0, settled_rows - copies) AS neighbours", "component_id"
     )
     return (
@@ -193,17 +242,26 @@ def _dot(one: str, other: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _neighbours(rows: pa.Table, min_cosine: float) -> pa.RecordBatch:
-    """For each row of some tiles, the number of rows in its tile that it is linked with."""
+def _neighbours(rows: pa.Table, index: HashTables, min_cosine: float) -> pa.RecordBatch:
+    """For each row of some tiles, the number of rows in its tile that it is linked with.
+
+    A pair that also shares a bucket of an earlier `table` than its tile's is counted there.
+    """
     found = np.zeros(len(rows), np.int64)
     for numbers, matrix in _by_length(rows):
         own, squares = rows.take(numbers), (matrix * matrix).sum(axis=1)
         sides, copies, bounds = own["side"].to_numpy(), own["copies"].to_numpy(), tile_bounds(own)
+        tables = own["table"].to_numpy()
+        codes = list(islice(index.codes(matrix), tables.max()))
         for tile in map(slice, bounds, bounds[1:]):
             norms = np.sqrt(np.outer(squares[tile], squares[tile]))
             cosines = matrix[tile] @ matrix[tile].T / norms
             linked = (cosines >= min_cosine) & (sides[tile, None] == -sides[tile])
-            np.fill_diagonal(linked, False)
-            found[numbers[tile]] = linked @ copies[tile]
+            a, b = np.nonzero(np.triu(linked, 1))
+            for earlier in codes[: tables[tile.start]]:
+                apart = earlier[tile][a] != earlier[tile][b]
+                a, b = a[apart], b[apart]
+            np.add.at(found, numbers[tile][a], copies[tile][b])
+            np.add.at(found, numbers[tile][b], copies[tile][a])
     counted = pa.record_batch([rows["node"].to_numpy(), found], names=["node", "neighbours"])
     return counted.filter(found > 0)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from riskgraph.llm import tiles
+from riskgraph.llm import hyperplanes, tiles
 from riskgraph.llm.hyperplanes import find_similar_vectors, table_shape
 from riskgraph.llm.jobs import near_duplicate_embeddings
 from tests.helpers import assert_same_rows
@@ -42,6 +42,20 @@ def test_clouds_that_span_many_blocks_count_each_link_once(like_a_cluster, monke
     assert_same_rows(find_similar_vectors(frame(like_a_cluster, rows, SCHEMA)), by_all_pairs(rows))
 
 
+def test_the_links_of_a_long_chain_are_counted_bucket_by_bucket(spark, monkeypatch):
+    rng, chain, tiled = np.random.default_rng(3), [np.ones(32)], []
+    while len(chain) < 1500:
+        chain.append(chain[-1] / np.linalg.norm(chain[-1]) + 0.02 * rng.normal(size=32))
+    rows = clouds(4, [(20, 0.15)])
+    rows += [(n, vector.astype(np.float32).tolist(), 0) for n, vector in enumerate(chain, 20)]
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(
+        hyperplanes, "map_tiles", lambda *given: tiled.append(given[0]) or tiles.map_tiles(*given)
+    )
+    assert_same_rows(find_similar_vectors(frame(spark, rows, SCHEMA)), by_all_pairs(rows))
+    assert tiled[0].count() < len(chain) * (len(chain) / 8) / 2
+
+
 def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(n, vector, 0) for n, vector in enumerate(unusable)]
