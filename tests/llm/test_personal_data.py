@@ -109,5 +109,6 @@ def test_redaction_of_overlaps_nulls_and_repeated_rows(spark):
 
 
 def test_malformed_bytes_count_as_one_character(spark):
+    # The text is corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, concat(string(x'ff'), 'a@b.c') AS text")
     assert redact_personal_data(docs).first().text == "�[EMAIL]"
