@@ -30,7 +30,7 @@ from riskgraph.llm.corpus import whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task remembers this many pairs of tokens, and about as many short chunks of text.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 150_000
 MEMO_CHUNK_BYTES = 64
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
