@@ -38,6 +38,11 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
+def _shown(default: object) -> str:
+    """A default as JSON, with the percent signs of date formats hidden from argparse."""
+    return json.dumps(default).replace("%", "%%")
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskgraph", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -49,12 +54,14 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY and not callable(option.default):
                 is_text = option.annotation in ("str", "str | None")
+                is_required = option.default is option.empty
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
                     type=str if is_text else json.loads,
                     metavar="TEXT" if is_text else "JSON",
                     default=argparse.SUPPRESS,
-                    help=f"default: {json.dumps(option.default)}",
+                    required=is_required,
+                    help=None if is_required else f"default: {_shown(option.default)}",
                 )
     return parser
 

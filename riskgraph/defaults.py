@@ -9,6 +9,7 @@ SANCTIONS = "sanctions"
 CRIME = "crime"
 PEPS = "peps"
 REGISTERS = "registers"
+MARKETS = "markets"
 
 # Datasets of fetched files, by the layout that they come in.
 OWNERSHIP_FEED = "zz_ownership_feed"
@@ -20,6 +21,7 @@ COMPANY_DUMP = "xv_company_dump"
 REGISTER_ARCHIVES = "xw_register_dump"
 NOTICES = "xy_notices"
 SHEETS = "xz_sheets"
+COUNCIL_LIST = "zz_council_list"
 
 # Two lists of the same office holders, the better one first.
 DECLARATIONS = "xr_declarations"
@@ -46,3 +48,25 @@ NOISY_DATASETS = ("xi_wanted",)
 INVESTMENT_BAN = "xa_investment_ban"
 RESTRICTING_LISTS = (INVESTMENT_BAN, "xe_fund_exclusions")
 CONTEXT_DATASETS = (INVESTMENT_BAN, "zz_securities")
+
+# A standard phrase that says nothing in the notes of any list.
+BOILERPLATE = (r"(?i)\(ETH or other\)\.",)
+
+# The lists that are not written like the others.
+SOURCE_SETTINGS = {
+    "xn_exclusions": {"date_formats": ["%m/%d/%Y"], "lang": "qaa"},
+    "xo_designations": {
+        "date_formats": ["%d.%m.%Y"],
+        "lang": "qab",
+        "name_columns": {"patronymic": "middle_name", "middle_name": None},
+    },
+}
+
+# The files that each collection is published with. One that chooses none gets the usual ones.
+USUAL_EXPORTS = ("entities", "delta", "nested_targets", "targets_csv", "names", "linkage_records")
+CHOSEN_EXPORTS = {
+    MAIN: (*USUAL_EXPORTS, "statements", "securities"),
+    MARKETS: ("maritime",),
+    REGISTERS: ("statistics",),
+    CRIME: (),
+}

@@ -12,11 +12,9 @@ from riskgraph.functions.core import ColumnOrName, as_column, let
 from riskgraph.functions.lists import as_list
 from riskgraph.functions.text import WORD, words
 
-# Numeric layouts in the order they are tried, each with its rewriting to year-month-day.
-NUMERIC_LAYOUTS = (
-    (r"^(\d{4}(?:-\d{1,2}){0,2})$", "$1"),
-    (r"^(\d{1,2})([./])(\d{1,2})\2(\d{4})$", "$4-$3-$1"),
-)
+# Numeric layouts, each with its rewriting to year-month-day.
+ISO_LAYOUT = (r"^(\d{4}(?:-\d{1,2}){0,2})$", "$1")
+DAY_FIRST_LAYOUT = (r"^(\d{1,2})([./])(\d{1,2})\2(\d{4})$", "$4-$3-$1")
 NAMED_MONTH_LAYOUT = rf"^(?:(\d{{1,2}})\.? )?({WORD}) (\d{{4}})$"
 FORMAT_FIELDS = {"%Y": r"(\d{4})", "%m": r"(\d{1,2})", "%d": r"(\d{1,2})"}
 
@@ -69,22 +67,30 @@ def read_layouts(text: ColumnOrName, layouts: Sequence[tuple[str, str]]) -> Colu
     return F.coalesce(*readings)
 
 
-def parse_dates(
-    text: ColumnOrName, month_number: Callable[[Column], Column], preferred: Sequence[Column] = ()
+def read_date(
+    text: ColumnOrName, numeric: Sequence[Column], month_number: Callable[[Column], Column]
 ) -> Column:
-    """The list of ISO dates that a squashed text stands for, at the precision it gives.
+    """The ISO date that a whole squashed text stands for, at the precision it gives; else null.
 
-    The first reading that fits the whole text wins: a `preferred` one, a numeric layout, a month by
-    name, or a spreadsheet's day count. Failing that, each plausible year in the text is a date.
+    The first reading that fits wins: a `numeric` one, a month by name, or a spreadsheet's count.
     """
     text = as_column(text)
-    readings = [*preferred, read_layouts(text, NUMERIC_LAYOUTS)]
     day, month, year = (F.regexp_extract(text, NAMED_MONTH_LAYOUT, group) for group in (1, 2, 3))
     spelled = F.concat(year, F.lit("-"), month_number(month), F.regexp_replace(day, ".+", "-$0"))
-    readings.append(F.when(text.rlike(NAMED_MONTH_LAYOUT), _padded(spelled)))
-    readings.append(_spreadsheet_day(text))
+    by_name = F.when(text.rlike(NAMED_MONTH_LAYOUT), _padded(spelled))
+    return F.coalesce(*numeric, by_name, _spreadsheet_day(text))
+
+
+def parse_dates(
+    text: ColumnOrName, month_number: Callable[[Column], Column], preferred: Sequence[Column] = ()
+) -> Column:
+    """The list of ISO dates in a squashed text, trying the `preferred` readings before day-first.
+
+    If the text is no date as a whole, each plausible year in it is one.
+    """
+    numeric = [*preferred, read_layouts(text, [ISO_LAYOUT, DAY_FIRST_LAYOUT])]
     return let(
-        F.coalesce(*readings),
+        read_date(text, numeric, month_number),
         lambda date: F.when(date.isNotNull(), F.array(date)).otherwise(years_in(text)),
     )
 

@@ -129,11 +129,17 @@ def gather_facts(merged: Merged) -> DataFrame:
 
 
 def build_entities(merged: Merged, consolidate: bool = True) -> DataFrame:
-    """Whole entities, one to a row as in a release, from statements that are merged by `scope`."""
-    entities = gather_facts(merged)
+    """Whole entities, one to a row as in a release, from statements that are merged by `scope`.
+
+    `removed_facts` are those that consolidation has left out.
+    """
+    entities = gather_facts(merged).withColumn("removed_facts", F.array().cast("array<string>"))
     if consolidate:
-        kept = F.expr("array_except(facts, flatten(map_values(redundant)))")
-        entities = with_redundant_values(entities).withColumn("facts", kept)
+        entities = (
+            with_redundant_values(entities)
+            .withColumn("removed_facts", F.flatten(F.map_values("redundant")))
+            .withColumn("facts", F.array_except("facts", "removed_facts"))
+        )
     aliases = merged.clusters.toDF("referent", "entity_id").where("referent != entity_id")
     referents = (
         merged.entities.join(aliases, "entity_id")
@@ -152,4 +158,5 @@ def build_entities(merged: Merged, consolidate: bool = True) -> DataFrame:
         "first_seen",
         "last_seen",
         "last_change",
+        "removed_facts",
     )

@@ -9,6 +9,11 @@ from riskgraph.functions.core import ColumnOrName, as_column
 
 ERROR, WARNING, INFO = "error", "warning", "info"
 
+ISSUE_SCHEMA = """
+    dataset string, level string, code string, entity_id string, prop string, value string,
+    origin string
+"""
+
 
 def issues_from(
     rows: DataFrame,

@@ -81,9 +81,9 @@ def edge_ends(source: ColumnOrName, target: ColumnOrName) -> Column:
     return F.arrays_zip(F.array(source_prop(), target_prop()), F.array(source, target))
 
 
-def stated_values(statements: DataFrame) -> DataFrame:
+def stated_values(statements: DataFrame, *by: str) -> DataFrame:
     """The distinct values among some statements, without those that only say an entity exists."""
-    return statements.where("prop != 'id'").select(*FACT).distinct()
+    return statements.where("prop != 'id'").select(*by, *FACT).distinct()
 
 
 def as_run(statements: DataFrame, run_at: str) -> DataFrame:

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph import defaults
+from riskgraph.functions.core import mapped
 from riskgraph.functions.facts import fact_prop, fact_value
+from riskgraph.functions.ids import run_version
 from riskgraph.functions.props import tidy_props
 from riskgraph.functions.schemata import prop_type
 from riskgraph.ontology import FILE_PROP_TYPES
 from riskgraph.operators.consolidation import with_redundant_values
 from riskgraph.operators.entities import Merged, build_entities, clash_issues, gather_facts, merge
 from riskgraph.operators.joins import relabel
-from riskgraph.operators.statements import one_row_per
-from riskgraph.plans.release.history import dated_current
+from riskgraph.operators.statements import one_row_per, with_previous_run
+from riskgraph.plans.release.history import dated_current, store_dated_runs
 from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.entity_files import document_fields, from_documents, read_entity_files
+from riskgraph.sources.runs import in_runs
+from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import materialize
 
 # The columns of a statement file, in the order in which they decide between repeated statements.
@@ -88,6 +92,43 @@ def export_collection_entities(
     )
 
 
+def date_published_entities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scope: str = defaults.MAIN
+) -> DataFrame:
+    """Write the entity file with when each entity was first seen, last changed and last seen.
+
+    The dated statements are stored by run. So a new run is dated from the stored one before it,
+    and the input need not hold the older runs, nor the datasets that have not run again.
+    """
+    ws = Workspace(spark, data_dir, output_dir)
+    leaves, stored = ws.catalog.leaves(scope), ws.partitioned("dated_statements")
+    archive = (
+        spark.read.schema(SCHEMAS["statements"])
+        .parquet(f"{data_dir}/statements.parquet")
+        .where(F.col("dataset").isin(leaves))
+        .drop("original_value", "lang", "origin")
+    )
+
+    def dated_statements() -> DataFrame:
+        versions: dict[str, list[str]] = {leaf: [] for leaf in leaves}
+        for dataset, version in stored.partitions():
+            versions.setdefault(dataset, []).append(version)
+        is_stored = F.array_contains(mapped("dataset", versions, "array<string>"), run_version())
+        # A dataset's newest run is taken again even if it is stored, as it may have grown since.
+        pending = with_previous_run(archive).where(~is_stored | F.col("next_run").isNull())
+        store_dated_runs(stored, in_runs(archive, pending))
+        newest = dict(sorted(run for run in stored.partitions() if run[0] in leaves))
+        return stored.read(newest.items()).where(~F.col("is_external"))
+
+    merged = _merged(ws, scope, dated_statements)
+    documents = build_entities(merged).select(*document_fields())
+    written, _ = ws.together(
+        lambda: ws.export(f"exports/{scope}/entities", "json").write(documents),
+        lambda: ws.log(f"export_{scope}", clash_issues(merged.clashes)),
+    )
+    return written.select(F.col("id").alias("entity_id"), "first_seen", "last_change", "last_seen")
+
+
 def consolidate_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scope: str = defaults.MAIN
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgraph.functions.core import mapped, union_all
+from riskgraph.functions.core import mapped
 from riskgraph.functions.ids import run_version
 from riskgraph.functions.lists import collect_sorted
 from riskgraph.functions.schemata import common_schema
@@ -13,7 +13,7 @@ from riskgraph.ontology import RISK_TOPICS
 from riskgraph.operators.joins import relabel
 from riskgraph.operators.ordering import top_per_group
 from riskgraph.operators.reachability import spread
-from riskgraph.plans.release.publish import EXPORT_FORMATS, Archive
+from riskgraph.plans.release.publish import Archive
 from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.config import Catalog
 from riskgraph.storage.scratch import materialize
@@ -97,17 +97,9 @@ def published_details(archive: Archive) -> list[DataFrame]:
     if archive.files("index").exists():
         attempts = archive.files("index").read().groupBy("scope")
         details.append(attempts.agg(F.max_by("issues", "version").alias("issues")))
-    latest = [(scope, versions[-1]) for scope, versions in archive.history().items()]
-    listings = []
-    for name in EXPORT_FORMATS:
-        table = archive.files(name)
-        if paths := table.paths(latest):
-            files = archive.ws.spark.read.load(paths, "binaryFile", basePath=table.folder.path)
-            described = f"struct('{name}' AS name, path, length AS size, sha1(content) AS checksum)"
-            listings.append(files.selectExpr("string(scope) AS scope", f"{described} AS file"))
-    if listings:
-        by_scope = union_all(*listings).groupBy("scope")
-        details.append(by_scope.agg(collect_sorted("file").alias("files")))
+    if latest := [(scope, versions[-1]) for scope, versions in archive.history().items()]:
+        files = collect_sorted(F.struct("name", "path", "size", "checksum")).alias("files")
+        details.append(archive.list_files(latest).groupBy("scope").agg(files))
     return details
 
 

@@ -1,22 +1,37 @@
-"""The history of entity changes, kept up as the statements of runs arrive in any order."""
+"""Following the statements of runs as they arrive, in any order: their changes and releases."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskgraph.functions.core import mapped, union_all
+from riskgraph.functions.core import mapped
 from riskgraph.functions.ids import run_version
-from riskgraph.operators.statements import FACT, first_seen_by_run, with_previous_run
-from riskgraph.plans.release.publish import publish
+from riskgraph.ontology import STATEMENT_PROP_TYPES
+from riskgraph.operators.entities import build_entities, merge
+from riskgraph.operators.statements import FACT, with_previous_run
+from riskgraph.plans.release.deltas import entity_delta, entity_state
+from riskgraph.plans.release.history import store_dated_runs
+from riskgraph.plans.release.publish import (
+    DEFAULT_EXPORTS,
+    Archive,
+    entity_export,
+    release_index,
+    validate,
+    with_status,
+)
 from riskgraph.plans.workspace import Workspace
-from riskgraph.sources.config import config_rows
-from riskgraph.storage.scratch import materialize
+from riskgraph.sources.tables import SCHEMAS
+from riskgraph.storage.scratch import materialize, together
+from riskgraph.storage.tables import Partition
 from riskgraph.streaming.batches import follow
 
 STATEMENTS, DELTAS, LATEST = "history/statements", "history/deltas", "history/latest"
+ARRIVED = "releases/arrived"
+
+COUNTED_OPS = {"added": "ADD", "modified": "MOD", "deleted": "DEL"}
 
 
 def run_deltas(statements: DataFrame, runs: DataFrame) -> DataFrame:
@@ -25,84 +40,172 @@ def run_deltas(statements: DataFrame, runs: DataFrame) -> DataFrame:
     Content is compared by a checksum of 128 bits that adds up in any order, so that the statements
     of an entity are never gathered.
     """
-    facts = statements.where("NOT is_external").select("dataset", "run_at", *FACT).distinct()
+    facts = statements.where(~F.col("is_external")).select("dataset", "run_at", *FACT).distinct()
     checksum = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *FACT)) for seed in (1, 2)))
     contents = facts.groupBy("dataset", "run_at", "entity_id").agg(checksum.alias("content"))
+    absent = F.lit(None)
+    sides = F.stack(F.lit(2), "run_at", "content", absent, "next_run", absent, "content")
+    now, before = F.col("now"), F.col("before")
+    op = F.when(before.isNull(), "ADD").when(now.isNull(), "DEL").otherwise("MOD")
     return (
         contents.join(runs, ["dataset", "run_at"])
-        .selectExpr(
-            "dataset",
-            "entity_id",
-            "stack(2, run_at, content, NULL, next_run, NULL, content) AS (run, now, before)",
-        )
-        .where("run IS NOT NULL")
+        .select("dataset", "entity_id", sides.alias("run", "now", "before"))
+        .where(F.col("run").isNotNull())
         .groupBy("dataset", F.col("run").alias("run_at"), "entity_id")
-        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
-        .where("NOT (now <=> before)")
-        .withColumn("op", F.expr("IF(before IS NULL, 'ADD', IF(now IS NULL, 'DEL', 'MOD'))"))
-        .drop("now", "before")
+        .agg(F.max(now).alias("now"), F.max(before).alias("before"))
+        .where(~now.eqNullSafe(before))
+        .select("dataset", "run_at", "entity_id", op.alias("op"))
     )
 
 
-def absorb(ws: Workspace, batch: DataFrame) -> None:
-    """Add statements to the stored runs, and redo just the runs from the earliest they touch."""
-    stored = ws.partitioned(STATEMENTS)
-    rows = batch.withColumn("version", run_version())
-    earliest = dict(config_rows(rows.groupBy("dataset").agg(F.min("version"))))
-    known = sorted(run for run in stored.partitions() if run[0] in earliest)
-    redone = {run for run in known if run[1] >= earliest[run[0]]}
-    last_untouched = dict(run for run in known if run not in redone)
-    if known:
-        earlier = stored.read(redone).drop("first_seen"), stored.read(last_untouched.items())
-        rows = union_all(rows, *earlier)
-    rows, runs = ws.together(
-        partial(materialize, rows.distinct()), partial(materialize, with_previous_run(rows))
-    )
+def stream_release_deltas(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Follow arriving runs and keep what each one added, modified and deleted.
 
-    def replace(name: str, result: DataFrame) -> None:
-        versioned = result.withColumn("version", run_version())
-        changed = versioned.where(F.col("version") >= mapped("dataset", earliest))
-        ws.partitioned(name).replace(changed, redone)
+    A run may arrive late or in pieces; a batch redoes just the runs from the earliest it touches.
+    The stored statements carry their first_seen, and the table `history/latest` names each
+    dataset's newest run.
+    """
+    ws = Workspace(spark, data_dir, output_dir)
+    stored, deltas = ws.partitioned(STATEMENTS), ws.partitioned(DELTAS)
 
-    dates = first_seen_by_run(rows, runs).drop("next_run")
-    dated = rows.drop("first_seen").join(dates, ["dataset", "statement_id", "run_at"])
-    ws.together(
-        partial(replace, STATEMENTS, dated), partial(replace, DELTAS, run_deltas(rows, runs))
+    def update(batch: DataFrame, _: int) -> None:
+        redone = store_dated_runs(stored, batch)
+        earliest = dict(reversed(redone))
+        older = sorted(run for run in stored.partitions() if run[1] < earliest.get(run[0], ""))
+        statements = stored.read([*dict(older).items(), *redone])
+        runs = materialize(with_previous_run(statements))
+        changes = run_deltas(statements, runs).withColumn("version", run_version())
+        deltas.replace(changes.where(F.col("version") >= mapped("dataset", earliest)), redone)
+        newest = runs.where(F.col("next_run").isNull()).select("dataset", "run_at")
+        ws.table(LATEST).upsert(newest, "dataset")
+
+    return follow(ws, "statements", update, deltas, files_per_batch).drop("version")
+
+
+def publish_runs(
+    archive: Archive,
+    statements: DataFrame,
+    releases: list[Partition],
+    datasets: DataFrame,
+    clusters: DataFrame,
+) -> None:
+    """Judge and publish each dataset's runs from some version on, listed in order in `releases`.
+
+    While it is worked on, each run is a scope of its own. So a backlog of many runs per dataset
+    takes the same few Spark jobs as a single run does.
+    """
+    spark, index = archive.ws.spark, archive.files("index")
+    run_scope = F.concat_ws(" ", "version", "dataset").alias("scope")
+    folder = {
+        "version": F.substring_index("scope", " ", 1),
+        "scope": F.substr("scope", F.instr("scope", " ") + 1),
+    }
+
+    def write(name: str, rows: DataFrame) -> None:
+        archive.files(name).replace(rows.withColumns(folder), releases)
+
+    confirmed = statements.where(~F.col("is_external")).select("*", run_scope)
+    arrived = statements.select(run_scope, "dataset", "version", "run_at").distinct()
+    entries = datasets.select("dataset", "is_disabled", "assertions")
+    runs, merged = together(
+        spark,
+        lambda: materialize(arrived.join(entries, "dataset")),
+        lambda: merge(confirmed, clusters, ["scope"]),
+    )
+    issues = validate(merged, runs)
+    runs = materialize(with_status(runs, issues))
+    passed = runs.where(F.col("status") == "published")
+
+    # Each run that passes follows the last one that did, in this batch or before it.
+    last_good = archive.published_before(dict(reversed(releases)))
+    good = passed.select("dataset", "version", "run_at")
+    if last_good:
+        earlier = index.read(last_good.items()).withColumnRenamed("scope", "dataset")
+        good = good.unionByName(earlier.select(*good.columns))
+    in_order = Window.partitionBy("dataset").orderBy("run_at")
+    succession = good.select(
+        run_scope,
+        "dataset",
+        F.lag("version").over(in_order).alias("previous_version"),
+        F.lag("run_at").over(in_order).alias("previous_run"),
     )
-    ws.table(LATEST).upsert(runs.where("next_run IS NULL").select("dataset", "run_at"), "dataset")
 
+    # One source's values are published as it states them, so that a change of case is a change.
+    whole = build_entities(merged, consolidate=False)
+    entities = materialize(whole.join(passed, "scope", "left_semi"))
+
+    def export(name: str) -> None:
+        if name == "delta":
+            write("state", entity_state(entities))
+            before = (
+                archive.files("state")
+                .read([*last_good.items(), *releases])
+                .withColumnsRenamed({"scope": "dataset", "version": "previous_version"})
+                .join(succession, ["dataset", "previous_version"])
+            )
+            write(name, entity_delta(before, entities))
+        else:
+            write(name, entity_export(name, entities, archive.ws.catalog, STATEMENT_PROP_TYPES))
+
+    exports = (partial(export, name) for name in DEFAULT_EXPORTS)
+    together(spark, partial(write, "issues", issues), *exports)
+
+    changes = (
+        archive.files("delta")
+        .read(releases)
+        .withColumnRenamed("scope", "dataset")
+        .groupBy(run_scope)
+        .agg(*(F.count_if(F.col("op") == op).alias(name) for name, op in COUNTED_OPS.items()))
+    )
+    steps = succession.select("scope", "previous_run").join(changes, "scope", "left").fillna(0)
+    sizes = release_index(runs, confirmed.join(passed, "scope", "left_semi"), entities, issues)
+    write("index", sizes.join(steps, "scope", "left").drop("dataset"))
 
-def release_newest(ws: Workspace, batch: DataFrame) -> None:
-    """Validate and publish the newest stored run of each catalogued dataset in a batch."""
-    stored = ws.partitioned(STATEMENTS)
-    arrived = {row["dataset"] for row in config_rows(batch.select("dataset").distinct())}
-    wanted = arrived & ws.catalog.entries.keys()
-    if newest := dict(sorted(run for run in stored.partitions() if run[0] in wanted)):
-        rows = stored.read(newest.items()).drop("version").withColumn("scope", F.col("dataset"))
-        runs = materialize(rows.select("scope", "run_at").distinct())
-        publish(ws, rows.where("NOT is_external"), ws.clusters, runs)
+    # Only the runs that passed have a state, and each of them has at least one entity in it.
+    states = archive.files("state").partitions()
+    published = {release for release in releases if states[release]["folder"]}
+    archive.mark_published(published, withdrawn=set(releases) - published)
 
 
-def stream_release_deltas(
+def stream_publish_runs(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
-    release: bool = False,
 ) -> DataFrame:
-    """Follow arriving runs and keep what each one added, modified and deleted.
+    """Validate and publish every run of the catalogued datasets as it arrives.
 
-    A run may arrive late or in pieces. The stored statements carry their first_seen, and the table
-    `history/latest` names each dataset's newest run. With `release`, that run is also validated and
-    published after each batch; a dataset's assertions hold back a run that is still incomplete.
+    A run that fails or is disabled gets its issues and index only, and the last good version stays
+    in service. A delta leads from the published run before. When more rows of a run arrive, it is
+    judged again, and so are the runs after it.
     """
     ws = Workspace(spark, data_dir, output_dir)
+    archive, stored = Archive(ws), ws.partitioned(ARRIVED)
+    datasets = spark.read.schema(SCHEMAS["datasets"]).parquet(f"{data_dir}/datasets.parquet")
+    clusters, catalog = together(spark, lambda: ws.clusters, lambda: ws.catalog)
 
     def update(batch: DataFrame, _: int) -> None:
-        absorb(ws, batch)
-        if release:
-            # A workspace of its own, since the cluster map is scratch that ends with the batch.
-            release_newest(Workspace(spark, data_dir, ws.output_dir), batch)
-
-    return follow(ws, "statements", update, ws.partitioned(DELTAS), files_per_batch).drop("version")
+        catalogued = batch.where(F.col("dataset").isin(list(catalog.entries)))
+        redone = store_dated_runs(stored, catalogued.drop("original_value", "lang", "origin"))
+        publish_runs(archive, stored.read(redone), redone, datasets, clusters)
+
+    index = follow(ws, "statements", update, archive.files("index"), files_per_batch)
+    latest = archive.latest.read().select("scope", F.col("version").alias("latest_version"))
+    return index.join(latest, "scope", "left").select(
+        F.col("scope").alias("dataset"),
+        "run_at",
+        "status",
+        "entity_count",
+        "target_count",
+        "statement_count",
+        F.col("version").eqNullSafe(F.col("latest_version")).alias("is_latest"),
+        "previous_run",
+        *COUNTED_OPS,
+    )

@@ -249,10 +249,10 @@ def ingest_target_logs(t):
     dataset, found = "xu_targets_xml", set()
     periods = {row[:2]: row[2:] for row in collapse_date_ranges(t)}
     for key, _, _, name, prop in expand_name_variants(t):
-        found |= _facts(slug_id(dataset, key), "LegalEntity", [(prop, name)])
+        found |= _facts(slug_id(dataset, key), "Person", [(prop, name)])
     for *place, key, starts, ends, published, _, is_listed in listing_state(t):
         if party := slug_id(dataset, key):
-            found |= _facts(party, "LegalEntity", [("topics", is_listed * "sanction")])
+            found |= _facts(party, "Person", [("topics", is_listed * "sanction")])
             found |= _facts(party, "Person", product(["birthDate"], periods.get(tuple(place), ())))
             sanction = hash_id(dataset, "Sanction", party)
             pairs = [("entity", party), ("listingDate", published)]
@@ -359,6 +359,28 @@ def html_table_records(t):
                 yield file.file_id, row_no, col_no, headings[col_no], cell(_plain_text(text)), link
 
 
+def ingest_notices_and_sheets(t):
+    found = set()
+    for dataset, cells in (("xy_notices", html_table_records(t)), ("xz_sheets", sheet_records(t))):
+        for own in grouped(cells, lambda found_cell: found_cell[:2]).values():
+            row = {heading: text for _, _, _, heading, text, *_ in sorted(own)}
+            if dataset == "xy_notices":
+                name, schema = row.get("name_of_party"), "LegalEntity"
+                party = [("topics", "reg.warn")]
+                terms = {"startDate": iso(row.get("date")), "provisions": row.get("action_taken")}
+            else:
+                name, schema, country = row.get("name_of_supplier"), "Company", row.get("country")
+                codes = t.results("type.country", country, dataset) if country else ()
+                party = [("topics", "debarment"), *product(["country"], codes)]
+                terms = {"startDate": iso(row.get("excluded_since"))}
+            if name:
+                key = terms["entity"] = hash_id(dataset, name)
+                facts = _facts(key, schema, [("name", name), *party])
+                facts |= _facts(hash_id(dataset, "Sanction", key), "Sanction", terms.items())
+                found |= {(dataset, *fact) for fact in facts}
+    return found
+
+
 def page_text_and_links(t):
     for page in t.pages:
         parts = regex.split(r"(?s)<(?:script|style)[^>]*>(.*?)</(?:script|style)>", page.html or "")
@@ -461,15 +483,14 @@ def export_register_tables(t):
     return [tuple(value or None for value in row) for row in rows]
 
 
-def register_archives_to_tables(t):
+def folded_archives(t):
     def links(company, tag, attribute):
         found = []
         for element in company.findall(tag):
             party, detail = element.get("inn") or element.get("name"), element.get(attribute) or ""
             dates = {"start_date": day(element.get("start")), "end_date": None}
-            found.append(
-                SimpleNamespace(id=party and (tag, party, detail), role_name=detail, **dates)
-            )
+            fields = {"role_name": detail, "inn": element.get("inn"), **dates}
+            found.append(SimpleNamespace(id=party and (tag, party, detail), **fields))
         return found
 
     records = []
@@ -494,6 +515,10 @@ def register_archives_to_tables(t):
                     directorships=links(company, "Director", "role"),
                 )
                 records.append(record)
-    for company, _, folded in _folded(records):
+    return _folded(records)
+
+
+def register_archives_to_tables(t):
+    for company, _, folded in folded_archives(t):
         for _, link, end, _ in folded:
             yield company, *link.id, link.start_date, end

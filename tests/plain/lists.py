@@ -188,28 +188,62 @@ def audit_unmapped_columns(t):
         yield *column, len(set(rows)), len(set(files)), min(cells)
 
 
-def _dates(t, r):
+DOTTED = r"(?<d>[0-9]{1,2})\.(?<m>[0-9]{1,2})\.(?<y>[0-9]{4})"
+DAY_FIRST = (DOTTED, r"(?<d>[0-9]{1,2})/(?<m>[0-9]{1,2})/(?<y>[0-9]{4})")
+MONTH_FIRST = (r"(?<m>[0-9]{1,2})/(?<d>[0-9]{1,2})/(?<y>[0-9]{4})",)
+
+
+def _dates(t, r, layouts=DAY_FIRST, or_years=True):
     def padded(year, *parts):
         return iso("-".join([year, *(part.zfill(2) for part in parts if part)]))
 
     text, readings = r.birth_date, []
     if found := regex.fullmatch(r"([0-9]{4})(?:-([0-9]{1,2}))?(?:-([0-9]{1,2}))?", text):
         readings.append(padded(*found.groups()))
-    if found := regex.fullmatch(r"([0-9]{1,2})([./])([0-9]{1,2})\2([0-9]{4})", text):
-        readings.append(padded(found[4], found[3], found[1]))
+    for layout in layouts:
+        if found := regex.fullmatch(layout, text):
+            readings.append(padded(*found.group("y", "m", "d")))
     if found := regex.fullmatch(rf"(?:([0-9]{{1,2}})\.? )?({WORD}) ([0-9]{{4}})", text):
         month = t.first("month", found[2], r.dataset)
         readings.append(month and padded(found[3], month, found[1]))
     if regex.fullmatch("[0-9]+", text) and 4000 <= int(text) <= 100000:
         readings.append(str(date(1899, 12, 30) + timedelta(int(text))))
     years = [w for w in words(text) if regex.fullmatch("[0-9]{4}", w) and 1800 <= int(w) <= 2100]
-    return list(filter(None, readings))[:1] or listed(years)
+    return list(filter(None, readings))[:1] or listed(years if or_years else ())
 
 
 def normalize_dates(t):
     return [(r.row_id, _dates(t, r)) for r in _rows(t) if r.birth_date]
 
 
+def apply_source_settings(t):
+    own = {"xn_exclusions": (MONTH_FIRST, "qaa"), "xo_designations": ((DOTTED,), "qab")}
+    originals = {}
+    for r in _usable(t):
+        layouts, lang = own.get(r.dataset, (DAY_FIRST, None))
+        middle = "fatherName" if r.dataset == "xo_designations" else "middleName"
+        parts = {"firstName": r.first_name, middle: r.middle_name, "lastName": r.last_name}
+        names = [("name", r.full_name or " ".join(filter(None, parts.values())))]
+        names += [("alias", cell(alias)) for alias in (r.aliases or "").split(";")]
+        names += parts.items() if r.schema == "Person" else []
+        notes = regex.sub(r"(?i)\(eth or other\)\.", " ", r.notes or "")
+        values = [("id", r.subject, None), ("notes", notes, None)]
+        for prop, name in names:
+            if regex.search(r"\p{L}", name or ""):
+                values.append((prop, unicodedata.normalize("NFC", name), name))
+        for piece in map(cell, regex.split("[;/]", regex.sub(r"\(.*\)", "", r.country or ""))):
+            codes = t.results("type.country", piece, r.dataset) if piece else ()
+            values += [("country", code, piece) for code in codes]
+        if r.schema == "Person" and r.birth_date:
+            values += [("birthDate", day, r.birth_date) for day in _dates(t, r, layouts, False)]
+        for prop, value, original in values:
+            if cell(value):
+                key = r.dataset, r.subject, r.schema, prop, cell(value), lang
+                is_kept = prop == "birthDate" or original != cell(value)
+                originals.setdefault(key, []).append(original if is_kept else None)
+    return [(*key, smallest(texts)) for key, texts in originals.items()]
+
+
 def normalize_numbers(t):
     for r in (r for r in _rows(t) if r.amount):
         mark, group = ",." if t.setting(r.dataset, "decimal_mark") == "," else ".,"

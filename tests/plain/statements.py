@@ -2,14 +2,18 @@
 
 import unicodedata
 from collections import Counter
+from copy import copy
 from datetime import datetime
 from itertools import product
 from operator import attrgetter
 
 import regex
 
+from tests.plain import releases
 from tests.plain.base import (
+    TYPE_IN_RELEASE,
     Clusters,
+    Entity,
     common_schema,
     entities,
     family,
@@ -201,6 +205,13 @@ def carry_first_seen(t):
         yield from ((dataset, key, first, run_at, first == run_at) for key, first in dates.items())
 
 
+def date_published_entities(t):
+    first_seen = {(dataset, key): first for dataset, key, first, *_ in carry_first_seen(t)}
+    for e in t.merged("main").values():
+        times = [first_seen[s.dataset, s.statement_id] for s in e.rows]
+        yield e.id, min(times), max(times), max(s.run_at for s in e.rows)
+
+
 def compare_runs(t):
     for (dataset, runs), external in product(t.runs.items(), (True, False)):
         sides = [
@@ -309,6 +320,47 @@ def run_dataset_release(t):
             )
 
 
+def stream_publish_runs(t):
+    then = copy(t)
+    for dataset in t.runs.keys() & t.catalog.keys():
+        rows, previous, before = [], None, {}
+        for run in t.runs[dataset]:
+            then.runs = {dataset: [run]}
+            (outcome,), changes = run_dataset_release(then), [None] * 4
+            if outcome[2] == "published":
+                after = {e.id: (e.schema, e.pairs()) for e in then.own_entities(dataset).values()}
+                ops = Counter(op for _, op in _changes(before, after))
+                changes = [previous, ops["ADD"], ops["MOD"], ops["DEL"]]
+                previous, before = run[0], after
+            rows.append((outcome, changes))
+        yield from ((*outcome, outcome[1] == previous, *changes) for outcome, changes in rows)
+
+
+def publish_chosen_exports(t):
+    usual = "entities delta nested_targets targets_csv names linkage_records".split()
+    chosen = {"main": [*usual, "statements", "securities"], "markets": ["maritime"]}
+    for scope, names in (chosen | {"registers": [], "crime": usual}).items():
+        graph, stated = {}, set()
+        for e in t.merged(scope).values():
+            kept = e.pairs() - _redundant(e).keys()
+            facts = {(prop, TYPE_IN_RELEASE.get(prop), value) for prop, value in kept}
+            more = dict.fromkeys(["first_seen", "last_seen", "last_change", "referents"])
+            datasets = listed(s.dataset for s in e.rows)
+            graph[e.id] = Entity(e.id, e.schema, facts, caption="", datasets=datasets, **more)
+            for s in e.rows:
+                value = t.clusters(s.prop_value) if s.prop_type == "entity" else s.prop_value
+                if s.prop == "id" or (s.prop, value) in kept:
+                    stated.add(s.statement_id)
+        published = copy(t)
+        published.release = graph.copy
+        counts = {"entities": len(graph), "delta": len(graph), "statements": len(stated)}
+        yield scope, "statistics", 1
+        for name in names:
+            if name not in counts:
+                counts[name] = len(list(getattr(releases, f"export_{name}")(published)))
+            yield scope, name, counts[name]
+
+
 def release_catalog(t):
     for entry in t.datasets:
         leaves, graph = t.leaves(entry.dataset), t.merged(entry.dataset).values()

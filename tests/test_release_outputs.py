@@ -339,7 +339,7 @@ def test_a_week_later_the_chain_keeps_the_dates_of_what_has_not_changed(spark, t
     first, second = datetime(2025, 7, 1), datetime(2025, 7, 8)
     expected = [
         ("Company", ["xa", "xb", "Orrin Ltd", "debarment"], first, second),
-        ("LegalEntity", ["Dara", "reg.action"], first, first),
+        ("LegalEntity", ["Dara", "reg.warn"], first, first),
         ("Sanction", ["2020-01-02"], first, first),
         ("Sanction", ["Ban", "2021"], first, first),
     ]
@@ -359,7 +359,7 @@ def test_a_release_holds_just_the_chosen_exports(spark, tmp_path, out):
     rows = stated("ship", "Vessel", name="Orrin", imoNumber="IMO9074729", topics="sanction")
     rows += stated("firm", "Company", name="Firm", leiCode="L", topics="sanction")
     data_dir = write_tables(tmp_path, statements=rows, datasets=[catalogued("xa_sanctions")])
-    counts = {"statements": 8, "linkage": 2, "securities": 1, "maritime": 1}
+    counts = {"statements": 8, "linkage_records": 2, "securities": 1, "maritime": 1}
     run_dataset_release(spark, data_dir, out, exports=list(counts))
     archive = Archive(Workspace(spark, data_dir, out))
     assert {name: archive.files(name).read().count() for name in counts} == counts
