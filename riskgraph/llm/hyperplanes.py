@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgraph.functions.core import union_all
 from riskgraph.llm.batches import slices
 from riskgraph.llm.tiles import (
     block_share,
@@ -83,19 +82,22 @@ def find_similar_vectors(
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("The least cosine must be above 0 and at most 1.")
-    is_usable = F.expr(
-        """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
-        AND forall(embedding, x -> abs(x) < double('inf'))"""
+    vec_id = F.col("vec_id")
+    is_usable = (
+        vec_id.isNotNull()
+        & F.col("label").isNotNull()
+        & F.exists("embedding", lambda x: x != 0)
+        & F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     )
     halves = (F.xxhash64(F.lit(salt), "label", "embedding").alias(salt) for salt in ("high", "low"))
     rows = embeddings.select(
-        F.col("vec_id").cast("bigint"),
+        vec_id.cast("bigint"),
         F.xxhash64("label").alias("scope"),
         "embedding",
         F.when(is_usable, F.struct(*halves)).alias("fingerprint"),
     )
     distinct, measured = materialize_measured(
-        rows.where("fingerprint IS NOT NULL")
+        rows.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint", "scope", "embedding")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -105,23 +107,25 @@ def find_similar_vectors(
     index = HashTables(*table_shape(measured["vectors"], min_cosine, miss_rate), seed)
     postings = index.postings(distinct.select("node", "load", "scope", "embedding"))
     components = components_within_groups(
-        postings.selectExpr("xxhash64(scope, bucket) AS group", "node", "load"),
+        postings.select(F.xxhash64("scope", "bucket").alias("group"), "node", "load"),
         distinct.select("node", "embedding"),
         lambda tiles: _cosine_test(tiles, min_cosine),
     )
     members = distinct.drop("fingerprint", "scope").join(components.toDF("node", "group"), "node")
     linked = _count_links(_mark_open(materialize(members), min_cosine), index, min_cosine)
-    verdicts = distinct.join(linked, "node", "left").selectExpr(
+    verdicts = distinct.join(linked, "node", "left").select(
         "fingerprint",
-        "copies - 1 + coalesce(neighbours, 0) AS n_links",
-        "coalesce(component_id, first_id) AS component_id",
+        (F.col("copies") - 1 + F.coalesce("neighbours", F.lit(0))).alias("n_links"),
+        F.coalesce("component_id", "first_id").alias("component_id"),
     )
     return (
         join_by_key(rows, verdicts, ["fingerprint"], "left")
-        .selectExpr(
-            "vec_id", "coalesce(n_links, 0) n_links", "coalesce(component_id, vec_id) component_id"
+        .select(
+            "vec_id",
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
         )
-        .withColumn("kept", F.expr("vec_id <=> component_id"))
+        .withColumn("kept", vec_id.eqNullSafe(F.col("component_id")))
     )
 
 
@@ -174,7 +178,7 @@ def _mark_open(members: DataFrame, min_cosine: float) -> DataFrame:
         .groupBy("group", "pos")
         .agg(F.avg("col").alias("mean"))
         .groupBy("group")
-        .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre"))
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
     )
     norms = F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre"))
     to_centre = F.try_divide(_dot("embedding", "centre"), norms)
@@ -186,10 +190,11 @@ def _mark_open(members: DataFrame, min_cosine: float) -> DataFrame:
 
 def _block_counts() -> list[Column]:
     """Aggregate how many blocks of either kind a group has, and the `cost` of its tiles."""
+    is_open, load = F.col("is_open"), F.col("load")
     return [
-        F.expr("ceil(sum(if(is_open, load, 0))) AS open_blocks"),
-        F.expr("ceil(sum(if(is_open, 0, load))) AS settled_blocks"),
-        F.expr("ceil(sum(if(is_open, load, 0))) * sum(load) AS cost"),
+        F.ceil(F.sum(F.when(is_open, load).otherwise(0))).alias("open_blocks"),
+        F.ceil(F.sum(F.when(is_open, 0).otherwise(load))).alias("settled_blocks"),
+        (F.ceil(F.sum(F.when(is_open, load).otherwise(0))) * F.sum("load")).alias("cost"),
     ]
 
 
@@ -197,7 +202,9 @@ def _counting_tiles(members: DataFrame, totals: DataFrame, index: HashTables) ->
     """Tiles of whole groups; of their buckets where that costs less, as for a long chain."""
     blocks = ["group", "open_blocks", "settled_blocks"]
     whole = members.join(totals.select(*blocks), "group").withColumn("table", F.lit(0))
-    wide = totals.where(F.col("open_blocks") > index.tables).selectExpr("group", "cost AS whole")
+    wide = totals.where(F.col("open_blocks") > index.tables).select(
+        "group", F.col("cost").alias("whole")
+    )
     if wide.isEmpty():
         return open_tiles(whole, "node", "table")
     sprawling = members.join(wide, "group", "left_semi")
@@ -205,11 +212,10 @@ def _counting_tiles(members: DataFrame, totals: DataFrame, index: HashTables) ->
     postings = materialize(postings)
     buckets = materialize(postings.groupBy("group", "bucket").agg(*_block_counts()))
     costs = buckets.groupBy("group").agg(F.sum("cost").alias("cost")).join(wide, "group")
-    cheaper = materialize(costs.where("cost < whole"))
+    cheaper = materialize(costs.where(F.col("cost") < F.col("whole")))
     filed = postings.join(cheaper, "group", "left_semi").join(buckets, ["group", "bucket"])
-    parts = union_all(
-        whole.join(cheaper, "group", "left_anti"),
-        filed.withColumn("group", F.xxhash64("group", "bucket")),
+    parts = whole.join(cheaper, "group", "left_anti").unionByName(
+        filed.withColumn("group", F.xxhash64("group", "bucket")), allowMissingColumns=True
     )
     return open_tiles(parts, "node", "table")
 
@@ -218,7 +224,7 @@ def _count_links(members: DataFrame, index: HashTables, min_cosine: float) -> Da
     """For each `node` of a `group`: how many rows are its `neighbours`, and its `component_id`."""
     totals = members.groupBy("group").agg(
         F.min("first_id").alias("component_id"),
-        F.expr("sum(if(is_open, 0, copies)) AS settled_rows"),
+        F.sum(F.when(F.col("is_open"), 0).otherwise(F.col("copies"))).alias("settled_rows"),
         *_block_counts(),
     )
     totals, vectors = materialize(totals), members.select("node", "copies", "embedding")
@@ -227,8 +233,12 @@ def _count_links(members: DataFrame, index: HashTables, min_cosine: float) -> Da
         lambda tiles: _neighbours(tiles, index, min_cosine),
         "node long, neighbours long",
     )
-    known = members.join(totals, "group").selectExpr(
-        "node", "if(is_open, 0, settled_rows - copies) AS neighbours", "component_id"
+    known = members.join(totals, "group").select(
+        "node",
+        F.when(F.col("is_open"), 0)
+        .otherwise(F.col("settled_rows") - F.col("copies"))
+        .alias("neighbours"),
+        "component_id",
     )
     return (
         known.unionByName(compared, allowMissingColumns=True)

@@ -47,8 +47,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, repeats included."""
     docs = read_corpus_table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
-    return mix_sources(sized, rotating_weights).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
+    return mix_sources(sized, rotating_weights).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.col("copies")).alias("taken"),
+        "copies",
+        "source",
     )
 
 
@@ -84,11 +90,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    toxic, labelled = labels.agg(F.expr("count_if(toxic = 1)"), F.count("toxic")).first()
+    toxic, labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
     prior = (toxic + 1) / (labelled + 3)
-    model = fit_toxicity_model(docs.where(~is_held_out()), labels.where("toxic = 1"), prior)
+    model = fit_toxicity_model(docs.where(~is_held_out()), labels.where(F.col("toxic") == 1), prior)
     return score_toxicity(docs, model).select(
-        "doc_id", is_held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
 
 
@@ -96,15 +105,15 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and where its base notices stand."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
     base = F.filter("notices", lambda notice: notice["template"].isin(*BASE_TEMPLATES))
-    return scanned.withColumn("base", base).selectExpr(
+    return scanned.withColumn("base", base).select(
         "doc_id",
         "n_words",
-        "bigint(size(base)) AS n_base",
-        "bigint(array_min(base.start)) AS first_word",
-        "bigint(array_max(base.start)) AS last_word",
-        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
-        "array_join(sort_array(array_distinct(notices.label)), ',') AS labels",
-        "coalesce(array_max(notices.score), 0) AS score",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").cast("bigint").alias("first_word"),
+        F.array_max("base.start").cast("bigint").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_distinct("notices.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0)).alias("score"),
     )
 
 
@@ -122,11 +131,11 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and its decoded bytes."""
     docs, ranks = read_corpus_table(spark, data_dir, "documents"), multilingual_ranks(tokenizer_dir)
-    return byte_bpe.encode(docs, ranks, packed=True, round_trip=True).selectExpr(
+    return byte_bpe.encode(docs, ranks, packed=True, round_trip=True).select(
         "doc_id",
-        "length(token_ids) DIV 4 AS n_tokens",
-        "sha2(token_ids, 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
+        F.call_function("div", F.length("token_ids"), F.lit(4)).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -139,18 +148,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each document: by its posterior quality, unless it is tiny or repetitive."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     measured = materialize(measure_texts(docs).drop("text"))
-    base_failed = "(n_words < 10 OR 100 * n_repeat_words > 20 * n_words)"
-    return score_quality(measured, fit_label_model(measured)).selectExpr(
+    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return score_quality(measured, fit_label_model(measured)).select(
         "doc_id",
         "n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        f"{base_failed} AS base_failed",
-        f"NOT {base_failed} AND quality >= 0.5 AS kept",
+        base_failed.alias("base_failed"),
+        (~base_failed & (F.col("quality") >= 0.5)).alias("kept"),
         "quality",
-        "array_join(objections, ',') AS objections",
+        F.array_join("objections", ",").alias("objections"),
     )
 
 

@@ -202,8 +202,8 @@ def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
     suffixes = [
         F.struct(
             F.lit(length).alias("length"),
-            F.expr(f"gram & {(1 << bits * length) - 1}L AS gram"),
-            F.expr(f"gram & {(1 << bits * min(length + 1, order)) - 1}L AS longer"),
+            F.col("gram").bitwiseAND((1 << bits * length) - 1).alias("gram"),
+            F.col("gram").bitwiseAND((1 << bits * min(length + 1, order)) - 1).alias("longer"),
         )
         for length in range(1, order + 1)
     ]
@@ -216,7 +216,7 @@ def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
         .groupBy(*keys, "gram", "longer")
         .agg(F.sum("count").alias("count"))
         .groupBy(*keys, "gram")
-        .agg(F.expr(f"sum(if(length = {order}, count, 1)) AS count"))
+        .agg(F.sum(F.when(F.col("length") == order, F.col("count")).otherwise(1)).alias("count"))
     )
     context = Window.partitionBy(*keys, F.shiftright("gram", bits))
     return materialize(counted.withColumn("total", F.sum("count").over(context)))
@@ -225,8 +225,9 @@ def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
 def _estimate(counted: DataFrame, order: int, max_entries: int) -> dict[tuple, list[Level]]:
     """The levels of each language and fold, with Ney's estimate of each level's discount."""
     keys, most_levels = ["lang", "fold", "length"], 3 * order * MAX_LANGUAGES
-    discount = "(count_if(count = 1) + 1) / (count_if(count = 1) + 2 * count_if(count = 2) + 2)"
-    estimates = counted.groupBy(*keys).agg(F.expr(discount)).take(most_levels + 1)
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    discount = (once + 1) / (once + 2 * twice + 2)
+    estimates = counted.groupBy(*keys).agg(discount).take(most_levels + 1)
     if len(estimates) > most_levels:
         raise ValueError(f"The texts are labelled with more than {MAX_LANGUAGES} languages.")
     discounts = {tuple(level): value for *level, value in estimates}

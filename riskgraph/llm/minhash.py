@@ -133,12 +133,13 @@ def find_near_duplicates(
 
     schema = "n_shingles bigint, fingerprint binary, signature binary"
     sketches = materialize(with_computed(texts, F.col("text"), sketch, schema).drop("text"))
-    linkable = sketches.where("n_shingles > 0 AND node IS NOT NULL")
+    node = F.col("node")
+    linkable = sketches.where((F.col("n_shingles") > 0) & node.isNotNull())
     distinct = materialize(
         linkable.groupBy("fingerprint", "signature").agg(F.min("node").alias("node"))
     )
-    firsts = distinct.selectExpr("fingerprint", "node AS first")
-    copies = join_by_key(linkable, firsts, ["fingerprint"]).where("node != first")
+    firsts = distinct.select("fingerprint", node.alias("first"))
+    copies = join_by_key(linkable, firsts, ["fingerprint"]).where(node != F.col("first"))
 
     signatures = distinct.select("node", "signature")
     copies, families = together(
@@ -165,8 +166,11 @@ def find_near_duplicates(
 
     families = _split_large_families(members, least, shingle_words)
     groups = components_within_groups(families, members.select("node", "text"), confirm, copies)
-    return relabel(sketches, groups, "node", into="component_id").selectExpr(
-        "node AS doc_id", "n_shingles", "component_id", "node <=> component_id AS kept"
+    return relabel(sketches, groups, "node", into="component_id").select(
+        node.alias("doc_id"),
+        "n_shingles",
+        "component_id",
+        node.eqNullSafe(F.col("component_id")).alias("kept"),
     )
 
 
@@ -177,12 +181,14 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     verdicts = find_near_duplicates(docs, **options).groupBy("doc_id", "kept").count()
     exceptions, found = materialize_measured(
-        verdicts.where("NOT kept OR count > 1"), rows=F.count("*"), repeated=F.count_if("kept")
+        verdicts.where(~F.col("kept") | (F.col("count") > 1)),
+        rows=F.count("*"),
+        repeated=F.count_if("kept"),
     )
     rows = docs.select("doc_id", "text", F.struct(*other_columns(docs)).alias("row"))
     kept = rows.join(broadcast_if_small(exceptions, found["rows"]), "doc_id", "left_anti")
     if found["repeated"]:
-        ids = broadcast_if_small(exceptions.where("kept"), found["repeated"])
+        ids = broadcast_if_small(exceptions.where(F.col("kept")), found["repeated"])
         repeated = rows.join(ids, "doc_id", "left_semi")
         kept = kept.union(top_per_group(repeated, ["doc_id"], ["text"], 1, "rank").drop("rank"))
     return kept.select("row.*")
@@ -242,7 +248,7 @@ def _split_large_families(members: DataFrame, least: Fraction, size: int) -> Dat
     and no link is cut.
     """
     loads = members.select("group", "node", "load")
-    large = loads.groupBy("group").agg(F.sum("load").alias("blocks")).where("blocks > 1")
+    large = loads.groupBy("group").agg(F.sum("load").alias("blocks")).where(F.col("blocks") > 1)
     large, found = materialize_measured(large, families=F.count("*"))
     if not found["families"]:
         return loads
@@ -261,7 +267,7 @@ def _split_large_families(members: DataFrame, least: Fraction, size: int) -> Dat
     keyed = with_computed(crowds, F.col("text"), rarest, "prefix array<bigint>")
     keyed = materialize(keyed.select("group", "node", F.explode("prefix").alias("shingle")))
     parts = components_of(star_links(keyed.withColumn("group", F.xxhash64("group", "shingle"))))
-    regrouped = loads.join(parts, "node").selectExpr("component AS group", "node", "load")
+    regrouped = loads.join(parts, "node").select(F.col("component").alias("group"), "node", "load")
     return loads.join(large, "group", "left_anti").union(regrouped)
 
 

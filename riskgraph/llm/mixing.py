@@ -73,12 +73,14 @@ def mix_sources(
 def repeat_rows(mixed: DataFrame) -> DataFrame:
     """Each row as many times as its `copies`, with the number of the `copy` from 0."""
     numbers = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    return mixed.where("copies > 0").select(*other_columns(mixed, "copy"), numbers.alias("copy"))
+    return mixed.where(F.col("copies") > 0).select(
+        *other_columns(mixed, "copy"), numbers.alias("copy")
+    )
 
 
 def _targets(lanes: DataFrame, weigh: Callable, budget_share: float, max_epochs: int) -> DataFrame:
     """Raise the tokens per unit of weight until no further source reaches its cap."""
-    sizes = lanes.groupBy("key").agg(F.expr("sum(size * count) AS source_size"))
+    sizes = lanes.groupBy("key").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     weights = (
         weigh(sizes.select("key.source"))
         .groupBy(F.struct("source").alias("key"))

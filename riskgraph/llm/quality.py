@@ -34,47 +34,46 @@ TOLERANCE = 1e-7
 PRIOR_RIGHT, PRIOR_ABSTAINED, PRIOR_WRONG = 1.0, 3.0, 0.02
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Rule:
-    """SQL conditions on the columns of `measure_texts`. If neither holds, the rule abstains."""
+    """Conditions on the columns of `measure_texts`. If neither holds, the rule abstains."""
 
     name: str
-    bad_if: str | None = None
-    good_if: str | None = None
+    bad_if: Column | None = None
+    good_if: Column | None = None
 
     def vote(self) -> Column:
-        is_bad, is_good = (F.expr(test or "false") for test in (self.bad_if, self.good_if))
+        tests = (self.bad_if, self.good_if)
+        is_bad, is_good = (F.lit(False) if test is None else test for test in tests)
         return F.when(is_bad, BAD).when(is_good, GOOD).otherwise(ABSTAIN)
 
     @property
     def possible_votes(self) -> list[int]:
-        return [vote for vote, test in zip(VOTES, (self.bad_if, True, self.good_if)) if test]
-
-
-RULES = (
-    Rule("too_short", bad_if="n_words < 10"),
-    Rule("word_length", bad_if="word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words"),
-    Rule("symbols", bad_if="n_symbols > 0.1 * n_words"),
-    Rule("shouting", bad_if="n_capitals > 0.3 * word_chars"),
-    Rule("repeated_lines", bad_if="n_dup_lines > 0.3 * n_lines"),
-    Rule("repeated_windows", bad_if="n_repeat_words > 0.2 * n_words"),
-    Rule("small_vocabulary", bad_if="n_distinct_words < pow(n_words, 0.7)"),
-    Rule(
-        "letters",
-        bad_if="n_non_letters > 0.2 * word_chars",
-        good_if="n_non_letters < 0.08 * word_chars",
-    ),
-    Rule(
-        "plain_words",
-        bad_if="n_odd_words > 0.3 * n_words",
-        good_if="n_odd_words < 0.1 * n_words",
-    ),
-    Rule(
-        "sentences",
-        bad_if="n_words > 100 * (n_sentences + 1)",
-        good_if="n_distinct_words BETWEEN 3 * n_sentences AND 40 * n_sentences AND n_words > 0",
-    ),
-)
+        tests = (self.bad_if, True, self.good_if)
+        return [vote for vote, test in zip(VOTES, tests) if test is not None]
+
+
+def usual_rules() -> list[Rule]:
+    """Rules of thumb for prose. Shares are compared in whole numbers, so their bounds are exact."""
+    words, chars, sentences = F.col("n_words"), F.col("word_chars"), F.col("n_sentences")
+    distinct, odd = F.col("n_distinct_words"), F.col("n_odd_words")
+    non_letters = F.col("n_non_letters")
+    return [
+        Rule("too_short", bad_if=words < 10),
+        Rule("word_length", bad_if=(2 * chars < 5 * words) | (chars > 12 * words)),
+        Rule("symbols", bad_if=10 * F.col("n_symbols") > words),
+        Rule("shouting", bad_if=10 * F.col("n_capitals") > 3 * chars),
+        Rule("repeated_lines", bad_if=10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
+        Rule("repeated_windows", bad_if=5 * F.col("n_repeat_words") > words),
+        Rule("small_vocabulary", bad_if=distinct < F.pow(words, 0.7)),
+        Rule("letters", bad_if=5 * non_letters > chars, good_if=100 * non_letters < 8 * chars),
+        Rule("plain_words", bad_if=10 * odd > 3 * words, good_if=10 * odd < words),
+        Rule(
+            "sentences",
+            bad_if=words > 100 * (sentences + 1),
+            good_if=distinct.between(3 * sentences, 40 * sentences) & (words > 0),
+        ),
+    ]
 
 
 @dataclass(frozen=True)
@@ -174,8 +173,9 @@ def _words_in_repeated_windows(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW_WORDS, let(hashes, count)).otherwise(0)
 
 
-def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
+def fit_label_model(measured: DataFrame, rules: Sequence[Rule] | None = None) -> LabelModel:
     """Estimate how the rules vote from all rows. Without any, the prior belief remains."""
+    rules = usual_rules() if rules is None else rules
     if math.prod(len(rule.possible_votes) for rule in rules) > MAX_PATTERNS:
         raise ValueError(f"These rules can vote in more than {MAX_PATTERNS} patterns.")
     votes = F.array(*(rule.vote() for rule in rules))

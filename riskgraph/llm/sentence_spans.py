@@ -79,7 +79,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     schema = "doc_id long, version int, high long, low int, start int, end int, is_echo boolean"
     # Most spans occur once. They are weeded out by a count that shuffles nothing but 64 bits each.
     with materialized_briefly(named.mapInArrow(hashed_spans, schema)) as all_spans:
-        repeated = all_spans.groupBy("high").count().where("count > 1")
+        repeated = all_spans.groupBy("high").count().where(F.col("count") > 1)
         spans = materialize(join_by_key(all_spans, repeated, ["high"], "left_semi"))
     document = F.struct("doc_id", "version")
     firsts = spans.groupBy("high", "low").agg(F.min(document).alias("first"))

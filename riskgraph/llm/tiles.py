@@ -28,8 +28,6 @@ VISITOR_RATE = 8
 PAIRS_AT_ONCE = 1 << 16
 EDGES_PER_TASK = 1_000_000
 
-_WITHIN_BLOCK = ("0 AS side", "node", "node AS label")
-
 # Given the rows of some tiles, a function that tells which pairs of row numbers are linked.
 LinkTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
@@ -45,9 +43,11 @@ def components_of(links: DataFrame) -> DataFrame:
 
 def star_links(members: DataFrame) -> DataFrame:
     """Links that connect each `group` as a whole, from every `node` to its smallest."""
-    centres = members.groupBy("group").agg(F.expr("min(node) first"), F.expr("max(node) last"))
-    stars = join_by_key(members, centres.where("first != last"), ["group"])
-    return stars.where("node != first").select("node", "first")
+    centres = members.groupBy("group").agg(
+        F.min("node").alias("first"), F.max("node").alias("last")
+    )
+    stars = join_by_key(members, centres.where(F.col("first") != F.col("last")), ["group"])
+    return stars.where(F.col("node") != F.col("first")).select("node", "first")
 
 
 def _in_shared_groups(members: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _in_shared_groups(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("group").agg(
         F.count("*").alias("count"), F.ceil(F.sum("load")).alias("blocks")
     )
-    return join_by_key(members, sizes.where("count > 1").drop("count"), ["group"])
+    return join_by_key(members, sizes.where(F.col("count") > 1).drop("count"), ["group"])
 
 
 def rough_components(members: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
@@ -64,8 +64,10 @@ def rough_components(members: DataFrame, payloads: DataFrame, test: LinkTest) ->
     No link is lost, and the cost is linear whatever the groups hold.
     """
     members = materialize(_in_shared_groups(members))
-    tiles = members.where("blocks = 1").selectExpr("group AS tile", *_WITHIN_BLOCK)
-    untested = star_links(members.where("blocks > 1"))
+    tiles = members.where(F.col("blocks") == 1).select(
+        F.col("group").alias("tile"), F.lit(0).alias("side"), "node", F.col("node").alias("label")
+    )
+    untested = star_links(members.where(F.col("blocks") > 1))
     return components_of(_spanning_links(tiles, payloads, test).union(untested))
 
 
@@ -84,26 +86,40 @@ def components_within_groups(
 
     own, other = (F.pmod(F.xxhash64(F.lit(salt), "group", "node"), "blocks") for salt in (0, 1))
     visits = (F.pmod(F.xxhash64("node", "group"), F.lit(VISITOR_RATE)) == 0) & (own != other)
-    blocks = members.withColumn(
-        "block", F.explode(F.when(visits, F.array(own, other)).otherwise(F.array(own)))
-    ).selectExpr("xxhash64(group, block) AS tile", *_WITHIN_BLOCK)
+    blocks = (
+        members.withColumn(
+            "block", F.explode(F.when(visits, F.array(own, other)).otherwise(F.array(own)))
+        )
+        .select(
+            F.xxhash64("group", "block").alias("tile"),
+            F.lit(0).alias("side"),
+            "node",
+            F.col("node").alias("label"),
+        )
+    )
     links = _spanning_links(blocks, payloads, test)
     components = components_of(links if known is None else links.union(known))
     if (largest["blocks"] or 0) <= 1:
         return components
 
-    large = materialize(relabel(members.where("blocks > 1"), components, "node", into="label"))
+    large = materialize(
+        relabel(members.where(F.col("blocks") > 1), components, "node", into="label")
+    )
     main_parts = (
         large.groupBy("group", "label")
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
         .agg(
-            F.expr("max_by(label, struct(load, label)) AS main"),
-            F.expr("ceil(max(load)) AS settled_blocks"),
-            F.expr("if(count(*) > 1, greatest(ceil(sum(load) - max(load)), 1), 0) AS open_blocks"),
+            F.max_by("label", F.struct("load", "label")).alias("main"),
+            F.ceil(F.max("load")).alias("settled_blocks"),
+            F.when(F.count("*") > 1, F.greatest(F.ceil(F.sum("load") - F.max("load")), F.lit(1)))
+            .otherwise(0)
+            .alias("open_blocks"),
         )
     )
-    rest = join_by_key(large, main_parts, ["group"]).withColumn("is_open", F.expr("label != main"))
+    rest = join_by_key(large, main_parts, ["group"]).withColumn(
+        "is_open", F.col("label") != F.col("main")
+    )
     merges = components_of(_spanning_links(open_tiles(rest, "node", "label"), payloads, test))
     newcomers = merges.join(components, "node", "left_anti")
     return materialize(relabel(components, merges, "component").union(newcomers))
@@ -115,15 +131,22 @@ def open_tiles(members: DataFrame, *columns: str) -> DataFrame:
     Needs `group`, `node`, `is_open`, and the group's `open_blocks` and `settled_blocks`. Rows get a
     `side`: 0 in a tile of one block, otherwise -1 or 1.
     """
-    block = "if(is_open, pmod(draw, open_blocks), open_blocks + pmod(draw, settled_blocks))"
-    partners = "sequence(0, open_blocks - 1 + if(is_open, settled_blocks, 0))"
+    open_blocks = F.col("open_blocks")
+    block = F.when(F.col("is_open"), F.pmod("draw", "open_blocks")).otherwise(
+        open_blocks + F.pmod("draw", "settled_blocks")
+    )
+    partners = F.sequence(
+        F.lit(0), open_blocks - 1 + F.when(F.col("is_open"), F.col("settled_blocks")).otherwise(0)
+    )
     return (
-        members.where("open_blocks > 0")
+        members.where(open_blocks > 0)
         .withColumn("draw", F.xxhash64("group", "node"))
-        .selectExpr("group", *columns, f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr(
-            "xxhash64(group, least(block, partner), greatest(block, partner)) AS tile",
-            "int(sign(block - partner)) AS side",
+        .select("group", *columns, block.alias("block"), F.explode(partners).alias("partner"))
+        .select(
+            F.xxhash64(
+                "group", F.least("block", "partner"), F.greatest("block", "partner")
+            ).alias("tile"),
+            F.signum(F.col("block") - F.col("partner")).cast("int").alias("side"),
             *columns,
         )
     )

@@ -56,7 +56,7 @@ def test_accuracies_are_recovered_and_outvote_a_poor_rule(spark):
         for good in truth
     ]
     votes = frame(spark, rows, "a int, b int, c int, d int")
-    rules = [Rule(name, f"{name} < 0", f"{name} > 0") for name in accuracies]
+    rules = [Rule(name, F.col(name) < 0, F.col(name) > 0) for name in accuracies]
     model = fit_label_model(votes, rules)
     assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
