@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     apply_defaults(spark)
     identified = identify_languages(docs, fit_language_models(docs.where(~is_held_out())))
-    kept = identified.where("NOT rejected")
+    kept = identified.where(~F.col("rejected"))
     return _documents(kept.withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
@@ -59,13 +59,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, none for a null text, and whether they decode to its text."""
     apply_defaults(spark)
-    return byte_bpe.encode(_documents(docs), multilingual_ranks(), round_trip=True).selectExpr(
+    return byte_bpe.encode(_documents(docs), multilingual_ranks(), round_trip=True).select(
         "doc_id",
         "lang",
         "source",
         "token_ids",
-        "bigint(size(token_ids)) AS n_tokens",
-        "decoded = binary(coalesce(text, '')) AS round_trips",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
     )
 
 
