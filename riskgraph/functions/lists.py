@@ -17,7 +17,7 @@ def or_empty(values: ColumnOrName) -> Column:
 def as_list(*arrays: ColumnOrName) -> Column:
     """The entries of one or more arrays as a list."""
     entries = F.concat(*map(or_empty, arrays))
-    return F.sort_array(F.array_except(entries, F.expr("array(NULL)")))
+    return F.sort_array(F.array_except(entries, F.array(F.lit(None))))
 
 
 def collect_sorted(value: ColumnOrName, where: Column | None = None) -> Column:

@@ -77,10 +77,11 @@ def _texts_by_type() -> dict[str, dict[str, Column]]:
 def tokenize(values: DataFrame, *keep: str) -> DataFrame:
     """The distinct `token` and `field` of typed values, per combination of the kept columns."""
     by_type = _texts_by_type()
+    prop_type = F.col("prop_type")
     texts = F.coalesce(
         *(
             F.when(
-                F.col("prop_type") == kind,
+                prop_type == kind,
                 F.create_map(*(part for name in fields for part in (F.lit(name), fields[name]))),
             )
             for kind, fields in by_type.items()
@@ -89,11 +90,11 @@ def tokenize(values: DataFrame, *keep: str) -> DataFrame:
     prefix = mapped("field", {name: field.prefix for name, field in FIELDS.items()})
     token = F.substring(F.concat(prefix, "text"), 1, TOKEN_LENGTH)
     return (
-        values.where(F.col("prop_type").isin(*by_type))
-        .withColumn("words", F.when(F.col("prop_type").isin(*WORDED_TYPES), words("prop_value")))
+        values.where(prop_type.isin(*by_type))
+        .withColumn("words", F.when(prop_type.isin(*WORDED_TYPES), words("prop_value")))
         .select(*keep, F.explode(texts).alias("field", "texts"))
         .select(*keep, "field", F.explode("texts").alias("text"))
-        .where("text IS NOT NULL")
+        .where(F.col("text").isNotNull())
         .select(*keep, token.alias("token"), "field")
         .distinct()
     )
@@ -120,12 +121,12 @@ def build_index(tokens: DataFrame) -> TokenIndex:
     holders = tokens.groupBy("field", "token").agg(F.count("*").alias("holders"))
     vocabulary = materialize(mark_most_frequent(holders, "field", "token", share))
 
-    kept = tokens.join(vocabulary.where("NOT is_stop").select("token", "holders"), "token")
+    kept = tokens.join(vocabulary.where(~F.col("is_stop")).select("token", "holders"), "token")
     weights = kept.groupBy("entity_id", "field").agg((boost / F.count("*")).alias("weight"))
     postings = join_by_key(kept, weights, ["entity_id", "field"])
     return TokenIndex(
         postings.select("entity_id", "kind", "token", "field", "weight", "holders"),
-        vocabulary.where("is_stop").drop("is_stop"),
+        vocabulary.where(F.col("is_stop")).drop("is_stop"),
     )
 
 

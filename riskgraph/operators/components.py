@@ -39,7 +39,7 @@ def connected_components(
     Pairs with a null end and pairs of a node with itself are ignored. Spark sizes the partitions
     unless `edges_per_task` is given; larger ones contract more of the graph in each pass.
     """
-    edges = pairs.toDF("a", "b").where("a != b")
+    edges = pairs.toDF("a", "b").where(F.col("a") != F.col("b"))
     id_type = dict(edges.dtypes)["a"]
     levels = []
     for level in range(max_passes):
@@ -54,14 +54,16 @@ def connected_components(
         # Choosing among roots at random makes chains of ascending ids shrink like any other. The
         # smallest node has no root but itself, so it ends up naming the component.
         choices = stars.groupBy("node").agg(
-            F.expr(f"min_by(root, xxhash64(root, {level})) AS component"),
-            F.expr("min(root) != max(root) AS is_split"),
+            F.min_by("root", F.xxhash64("root", F.lit(level))).alias("component"),
+            (F.min("root") != F.max("root")).alias("is_split"),
         )
         parents, found = materialize_measured(choices, splits=F.count_if("is_split"))
         levels.append(parents.drop("is_split"))
         if not found["splits"]:
             return _compose(levels)
-        edges = relabel(relabel(edges, levels[-1], "a"), levels[-1], "b").where("a != b")
+        edges = relabel(relabel(edges, levels[-1], "a"), levels[-1], "b").where(
+            F.col("a") != F.col("b")
+        )
     raise NotConverged(f"The components were not complete after {max_passes} passes.")
 
 

@@ -9,10 +9,11 @@ applied anew. No pair is lost and no large block is compared all against all.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgraph.functions.core import union_all
 from riskgraph.functions.text import similarity
 from riskgraph.storage.scratch import materialize, materialize_measured
 
@@ -40,17 +41,22 @@ def similar_texts(
         blocks, found = materialize_measured(
             _shared_blocks(rows, effort), crowded=F.count_if("is_crowded")
         )
-        small = rows.join(blocks.where("NOT is_crowded"), "block", "left_semi")
+        small = rows.join(blocks.where(~F.col("is_crowded")), "block", "left_semi")
         candidates.append(
-            small.where("is_query")
-            .selectExpr("block", "edits", "text AS query")
-            .join(small.where("NOT is_query").selectExpr("block", "text AS listed"), "block")
+            small.where(F.col("is_query"))
+            .select("block", "edits", F.col("text").alias("query"))
+            .join(
+                small.where(~F.col("is_query")).select("block", F.col("text").alias("listed")),
+                "block",
+            )
         )
         if not found["crowded"]:
             break
-        rows = materialize(_cut(rows.join(blocks.where("is_crowded"), "block", "left_semi")))
+        rows = materialize(_cut(rows.join(blocks.where(F.col("is_crowded")), "block", "left_semi")))
 
-    near = union_all(*candidates).where("levenshtein(query, listed, edits) >= 0")
+    near = reduce(DataFrame.unionByName, candidates).where(
+        F.call_function("levenshtein", F.col("query"), F.col("listed"), F.col("edits")) >= 0
+    )
     scored = near.select("query", "listed").distinct()
     scored = scored.withColumn("similarity", similarity("query", "listed"))
     return scored.where(F.col("similarity") >= threshold)
@@ -58,29 +64,43 @@ def similar_texts(
 
 def _length_blocks(queries: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
     """A block per length of listed texts, holding the queries that are near enough in length."""
-    lengths = f"sequence(ceil(length(text) * {threshold}D), floor(length(text) / {threshold}D))"
-    rows = union_all(
-        queries.selectExpr("true AS is_query", "text", f"explode({lengths}) AS block"),
-        listed.selectExpr("false AS is_query", "text", "CAST(length(text) AS BIGINT) AS block"),
+    lengths = F.sequence(
+        F.ceil(F.length("text") * threshold), F.floor(F.length("text") / threshold)
+    )
+    rows = (
+        queries.select(F.lit(True).alias("is_query"), "text", F.explode(lengths).alias("block"))
+        .unionByName(
+            listed.select(
+                F.lit(False).alias("is_query"),
+                "text",
+                F.length("text").cast("bigint").alias("block"),
+            )
+        )
     )
-    return rows.selectExpr(
+    block = F.col("block")
+    return rows.select(
         "*",
-        "text AS rest",
-        "1D AS copies",
-        "CAST(block AS INT) AS size",
-        f"CAST(floor(block / {threshold}D) - block AS INT) AS edits",
+        F.col("text").alias("rest"),
+        F.lit(1.0).alias("copies"),
+        block.cast("int").alias("size"),
+        (F.floor(block / threshold) - block).cast("int").alias("edits"),
     )
 
 
 def _shared_blocks(rows: DataFrame, effort: float) -> DataFrame:
     sizes = rows.groupBy("block").agg(
-        F.expr("count_if(is_query) AS m"),
-        F.expr("count_if(NOT is_query) AS n"),
-        F.expr("max(copies) AS copies"),
-        F.expr("bool_and(size > edits) AS can_cut"),
+        F.count_if("is_query").alias("m"),
+        F.count_if(~F.col("is_query")).alias("n"),
+        F.max("copies").alias("copies"),
+        F.bool_and(F.col("size") > F.col("edits")).alias("can_cut"),
     )
-    is_crowded = f"can_cut AND 1D * m * n > {effort} * copies * (m + n) AS is_crowded"
-    return sizes.where("m > 0 AND n > 0").selectExpr("block", is_crowded)
+    m, n = F.col("m"), F.col("n")
+    is_crowded = (
+        (F.col("can_cut") & (m.cast("double") * n > effort * F.col("copies") * (m + n))).alias(
+            "is_crowded"
+        )
+    )
+    return sizes.where((m > 0) & (n > 0)).select("block", is_crowded)
 
 
 def _cut(rows: DataFrame) -> DataFrame:
@@ -89,26 +109,36 @@ def _cut(rows: DataFrame) -> DataFrame:
     `size` is the length of the listed texts' rest. A query's copy of segment i is shifted by at
     most i edits before it, and leaves room for at most `edits - i` after it.
     """
-    segments = rows.selectExpr("*", "explode(sequence(0, edits)) AS i").withColumns(
+    i, size, edits = F.col("i"), F.col("size"), F.col("edits")
+    segments = rows.select("*", F.explode(F.sequence(F.lit(0), "edits")).alias("i")).withColumns(
         {
-            "start": F.expr("CAST(1L * i * size DIV (edits + 1) AS INT)"),
-            "end": F.expr("CAST((i + 1L) * size DIV (edits + 1) AS INT)"),
-            "least_shift": F.expr("greatest(-i, length(rest) - size - (edits - i))"),
-            "most_shift": F.expr("least(i, length(rest) - size + (edits - i))"),
+            "start": F.call_function("div", i.cast("bigint") * size, edits + 1).cast("int"),
+            "end": F.call_function("div", (i + 1).cast("bigint") * size, edits + 1).cast("int"),
+            "least_shift": F.greatest(-i, F.length("rest") - size - (edits - i)),
+            "most_shift": F.least("i", F.length("rest") - size + (edits - i)),
         }
     )
-    shifts = "explode(IF(is_query, sequence(least_shift, most_shift), array(0))) AS shift"
+    shifts = F.explode(
+        F.when(F.col("is_query"), F.sequence("least_shift", "most_shift")).otherwise(
+            F.array(F.lit(0))
+        )
+    ).alias("shift")
+    start, shift, end = F.col("start"), F.col("shift"), F.col("end")
     return (
-        segments.where("least_shift <= most_shift")
-        .selectExpr("*", shifts)
-        .where("start + shift >= 0 AND end + shift <= length(rest)")
-        .selectExpr(
+        segments.where(F.col("least_shift") <= F.col("most_shift"))
+        .select("*", shifts)
+        .where((start + shift >= 0) & (end + shift <= F.length("rest")))
+        .select(
             "is_query",
             "text",
-            "xxhash64(block, i, substring(rest, start + shift + 1, end - start)) AS block",
-            "concat(left(rest, start + shift), substring(rest, end + shift + 1)) AS rest",
-            "copies * (edits + 1) * (edits / 2 + 1) AS copies",
-            "size - (end - start) AS size",
+            F.xxhash64(
+                "block", "i", F.substr("rest", start + shift + 1, end - start)
+            ).alias("block"),
+            F.concat(
+                F.left("rest", start + shift), F.substr("rest", end + shift + 1)
+            ).alias("rest"),
+            (F.col("copies") * (edits + 1) * (edits / 2 + 1)).alias("copies"),
+            (size - (end - start)).alias("size"),
             "edits",
         )
         .distinct()

@@ -42,7 +42,7 @@ def merge(statements: DataFrame, clusters: DataFrame, by: Sequence[str] = ()) ->
     claims = statements.select(*key, "schema_name", "dataset").distinct()
     claims = relabel(claims, clusters, "entity_id")
     settled = materialize(settle_schemata(claims, by, datasets=collect_sorted("dataset")))
-    clashes = materialize(settled.where("schema_name IS NULL"))
+    clashes = materialize(settled.where(F.col("schema_name").isNull()))
     existing = canonicalize(statements, clusters).join(clashes, key, "left_anti")
     return Merged(existing, settled.select(*key, "schema_name").dropna(), clashes, clusters)
 
@@ -50,14 +50,14 @@ def merge(statements: DataFrame, clusters: DataFrame, by: Sequence[str] = ()) ->
 def without_clashes(statements: DataFrame) -> DataFrame:
     """The statements of the source entities that exist."""
     settled = settle_schemata(statements.select("entity_id", "schema_name").distinct())
-    clashes = materialize(settled.where("schema_name IS NULL").select("entity_id"))
+    clashes = materialize(settled.where(F.col("schema_name").isNull()).select("entity_id"))
     return statements.join(clashes, "entity_id", "left_anti")
 
 
 def canonicalize(statements: DataFrame, clusters: DataFrame) -> DataFrame:
     """Replace each entity_id, and each value that names an entity, by its canonical id."""
-    references = relabel(statements.where("prop_type = 'entity'"), clusters, "prop_value")
-    resolved = statements.where("prop_type != 'entity'").unionByName(references)
+    references = relabel(statements.where(F.col("prop_type") == "entity"), clusters, "prop_value")
+    resolved = statements.where(F.col("prop_type") != "entity").unionByName(references)
     return relabel(resolved, clusters, "entity_id")
 
 
@@ -74,7 +74,7 @@ def settle_schemata(
 def assemble(statements: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """One row per existing entity with its schema_name and some aggregates of its statements."""
     entities = settle_schemata(statements, by, **aggregates)
-    return entities.where("schema_name IS NOT NULL").drop("declared")
+    return entities.where(F.col("schema_name").isNotNull()).drop("declared")
 
 
 def clash_issues(clashes: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def gather_facts(merged: Merged) -> DataFrame:
         statements,
         by=["scope"],
         facts=collect_sorted(stated_fact()),
-        dated_facts=collect_sorted(stated_fact(), F.expr("prop_type = 'date'")),
+        dated_facts=collect_sorted(stated_fact(), F.col("prop_type") == "date"),
         datasets=collect_sorted("dataset"),
         first_seen=F.min("first_seen"),
         last_seen=F.max("run_at"),
@@ -140,7 +140,9 @@ def build_entities(merged: Merged, consolidate: bool = True) -> DataFrame:
             .withColumn("removed_facts", F.flatten(F.map_values("redundant")))
             .withColumn("facts", F.array_except("facts", "removed_facts"))
         )
-    aliases = merged.clusters.toDF("referent", "entity_id").where("referent != entity_id")
+    aliases = merged.clusters.toDF("referent", "entity_id").where(
+        F.col("referent") != F.col("entity_id")
+    )
     referents = (
         merged.entities.join(aliases, "entity_id")
         .groupBy("scope", "entity_id")

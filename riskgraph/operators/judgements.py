@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgraph.functions.core import timestamp, union_all
 from riskgraph.operators.components import connected_components
 from riskgraph.operators.joins import drop_listed, relabel
 from riskgraph.operators.ordering import with_unused_ids
@@ -15,16 +14,20 @@ PAIR = ["left_id", "right_id"]
 
 def live(judgements: DataFrame, *verdicts: str) -> DataFrame:
     """The judgements with one of some verdicts that are not deleted and have both ends."""
-    whole = "deleted_at IS NULL AND left_id IS NOT NULL AND right_id IS NOT NULL"
+    whole = (
+        F.col("deleted_at").isNull() & F.col("left_id").isNotNull() & F.col("right_id").isNotNull()
+    )
     return judgements.where(whole).where(F.col("verdict").isin(*verdicts))
 
 
 def in_force_at(judgements: DataFrame, moment: str) -> DataFrame:
     """The live judgements as they stood at an earlier moment."""
-    at = timestamp(moment)
+    at = F.lit(moment).cast("timestamp_ntz")
     existed = F.coalesce(F.col("created_at") <= at, F.lit(True))
     remained = F.coalesce(F.col("deleted_at") > at, F.lit(True))
-    return judgements.where(existed & remained).withColumn("deleted_at", timestamp(None))
+    return judgements.where(existed & remained).withColumn(
+        "deleted_at", F.lit(None).cast("timestamp_ntz")
+    )
 
 
 def cluster_map(judgements: DataFrame) -> DataFrame:
@@ -52,7 +55,9 @@ def judged_clusters(judgements: DataFrame, clusters: DataFrame, *verdicts: str)
 
 def soft_delete(judgements: DataFrame, retracted: DataFrame, as_of: str) -> DataFrame:
     """Set deleted_at on the live rows whose judgement_id is among the retracted."""
-    marks = retracted.select("judgement_id", timestamp(as_of).alias("_at")).distinct()
+    marks = (
+        retracted.select("judgement_id", F.lit(as_of).cast("timestamp_ntz").alias("_at")).distinct()
+    )
     marked = judgements.join(marks, "judgement_id", "left")
     return marked.withColumn("deleted_at", F.coalesce("deleted_at", "_at")).drop("_at")
 
@@ -69,18 +74,22 @@ def record(judgements: DataFrame, decisions: DataFrame, decided_by: str, as_of:
         *ordered_pair(), "judgement_id", F.struct("verdict", "score").alias("stored")
     )
     settled = decisions.join(stored, PAIR).where(
-        """IF(verdict = 'positive', stored.verdict = 'positive',
-              stored.verdict != 'no_judgement' OR stored.score <=> score)"""
+        F.when(F.col("verdict") == "positive", F.col("stored.verdict") == "positive").otherwise(
+            (F.col("stored.verdict") != "no_judgement")
+            | F.col("stored.score").eqNullSafe(F.col("score"))
+        )
     )
     fresh = drop_listed(decisions, settled, *PAIR)
-    superseded = stored.where("stored.verdict != 'negative'").join(fresh, PAIR, "left_semi")
+    superseded = stored.where(F.col("stored.verdict") != "negative").join(fresh, PAIR, "left_semi")
     added = with_unused_ids(fresh, judgements, "judgement_id", PAIR).withColumns(
-        {"decided_by": F.lit(decided_by), "created_at": timestamp(as_of)}
+        {"decided_by": F.lit(decided_by), "created_at": F.lit(as_of).cast("timestamp_ntz")}
     )
-    return union_all(soft_delete(judgements, superseded, as_of), added)
+    return soft_delete(judgements, superseded, as_of).unionByName(added, allowMissingColumns=True)
 
 
 def merges(pairs: DataFrame) -> DataFrame:
     """A frame of two id columns as positive decisions."""
-    decided = pairs.toDF(*PAIR).where("left_id != right_id")
-    return decided.selectExpr(*PAIR, "'positive' AS verdict", "CAST(NULL AS DOUBLE) AS score")
+    decided = pairs.toDF(*PAIR).where(F.col("left_id") != F.col("right_id"))
+    return decided.select(
+        *PAIR, F.lit("positive").alias("verdict"), F.lit(None).cast("double").alias("score")
+    )

@@ -8,6 +8,7 @@ the groups that the earlier one leaves. Both halves fall apart into smaller comp
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -16,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskgraph.functions.core import union_all
 from riskgraph.functions.schemata import common_schema
 from riskgraph.ontology import can_merge
 from riskgraph.operators.components import connected_components
@@ -52,14 +52,20 @@ def sides_before(
     without members, or whose members clash, gives no rows.
     """
     # A step looks at a node's group. The second step of a positive decision then joins two groups.
-    steps = decisions.selectExpr(
+    steps = decisions.select(
         "created_at",
         "judgement_id",
-        """stack(2, 'left', left_id, CAST(NULL AS STRING),
-                    'right', right_id, IF(verdict = 'positive', left_id, NULL))
-           AS (side, node, partner)""",
+        F.stack(
+            F.lit(2),
+            F.lit("left"),
+            "left_id",
+            F.lit(None).cast("string"),
+            F.lit("right"),
+            "right_id",
+            F.when(F.col("verdict") == "positive", F.col("left_id")),
+        ).alias("side", "node", "partner"),
     )
-    members = members.selectExpr("entity_id AS node", "entity_id", "schema_name")
+    members = members.select(F.col("entity_id").alias("node"), "entity_id", "schema_name")
     sides = []
     while True:
         components = connected_components(steps.select("node", "partner"))
@@ -68,7 +74,7 @@ def sides_before(
         too_large, found = materialize_measured(sizes, components=F.count("*"))
         sides.append(_replay(steps.join(too_large, "component", "left_anti"), members))
         if not found["components"]:
-            return union_all(*sides)
+            return reduce(DataFrame.unionByName, sides)
         steps, members = _halve(steps.join(too_large, "component", "left_semi"), members)
 
 
@@ -83,21 +89,26 @@ def _schemata(members: DataFrame) -> DataFrame:
 def _halve(steps: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give the earlier and the later steps of each component nodes of their own."""
     steps = with_position(steps, ["component"], _step_order(), "place", "places")
-    earlier, later = steps.where("2 * place <= places"), steps.where("2 * place > places")
+    earlier, later = (
+        steps.where(2 * F.col("place") <= F.col("places")),
+        steps.where(2 * F.col("place") > F.col("places")),
+    )
     merged = connected_components(earlier.select("node", "partner"))
     later = relabel(relabel(later, merged, "node"), merged, "partner")
 
     def marked(frame: DataFrame, mark: str, *columns: str) -> DataFrame:
         return frame.withColumns({name: F.concat(F.lit(mark), name) for name in columns})
 
-    steps = union_all(
-        marked(earlier, "<", "node", "partner"), marked(later, ">", "node", "partner")
+    steps = marked(earlier, "<", "node", "partner").unionByName(
+        marked(later, ">", "node", "partner"), allowMissingColumns=True
     )
     steps = materialize(steps.drop("component", "place", "places"))
-    members = union_all(
-        marked(members, "<", "node"), marked(relabel(members, merged, "node"), ">", "node")
+    members = marked(members, "<", "node").unionByName(
+        marked(relabel(members, merged, "node"), ">", "node"), allowMissingColumns=True
+    )
+    members = keep_listed(
+        members, steps.select(F.explode(F.array("node", "partner")).alias("node")), "node"
     )
-    members = keep_listed(members, steps.selectExpr("explode(array(node, partner)) node"), "node")
     # A clash never heals, so a clashing group needs to keep its schemata only.
     kept_id = F.when(common_schema("schemata").isNotNull(), F.col("entity_id"))
     members = join_by_key(members, _schemata(members), ["node"]).withColumn("entity_id", kept_id)
@@ -115,18 +126,21 @@ def _replay(steps: DataFrame, members: DataFrame) -> DataFrame:
         .drop("created_at")
         .mapInArrow(_replay_partition, from_arrow_schema(_EVENTS))
     )
-    sides = events.where("node IS NULL").selectExpr(
+    place = F.col("place")
+    sides = events.where(F.col("node").isNull()).select(
         "judgement_id",
         "side",
         "group",
-        "place AS last_place",
-        f"explode(sequence(0, place DIV {BLOCK_NODES})) AS block",
+        place.alias("last_place"),
+        F.explode(
+            F.sequence(F.lit(0), F.call_function("div", place, F.lit(BLOCK_NODES)))
+        ).alias("block"),
     )
-    placed = events.where("node IS NOT NULL").selectExpr(
-        "node", "group", "place", f"place DIV {BLOCK_NODES} AS block"
+    placed = events.where(F.col("node").isNotNull()).select(
+        "node", "group", "place", F.call_function("div", place, F.lit(BLOCK_NODES)).alias("block")
     )
     nodes = over_all_tasks(sides, "group", "block").join(placed, ["group", "block"])
-    nodes = nodes.where("place <= last_place")
+    nodes = nodes.where(place <= F.col("last_place"))
     return nodes.join(members, "node").select("judgement_id", "side", "entity_id")
 
 

@@ -88,10 +88,10 @@ def with_position(
     rows_so_far = F.sum("_rows").over(group.orderBy(BLOCK))
     offsets = (
         blocks.groupBy(*keys, BLOCK)
-        .agg(F.expr("count(*) AS _rows"), F.expr("max(_serial) AS _last"))
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
         .withColumns({"_offset": rows_so_far - F.col("_last"), "_size": F.sum("_rows").over(group)})
     )
-    added = [F.expr("_serial + _offset").alias(into)]
+    added = [(F.col("_serial") + F.col("_offset")).alias(into)]
     if group_size:
         added.append(F.col("_size").alias(group_size))
     return blocks.join(offsets, [*keys, BLOCK]).select(*rows.columns, *added)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgraph.functions.cleaning import clean_value
-from riskgraph.functions.core import ColumnOrName, as_column, timestamp
+from riskgraph.functions.core import ColumnOrName, as_column
 from riskgraph.functions.ids import statement_id
 from riskgraph.functions.lists import or_empty, texts
 from riskgraph.functions.lookups import OUTCOME_TYPE, Lookups
@@ -70,7 +70,9 @@ def to_statements(
         records.select("dataset", "origin", *entity, entries.alias("entries"), *carried)
         .select("*", F.inline_outer("entries"))
         .withColumn("prop_value", F.explode("vals"))
-        .where("entity_id IS NOT NULL AND prop IS NOT NULL AND prop_value != ''")
+        .where(
+            F.col("entity_id").isNotNull() & F.col("prop").isNotNull() & (F.col("prop_value") != "")
+        )
         .withColumns(provenance)
         .drop("entries", "vals", *sources)
     )
@@ -83,7 +85,7 @@ def edge_ends(source: ColumnOrName, target: ColumnOrName) -> Column:
 
 def stated_values(statements: DataFrame, *by: str) -> DataFrame:
     """The distinct values among some statements, without those that only say an entity exists."""
-    return statements.where("prop != 'id'").select(*by, *FACT).distinct()
+    return statements.where(F.col("prop") != "id").select(*by, *FACT).distinct()
 
 
 def as_run(statements: DataFrame, run_at: str) -> DataFrame:
@@ -103,9 +105,9 @@ def as_run(statements: DataFrame, run_at: str) -> DataFrame:
         "original_value",
         "lang",
         "origin",
-        F.expr("false AS is_external"),
+        F.lit(False).alias("is_external"),
         "dataset",
-        timestamp(run_at).alias("run_at"),
+        F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
     )
 
 
@@ -127,16 +129,19 @@ def type_rule(lookups: Lookups) -> Column:
 
 def patch(statements: DataFrame, lookups: Lookups) -> DataFrame:
     """Drop, replace, fan out or move values by rule, adding raw_prop, raw_value and rule_id."""
-    values = """CASE WHEN size(array_compact(rule.results)) > 0 THEN array_compact(rule.results)
-                     WHEN rule IS NULL OR rule.new_prop IS NOT NULL THEN array(raw_value) END"""
+    values = (
+        F.when(F.size(F.array_compact("rule.results")) > 0, F.array_compact("rule.results")).when(
+            F.col("rule").isNull() | F.col("rule.new_prop").isNotNull(), F.array("raw_value")
+        )
+    )
     return (
         statements.withColumn("rule", type_rule(lookups))
         .withColumnsRenamed({"prop": "raw_prop", "prop_value": "raw_value"})
-        .selectExpr(
+        .select(
             "*",
             "rule.rule_id",
-            "coalesce(rule.new_prop, raw_prop) AS prop",
-            f"explode({values}) AS prop_value",
+            F.coalesce("rule.new_prop", "raw_prop").alias("prop"),
+            F.explode(values).alias("prop_value"),
         )
         .drop("rule")
     )
@@ -152,10 +157,10 @@ def with_clean_value(statements: DataFrame) -> DataFrame:
 
 def apply_clean_values(statements: DataFrame) -> DataFrame:
     """Drop rejected statements, and give the others their clean value, keeping the original."""
-    original = "coalesce(original_value, nullif(prop_value, clean_value))"
+    original = F.coalesce("original_value", F.nullif("prop_value", "clean_value"))
     return (
-        statements.where("clean_value IS NOT NULL")
-        .withColumns({"original_value": F.expr(original), "prop_value": F.col("clean_value")})
+        statements.where(F.col("clean_value").isNotNull())
+        .withColumns({"original_value": original, "prop_value": F.col("clean_value")})
         .drop("clean_value")
     )
 
@@ -180,7 +185,7 @@ def first_seen_by_run(statements: DataFrame, runs: DataFrame) -> DataFrame:
     """
     known = F.min("first_seen") if "first_seen" in statements.columns else F.lit(None)
     sightings = statements.groupBy("dataset", "statement_id", "run_at").agg(
-        F.expr("bool_or(NOT is_external) AS is_confirmed"), known.alias("known")
+        F.bool_or(~F.col("is_external")).alias("is_confirmed"), known.alias("known")
     )
     # After the aggregation a window holds one row per run, however often a statement repeats.
     history = Window.partitionBy("dataset", "statement_id").orderBy("run_at")

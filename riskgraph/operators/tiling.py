@@ -22,16 +22,21 @@ def matching_pairs(
     compared in separate tasks, and only pairs that pass the test leave a task.
     """
     rows = materialize(rows)
-    sizes = rows.groupBy(*keys).count().where("count > 1")
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > 1)
     tiled = join_by_key(rows, sizes, keys).select(
         *keys,
         F.struct(*(name for name in rows.columns if name not in keys)).alias("row"),
         F.ceil(F.col("count") / tile_rows).alias("tiles"),
     )
     tiled = materialize(tiled)
-    own, every = "pmod(xxhash64(row), tiles)", "explode(sequence(0, tiles - 1))"
-    firsts = tiled.selectExpr(*keys, "row AS a", f"{own} AS tile_a", f"{every} AS tile_b")
-    seconds = tiled.selectExpr(*keys, "row AS b", f"{every} AS tile_a", f"{own} AS tile_b")
+    own = F.pmod(F.xxhash64("row"), "tiles")
+    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    firsts = tiled.select(
+        *keys, F.col("row").alias("a"), own.alias("tile_a"), every.alias("tile_b")
+    )
+    seconds = tiled.select(
+        *keys, F.col("row").alias("b"), every.alias("tile_a"), own.alias("tile_b")
+    )
     tile = [*keys, "tile_a", "tile_b"]
     pairs = over_all_tasks(firsts, *tile).join(seconds.hint("merge"), tile)
     return pairs.where(keep).select(*keys, "a", "b")

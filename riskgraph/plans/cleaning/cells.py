@@ -13,7 +13,9 @@ from riskgraph.functions.text import all_present, present
 from riskgraph.functions.wallets import wallets_by_currency
 from riskgraph.operators.issues import WARNING, issues_from
 from riskgraph.plans.workspace import Workspace
+from riskgraph.session import apply_defaults
 from riskgraph.sources.config import Catalog, dataset_dates
+from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import materialize
 
 
@@ -21,7 +23,7 @@ def filled_cells(rows: DataFrame, column: str) -> DataFrame:
     """The squashed `text` of one column, once for each row in which it is not blank."""
     place = F.concat_ws(":", "file_name", "row_no").alias("origin")
     cells = rows.select("row_id", "dataset", place, present(column).alias("text"))
-    return cells.where("text IS NOT NULL").distinct()
+    return cells.where(F.col("text").isNotNull()).distinct()
 
 
 def with_amounts(cells: DataFrame, lookups: Lookups, catalog: Catalog) -> DataFrame:
@@ -41,8 +43,13 @@ def with_parties(cells: DataFrame, lookups: Lookups) -> DataFrame:
     A text whose commas may lie within a name is split by the lookup `comma_names` alone. Without a
     rule it stays whole and `is_unsure`.
     """
-    needs_rule = F.expr("is_doubtful AND (contains(names, ',') OR contains(names, ' and '))")
-    pieces = F.expr("IF(is_doubtful, coalesce(ruled, array(names)), split(names, ','))")
+    needs_rule = (
+        F.col("is_doubtful")
+        & (F.contains("names", F.lit(",")) | F.contains("names", F.lit(" and ")))
+    )
+    pieces = F.when(F.col("is_doubtful"), F.coalesce("ruled", F.array("names"))).otherwise(
+        F.split("names", ",")
+    )
     return (
         cells.withColumn("names", protect_suffixes("text"))
         .withColumn("is_doubtful", is_doubtful_list("names"))
@@ -64,9 +71,10 @@ def normalize_dates(spark: SparkSession, data_dir: str, output_dir: str | None =
     an issue.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    cells = filled_cells(ws.read("list_rows"), "birth_date")
+    list_rows = spark.read.schema(SCHEMAS["list_rows"]).parquet(f"{data_dir}/list_rows.parquet")
+    cells = filled_cells(list_rows, "birth_date")
     cells = materialize(cells.withColumn("dates", dataset_dates("text", ws.lookups, ws.catalog)))
-    _warn(ws, cells.where("size(dates) = 0"), "unreadable_date")
+    _warn(ws, cells.where(F.size("dates") == 0), "unreadable_date")
     return cells.select("row_id", "dates")
 
 
@@ -78,9 +86,10 @@ def normalize_numbers(
     `number` uses '.' as its decimal mark. It is null, with an issue, if the text is no amount.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    cells = filled_cells(ws.read("list_rows"), "amount")
+    list_rows = spark.read.schema(SCHEMAS["list_rows"]).parquet(f"{data_dir}/list_rows.parquet")
+    cells = filled_cells(list_rows, "amount")
     cells = materialize(with_amounts(cells, ws.lookups, ws.catalog))
-    _warn(ws, cells.where("number IS NULL"), "unreadable_amount")
+    _warn(ws, cells.where(F.col("number").isNull()), "unreadable_amount")
     return cells.select("row_id", "number", "unit")
 
 
@@ -92,10 +101,11 @@ def split_party_names(
     Where only a person can tell, and no rule does, the text stays whole and `is_unsure`.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    cells = materialize(with_parties(filled_cells(ws.read("list_rows"), "parties"), ws.lookups))
-    _warn(ws, cells.where("is_unsure"), "unsure_name_split")
-    parties = cells.selectExpr("row_id", "posexplode(parties) AS (index, party)", "is_unsure")
-    return parties.selectExpr("row_id", "index + 1 AS party_no", "party", "is_unsure")
+    list_rows = spark.read.schema(SCHEMAS["list_rows"]).parquet(f"{data_dir}/list_rows.parquet")
+    cells = materialize(with_parties(filled_cells(list_rows, "parties"), ws.lookups))
+    _warn(ws, cells.where(F.col("is_unsure")), "unsure_name_split")
+    parties = cells.select("row_id", F.posexplode("parties").alias("index", "party"), "is_unsure")
+    return parties.select("row_id", (F.col("index") + 1).alias("party_no"), "party", "is_unsure")
 
 
 def normalize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +113,8 @@ def normalize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     by_kind = F.create_map(
         F.lit("email"), split_emails("emails"), F.lit("phone"), split_phones("phones")
     )
-    rows = Workspace(spark, data_dir).read("list_rows")
+    apply_defaults(spark)
+    rows = spark.read.schema(SCHEMAS["list_rows"]).parquet(f"{data_dir}/list_rows.parquet")
     return (
         rows.select("row_id", F.explode(by_kind).alias("kind", "contacts"))
         .select("row_id", "kind", F.explode("contacts").alias("contact"))
@@ -116,7 +127,8 @@ def extract_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Addresses are told by their shape alone; no checksum is tested.
     """
-    rows = Workspace(spark, data_dir).read("list_rows")
+    apply_defaults(spark)
+    rows = spark.read.schema(SCHEMAS["list_rows"]).parquet(f"{data_dir}/list_rows.parquet")
     return (
         rows.select("row_id", F.explode(wallets_by_currency("notes")).alias("currency", "wallets"))
         .select("row_id", F.explode("wallets").alias("wallet"), "currency")

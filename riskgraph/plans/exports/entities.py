@@ -24,7 +24,7 @@ from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.entity_files import document_fields, from_documents, read_entity_files
 from riskgraph.sources.runs import in_runs
 from riskgraph.sources.tables import SCHEMAS
-from riskgraph.storage.scratch import materialize
+from riskgraph.storage.scratch import materialize, together
 
 # The columns of a statement file, in the order in which they decide between repeated statements.
 STATEMENT_COLUMNS = (
@@ -42,10 +42,12 @@ STATEMENT_COLUMNS = (
 
 def unpivot_entities(entities: DataFrame) -> DataFrame:
     """One statement per value of each entity, and one that says that it exists."""
-    with_id = "array_append(props, named_struct('prop', 'id', 'vals', array(entity_id)))"
+    with_id = F.array_append(
+        "props", F.struct(F.lit("id").alias("prop"), F.array("entity_id").alias("vals"))
+    )
     entity = ["entity_id", "schema_name"]
     return (
-        entities.withColumn("props", F.expr(with_id))
+        entities.withColumn("props", with_id)
         .select(*entity, F.inline(tidy_props()), "first_seen")
         .select(
             *entity,
@@ -54,12 +56,12 @@ def unpivot_entities(entities: DataFrame) -> DataFrame:
             F.explode("vals").alias("prop_value"),
             "first_seen",
         )
-        .where("prop_value != '' OR (prop = 'id' AND entity_id = '')")
+        .where((F.col("prop_value") != "") | ((F.col("prop") == "id") & (F.col("entity_id") == "")))
     )
 
 
 def _merged(ws: Workspace, scope: str, statements: Callable[[], DataFrame]) -> Merged:
-    stated, clusters = ws.together(statements, lambda: ws.clusters)
+    stated, clusters = together(ws.spark, statements, lambda: ws.clusters)
     return merge(stated.withColumn("scope", F.lit(scope)), clusters, ["scope"])
 
 
@@ -72,11 +74,16 @@ def export_collection_entities(
     were first made.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    archive = ws.read("statements", ws.catalog.leaves(scope))
+    archive = (
+        spark.read.schema(SCHEMAS["statements"])
+        .parquet(f"{data_dir}/statements.parquet")
+        .where(F.col("dataset").isin(ws.catalog.leaves(scope)))
+    )
     archive = archive.drop("original_value", "lang", "origin")
-    merged = _merged(ws, scope, lambda: dated_current(archive).where("NOT is_external"))
+    merged = _merged(ws, scope, lambda: dated_current(archive).where(~F.col("is_external")))
     documents = build_entities(merged).select(*document_fields())
-    written, _ = ws.together(
+    written, _ = together(
+        spark,
         lambda: ws.export(f"exports/{scope}/entities", "json").write(documents),
         lambda: ws.log(f"export_{scope}", clash_issues(merged.clashes)),
     )
@@ -122,7 +129,8 @@ def date_published_entities(
 
     merged = _merged(ws, scope, dated_statements)
     documents = build_entities(merged).select(*document_fields())
-    written, _ = ws.together(
+    written, _ = together(
+        spark,
         lambda: ws.export(f"exports/{scope}/entities", "json").write(documents),
         lambda: ws.log(f"export_{scope}", clash_issues(merged.clashes)),
     )
@@ -166,7 +174,7 @@ def dump_statement_files(
     if len(formats) > 1:
         rows = materialize(rows)
     tables = (ws.export(f"exports/{scope}/statements_{kind}", kind) for kind in formats)
-    return ws.together(*(partial(table.write, rows) for table in tables))[0]
+    return together(spark, *(partial(table.write, rows) for table in tables))[0]
 
 
 def import_entity_files(

@@ -15,8 +15,10 @@ from riskgraph.operators.ordering import top_per_group
 from riskgraph.operators.reachability import spread
 from riskgraph.plans.release.publish import Archive
 from riskgraph.plans.workspace import Workspace
+from riskgraph.session import apply_defaults
 from riskgraph.sources.config import Catalog
-from riskgraph.storage.scratch import materialize
+from riskgraph.sources.tables import SCHEMAS
+from riskgraph.storage.scratch import materialize, together
 
 LISTED_VERSIONS = 100
 
@@ -25,14 +27,19 @@ SIZES = ["statement_count", "entity_count", "target_count"]
 
 def collection_leaves(datasets: DataFrame) -> DataFrame:
     """Each collection with each `leaf` that it reaches, and the fewest steps that takes."""
-    collections = datasets.where("kind = 'collection'")
+    collections = datasets.where(F.col("kind") == "collection")
+    dataset = F.col("dataset")
     reached = spread(
-        collections.selectExpr("dataset AS node", "dataset AS label", "0 AS cost"),
-        collections.selectExpr("dataset AS source", "explode(children) AS target", "1 AS step"),
+        collections.select(dataset.alias("node"), dataset.alias("label"), F.lit(0).alias("cost")),
+        collections.select(
+            dataset.alias("source"), F.explode("children").alias("target"), F.lit(1).alias("step")
+        ),
     )
-    leaves = datasets.where("kind != 'collection'").selectExpr("dataset AS node")
-    return reached.join(leaves, "node", "left_semi").selectExpr(
-        "label AS collection_name", "node AS leaf", "CAST(cost AS INT) AS depth"
+    leaves = datasets.where(F.col("kind") != "collection").select(dataset.alias("node"))
+    return reached.join(leaves, "node", "left_semi").select(
+        F.col("label").alias("collection_name"),
+        F.col("node").alias("leaf"),
+        F.col("cost").cast("int").alias("depth"),
     )
 
 
@@ -73,8 +80,8 @@ def entity_counts(statements: DataFrame, clusters: DataFrame, catalog: Catalog)
         .where(common_schema("declared").isNotNull())
         .groupBy("scope")
         .agg(
-            F.expr("sum(count) AS entity_count"),
-            F.expr("sum(IF(is_risk, count, 0)) AS target_count"),
+            F.sum("count").alias("entity_count"),
+            F.sum(F.when(F.col("is_risk"), F.col("count")).otherwise(0)).alias("target_count"),
         )
     )
 
@@ -105,7 +112,9 @@ def published_details(archive: Archive) -> list[DataFrame]:
 
 def expand_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve nested collections to the datasets they contain."""
-    return collection_leaves(Workspace(spark, data_dir).read("datasets"))
+    apply_defaults(spark)
+    datasets = spark.read.schema(SCHEMAS["datasets"]).parquet(f"{data_dir}/datasets.parquet")
+    return collection_leaves(datasets)
 
 
 def release_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,11 +124,18 @@ def release_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     ws = Workspace(spark, data_dir, output_dir)
     catalog = ws.catalog
-    statements, clusters, runs = ws.together(
-        ws.statements, lambda: ws.clusters, lambda: run_summaries(ws.read("statements"), catalog)
+    all_statements = spark.read.schema(SCHEMAS["statements"]).parquet(
+        f"{data_dir}/statements.parquet"
+    )
+    statements, clusters, runs = together(
+        spark, ws.statements, lambda: ws.clusters, lambda: run_summaries(all_statements, catalog)
     )
     sources = {name: len(catalog.leaves(name)) for name in catalog.entries}
-    entries = ws.read("datasets").select("dataset", "title", "kind", "publisher")
+    entries = (
+        spark.read.schema(SCHEMAS["datasets"])
+        .parquet(f"{data_dir}/datasets.parquet")
+        .select("dataset", "title", "kind", "publisher")
+    )
     entries = entries.withColumn("source_count", mapped("dataset", sources, "bigint"))
     for facts in (
         runs,
@@ -130,13 +146,15 @@ def release_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
         entries = entries.join(facts.withColumnRenamed("scope", "dataset"), "dataset", "left")
     index = ws.export("catalog/index", "json").write(entries.fillna(0, ["run_count", *SIZES]))
 
-    by_name = "array_sort(collect_list(entry), (a, b) -> IF(a.dataset < b.dataset, -1, 1))"
+    by_name = F.array_sort(
+        F.collect_list("entry"), lambda a, b: F.when(a["dataset"] < b["dataset"], -1).otherwise(1)
+    )
     members = (
         index.select(F.explode(catalog.scopes()).alias("scope"), F.struct("*").alias("entry"))
         .groupBy(F.col("scope").alias("dataset"))
-        .agg(F.expr(by_name).alias("datasets"))
+        .agg(by_name.alias("datasets"))
     )
-    collections = index.where("kind = 'collection'").join(members, "dataset", "left")
+    collections = index.where(F.col("kind") == "collection").join(members, "dataset", "left")
     ws.export("catalog/collections", "json").write(collections)
     return index.select(
         "dataset", "title", "kind", "source_count", "run_count", "updated_at", *SIZES

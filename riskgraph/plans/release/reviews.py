@@ -17,7 +17,9 @@ from riskgraph.functions.lists import as_list
 from riskgraph.functions.text import slug
 from riskgraph.operators.ordering import with_position
 from riskgraph.plans.workspace import Workspace
+from riskgraph.session import apply_defaults
 from riskgraph.sources.config import config_rows
+from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -66,7 +68,9 @@ def _apply(revisions: Column, entry: Column) -> Column:
 
 
 def _replayed() -> Column:
-    return F.aggregate("entries", F.expr("IF(before IS NULL, array(), array(before))"), _apply)
+    return F.aggregate(
+        "entries", F.when(F.col("before").isNull(), F.array()).otherwise(F.array("before")), _apply
+    )
 
 
 def _chunks(review_log: DataFrame, chunk_entries: int) -> DataFrame:
@@ -78,18 +82,23 @@ def _chunks(review_log: DataFrame, chunk_entries: int) -> DataFrame:
         as_list("extraction"),
         "logged_at",
     ).cast(REVISION_TYPE)
-    entries = review_log.where("log_kind IN ('extracted', 'accepted')").select(
+    entries = review_log.where(F.col("log_kind").isin("extracted", "accepted")).select(
         "dataset",
         review_key("key_text").alias("review_key"),
         "logged_at",
         "log_id",
         F.when(F.col("log_kind") == "extracted", revision).alias("revision"),
     )
-    entries = materialize(entries.distinct()).where("review_key IS NOT NULL")
+    entries = materialize(entries.distinct()).where(F.col("review_key").isNotNull())
     numbered = with_position(entries, KEY, ["logged_at", "log_id"], "place")
-    return numbered.groupBy(*KEY, F.expr(f"(place - 1) DIV {chunk_entries} AS chunk")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "revision"))).alias("entries"),
-        F.max("revision.created_at").alias("last_seen"),
+    return (
+        numbered.groupBy(
+            *KEY, F.call_function("div", F.col("place") - 1, F.lit(chunk_entries)).alias("chunk")
+        )
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", "revision"))).alias("entries"),
+            F.max("revision.created_at").alias("last_seen"),
+        )
     )
 
 
@@ -100,7 +109,7 @@ def _expected_state() -> Column:
     """
     earlier = Window.partitionBy(*KEY).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     after = F.try_element_at("revisions", F.lit(-1))
-    has_opened = F.expr("size(revisions) > IF(before IS NULL, 0, 1)")
+    has_opened = F.size("revisions") > F.when(F.col("before").isNull(), 0).otherwise(1)
 
     def last_to(change: Column) -> Column:
         return F.last(F.when(change, after), ignorenulls=True).over(earlier)
@@ -115,7 +124,7 @@ def _expected_state() -> Column:
 def _settle(chunks: DataFrame) -> DataFrame:
     """Replay the chunks of long logs until each starts from the state the one before leaves."""
     expected = _expected_state().alias("expected")
-    is_stale = F.expr("revisions IS NULL OR NOT (before <=> expected)")
+    is_stale = F.col("revisions").isNull() | ~F.col("before").eqNullSafe(F.col("expected"))
     revisions = F.when(F.col("is_stale"), _replayed()).otherwise(F.col("revisions"))
     while True:
         chunks, found = materialize_measured(
@@ -131,14 +140,15 @@ def _settle(chunks: DataFrame) -> DataFrame:
 
 def review_history(review_log: DataFrame, chunk_entries: int = CHUNK_ENTRIES) -> DataFrame:
     """Every revision of every review. Just the last one `is_live` and has a last_seen."""
+    chunk = F.col("chunk")
     chunks, found = materialize_measured(
         _chunks(review_log, chunk_entries)
         .withColumn("before", F.lit(None).cast(REVISION_TYPE))
-        .withColumn("revisions", F.when(F.col("chunk") == 0, _replayed())),
-        later_chunks=F.expr("count_if(chunk > 0)"),
+        .withColumn("revisions", F.when(chunk == 0, _replayed())),
+        later_chunks=F.count_if(chunk > 0),
     )
     if found["later_chunks"]:
-        long_logs = chunks.where("chunk = 1").select(*KEY)
+        long_logs = chunks.where(chunk == 1).select(*KEY)
         settled = _settle(chunks.join(long_logs, KEY, "left_semi"))
         chunks = chunks.join(long_logs, KEY, "left_anti").unionByName(settled)
 
@@ -154,14 +164,18 @@ def review_history(review_log: DataFrame, chunk_entries: int = CHUNK_ENTRIES) ->
     )
     return (
         chunks.join(summaries, [*KEY, "chunk"])
-        .selectExpr("*", "size(revisions) AS size", "posexplode(revisions) AS (index, state)")
-        .withColumn("is_live", F.expr("index = size - 1"))
-        .where("is_last_chunk OR NOT is_live")
-        .selectExpr(
+        .select(
+            "*",
+            F.size("revisions").alias("size"),
+            F.posexplode("revisions").alias("index", "state"),
+        )
+        .withColumn("is_live", F.col("index") == F.col("size") - 1)
+        .where(F.col("is_last_chunk") | ~F.col("is_live"))
+        .select(
             *KEY,
-            "CAST(closed_before + index + 1 AS INT) AS revision",
+            (F.col("closed_before") + F.col("index") + 1).cast("int").alias("revision"),
             "state.*",
-            "IF(is_live, seen_so_far, NULL) AS last_seen",
+            F.when(F.col("is_live"), F.col("seen_so_far")).alias("last_seen"),
             "is_live",
         )
         .drop("source_slug")
@@ -171,10 +185,12 @@ def review_history(review_log: DataFrame, chunk_entries: int = CHUNK_ENTRIES) ->
 def pending_by_dataset(reviews: DataFrame) -> DataFrame:
     """How many of the reviews that each dataset's newest run has touched are still `pending`."""
     runs = reviews.groupBy("dataset", F.col("last_seen").alias("run_at")).agg(
-        F.count("*").alias("reviews"), F.expr("count_if(NOT is_accepted) AS pending")
+        F.count("*").alias("reviews"), F.count_if(~F.col("is_accepted")).alias("pending")
+    )
+    newest = runs.groupBy("dataset").agg(
+        F.max(F.struct("run_at", "reviews", "pending")).alias("run")
     )
-    newest = runs.groupBy("dataset").agg(F.expr("max(struct(run_at, reviews, pending)) AS run"))
-    return newest.selectExpr("dataset", "run.*", "run.pending > 0 AS blocks_release")
+    return newest.select("dataset", "run.*", (F.col("run.pending") > 0).alias("blocks_release"))
 
 
 def reconcile_reviews(
@@ -185,15 +201,18 @@ def reconcile_reviews(
     An acceptance lasts until the crawler is upgraded or both the source and the extraction change.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    history = ws.table("reviews").write(review_history(ws.read("review_log")))
-    return history.where("is_live").drop("created_at", "is_live")
+    review_log = spark.read.schema(SCHEMAS["review_log"]).parquet(f"{data_dir}/review_log.parquet")
+    history = ws.table("reviews").write(review_history(review_log))
+    return history.where(F.col("is_live")).drop("created_at", "is_live")
 
 
 def pending_reviews(spark: SparkSession, data_dir: str, *, stop: bool = False) -> DataFrame:
     """Tell which datasets have unaccepted extractions; warn about them, or `stop` with an error."""
-    history = review_history(Workspace(spark, data_dir).read("review_log"))
-    summary = materialize(pending_by_dataset(history.where("is_live")))
-    waiting = sorted(row["dataset"] for row in config_rows(summary.where("blocks_release")))
+    apply_defaults(spark)
+    review_log = spark.read.schema(SCHEMAS["review_log"]).parquet(f"{data_dir}/review_log.parquet")
+    history = review_history(review_log)
+    summary = materialize(pending_by_dataset(history.where(F.col("is_live"))))
+    waiting = sorted(row["dataset"] for row in config_rows(summary.where(F.col("blocks_release"))))
     if waiting and stop:
         raise ReviewsPending(f"Extractions are waiting for review in {', '.join(waiting)}.")
     if waiting:

@@ -32,15 +32,16 @@ def traverse(
     """
     links = entities.where(is_a(link_schema)).withColumnRenamed("entity_id", "link_id")
     ends = links.select("link_id", F.explode(prop_values(to_prop)).alias("end_id")).join(
-        entities.selectExpr("entity_id AS end_id", "caption AS end_name"), "end_id"
+        entities.select(F.col("entity_id").alias("end_id"), F.col("caption").alias("end_name")),
+        "end_id",
     )
     paths = links.select(
         "link_id",
         F.explode(prop_values(from_prop)).alias("start_id"),
         *(prop_values(prop).alias(name) for name, prop in shown.items()),
     ).join(ends, "link_id", "left")
-    starts = entities.where(is_a(start_schema)).selectExpr(
-        "entity_id AS start_id", "caption AS start_name"
+    starts = entities.where(is_a(start_schema)).select(
+        F.col("entity_id").alias("start_id"), F.col("caption").alias("start_name")
     )
     return starts.join(paths, "start_id", "left").select(
         *starts.columns,
@@ -60,10 +61,10 @@ def conflicting_dates(statements: DataFrame, prop: str) -> DataFrame:
     def is_day(side: str) -> Column:
         return (F.length(f"{side}.value") == 10) & is_iso_date(f"{side}.value")
 
-    stated = statements.where(F.col("prop") == prop).selectExpr(
-        "entity_id AS canonical_id", "dataset", "prop_value AS value"
+    stated = statements.where(F.col("prop") == prop).select(
+        F.col("entity_id").alias("canonical_id"), "dataset", F.col("prop_value").alias("value")
     )
-    differ = F.expr("a.dataset < b.dataset AND a.value != b.value")
+    differ = (F.col("a.dataset") < F.col("b.dataset")) & (F.col("a.value") != F.col("b.value"))
     same_year = part("a", 1, 4) == part("b", 1, 4)
     is_crossed = (part("a", 6, 2) == part("b", 9, 2)) & (part("a", 9, 2) == part("b", 6, 2))
     return matching_pairs(stated.distinct(), ["canonical_id"], differ).select(

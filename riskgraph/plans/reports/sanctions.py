@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from riskgraph import defaults
 from riskgraph.clock import DEFAULT_AS_OF
-from riskgraph.functions.core import timestamp
 from riskgraph.functions.lists import as_list, collect_sorted, holds_any, texts
 from riskgraph.functions.props import is_target, prop_values, typed_values
 from riskgraph.ontology import lineage
@@ -22,8 +21,9 @@ from riskgraph.storage.scratch import materialize
 def rank_by_sanctions(merged: Merged, countries: Sequence[str]) -> DataFrame:
     """The sanctioned persons of some countries. Those with equally many share a `place`."""
     is_country = (F.col("prop_type") == "country") & F.col("prop_value").isin(*countries)
-    needed = F.expr("prop IN ('name', 'entity') OR prop_type = 'name'") | is_country
-    may_count = F.col("schema_name").isin("Sanction", *sorted(lineage("Person")))
+    needed = (F.col("prop").isin("name", "entity") | (F.col("prop_type") == "name")) | is_country
+    schema_name = F.col("schema_name")
+    may_count = schema_name.isin("Sanction", *sorted(lineage("Person")))
     entities = materialize(
         merged.statements.where(may_count & needed)
         .groupBy("entity_id")
@@ -33,15 +33,15 @@ def rank_by_sanctions(merged: Merged, countries: Sequence[str]) -> DataFrame:
             collect_sorted("prop_value", is_country).alias("countries"),
             F.collect_set(value_of("entity")).alias("subjects"),
         )
-        .join(merged.entities.where("schema_name IN ('Person', 'Sanction')"), "entity_id")
+        .join(merged.entities.where(schema_name.isin("Person", "Sanction")), "entity_id")
     )
     counts = (
-        entities.where("schema_name = 'Sanction'")
+        entities.where(schema_name == "Sanction")
         .select(F.explode("subjects").alias("entity_id"))
         .groupBy("entity_id")
         .agg(F.count("*").alias("sanctions"))
     )
-    persons = entities.where("schema_name = 'Person' AND size(countries) > 0")
+    persons = entities.where((schema_name == "Person") & (F.size("countries") > 0))
     persons = persons.join(counts, "entity_id")
     # Places come from the histogram of the counts, of which n sanctions allow at most sqrt(2n).
     up_to_here = F.sum("count").over(Window.orderBy(F.desc("sanctions")))
@@ -189,7 +189,9 @@ def new_listings(
     """List the targets first seen after a moment, once for each sanctions list that has them."""
     ws = Workspace(spark, data_dir)
     lists = F.array_intersect("datasets", texts(_lists(ws, collection, excluded)))
-    added = ws.release().where((F.col("first_seen") > timestamp(since)) & is_target())
+    added = ws.release().where(
+        (F.col("first_seen") > F.lit(since).cast("timestamp_ntz")) & is_target()
+    )
     return added.select(
         "entity_id",
         F.explode(lists).alias("dataset"),
@@ -206,7 +208,7 @@ def issuer_securities(
     """List securities by ISIN with their issuer and the datasets that it is in."""
     entities = Workspace(spark, data_dir).release()
     issued = (
-        entities.where("schema_name = 'Security'")
+        entities.where(F.col("schema_name") == "Security")
         .withColumn("isin", F.explode(prop_values("isin")))
         .select("isin", F.explode(prop_values("issuer")).alias("issuer_id"))
         .distinct()

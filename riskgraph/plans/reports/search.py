@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgraph.functions.core import union_all
 from riskgraph.functions.lists import collect_sorted, texts
 from riskgraph.functions.text import non_empty
 from riskgraph.operators.entities import Merged, assemble, value_of
@@ -111,19 +111,31 @@ def filtered_search(
         fell_back = not totals[f"strict_{number}"]
         test = f"loose_{number}" if fell_back else f"strict_{number}"
         pages.append(
-            _page(hits.where(test), totals[test], page, page_size).selectExpr(
-                f"{number} AS request_no", "place", *shown, "total", f"{fell_back} AS fell_back"
+            _page(hits.where(F.col(test)), totals[test], page, page_size).select(
+                F.lit(number).alias("request_no"),
+                "place",
+                *shown,
+                "total",
+                F.lit(fell_back).alias("fell_back"),
             )
         )
-    return union_all(*pages)
+    return reduce(DataFrame.unionByName, pages)
 
 
 def facet_counts(rows: DataFrame) -> DataFrame:
     """The number of rows by dataset, schema, publishing country and topic."""
-    items = """map('dataset', array(dataset), 'schema', array(schema_name),
-                   'source_country', array(left(dataset, 2)), 'topic', topics)"""
+    items = F.create_map(
+        F.lit("dataset"),
+        F.array("dataset"),
+        F.lit("schema"),
+        F.array("schema_name"),
+        F.lit("source_country"),
+        F.array(F.left("dataset", F.lit(2))),
+        F.lit("topic"),
+        "topics",
+    )
     return (
-        rows.selectExpr(f"explode({items}) AS (facet, items)")
+        rows.select(F.explode(items).alias("facet", "items"))
         .select("facet", F.explode("items").alias("item"))
         .groupBy("facet", "item")
         .agg(F.count("*").alias("entities"))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph.clock import DEFAULT_AS_OF
-from riskgraph.functions.core import union_all
 from riskgraph.functions.lists import collect_sorted
 from riskgraph.functions.schemata import compatible, is_a
 from riskgraph.functions.text import best_similarity, name_key, words
@@ -25,6 +24,7 @@ from riskgraph.operators.scoring import Scorer, by_rules, profiles, with_profile
 from riskgraph.operators.tiling import TILE_ROWS, matching_pairs
 from riskgraph.operators.token_join import best_pairs, count_pairs
 from riskgraph.plans.workspace import Workspace, fingerprint_of
+from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import materialize, together
 
 SUGGESTIONS = 10_000
@@ -59,7 +59,7 @@ def measure_recall(
     blocks = kinds.groupBy("token").agg(
         F.sum("count").alias("holders"), F.collect_list(F.struct("kind", "count")).alias("kinds")
     )
-    clustered = materialize(join_by_key(clustered, blocks.where("holders > 1"), ["token"]))
+    clustered = materialize(join_by_key(clustered, blocks.where(F.col("holders") > 1), ["token"]))
     has_partner = F.exists(
         "kinds",
         lambda other: compatible("kind", other["kind"])
@@ -73,37 +73,40 @@ def measure_recall(
         lambda: count_pairs(index, compatible).first()["pairs"],
         lambda: count_pairs(clustered, compatible).first()["pairs"],
     )
-    ends = proposed.selectExpr(
-        "left_canonical = right_canonical AS is_true", "explode(array(left_id, right_id)) AS id"
+    ends = proposed.select(
+        (F.col("left_canonical") == F.col("right_canonical")).alias("is_true"),
+        F.explode(F.array("left_id", "right_id")).alias("id"),
     )
-    scopes = union_all(
-        ends.selectExpr(
-            "'top' AS scope",
-            "count(*) DIV 2 AS proposed_pairs",
-            "count_if(is_true) DIV 2 AS found_pairs",
-            "count(DISTINCT IF(is_true, id, NULL)) AS found_entities",
-        ),
-        clustered.where(has_partner).selectExpr(
-            "'all' AS scope",
-            f"{all_pairs}L AS proposed_pairs",
-            f"{all_found}L AS found_pairs",
-            "count(DISTINCT entity_id) AS found_entities",
-        ),
+    scopes = (
+        ends.select(
+            F.lit("top").alias("scope"),
+            F.call_function("div", F.count("*"), F.lit(2)).alias("proposed_pairs"),
+            F.call_function("div", F.count_if("is_true"), F.lit(2)).alias("found_pairs"),
+            F.count_distinct(F.when(F.col("is_true"), F.col("id"))).alias("found_entities"),
+        )
+        .unionByName(
+            clustered.where(has_partner).select(
+                F.lit("all").alias("scope"),
+                F.lit(all_pairs).cast("bigint").alias("proposed_pairs"),
+                F.lit(all_found).cast("bigint").alias("found_pairs"),
+                F.count_distinct("entity_id").alias("found_entities"),
+            )
+        )
     )
     sizes = things.join(clusters, "entity_id", "left").groupBy("canonical_id").count()
-    entities, true_pairs = sizes.selectExpr(
-        "coalesce(sum(count), 0)",
-        "coalesce(sum(count * (count - 1) DIV 2) FILTER (WHERE canonical_id IS NOT NULL), 0)",
-    ).first()
-    return scopes.selectExpr(
+    pairs_within = F.call_function("div", F.col("count") * (F.col("count") - 1), F.lit(2))
+    in_clusters = F.when(F.col("canonical_id").isNotNull(), pairs_within)
+    totals = sizes.agg(F.sum("count").alias("entities"), F.sum(in_clusters).alias("true_pairs"))
+    entities, true_pairs = totals.fillna(0).first()
+    return scopes.select(
         "scope",
-        f"{entities}L AS entities",
-        f"{true_pairs}L AS true_pairs",
+        F.lit(entities).cast("bigint").alias("entities"),
+        F.lit(true_pairs).cast("bigint").alias("true_pairs"),
         "proposed_pairs",
         "found_pairs",
         "found_entities",
-        f"try_divide(found_entities, {entities}) AS entity_recall",
-        f"try_divide(found_pairs, {true_pairs}) AS pair_recall",
+        F.try_divide("found_entities", F.lit(entities)).alias("entity_recall"),
+        F.try_divide("found_pairs", F.lit(true_pairs)).alias("pair_recall"),
     )
 
 
@@ -153,22 +156,23 @@ def likely_matches(
 
     A crowded token's holders are cut into tiles, and only pairs that pass leave a task.
     """
-    index = index_of(statements).where("holders > 1").drop("field", "weight")
+    index = index_of(statements).where(F.col("holders") > 1).drop("field", "weight")
     own = materialize(keep_listed(index, subjects, "entity_id"))
     others = materialize(keep_listed(index, own, "token"))
     described = materialize(profiles(statements, others.select("entity_id")))
 
-    def tiled(postings: DataFrame, side: str, tile: str) -> DataFrame:
-        party = f"struct(entity_id, kind, profile) AS {side}"
-        return postings.join(described, "entity_id").selectExpr("token", party, f"{tile} AS tile")
+    def tiled(postings: DataFrame, side: str, tile: Column) -> DataFrame:
+        party = F.struct("entity_id", "kind", "profile").alias(side)
+        return postings.join(described, "entity_id").select("token", party, tile.alias("tile"))
 
-    tiles = f"ceil(holders / {TILE_ROWS})"
-    firsts = over_all_tasks(tiled(own, "a", f"explode(sequence(0, {tiles} - 1))"), "token", "tile")
-    seconds = tiled(others, "b", f"pmod(xxhash64(entity_id), {tiles})")
+    tiles = F.ceil(F.col("holders") / TILE_ROWS)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    firsts = over_all_tasks(tiled(own, "a", every_tile), "token", "tile")
+    seconds = tiled(others, "b", F.pmod(F.xxhash64("entity_id"), tiles))
     score = scorer(F.col("a.profile"), F.col("b.profile"))
     return (
         firsts.join(seconds.hint("merge"), ["token", "tile"])
-        .where(F.expr("a.entity_id != b.entity_id") & compatible("a.kind", "b.kind"))
+        .where((F.col("a.entity_id") != F.col("b.entity_id")) & compatible("a.kind", "b.kind"))
         # Behind a generator, the score is not computed a second time for the filter.
         .select(*ordered_pair("a.entity_id", "b.entity_id"), F.explode(F.array(score)))
         .toDF(*PAIR, "match_score")
@@ -178,25 +182,29 @@ def likely_matches(
 
 def contested_entities(suggestions: DataFrame, denials: DataFrame) -> DataFrame:
     """Each entity_id that is suggested for both sides of a pair that is known to differ."""
-    matches = suggestions.selectExpr(
-        "stack(2, left_id, right_id, right_id, left_id) AS (entity_id, match_id)", "match_score"
+    matches = suggestions.select(
+        F.stack(
+            F.lit(2), "left_id", "right_id", "right_id", "left_id"
+        ).alias("entity_id", "match_id"),
+        "match_score",
     )
     left, right = (matches.toDF("entity_id", f"{side}_id", f"{side}_score") for side in SIDES)
     # Starting from the denials never pairs up the many matches of a common name.
-    denials = keep_listed(denials.where("left_id != right_id"), right, "right_id")
+    denials = keep_listed(denials.where(F.col("left_id") != F.col("right_id")), right, "right_id")
     contested = denials.join(left, "left_id").join(right, ["entity_id", "right_id"])
     return contested.select("entity_id", *PAIR, "left_score", "right_score")
 
 
 def namesakes_by_country(statements: DataFrame) -> DataFrame:
     """Persons, and posts, that share a country and a telling word of their names."""
+    schema_name = F.col("schema_name")
     entities = materialize(
         assemble(statements, caption=F.min(value_of("name"))).where(
-            "schema_name IN ('Person', 'Position')"
+            schema_name.isin("Person", "Position")
         )
     )
     described = materialize(
-        statements.where("prop_type = 'name' OR prop = 'country'")
+        statements.where((F.col("prop_type") == "name") | (F.col("prop") == "country"))
         .drop("schema_name")
         .join(entities, "entity_id")
         .groupBy(*entities.columns)
@@ -211,34 +219,38 @@ def namesakes_by_country(statements: DataFrame) -> DataFrame:
     )
     holders = postings.groupBy("schema_name", "word").agg(F.count("*").alias("holders"))
     vocabulary = mark_most_frequent(holders, "schema_name", "word", F.lit(COMMON_WORDS_PER_MILLE))
-    telling = vocabulary.where("NOT is_stop AND holders > 1")
+    telling = vocabulary.where(~F.col("is_stop") & (F.col("holders") > 1))
 
     telling_words = (
         postings.join(telling, ["schema_name", "word"], "left_semi")
         .groupBy("entity_id")
         .agg(F.collect_list("word").alias("words"))
     )
-    labels = "IF(schema_name = 'Person', keys, array(lower(coalesce(caption, schema_name))))"
+    labels = F.when(schema_name == "Person", F.col("keys")).otherwise(
+        F.array(F.lower(F.coalesce("caption", "schema_name")))
+    )
     blocks = (
         described.join(telling_words, "entity_id")
-        .selectExpr("schema_name", "entity_id", "words", "countries", f"{labels} AS labels")
+        .select("schema_name", "entity_id", "words", "countries", labels.alias("labels"))
         .withColumn("word", F.explode("words"))
         .withColumn("country", F.explode("countries"))
     )
-    in_first_shared_block = """a.entity_id > b.entity_id
-        AND word = array_min(array_intersect(a.words, b.words))
-        AND country = array_min(array_intersect(a.countries, b.countries))"""
-    pairs = matching_pairs(
-        blocks, ["schema_name", "word", "country"], F.expr(in_first_shared_block)
-    ).select(
-        F.col("a.entity_id").alias("left_id"),
-        F.col("b.entity_id").alias("right_id"),
-        "schema_name",
-        F.when(F.expr("schema_name = 'Position'"), best_similarity("a.labels", "b.labels"))
-        .otherwise(best_similarity("a.labels", "b.labels", MIN_PERSON_SCORE))
-        .alias("score"),
+    in_first_shared_block = (
+        (F.col("a.entity_id") > F.col("b.entity_id"))
+        & (F.col("word") == F.array_min(F.array_intersect("a.words", "b.words")))
+        & (F.col("country") == F.array_min(F.array_intersect("a.countries", "b.countries")))
+    )
+    pairs = (
+        matching_pairs(blocks, ["schema_name", "word", "country"], in_first_shared_block).select(
+            F.col("a.entity_id").alias("left_id"),
+            F.col("b.entity_id").alias("right_id"),
+            "schema_name",
+            F.when(schema_name == "Position", best_similarity("a.labels", "b.labels"))
+            .otherwise(best_similarity("a.labels", "b.labels", MIN_PERSON_SCORE))
+            .alias("score"),
+        )
     )
-    return pairs.where(f"schema_name = 'Position' OR score > {MIN_PERSON_SCORE}D")
+    return pairs.where((schema_name == "Position") | (F.col("score") > MIN_PERSON_SCORE))
 
 
 def _current_index(ws: Workspace, statements: DataFrame) -> DataFrame:
@@ -262,10 +274,11 @@ def blocking_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     ws = Workspace(spark, data_dir, output_dir)
     statements = ws.statements()
-    index, fingerprint = ws.together(
-        lambda: build_index(entity_tokens(statements)), lambda: fingerprint_of(statements)
+    index, fingerprint = together(
+        spark, lambda: build_index(entity_tokens(statements)), lambda: fingerprint_of(statements)
     )
-    postings, _ = ws.together(
+    postings, _ = together(
+        spark,
         lambda: ws.table(POSTINGS).write(index.postings, fingerprint),
         lambda: ws.table("index/stop_tokens").write(index.stop_tokens),
     )
@@ -294,7 +307,7 @@ def blocking_recall(
     """
     ws = Workspace(spark, data_dir, output_dir)
     statements = ws.statements()
-    index, clusters = ws.together(lambda: _current_index(ws, statements), lambda: ws.clusters)
+    index, clusters = together(spark, lambda: _current_index(ws, statements), lambda: ws.clusters)
     return measure_recall(index, assemble(statements).where(is_a("Thing")), clusters, limit)
 
 
@@ -318,7 +331,8 @@ def xref_suggest_duplicates(
     `merge_above` are stored as merged instead.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    statements, judgements = ws.canonical(external=True), ws.read("judgements")
+    judgements = spark.read.schema(SCHEMAS["judgements"]).parquet(f"{data_dir}/judgements.parquet")
+    statements = ws.canonical(external=True)
     pairs = materialize(
         suggest_duplicates(
             statements,
@@ -356,7 +370,9 @@ def conflicting_matches(
     """
     ws = Workspace(spark, data_dir, output_dir)
     statements, judgements = ws.canonical(external=True), ws.revised_judgements()
-    denials = judged_clusters(judgements, ws.clusters, "negative").where("left_id != right_id")
+    denials = judged_clusters(judgements, ws.clusters, "negative").where(
+        F.col("left_id") != F.col("right_id")
+    )
     denials = materialize(denials)
     denied = denials.select(F.explode(F.array(*PAIR)).alias("entity_id"))
     barred = judged_clusters(judgements, ws.clusters, "negative", "unsure")
@@ -365,7 +381,7 @@ def conflicting_matches(
     stored = with_canonical_ends(suggested, ws.clusters).select(
         *ordered_pair("left_canonical", "right_canonical"), F.col("score").alias("match_score")
     )
-    matches = union_all(scored, stored.where("left_id != right_id")).groupBy(*PAIR)
+    matches = scored.unionByName(stored.where(F.col("left_id") != F.col("right_id"))).groupBy(*PAIR)
     matches = materialize(matches.agg(F.max("match_score").alias("match_score")))
     return contested_entities(matches, denials)
 
@@ -380,6 +396,6 @@ def match_within_country(
     """
     ws = Workspace(spark, data_dir, output_dir)
     pairs = materialize(namesakes_by_country(ws.statements(external=True)))
-    decisions = pairs.selectExpr(*PAIR, "'no_judgement' AS verdict", "score")
+    decisions = pairs.select(*PAIR, F.lit("no_judgement").alias("verdict"), "score")
     ws.record_decisions(decisions, "namesakes", as_of)
     return pairs

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph import defaults
-from riskgraph.functions.core import constant, one_row
+from riskgraph.functions.core import constant
 from riskgraph.functions.facts import facts_as_props, stated_fact
 from riskgraph.functions.lists import as_list, collect_sorted
 from riskgraph.functions.schemata import common_schema
@@ -24,6 +24,7 @@ from riskgraph.operators.merge_history import sides_before
 from riskgraph.operators.ordering import with_position
 from riskgraph.operators.scoring import Scorer, evidence, with_profiles
 from riskgraph.plans.workspace import Workspace
+from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import materialize, materialize_measured, together
 from riskgraph.storage.tables import Table
 
@@ -61,15 +62,15 @@ def load_scorer(spark: SparkSession, output_dir: str) -> Scorer:
 def judged_pairs(judgements: DataFrame, statements: DataFrame) -> DataFrame:
     """Each decision with the entities `left` and `right` as they were merged just before it."""
     decisions = live(judgements, *DECIDED)
-    members = materialize(assemble(statements).where("schema_name != 'Address'"))
+    members = materialize(assemble(statements).where(F.col("schema_name") != "Address"))
     sides = materialize(sides_before(decisions, members))
-    whole = sides.groupBy("judgement_id").agg(F.expr("min(side) != max(side) AS has_both"))
+    whole = sides.groupBy("judgement_id").agg((F.min("side") != F.max("side")).alias("has_both"))
     described = assemble(
         keep_listed(statements, sides, "entity_id"),
         names=collect_sorted(value_typed("name")),
         facts=collect_sorted(stated_fact()),
     )
-    sides = sides.join(whole.where("has_both"), "judgement_id", "left_semi")
+    sides = sides.join(whole.where(F.col("has_both")), "judgement_id", "left_semi")
     entities = (
         join_by_key(sides, described, ["entity_id"])
         .repartition("judgement_id")
@@ -91,32 +92,36 @@ def judged_pairs(judgements: DataFrame, statements: DataFrame) -> DataFrame:
         .groupBy("judgement_id")
         .agg(F.min_by("entity", "side").alias("left"), F.max_by("entity", "side").alias("right"))
     )
-    labels = decisions.selectExpr("judgement_id", "verdict = 'positive' AS is_match")
+    labels = decisions.select("judgement_id", (F.col("verdict") == "positive").alias("is_match"))
     return labels.join(pairs, "judgement_id")
 
 
 def fit(examples: DataFrame, features: list[str]) -> MatchModel:
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     regression = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE)
-    fitted = regression.fit(vectors.selectExpr("features", "CAST(is_match AS DOUBLE) AS label"))
+    fitted = regression.fit(
+        vectors.select("features", F.col("is_match").cast("double").alias("label"))
+    )
     return MatchModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
 def cross_validate(judgements: DataFrame, statements: DataFrame) -> tuple[DataFrame, MatchModel]:
     """Each decision's probability by a model that never saw its pair, and a model of them all."""
     features = evidence(F.col("left"), F.col("right"))
-    decisions = live(judgements, *DECIDED).where("left_id != right_id")
+    decisions = live(judgements, *DECIDED).where(F.col("left_id") != F.col("right_id"))
     decisions = decisions.select(
-        *ordered_pair(), "judgement_id", F.expr("verdict = 'positive' AS is_match")
+        *ordered_pair(), "judgement_id", (F.col("verdict") == "positive").alias("is_match")
     )
     pairs = with_profiles(decisions.select(*PAIR).distinct(), without_clashes(statements))
     pairs = materialize(pairs.withColumns(features).drop("left", "right"))
     # The pairs are shuffled by their hash and dealt out in turn, which makes the folds even.
     pairs = with_position(pairs, [], [F.xxhash64(*PAIR), *PAIR], "place")
     examples, counts = materialize_measured(
-        join_by_key(decisions, pairs, PAIR).withColumn("fold", F.expr(f"int(place % {FOLDS})")),
+        join_by_key(decisions, pairs, PAIR).withColumn(
+            "fold", (F.col("place") % FOLDS).cast("int")
+        ),
         **{
-            f"{label}_{fold}": F.expr(f"count_if(fold = {fold} AND is_match = {label})")
+            f"{label}_{fold}": F.count_if((F.col("fold") == fold) & (F.col("is_match") == label))
             for fold in range(FOLDS)
             for label in (True, False)
         },
@@ -141,16 +146,17 @@ def cross_validate(judgements: DataFrame, statements: DataFrame) -> tuple[DataFr
 
 def accuracy(held_out: DataFrame) -> DataFrame:
     """One row of precision and recall at a probability of 0.5, and the area under the ROC curve."""
-    scored = held_out.selectExpr(
-        "probability AS rawPrediction", "CAST(is_match AS DOUBLE) AS label"
+    probability = F.col("probability")
+    scored = held_out.select(
+        probability.alias("rawPrediction"), F.col("is_match").cast("double").alias("label")
     )
     area = BinaryClassificationEvaluator().evaluate(scored)
-    found = "count_if(is_match AND probability > 0.5)"
+    found = F.count_if(F.col("is_match") & (probability > 0.5))
     return held_out.agg(
         F.count("*").alias("examples"),
-        F.expr(f"try_divide({found}, count_if(probability > 0.5)) AS precision"),
-        F.expr(f"try_divide({found}, count_if(is_match)) AS recall"),
-        F.when(F.expr("min(is_match) != max(is_match)"), area).alias("roc_area"),
+        F.try_divide(found, F.count_if(probability > 0.5)).alias("precision"),
+        F.try_divide(found, F.count_if("is_match")).alias("recall"),
+        F.when(F.min("is_match") != F.max("is_match"), area).alias("roc_area"),
     )
 
 
@@ -164,14 +170,15 @@ def replay_judged_pairs(
     """Export labelled pairs as the analyst saw them, so that later merges leak into no example."""
     ws = Workspace(spark, data_dir, output_dir)
     statements = ws.statements(external=True).where(~F.col("dataset").isin(list(noisy_datasets)))
-    pairs = ws.export("judged_pairs", "json").write(judged_pairs(ws.read("judgements"), statements))
-    return pairs.selectExpr(
+    judgements = spark.read.schema(SCHEMAS["judgements"]).parquet(f"{data_dir}/judgements.parquet")
+    pairs = ws.export("judged_pairs", "json").write(judged_pairs(judgements, statements))
+    return pairs.select(
         "judgement_id",
         "is_match",
-        "left.members AS left_members",
-        "right.members AS right_members",
-        "left.names AS left_names",
-        "right.names AS right_names",
+        F.col("left.members").alias("left_members"),
+        F.col("right.members").alias("right_members"),
+        F.col("left.names").alias("left_names"),
+        F.col("right.names").alias("right_names"),
     )
 
 
@@ -184,10 +191,14 @@ def train_match_scorer(
     folds. `load_scorer` turns the saved model into a scorer for the matching jobs.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    held_out, model = cross_validate(ws.read("judgements"), ws.statements())
+    judgements = spark.read.schema(SCHEMAS["judgements"]).parquet(f"{data_dir}/judgements.parquet")
+    held_out, model = cross_validate(judgements, ws.statements())
     weights = constant(model.weights, "map<string, double>")
-    saved = one_row(spark, intercept=F.lit(model.intercept), weights=weights)
-    ws.together(
+    saved = spark.range(1).select(
+        F.lit(model.intercept).alias("intercept"), weights.alias("weights")
+    )
+    together(
+        spark,
         lambda: ws.table(MODEL_TABLE, "json").write(saved),
         lambda: ws.table("match_accuracy", "json").write(accuracy(held_out)),
     )

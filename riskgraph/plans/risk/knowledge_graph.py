@@ -12,6 +12,8 @@ from riskgraph.ontology import MAX_AGE_YEARS
 from riskgraph.operators.reachability import spread
 from riskgraph.plans.risk.places import item_countries
 from riskgraph.plans.workspace import Workspace
+from riskgraph.session import apply_defaults
+from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import together
 
 HUMAN, FICTIONAL = "class:human", "class:fictional"
@@ -37,13 +39,14 @@ def inherited_labels(claims: DataFrame, labels_of_type: Column) -> DataFrame:
     `labels_of_type` gives an array for the type in the column `node`. Only these few labels flow
     down the class hierarchy; the far larger set of all ancestors of each class is never built.
     """
-    types = claims.where("prop IN ('instance_of', 'subclass_of') AND claim_value IS NOT NULL")
-    seeds = types.selectExpr("claim_value AS node").distinct()
+    prop, claim_value = F.col("prop"), F.col("claim_value")
+    types = claims.where(prop.isin("instance_of", "subclass_of") & claim_value.isNotNull())
+    seeds = types.select(claim_value.alias("node")).distinct()
     seeds = seeds.select("node", F.explode(labels_of_type).alias("label"), F.lit(0).alias("cost"))
-    subclasses = types.where("prop = 'subclass_of'").selectExpr(
-        "claim_value AS source", "item_id AS target", "0 AS step"
+    subclasses = types.where(prop == "subclass_of").select(
+        claim_value.alias("source"), F.col("item_id").alias("target"), F.lit(0).alias("step")
     )
-    instances = types.where("prop = 'instance_of'").selectExpr("item_id", "claim_value AS node")
+    instances = types.where(prop == "instance_of").select("item_id", claim_value.alias("node"))
     labelled = instances.join(spread(seeds, subclasses), "node")
     return labelled.groupBy("item_id").agg(collect_sorted("label").alias("labels"))
 
@@ -78,7 +81,7 @@ def public_offices(claims: DataFrame, lookups: Lookups) -> DataFrame:
     )
     offices = (
         typed.where(holds_any("labels", [POSITION]) & ~holds_any("labels", [IGNORED]))
-        .join(facts.where("NOT is_former AND is_historic IS NOT TRUE"), "item_id")
+        .join(facts.where(~F.col("is_former") & ~F.col("is_historic").eqNullSafe(True)), "item_id")
         .join(
             countries.groupBy("item_id").agg(collect_sorted("country").alias("countries")),
             "item_id",
@@ -86,8 +89,11 @@ def public_offices(claims: DataFrame, lookups: Lookups) -> DataFrame:
         .withColumn("topics", F.array_except("labels", texts([POSITION, "role.pep"])))
     )
     for stronger, weaker in OVERRULED_TOPICS:
-        kept = f"IF(array_contains(topics, '{stronger}'), array_remove(topics, '{weaker}'), topics)"
-        offices = offices.withColumn("topics", F.expr(kept))
+        kept = (
+            F.when(F.array_contains("topics", stronger), F.array_remove("topics", weaker))
+            .otherwise(F.col("topics"))
+        )
+        offices = offices.withColumn("topics", kept)
     is_pep = holds_any("labels", ["role.pep"]).alias("is_pep")
     return offices.select("item_id", "name", "countries", "topics", is_pep)
 
@@ -106,7 +112,7 @@ def real_persons(claims: DataFrame, as_of: str) -> DataFrame:
         (~(is_minor | is_dead | is_from_the_past)).alias("passes_strict"),
         F.count_if(born <= years_before(as_of, MAX_AGE_YEARS)).alias("ancient_births"),
     )
-    living = persons.where("ancient_births = 0").drop("ancient_births")
+    living = persons.where(F.col("ancient_births") == 0).drop("ancient_births")
     return living.join(humans, "item_id", "left_semi")
 
 
@@ -116,7 +122,10 @@ def classify_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     Posts without a country, of former states, or abolished long ago are left out.
     """
     ws = Workspace(spark, data_dir)
-    return public_offices(ws.read("graph_claims"), ws.lookups)
+    graph_claims = spark.read.schema(SCHEMAS["graph_claims"]).parquet(
+        f"{data_dir}/graph_claims.parquet"
+    )
+    return public_offices(graph_claims, ws.lookups)
 
 
 def eligible_persons(
@@ -126,4 +135,8 @@ def eligible_persons(
 
     `passes_strict` is false for minors, the dead, and undated citizens of former states.
     """
-    return real_persons(Workspace(spark, data_dir).read("graph_claims"), as_of)
+    apply_defaults(spark)
+    graph_claims = spark.read.schema(SCHEMAS["graph_claims"]).parquet(
+        f"{data_dir}/graph_claims.parquet"
+    )
+    return real_persons(graph_claims, as_of)

@@ -21,6 +21,7 @@ from riskgraph.functions.lookups import Lookups
 from riskgraph.operators.joins import drop_listed, join_by_key, keep_listed, over_all_tasks
 from riskgraph.operators.reachability import spread
 from riskgraph.plans.workspace import Workspace
+from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import materialize, together
 
 DIRECT_PROPS = ("country", "citizenship")
@@ -42,8 +43,9 @@ Steps = dict[str, list[tuple[str, bool]]]
 def item_countries(claims: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per `item_id` and `country`, also for territories that make no claim themselves."""
     spark = claims.sparkSession
-    is_step = F.col("prop").isin(*DIRECT_PROPS, *FALLBACK_PROPS) & F.expr("ended_on IS NULL")
-    nodes = claims.select(F.explode(F.array("item_id", F.when(is_step, F.col("claim_value")))))
+    is_step = F.col("prop").isin(*DIRECT_PROPS, *FALLBACK_PROPS) & F.col("ended_on").isNull()
+    claim_value = F.col("claim_value")
+    nodes = claims.select(F.explode(F.array("item_id", F.when(is_step, claim_value))))
     territories = materialize(
         nodes.toDF("node")
         .dropna()
@@ -54,26 +56,33 @@ def item_countries(claims: DataFrame, lookups: Lookups) -> DataFrame:
     prop_rank = F.array_position(texts(FALLBACK_PROPS), F.col("prop"))
     rank = F.array(prop_rank, F.when(prop_rank > 0, F.col("claim_id")).otherwise(0))
     steps = materialize(
-        claims.where(is_step & F.expr("claim_value != item_id"))
-        .groupBy(F.col("item_id").alias("node"), F.col("claim_value").alias("next"))
+        claims.where(is_step & (claim_value != F.col("item_id")))
+        .groupBy(F.col("item_id").alias("node"), claim_value.alias("next"))
         .agg(F.min(rank).alias("rank"))
         .join(territories, "node", "left_anti")
     )
 
-    backwards = steps.selectExpr("next AS source", "node AS target", "0 AS step")
+    node = F.col("node")
+    backwards = steps.select(
+        F.col("next").alias("source"), node.alias("target"), F.lit(0).alias("step")
+    )
     leading_home, tangles = together(
         spark,
-        lambda: spread(territories.selectExpr("node", "'' AS label", "0 AS cost"), backwards),
+        lambda: spread(
+            territories.select("node", F.lit("").alias("label"), F.lit(0).alias("cost")), backwards
+        ),
         lambda: _tangles(steps),
     )
-    steps = steps.join(leading_home.selectExpr("node AS next"), "next", "left_semi")
+    steps = steps.join(leading_home.select(node.alias("next")), "next", "left_semi")
     handovers = _handovers(steps, tangles)
     countries = spread(
         territories.withColumn("cost", F.lit(0)),
-        handovers.selectExpr("next AS source", "node AS target", "0 AS step"),
+        handovers.select(
+            F.col("next").alias("source"), node.alias("target"), F.lit(0).alias("step")
+        ),
     )
-    items = countries.where("NOT startswith(node, chr(0))")
-    return items.selectExpr("node AS item_id", "label AS country")
+    items = countries.where(~F.startswith("node", F.lit("\0")))
+    return items.select(node.alias("item_id"), F.col("label").alias("country"))
 
 
 def _tangles(steps: DataFrame) -> DataFrame:
@@ -82,37 +91,54 @@ def _tangles(steps: DataFrame) -> DataFrame:
     The nodes of a cycle reach the same nodes and are reached by the same nodes, so they agree on
     the smallest hash of either. Few others do, however many lead to or from the same place.
     """
-    passing = keep_listed(steps, steps.selectExpr("next AS node"), "node")
-    inner = keep_listed(passing, steps.selectExpr("node AS next"), "next")
-    both_ways = "stack(2, '>' || node, '>' || next, '<' || next, '<' || node) AS (source, target)"
-    edges = materialize(inner.selectExpr(both_ways, "0 AS step"))
-    own_hash = "xxhash64(substring(source, 2)) AS cost"
-    smallest = spread(edges.selectExpr("source AS node", "'' AS label", own_hash), edges)
-    tangle = F.expr("bit_xor(xxhash64(left(node, 1), cost)) AS tangle")
-    return materialize(smallest.groupBy(F.expr("substring(node, 2) AS node")).agg(tangle))
+    passing = keep_listed(steps, steps.select(F.col("next").alias("node")), "node")
+    inner = keep_listed(passing, steps.select(F.col("node").alias("next")), "next")
+    both_ways = F.stack(
+        F.lit(2),
+        F.concat(F.lit(">"), "node"),
+        F.concat(F.lit(">"), "next"),
+        F.concat(F.lit("<"), "next"),
+        F.concat(F.lit("<"), "node"),
+    ).alias("source", "target")
+    edges = materialize(inner.select(both_ways, F.lit(0).alias("step")))
+    own_hash = F.xxhash64(F.substr("source", F.lit(2))).alias("cost")
+    smallest = spread(
+        edges.select(F.col("source").alias("node"), F.lit("").alias("label"), own_hash), edges
+    )
+    tangle = F.bit_xor(F.xxhash64(F.left("node", F.lit(1)), "cost")).alias("tangle")
+    return materialize(smallest.groupBy(F.substr("node", F.lit(2)).alias("node")).agg(tangle))
 
 
 def _handovers(steps: DataFrame, tangles: DataFrame) -> DataFrame:
     """For each node, the `next` nodes whose countries are its own."""
     inside = steps.join(tangles, "node").join(tangles.toDF("next", "tangle"), ["next", "tangle"])
+    node = F.col("node")
     # A tangle can only hold a cycle if one of its steps goes up and one goes down in id order.
-    may_cycle = F.expr("bool_or(node < next) AND bool_or(node > next) AS may_cycle")
-    knotted = inside.groupBy("tangle").agg(may_cycle).where("may_cycle")
+    may_cycle = (F.bool_or(node < F.col("next")) & F.bool_or(node > F.col("next"))).alias(
+        "may_cycle"
+    )
+    knotted = inside.groupBy("tangle").agg(may_cycle).where(F.col("may_cycle"))
     inside = materialize(join_by_key(inside, knotted, ["tangle"], "left_semi"))
 
     # A node's steps out of its tangle move behind one stand-in, so the walk sees just one of them.
     members = inside.select("node", "tangle").distinct()
     outside = materialize(
         join_by_key(steps.join(inside, ["node", "next"], "left_anti"), members, ["node"], "left")
-        .withColumn("via", F.expr("IF(tangle IS NULL, node, chr(0) || node)"))
+        .withColumn(
+            "via", F.when(F.col("tangle").isNull(), node).otherwise(F.concat(F.lit("\0"), "node"))
+        )
     )
     best = outside.groupBy("node", "via", "tangle").agg(F.min("rank").alias("rank"))
     first_choices = join_by_key(outside, best, ["via", "rank"], "left_semi")
-    exits = best.where("tangle IS NOT NULL").withColumnRenamed("via", "next")
+    exits = best.where(F.col("tangle").isNotNull()).withColumnRenamed("via", "next")
     # A way out always leads somewhere, so the steps that rank after it are never tried.
-    beaten = exits.selectExpr("node AS beaten_node", "rank AS exit_rank")
-    inside = inside.join(beaten, F.expr("node = beaten_node AND rank > exit_rank"), "left_anti")
-    return first_choices.selectExpr("via AS node", "next").union(_within_tangles(inside, exits))
+    beaten = exits.select(node.alias("beaten_node"), F.col("rank").alias("exit_rank"))
+    inside = inside.join(
+        beaten, (node == F.col("beaten_node")) & (F.col("rank") > F.col("exit_rank")), "left_anti"
+    )
+    return first_choices.select(F.col("via").alias("node"), "next").union(
+        _within_tangles(inside, exits)
+    )
 
 
 def _within_tangles(inside: DataFrame, exits: DataFrame) -> DataFrame:
@@ -120,15 +146,19 @@ def _within_tangles(inside: DataFrame, exits: DataFrame) -> DataFrame:
     steps = materialize(inside.unionByName(exits))
     walked = materialize(
         steps.groupBy("tangle", "node")
-        .agg(F.expr("count(*) > 1 AND max(rank[0]) > 0 AS may_fall_back"))
+        .agg(((F.count("*") > 1) & (F.max(F.col("rank")[0]) > 0)).alias("may_fall_back"))
         .groupBy("tangle")
-        .agg(F.expr(f"IF(bool_or(may_fall_back), ceil(count(*) / {STARTS_PER_TASK}), 0) AS tasks"))
-        .where("tasks > 0")
+        .agg(
+            F.when(F.bool_or("may_fall_back"), F.ceil(F.count("*") / STARTS_PER_TASK))
+            .otherwise(0)
+            .alias("tasks")
+        )
+        .where(F.col("tasks") > 0)
     )
     shared = (
         join_by_key(steps, walked, ["tangle"])
-        .withColumn("task", F.expr("explode(sequence(0, tasks - 1))"))
-        .withColumn("is_start", F.expr("pmod(xxhash64(node), tasks) = task"))
+        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+        .withColumn("is_start", F.pmod(F.xxhash64("node"), "tasks") == F.col("task"))
     )
     walks = over_all_tasks(shared, "tangle", "task").groupBy("tangle", "task")
     ends = walks.applyInArrow(_walk_tangle, "node string, next string")
@@ -217,5 +247,5 @@ class _Walk:
 def resolve_item_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each item's countries by walking up its jurisdictions and parent places."""
     ws = Workspace(spark, data_dir)
-    claims = ws.read("graph_claims")
+    claims = spark.read.schema(SCHEMAS["graph_claims"]).parquet(f"{data_dir}/graph_claims.parquet")
     return keep_listed(item_countries(claims, ws.lookups), claims, "item_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from riskgraph.session import apply_defaults
 from riskgraph.sources import runs
 from riskgraph.sources.config import Catalog, config_rows, load_lookups
 from riskgraph.sources.files import latest_files
-from riskgraph.sources.tables import read_table
+from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.exports import Export
 from riskgraph.storage.scratch import shared_dir, together
 from riskgraph.storage.tables import KeyedTable, PartitionedTable, Table
@@ -66,21 +66,19 @@ class Workspace:
             output_dir or f"{shared_dir(spark)}/riskgraph-output-{uuid.uuid4().hex}"
         )
 
-    def together(self, *steps: Callable[[], Any]) -> list[Any]:
-        return together(self.spark, *steps)
-
-    def read(self, name: str, datasets: Sequence[str] | None = None) -> DataFrame:
-        """An input table, or the part of it that belongs to some datasets."""
-        table = read_table(self.spark, self.data_dir, name)
-        return table if datasets is None else table.where(F.col("dataset").isin(list(datasets)))
-
     @cached_property
     def catalog(self) -> Catalog:
-        return Catalog(config_rows(self.read("datasets").drop("assertions")))
+        datasets = self.spark.read.schema(SCHEMAS["datasets"]).parquet(
+            f"{self.data_dir}/datasets.parquet"
+        )
+        return Catalog(config_rows(datasets.drop("assertions")))
 
     @cached_property
     def lookups(self) -> Lookups:
-        return load_lookups(self.read("lookup_rules"))
+        lookup_rules = self.spark.read.schema(SCHEMAS["lookup_rules"]).parquet(
+            f"{self.data_dir}/lookup_rules.parquet"
+        )
+        return load_lookups(lookup_rules)
 
     @cached_property
     def clusters(self) -> DataFrame:
@@ -89,13 +87,19 @@ class Workspace:
         The stored map is reused if it was made from the judgements as they are now.
         """
         stored = self._if_current(self.table(CLUSTERS))
+        judgements = self.spark.read.schema(SCHEMAS["judgements"]).parquet(
+            f"{self.data_dir}/judgements.parquet"
+        )
         if stored is None:
-            return cluster_map(self.read("judgements"))
+            return cluster_map(judgements)
         return stored.select("entity_id", "canonical_id")
 
     @cached_property
     def judgements_fingerprint(self) -> str:
-        return fingerprint_of(self.read("judgements"))
+        judgements = self.spark.read.schema(SCHEMAS["judgements"]).parquet(
+            f"{self.data_dir}/judgements.parquet"
+        )
+        return fingerprint_of(judgements)
 
     def _if_current(self, table: Table) -> DataFrame | None:
         is_current = table.exists() and table.fingerprint() == self.judgements_fingerprint
@@ -107,7 +111,10 @@ class Workspace:
         It starts afresh from the input once that has changed.
         """
         stored = self._if_current(self.table("judgements"))
-        return self.read("judgements") if stored is None else stored
+        judgements = self.spark.read.schema(SCHEMAS["judgements"]).parquet(
+            f"{self.data_dir}/judgements.parquet"
+        )
+        return judgements if stored is None else stored
 
     def revise_judgements(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Write the next version of the stored copy of the judgements."""
@@ -120,14 +127,20 @@ class Workspace:
 
     def statements(self, scope: str | None = None, external: bool = False) -> DataFrame:
         """The current statements of all datasets, or of one dataset or collection."""
-        archive = self.read("statements", None if scope is None else self.catalog.leaves(scope))
+        archive = self.spark.read.schema(SCHEMAS["statements"]).parquet(
+            f"{self.data_dir}/statements.parquet"
+        )
+        if scope is not None:
+            archive = archive.where(F.col("dataset").isin(self.catalog.leaves(scope)))
         current = runs.current(archive)
-        return current if external else current.where("NOT is_external")
+        return current if external else current.where(~F.col("is_external"))
 
     def statements_and_clusters(
         self, scope: str | None = None, external: bool = False
     ) -> Sequence[DataFrame]:
-        return self.together(partial(self.statements, scope, external), lambda: self.clusters)
+        return together(
+            self.spark, partial(self.statements, scope, external), lambda: self.clusters
+        )
 
     def canonical(self, scope: str | None = None, external: bool = False) -> DataFrame:
         """The current statements with all ids made canonical."""
@@ -139,11 +152,16 @@ class Workspace:
 
     def release(self) -> DataFrame:
         """The entities of the latest release."""
-        releases = self.read("entity_releases")
+        releases = self.spark.read.schema(SCHEMAS["entity_releases"]).parquet(
+            f"{self.data_dir}/entity_releases.parquet"
+        )
         return runs.release_on(releases, runs.release_dates(releases, 1)[0])
 
     def files(self, dataset: str) -> DataFrame:
-        return latest_files(self.read("source_files"), dataset)
+        source_files = self.spark.read.schema(SCHEMAS["source_files"]).parquet(
+            f"{self.data_dir}/source_files.parquet"
+        )
+        return latest_files(source_files, dataset)
 
     def table(self, name: str, file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.output_dir}/{name}", file_format)
@@ -192,10 +210,11 @@ class Workspace:
             outputs[f"statements/{job}"] = as_run(ingested.statements, run_at)
         if ingested.issues is not None:
             outputs[f"issues/{job}"] = ingested.issues
-        self.together(
+        together(
+            self.spark,
             *(
                 partial(self.replace_run, name, rows, run_at, datasets)
                 for name, rows in outputs.items()
-            )
+            ),
         )
         return ingested.result

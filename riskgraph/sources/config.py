@@ -29,7 +29,7 @@ def config_rows(table: DataFrame) -> list[Row]:
 def load_lookups(rules: DataFrame) -> Lookups:
     """Read the lookup rules, leaving out those with a broken regular expression."""
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), "match_text")
-    is_regex = F.expr("match_kind = 'regex' AND match_text IS NOT NULL")
+    is_regex = (F.col("match_kind") == "regex") & F.col("match_text").isNotNull()
     usable = rules.where(~is_regex | compiled.isNotNull()).select(*Rule._fields)
     return Lookups(Rule(*row) for row in config_rows(usable))
 

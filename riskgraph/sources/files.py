@@ -67,7 +67,7 @@ def unpack_archives(files: DataFrame, suffix: str, encoding: str = "utf-8") -> D
                         }
                         yield pa.RecordBatch.from_pylist([file | text], batch.schema)
 
-    return files.where("zip_bytes IS NOT NULL").mapInArrow(unpack, files.schema)
+    return files.where(F.col("zip_bytes").isNotNull()).mapInArrow(unpack, files.schema)
 
 
 def latest_files(files: DataFrame, dataset: str) -> DataFrame:
@@ -106,7 +106,11 @@ def json_records(lines: DataFrame, schema: str) -> DataFrame:
     # Read as text, a nested field keeps its JSON, so each can be parsed, and can fail, by itself.
     untyped = ", ".join(f"`{field.name}`: string" for field in fields)
     frame = f"records array<struct<{untyped}>>, is_whole boolean, _corrupt string"
-    is_object = "parsed.is_whole AND parsed._corrupt IS NULL AND size(parsed.records) = 1"
+    is_object = (
+        F.col("parsed.is_whole")
+        & F.col("parsed._corrupt").isNull()
+        & (F.size("parsed.records") == 1)
+    )
 
     def typed(field: StructField) -> Column:
         raw = F.col("raw")[field.name]
@@ -120,7 +124,7 @@ def json_records(lines: DataFrame, schema: str) -> DataFrame:
     return (
         lines.where(F.col("line").rlike(f"[^{SPACE}]"))
         .withColumn("parsed", F.from_json(framed, frame, _STRICT_JSON))
-        .withColumn("raw", F.expr(f"IF({is_object}, get(parsed.records, 0), NULL)"))
+        .withColumn("raw", F.when(is_object, F.get("parsed.records", 0)))
         .withColumn("record", F.when(F.col("raw").isNotNull(), F.struct(*map(typed, fields))))
         .withColumn("misfits", F.array_compact(F.array(*(misfit(field.name) for field in fields))))
         .drop("parsed", "raw")
@@ -161,7 +165,7 @@ def csv_records(
     """
     header = F.aggregate(
         F.transform(F.slice("records", skip + 1, header_rows), split_csv_cells),
-        F.expr("CAST(array() AS array<string>)"),
+        F.array().cast("array<string>"),
         lambda above, row: F.zip_with(above, row, lambda a, b: F.concat_ws(" ", a, b)),
     )
     provenance = ("dataset", "file_id", "url")

@@ -27,7 +27,7 @@ def in_runs(statements: DataFrame, runs: DataFrame) -> DataFrame:
 
     A few runs become a literal filter, which skips the files and row groups of all other runs.
     """
-    named = runs.selectExpr("dataset", "CAST(run_at AS STRING)")
+    named = runs.select("dataset", F.col("run_at").cast("string"))
     listed = named.limit(MAX_LISTED_RUNS + 1).collect()
     if len(listed) > MAX_LISTED_RUNS:
         chosen = statements.join(materialize(runs), ["dataset", "run_at"], "left_semi")
@@ -37,9 +37,9 @@ def in_runs(statements: DataFrame, runs: DataFrame) -> DataFrame:
     times: dict[str, list[str]] = {}
     for dataset, run_at in listed:
         times.setdefault(dataset, []).append(run_at)
-    any_time = ", ".join(sorted({f"TIMESTAMP_NTZ '{run_at}'" for _, run_at in listed}))
+    any_time = [F.lit(time).cast("timestamp_ntz") for time in sorted({run[1] for run in listed})]
     own_times = mapped("dataset", times, "array<timestamp_ntz>")
-    return statements.where(f"run_at IN ({any_time})").where(
+    return statements.where(F.col("run_at").isin(*any_time)).where(
         F.array_contains(own_times, F.col("run_at"))
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from riskgraph.plans.workspace import Workspace
-from riskgraph.sources.tables import stream_table
+from riskgraph.sources.tables import SCHEMAS, stream_table
 from riskgraph.storage.scratch import materialize, scratch_scope
 from riskgraph.storage.tables import KeyedTable, PartitionedTable, Table
 
@@ -43,5 +43,5 @@ def follow(
     finally:
         query.stop()
     if not target.exists():
-        apply(ws.read(source).limit(0), -1)
+        apply(ws.spark.createDataFrame([], SCHEMAS[source]).limit(0), -1)
     return target.read()

@@ -19,17 +19,22 @@ def changed_members(stored: DataFrame | None, judgements: DataFrame) -> DataFram
     Each stored cluster takes part as one node, so only the new decisions have to be connected. Of
     clusters that merge, the largest keeps its name and with it its rows.
     """
-    decisions = live(judgements, "positive").where("left_id != right_id")
-    ends = decisions.selectExpr(
-        "explode(array(left_id, right_id)) AS entity_id",
-        "struct(created_at IS NULL AS is_undated, created_at, judgement_id) AS oldest",
-        "CAST(NULL AS STRING) AS cluster",
+    decisions = live(judgements, "positive").where(F.col("left_id") != F.col("right_id"))
+    ends = decisions.select(
+        F.explode(F.array("left_id", "right_id")).alias("entity_id"),
+        F.struct(
+            F.col("created_at").isNull().alias("is_undated"), "created_at", "judgement_id"
+        ).alias("oldest"),
+        F.lit(None).cast("string").alias("cluster"),
     )
     stored = ends.limit(0) if stored is None else stored
     named = materialize(
         ends.unionByName(keep_listed(stored, ends, "entity_id"))
         .groupBy("entity_id")
-        .agg(F.expr("min(oldest) oldest"), F.expr("coalesce(max(cluster), entity_id) cluster"))
+        .agg(
+            F.min("oldest").alias("oldest"),
+            F.coalesce(F.max("cluster"), "entity_id").alias("cluster"),
+        )
     )
     known = named.select("entity_id", "cluster")
     pairs = relabel(relabel(decisions.select(*PAIR), known, "left_id"), known, "right_id")
@@ -37,8 +42,14 @@ def changed_members(stored: DataFrame | None, judgements: DataFrame) -> DataFram
 
     others = drop_listed(keep_listed(stored, merging, "cluster"), named, "entity_id")
     sizes = named.unionByName(others).groupBy("cluster").count().join(merging, "cluster")
-    largest = sizes.groupBy("merged").agg(F.expr("max_by(cluster, struct(count, cluster)) AS name"))
-    renamed = join_by_key(merging, largest, ["merged"]).where("cluster != name").drop("merged")
+    largest = sizes.groupBy("merged").agg(
+        F.max_by("cluster", F.struct("count", "cluster")).alias("name")
+    )
+    renamed = (
+        join_by_key(merging, largest, ["merged"])
+        .where(F.col("cluster") != F.col("name"))
+        .drop("merged")
+    )
     renamed = materialize(renamed)
     return relabel(named.unionByName(keep_listed(others, renamed, "cluster")), renamed, "cluster")
 
@@ -63,6 +74,6 @@ def stream_cluster_ids(
 
     members = follow(ws, "judgements", grow, stored, files_per_batch)
     clusters = members.groupBy("cluster").agg(
-        F.expr("min(oldest).judgement_id AS cluster_id"), F.expr("count(*) AS cluster_size")
+        F.min("oldest")["judgement_id"].alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return join_by_key(members, clusters, ["cluster"]).select("entity_id", *clusters.columns[1:])

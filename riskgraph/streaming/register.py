@@ -13,15 +13,21 @@ from riskgraph.streaming.batches import follow
 
 def company_summaries(register: DataFrame) -> DataFrame:
     """One flat row per folded company, with the ids of its open and its ended links."""
-    links = """concat(transform(ownerships, link -> struct(link.id, link.end_date)),
-                      transform(directorships, link -> struct(link.id, link.end_date)))"""
-    return register.withColumn("links", F.expr(links)).select(
+    links = F.concat(
+        F.transform("ownerships", lambda link: F.struct(link["id"], link["end_date"])),
+        F.transform("directorships", lambda link: F.struct(link["id"], link["end_date"])),
+    )
+    return register.withColumn("links", links).select(
         "company_id",
         "legal_entity.name",
         F.col("seen_date").alias("last_seen"),
         "dumps",
-        as_list(F.expr("filter(links, link -> link.end_date IS NULL).id")).alias("open_links"),
-        as_list(F.expr("filter(links, link -> link.end_date IS NOT NULL).id")).alias("ended_links"),
+        as_list(
+            F.filter("links", lambda link: link["end_date"].isNull())["id"]
+        ).alias("open_links"),
+        as_list(
+            F.filter("links", lambda link: link["end_date"].isNotNull())["id"]
+        ).alias("ended_links"),
         F.array_max("links.end_date").alias("last_end"),
     )
 

@@ -22,18 +22,24 @@ class NameScreen:
     def __init__(self, statements: DataFrame, cutoff: float = CUTOFF, limit: int = MATCHES):
         self.cutoff, self.limit = cutoff, limit
         postings = index_of(statements, types=["name"])
-        indexed = profiles(statements.where("prop_type = 'name'"), postings.select("entity_id"))
+        indexed = profiles(
+            statements.where(F.col("prop_type") == "name"), postings.select("entity_id")
+        )
         self.index, self.names = together(
             statements.sparkSession,
             lambda: ProbeIndex(postings, CANDIDATES),
-            lambda: materialize(indexed.selectExpr("entity_id candidate_id", "profile.name_keys")),
+            lambda: materialize(
+                indexed.select(F.col("entity_id").alias("candidate_id"), "profile.name_keys")
+            ),
         )
 
     def matches(self, rows: DataFrame) -> DataFrame:
         """The best matches of each row_id. Rows with one name key are screened as one."""
         keyed = rows.select("row_id", name_key("full_name").alias("subject_id")).dropna().distinct()
         names = keyed.select("subject_id").distinct()
-        names = names.selectExpr("*", "subject_id AS prop_value", "'name' AS prop_type")
+        names = names.select(
+            "*", F.col("subject_id").alias("prop_value"), F.lit("name").alias("prop_type")
+        )
         tokens = materialize(tokenize(names, "subject_id")).withColumn("kind", F.lit("Thing"))
         candidates = self.index.best_candidates(tokens, lambda *kinds: F.lit(True))
         scored = candidates.join(self.names, "candidate_id").select(

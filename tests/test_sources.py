@@ -17,14 +17,14 @@ from riskgraph.sources.files import (
     text_lines,
     unpack_archives,
 )
-from riskgraph.sources.tables import read_table
+from riskgraph.sources.tables import SCHEMAS
 from riskgraph.sources.xml import xml_records
 from tests.helpers import assert_same_rows
 from tests.odd_tables import zipped
 
 
 def test_many_runs_are_selected_by_a_join_like_few_by_a_filter(spark, odd_dir, monkeypatch):
-    statements = read_table(spark, odd_dir, "statements")
+    statements = spark.read.schema(SCHEMAS["statements"]).parquet(f"{odd_dir}/statements.parquet")
     filtered = runs.current(statements)
     monkeypatch.setattr(runs, "MAX_LISTED_RUNS", 2)
     assert_same_rows(runs.current(statements), filtered)
