@@ -57,32 +57,31 @@ def fit_toxicity_model(
     prior: float,
     *,
     max_examples: int = 100_000,
-    max_candidates: int = 100_000,
-    max_terms: int = 5_000,
     penalty: float = 2e-6,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents that `toxic_ids` lists by `doc_id`, and from all as unlabelled.
 
-    `prior` is the share of toxic texts among the documents. The `max_candidates` most common terms
-    of toxic texts are counted in all documents, and the `max_terms` that are most clearly enriched
-    form the lexicon. Its weights are fitted on seeded samples of at most `max_examples` toxic and
-    as many unlabelled rows, under an L1 `penalty`.
+    `prior` is the share of toxic texts among the documents. Every term is counted once per distinct
+    text, and all that are enriched in the toxic ones form the lexicon. Its weights are fitted on
+    seeded samples of at most `max_examples` toxic and as many unlabelled rows, under an L1
+    `penalty`.
 
-    A null text is an empty one. Repeated rows count each time, on both sides alike, and null or
-    unknown ids don't count. Without examples, or telling terms, every text gets the prior.
+    A null text is an empty one. For the weights, repeated rows count each time, on both sides
+    alike. Null or unknown ids don't count. Without examples, or telling terms, every text gets the
+    prior.
     """
     if not 0 < prior < 1:
         raise ValueError("The class prior must lie between 0 and 1.")
     uninformed = ToxicityModel({}, math.log(prior / (1 - prior)))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    ids = toxic_ids.select("doc_id").distinct().orderBy(_draw(seed), "doc_id").limit(max_examples)
-    toxic = texts.join(broadcast_if_small(ids, max_examples), "doc_id", "left_semi")
+    ids, listed = materialize_measured(toxic_ids.select("doc_id").distinct(), rows=F.count("*"))
+    toxic = texts.join(broadcast_if_small(ids, listed["rows"]), "doc_id", "left_semi")
     toxic, measured = materialize_measured(toxic, rows=F.count("*"))
     sizes = measured["rows"], texts.count()
     if not sizes[0]:
         return uninformed
-    lexicon = _enriched_terms(toxic, texts, sizes, prior, max_candidates)[:max_terms]
+    lexicon = _enriched_terms(toxic, texts, confirmed=sizes[0] / (prior * (sizes[1] + 1)))
     if not lexicon:
         return uninformed
     samples = (
@@ -150,40 +149,44 @@ def _presence(texts: pa.Array, lexicon: pa.Array | None) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF, lexicon
 
 
-def _document_frequencies(texts: DataFrame, lexicon: pa.Array | None = None) -> DataFrame:
+def _text_frequencies(texts: DataFrame) -> DataFrame:
+    """Every term with the `count` of distinct texts that hold it."""
+
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             for part in slices(batch.column("text")):
-                _, places, terms = _presence(part, lexicon)
+                _, places, terms = _presence(part, None)
                 counts = np.bincount(places, minlength=len(terms))
-                yield pa.table({"term": terms, "count": counts}).filter(counts > 0)
+                yield pa.table({"term": terms, "count": counts})
 
-    partial = texts.select("text").mapInArrow(
+    partial = texts.select("text").distinct().mapInArrow(
         lambda batches: add_up(tables(batches), ["term"]), "term string, count bigint"
     )
     return partial.groupBy("term").agg(F.sum("count").alias("count"))
 
 
-def _enriched_terms(
-    toxic: DataFrame, texts: DataFrame, sizes: tuple[int, int], prior: float, max_candidates: int
-) -> list[str]:
-    """The terms whose texts are mostly toxic, beyond chance, with the strongest evidence first."""
-    common = _document_frequencies(toxic).orderBy(F.desc("count"), "term").limit(max_candidates)
-    candidates = common.toArrow()
-    if not len(candidates):
+def _enriched_terms(toxic: DataFrame, texts: DataFrame, confirmed: float) -> list[str]:
+    """All terms whose texts are mostly toxic, beyond chance.
+
+    `confirmed` is the share of toxic documents that are known as such. Copies of a text are no
+    further evidence, or else every incidental word of a much-copied toxic text would pass.
+    """
+    candidates, measured = materialize_measured(
+        _text_frequencies(toxic).withColumnRenamed("count", "in_toxic"), terms=F.count("*")
+    )
+    if not measured["terms"]:
         return []
-    terms = candidates["term"].combine_chunks().cast(pa.string())
-    overall = _document_frequencies(texts, terms).toArrow()
-    in_toxic = candidates["count"].to_numpy()
-    in_all = overall["count"].take(pc.index_in(terms, overall["term"])).to_numpy()
+    overall = _text_frequencies(texts).withColumnRenamed("count", "in_all")
+    n_toxic, n_all = (rows.select(F.xxhash64("text")).distinct().count() for rows in (toxic, texts))
     # Of a term's texts this share is confirmed as toxic, against the usual share of all texts.
-    usual = sizes[0] / (sizes[1] + 1)
-    share = (in_toxic + usual) / (in_all + 1)
-    divergence = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
-    evidence = in_all * divergence
-    is_telling = (share > usual) & (prior * share / usual > 0.5) & (evidence > math.log(len(terms)))
-    ranked = np.argsort(-evidence, kind="stable")
-    return terms.take(ranked[is_telling[ranked]]).to_pylist()
+    usual = n_toxic / (n_all + 1)
+    share = (F.col("in_toxic") + usual) / (F.col("in_all") + 1)
+    divergence = share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual))
+    evidence = F.col("in_all") * divergence
+    telling = candidates.join(overall, "term").where(
+        (share > usual) & (share / confirmed > 0.5) & (evidence > math.log(measured["terms"]))
+    )
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
 def _term_sets(texts: DataFrame, lexicon: list[str], size: int, limit: int, seed: int) -> pa.Table:
