@@ -1,8 +1,14 @@
-"""Removing repeated passages by sliding spans of sentences.
+"""Removing repeated passages by sliding spans of sentences and windows of words.
 
 Every short run of consecutive sentences is hashed, and the hashes are joined across the corpus.
 The first occurrence of a span stays; the sentences that any later one covers go. Spans slide by
 one sentence, so they cover a repeated passage of any length.
+
+A passage may also begin and end inside sentences, so windows of words are compared in the same way.
+To spare a row for every word, each window is anchored at its n-gram with the smallest hash, and
+neighbours with one anchor form a stretch. Equal windows have equal anchors, so only stretches that
+share an anchor and yet differ are compared window by window. See Schleimer, Wilkerson and Aiken,
+"Winnowing: Local Algorithms for Document Fingerprinting" (2003).
 """
 
 from __future__ import annotations
@@ -19,14 +25,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgraph.llm.batches import slices, with_computed
-from riskgraph.llm.corpus import column_names, other_columns, whole_text
+from riskgraph.llm.batches import offsets_of, slices, split_words, with_computed
+from riskgraph.llm.corpus import WORD, column_names, other_columns, whole_text
 from riskgraph.operators.joins import join_by_key
 from riskgraph.storage.scratch import materialize, materialized_briefly
 
 # A sentence ends with its line, or with a stop before white space. The white space belongs to it.
 _SENTENCE = re.compile(r"\s*+(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?=\S))*+[.!?。！？]*+\s*+")
 
+_WORD_WITH_SPACE = re.compile(rf"(?:\A\s*+)?{WORD}\s*", re.ASCII)
+
+# A run of sentences or words: its document, the two halves of its hash, its start and its end.
+_RUNS = "doc_id long, version int, high long, low long, start int, end int"
+
 _RESULT = "text string, n_sentences int, n_removed_sentences int, n_removed_chars int"
 
 
@@ -35,11 +46,13 @@ class SpanRule:
     """What a run of sentences needs for its repeat not to be chance.
 
     It takes `sentences` sentences that hold `min_words` words, or fewer that hold `ample_words`.
+    A run of `passage_words` words counts wherever it begins and ends.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 30
+    passage_words: int = 51
 
     def spans(self, word_counts: list[int]) -> list[tuple[int, int]]:
         """The shortest such run from each sentence and up to each, as start and exclusive end."""
@@ -62,10 +75,11 @@ def split_sentences(text: str) -> list[str]:
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from `text` every run of sentences that meets the rule and has occurred before.
+    """Cut from `text` every run of sentences or words that meets the rule and has occurred before.
 
     Before means under a smaller `doc_id`, or earlier in the same text. Sentences are equal if their
-    words are. Adds `n_sentences` of the input, `n_removed_sentences` and `n_removed_chars`.
+    words are. Adds `n_sentences` of the input, `n_removed_sentences`, of which nothing is left, and
+    `n_removed_chars`.
 
     Every row stays, even if nothing is left of its text; a null text stays null. Repeats of a row
     are one document and get one result. Null ids come first, and different texts under one id are
@@ -75,19 +89,38 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     def hashed_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_hash_spans(part, rule) for batch in batches for part in slices(batch))
 
+    def hashed_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_hash_stretches(part, width) for batch in batches for part in slices(batch))
+
+    def hashed_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_hash_windows(part, width) for batch in batches for part in slices(batch))
+
+    width = rule.passage_words
     named = docs.select(*_identity(), whole_text().alias("text"))
-    schema = "doc_id long, version int, high long, low int, start int, end int, is_echo boolean"
-    # Most spans occur once. They are weeded out by a count that shuffles nothing but 64 bits each.
-    with materialized_briefly(named.mapInArrow(hashed_spans, schema)) as all_spans:
-        repeated = all_spans.groupBy("high").count().where(F.col("count") > 1)
-        spans = materialize(join_by_key(all_spans, repeated, ["high"], "left_semi"))
-    document = F.struct("doc_id", "version")
-    firsts = spans.groupBy("high", "low").agg(F.min(document).alias("first"))
+    document, bounds = F.struct("doc_id", "version").alias("document"), F.struct("start", "end")
+    spans = _shared_runs(named.mapInArrow(hashed_spans, _RUNS))
+    stretches = materialize(_shared_runs(named.mapInArrow(hashed_stretches, _RUNS)))
+
+    # A repeated stretch goes whole. The others may have some windows in common with their variants.
+    originals = stretches.where(~F.col("is_repeat"))
+    varied = originals.groupBy("high").count().where(F.col("count") > 1)
+    variants = (
+        join_by_key(originals, varied, ["high"], "left_semi")
+        .groupBy(document)
+        .agg(F.collect_set(bounds).alias("stretches"))
+    )
+    with_variants = named.select("*", document).join(materialize(variants), "document")
+    windows = _shared_runs(with_variants.mapInArrow(hashed_windows, _RUNS))
+
     cuts = (
-        join_by_key(spans, firsts, ["high", "low"])
-        .where(F.col("is_echo") | (document != F.col("first")))
-        .groupBy(document.alias("document"))
-        .agg(F.collect_set(F.array("start", "end")).alias("cuts"))
+        spans.withColumn("of_words", F.lit(False))
+        .unionByName(stretches.unionByName(windows).withColumn("of_words", F.lit(True)))
+        .where(F.col("is_repeat"))
+        .groupBy(document)
+        .agg(
+            F.collect_set(F.when(~F.col("of_words"), bounds)).alias("sentence_cuts"),
+            F.collect_set(F.when(F.col("of_words"), bounds)).alias("word_cuts"),
+        )
     )
     replaced = column_names(_RESULT)
     rows = docs.select(
@@ -95,42 +128,113 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         F.struct(*_identity()).alias("document"),
         F.make_valid_utf8("text").alias("text"),
     ).join(cuts, "document", "left")
-    return with_computed(rows, F.struct("text", "cuts"), _cut, _RESULT).select("row.*", *replaced)
+    trimmed = with_computed(rows, F.struct("text", "sentence_cuts", "word_cuts"), _cut, _RESULT)
+    return trimmed.select("row.*", *replaced)
 
 
 def _identity() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("version")]
 
 
+def _shared_runs(hashed: DataFrame) -> DataFrame:
+    """The runs whose `high` is not unique, and whether each `is_repeat` of an earlier one."""
+    # Most runs occur once. They are weeded out by a count that shuffles nothing but 64 bits each.
+    with materialized_briefly(hashed) as all_runs:
+        shared = all_runs.groupBy("high").count().where(F.col("count") > 1)
+        runs = materialize(join_by_key(all_runs, shared, ["high"], "left_semi"))
+    place = F.struct("doc_id", "version", "start")
+    firsts = runs.groupBy("high", "low").agg(F.min(place).alias("first"))
+    return join_by_key(runs, firsts, ["high", "low"]).select(
+        "doc_id", "version", "high", "start", "end", (place != F.col("first")).alias("is_repeat")
+    )
+
+
 def _hash_spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
-    """A row with a 96-bit hash for each span. An echo repeats an earlier span of its own text."""
-    counts, digests, bounds, echoes = [], [], [], []
+    """A row with a 96-bit hash for each span of sentences."""
+    counts, digests, bounds = [], [], []
     for text in docs["text"].to_pylist():
         sentences = [sentence.split() for sentence in split_sentences(text)]
         hashed = b"".join([xxhash.xxh3_128_digest(" ".join(words)) for words in sentences])
-        spans, seen = rule.spans(list(map(len, sentences))), set()
-        for start, end in spans:
-            digests.append(digest := xxhash.xxh3_128_digest(hashed[16 * start : 16 * end]))
-            echoes.append(digest in seen)
-            seen.add(digest)
+        spans = rule.spans(list(map(len, sentences)))
+        digests += [xxhash.xxh3_128_digest(hashed[16 * start : 16 * end]) for start, end in spans]
         counts.append(len(spans))
         bounds += spans
     owners = docs.select(["doc_id", "version"]).take(np.repeat(np.arange(len(docs)), counts))
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     places = np.array(bounds, np.int32).reshape(-1, 2).T
-    return pa.record_batch(
-        [*owners.columns, high, low.astype(np.int32), *places, pa.array(echoes, pa.bool_())],
-        names=["doc_id", "version", "high", "low", "start", "end", "is_echo"],
+    return pa.record_batch([*owners.columns, high, low & 0xFFFFFFFF, *places], column_names(_RUNS))
+
+
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the row of every word of some texts, and where each text's words start."""
+    words, rows = split_words(texts)
+    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, spellings)), np.int64)
+    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
+    return hashes[words.indices.to_numpy()], rows, offsets
+
+
+def _hash_stretches(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """A row for each stretch, with the hash of its anchor as `high` and of its words as `low`."""
+    words, rows, offsets = _hash_words(docs["text"])
+    anchor_words, n_windows = (width + 1) // 2, max(len(words) - width + 1, 0)
+    choices = width - anchor_words + 1
+    grams = np.zeros(max(len(words) - anchor_words + 1, 0), np.int64)
+    for shift in range(anchor_words):
+        grams += words[shift : shift + len(grams)]
+        grams *= 0x2545F4914F6CDD1D
+    # The lowest bits hold an n-gram's place in the window, so the first of equal ones is chosen.
+    place_mask = (1 << choices.bit_length()) - 1
+    ranks = grams & ~place_mask
+    smallest = ranks[:n_windows].copy()
+    for shift in range(1, choices):
+        np.minimum(smallest, ranks[shift : shift + n_windows] | shift, out=smallest)
+    windows = np.flatnonzero(rows[:n_windows] == rows[width - 1 :])
+    anchors, firsts, sizes = np.unique(
+        windows + (smallest[windows] & place_mask), return_index=True, return_counts=True
     )
+    starts = windows[firsts]
+    bounds = np.array([starts, starts + sizes + width - 1])
+    digests = [xxhash.xxh3_64_digest(words[start:end]) for start, end in zip(*bounds.tolist())]
+    owners = docs.select(["doc_id", "version"]).take(rows[starts])
+    low = np.frombuffer(b"".join(digests), np.int64)
+    places = (bounds - offsets[rows[starts]]).astype(np.int32)
+    return pa.record_batch([*owners.columns, grams[anchors], low, *places], column_names(_RUNS))
+
+
+def _hash_windows(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """A row with a 96-bit hash for each window of words within the `stretches` of its text."""
+    words, rows, offsets = _hash_words(docs["text"])
+    first, end = (field.to_numpy() for field in docs["stretches"].flatten().flatten())
+    offset = np.repeat(offsets[:-1], docs["stretches"].value_lengths())
+    starts = np.flatnonzero(_covered(offset + first, offset + end - width + 1, len(words)))
+    digests = [xxhash.xxh3_128_digest(words[start : start + width]) for start in starts.tolist()]
+    owners = docs.select(["doc_id", "version"]).take(rows[starts])
+    high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+    places = (np.array([starts, starts + width]) - offsets[rows[starts]]).astype(np.int32)
+    return pa.record_batch([*owners.columns, high, low & 0xFFFFFFFF, *places], column_names(_RUNS))
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in at least one of some ranges."""
+    changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return changes[:size].cumsum() > 0
 
 
 def _cut(docs: pa.StructArray) -> Iterator[tuple]:
     results = []
-    for text, cuts in zip(*(field.to_pylist() for field in docs.flatten())):
+    texts, *all_cuts = docs.flatten()
+    for text, sentence_cuts, word_cuts in zip(texts.to_pylist(), *all_cuts):
         sentences = split_sentences(text or "")
-        removed = {place for start, end in cuts or () for place in range(start, end)}
-        if removed:
-            text = "".join(each for place, each in enumerate(sentences) if place not in removed)
-        removed_chars = sum(len(sentences[place]) for place in removed)
-        results.append((text, len(sentences), len(removed), removed_chars))
+        if not sentences or not sentence_cuts.is_valid:
+            results.append((text, len(sentences), 0, 0))
+            continue
+        words, is_cut = _WORD_WITH_SPACE.findall(text), np.zeros(len(text), bool)
+        for pieces, cuts in (sentences, sentence_cuts), (words, word_cuts):
+            starts, ends = (field.to_numpy() for field in cuts.values.flatten())
+            is_cut |= _covered(starts, ends, len(pieces)).repeat(list(map(len, pieces)))
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        rest = points[~is_cut].tobytes().decode("utf-32-le")
+        is_gone = np.logical_and.reduceat(is_cut, [0, *accumulate(map(len, sentences[:-1]))])
+        results.append((rest, len(sentences), int(is_gone.sum()), len(text) - len(rest)))
     return zip(*results)
