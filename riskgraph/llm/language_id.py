@@ -6,7 +6,8 @@ texts of this language need. Texts are read in lower case, with each run of non-
 
 An n-gram is hashed to 63 bits, a few for each character with the last one lowest, so that its
 context and its suffix are a shift and a mask away. Spark counts all n-grams of all training texts;
-the model is their hashes in sorted arrays.
+the model is their hashes in sorted arrays. Models that outgrow one broadcast are split by language
+into shards, against which the texts are scored in turn.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgraph.llm.batches import add_up, offsets_of, slices, with_computed
@@ -42,11 +43,16 @@ Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Per language, the levels from single characters up, and the most bits a text may need."""
+    """Per language, the most bits a text may need, and the levels from single characters up.
+
+    `levels` holds the last shard, usually the only one. The languages before it in the alphabet
+    stay in Spark as `stored_shards`, for as long as the session lasts.
+    """
 
     order: int
     levels: dict[str, list[Level]]
     limits: dict[str, float]
+    stored_shards: tuple[DataFrame, ...] = ()
 
 
 def fit_language_models(
@@ -55,7 +61,8 @@ def fit_language_models(
     order: int = 4,
     false_rejection_rate: float = 0.001,
     least_margin: float = 1.5,
-    max_entries: int = 3_000_000,
+    shard_entries: int = 3_000_000,
+    max_entries: int | None = None,
 ) -> LanguageModels:
     """Learn from every row with a `lang` and a letter in its `text`; a repeated row counts again.
 
@@ -64,8 +71,9 @@ def fit_language_models(
     texts stay under, and at least `least_margin` times their median. A language with too few texts
     to fill both folds rejects nothing.
 
-    All models together keep at most `max_entries` n-grams, which bounds what is broadcast. Beyond
-    that, the rarest long ones leave their probability to the shorter ones.
+    Every n-gram is kept. Languages are gathered and broadcast in shards of `shard_entries` n-grams,
+    or of one larger language, which changes no result. Only if `max_entries` is given are the
+    models pruned to that total, longest n-grams first, trading accuracy for size.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),
@@ -78,12 +86,17 @@ def fit_language_models(
         return add_up(counts, ["lang", "fold", "gram"])
 
     counts = labelled.mapInArrow(count_grams, "lang string, fold int, gram bigint, count bigint")
-    models = _estimate(_kneser_ney_counts(counts, order), order, max_entries)
-    levels = {lang: model for (lang, fold), model in sorted(models.items()) if fold == BOTH_FOLDS}
-    limits = dict.fromkeys(levels, math.inf)
-    for lang, (median, high) in _cross_fitted(labelled, models, order, 1 - false_rejection_rate):
-        limits[lang] = max(high, least_margin * median)
-    return LanguageModels(order, levels, limits)
+    counted = _kneser_ney_counts(counts, order)
+    levels, limits, stored = {}, {}, []
+    for shard in _estimate(counted, shard_entries, max_entries):
+        models = _gather(shard, order)
+        levels = {lang: model for (lang, fold), model in models.items() if fold == BOTH_FOLDS}
+        limits |= dict.fromkeys(levels, math.inf)
+        texts = labelled.where(F.col("lang").isin(list(levels)))
+        for lang, (median, high) in _cross_fitted(texts, models, order, 1 - false_rejection_rate):
+            limits[lang] = max(high, least_margin * median)
+        stored.append(shard.where(F.col("fold") == BOTH_FOLDS))
+    return LanguageModels(order, levels, limits, tuple(stored[:-1]))
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -93,16 +106,22 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     is `und`, scores 0 and is rejected. If no language was learnt, every text is `und`, but those
     with letters are not rejected. Every row is scored for itself, on its whole text.
     """
-    order, names = models.order, np.array([*models.levels, UNDETERMINED], object)
-    limits = np.array([models.limits[lang] for lang in models.levels])
+    order, names = models.order, np.array([*models.limits, UNDETERMINED], object)
+    limits = np.array(list(models.limits.values()))
+    so_far = F.array().cast("array<double>")
+    for shard in models.stored_shards:
+        docs = _score_shard(docs, so_far, shard, order)
+        so_far = F.col("bits_per_char")
     shared = docs.sparkSession.sparkContext.broadcast(list(models.levels.values()))
 
-    def predict(texts: pa.Array) -> tuple:
+    def predict(rows: pa.StructArray) -> tuple:
+        texts, earlier = rows.flatten()
         texts = texts.to_pylist()
         is_blank = np.array([not any(map(str.isalpha, text)) for text in texts])
         if not shared.value:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts), is_blank
         bits, lengths = cross_entropies(texts, shared.value, order)
+        bits = np.vstack([earlier.flatten().to_numpy().reshape(len(texts), -1).T, bits])
         best, least = bits.argmin(axis=0), bits.min(axis=0)
         # Characters are far from independent, so n of them count as the root of n observations.
         score = 1 / np.exp2((least - bits) * np.sqrt(lengths)).sum(axis=0)
@@ -114,7 +133,23 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         )
 
     schema = "lang_pred string, score double, bits_per_char double, rejected boolean"
-    return with_computed(docs, whole_text(), predict, schema)
+    return with_computed(docs, F.struct(whole_text(), so_far), predict, schema)
+
+
+def _score_shard(docs: DataFrame, so_far: Column, shard: DataFrame, order: int) -> DataFrame:
+    """Write the documents with an array `bits_per_char`: those so far, then the shard's."""
+    shared = docs.sparkSession.sparkContext.broadcast(list(_gather(shard, order).values()))
+
+    def extend(rows: pa.StructArray) -> list:
+        texts, earlier = rows.flatten()
+        earlier = earlier.flatten().to_numpy().reshape(len(texts), -1)
+        bits = cross_entropies(texts.to_pylist(), shared.value, order)[0]
+        return [list(np.hstack([earlier, bits.T]))]
+
+    source = F.struct(whole_text(), so_far)
+    scored = materialize(with_computed(docs, source, extend, "bits_per_char array<double>"))
+    shared.unpersist()
+    return scored
 
 
 def cross_entropies(
@@ -222,22 +257,37 @@ def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
     return materialize(counted.withColumn("total", F.sum("count").over(context)))
 
 
-def _estimate(counted: DataFrame, order: int, max_entries: int) -> dict[tuple, list[Level]]:
-    """The levels of each language and fold, with Ney's estimate of each level's discount."""
-    keys, most_levels = ["lang", "fold", "length"], 3 * order * MAX_LANGUAGES
-    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
-    discount = (once + 1) / (once + 2 * twice + 2)
-    estimates = counted.groupBy(*keys).agg(discount).take(most_levels + 1)
-    if len(estimates) > most_levels:
+def _estimate(counted: DataFrame, shard_entries: int, max_entries: int | None) -> list[DataFrame]:
+    """The n-grams with their probability less Ney's discount, in shards of whole languages."""
+    by_language = counted.groupBy("lang").agg(F.count("*"), F.count_distinct("fold"))
+    sizes = sorted(by_language.take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The texts are labelled with more than {MAX_LANGUAGES} languages.")
-    discounts = {tuple(level): value for *level, value in estimates}
-    per_model = max(1, max_entries * order // max(len(discounts), order))
-    kept = top_per_group(counted, keys[:2], ["length", F.desc("count"), "gram"], per_model, "rank")
-    entries = kept.drop("rank").toArrow().to_pandas()
+    keys = ["lang", "fold", "length"]
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    discounts = counted.groupBy(*keys).agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
+    if max_entries is not None and sizes:
+        per_model = max(1, max_entries // sum(folds for _, _, folds in sizes))
+        ranking = ["length", F.desc("count"), "gram"]
+        counted = top_per_group(counted, keys[:2], ranking, per_model, "rank")
+    discounted = ((F.col("count") - F.col("discount")) / F.col("total")).alias("discounted")
+    entries = counted.join(F.broadcast(discounts), keys).select(*keys, "gram", discounted)
+    shards, room = [], 0
+    for lang, size, _ in sizes:
+        if size > room:
+            shards.append([])
+            room = shard_entries
+        shards[-1].append(lang)
+        room -= size
+    return [entries.where(F.col("lang").isin(languages)) for languages in shards]
+
+
+def _gather(shard: DataFrame, order: int) -> dict[tuple, list[Level]]:
+    """The levels of each language and fold of a shard, in alphabetical order."""
+    entries = shard.toArrow().to_pandas().sort_values("gram")
     models = {}
-    for (lang, fold, length), level in entries.sort_values("gram").groupby(keys):
-        grams = level["gram"].to_numpy()
-        discounted = ((level["count"] - discounts[lang, fold, length]) / level["total"]).to_numpy()
+    for (lang, fold, _), level in entries.groupby(["lang", "fold", "length"]):
+        grams, discounted = level["gram"].to_numpy(), level["discounted"].to_numpy()
         contexts, starts = np.unique(grams >> _symbol_bits(order), return_index=True)
         left_over = (1 - np.add.reduceat(discounted, starts)).clip(min=np.finfo(float).eps)
         models.setdefault((lang, int(fold)), []).append((grams, discounted, contexts, left_over))
@@ -259,4 +309,6 @@ def _cross_fitted(labelled: DataFrame, models: dict, order: int, quantile: float
     # In hundredths of a bit there are few distinct values, so exact quantiles take little memory.
     quantiles = F.percentile(F.ceil(F.col("bits") * 100) / 100, [0.5, quantile])
     scored = labelled.mapInArrow(score, "lang string, bits double")
-    return scored.groupBy("lang").agg(quantiles).collect()
+    by_language = scored.groupBy("lang").agg(quantiles).collect()
+    shared.unpersist()
+    return by_language
