@@ -105,6 +105,48 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[is_first]
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_first)
+
+
+def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one example of each distinct 64-bit key, and each key's number among those.
+
+    All keys write their place into a table by hash. Those that lose their slot to another key try
+    again, under a new hash. This takes a fraction of the time that sorting does.
+    """
+    example = np.empty(len(keys), np.intp)
+    pending, hashes = np.arange(len(keys)), keys.view(np.uint64)
+    while len(pending):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
+        bits = max(len(pending).bit_length() - 1, 1)
+        slots, table = (hashes >> 64 - bits).view(np.intp), np.empty(1 << bits, np.int32)
+        table[slots] = np.arange(len(slots), dtype=np.int32)
+        winners = table.take(slots).astype(np.intp)
+        example[pending] = pending.take(winners)
+        losers = np.flatnonzero(hashes.take(winners) != hashes)
+        pending, hashes = pending[losers], hashes[losers]
+    examples = np.flatnonzero(example == np.arange(len(keys)))
+    numbers = np.empty(len(keys), np.int32)
+    numbers[examples] = np.arange(len(examples))
+    return examples, numbers.take(example).astype(np.int64)
+
+
+def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the exact sum of the whole numbers under each."""
+    order = np.argsort(keys)
+    firsts = run_starts(keys := keys[order])
+    return keys[firsts], np.add.reduceat(values[order], firsts)
+
+
+def lists_by_row(values: pa.Array, rows: np.ndarray, size: int) -> pa.ListArray:
+    """A list for each of `size` rows, from values that come with their rows in ascending order."""
+    return pa.ListArray.from_arrays(rows.searchsorted(np.arange(size + 1)).astype(np.int32), values)
+
+
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary array end to end, and the offsets of its values in them."""
     _, offsets, data = (values := values.cast(pa.large_binary())).buffers()

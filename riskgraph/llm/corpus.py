@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from riskgraph.storage.folders import Folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
@@ -45,9 +47,9 @@ def column_names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(",")]
 
 
-def is_held_out() -> Column:
-    """The fifth of the documents that no model learns from, chosen by id. A null id is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+def is_held_out(one_in: int = 5) -> Column:
+    """The share of the documents that no model learns from, chosen by id. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(0)
 
 
 def whole_text(text: ColumnOrName = "text") -> Column:
@@ -65,3 +67,11 @@ def other_columns(rows: DataFrame, *replaced: str) -> list[Column]:
 def broadcast_if_small(narrow: DataFrame, measured_rows: int) -> DataFrame:
     """Spare a join the shuffle of all texts if its other side has been counted and is small."""
     return F.broadcast(narrow) if measured_rows <= BROADCAST_ROWS else narrow
+
+
+def frequent_rows(counts: DataFrame, total: int, at_most: int) -> pa.Table:
+    """The rows whose `count` is over one `at_most`-th of the total, so there can be no more.
+
+    None of the other rows has a larger share than that, so none is a hot key in a join.
+    """
+    return counts.where(F.col("count") > total // at_most).toArrow().combine_chunks()
