@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph.llm import byte_bpe
+from riskgraph.llm.alignment import align_tokenizers
+from riskgraph.llm.context_mixing import fit_context_model, score_texts
 from riskgraph.llm.corpus import WORD, is_held_out, read_corpus_table, whole_text
 from riskgraph.llm.hyperplanes import find_similar_vectors
+from riskgraph.llm.importance import fit_importance, resample, weigh_documents
 from riskgraph.llm.language_id import fit_language_models, identify_languages
 from riskgraph.llm.licenses import scan_licenses
 from riskgraph.llm.minhash import find_near_duplicates
@@ -17,11 +21,14 @@ from riskgraph.llm.mixing import mix_sources
 from riskgraph.llm.personal_data import PLAIN_KINDS, find_personal_data
 from riskgraph.llm.quality import fit_label_model, measure_texts, score_quality
 from riskgraph.llm.sentence_spans import remove_repeated_spans
+from riskgraph.llm.token_groups import read_tokenizers
 from riskgraph.llm.toxicity import fit_toxicity_model, score_toxicity
+from riskgraph.llm.unigrams import count_words, score_words
 from riskgraph.operators.ordering import with_position
-from riskgraph.storage.scratch import materialize
+from riskgraph.storage.scratch import materialize, together
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # The notices that the licence report counts and locates; the others only add labels.
 BASE_TEMPLATES = ("mit-notice", "apache-2-notice", "cc-by-nc-notice")
@@ -166,3 +173,46 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each vector, linking those of one label whose cosine is 0.98 or more."""
     return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.98)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 chance of every document by context mixing, beside that by single words.
+
+    Both models learn from the nine tenths of the documents that are not held out.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    training = docs.where(~is_held_out(10))
+    model, vocabulary = together(
+        spark, lambda: fit_context_model(training), lambda: count_words(training)
+    )
+    return score_words(score_texts(docs, model), vocabulary).select(
+        "doc_id",
+        is_held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        "bits_per_byte",
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and rank the 5% that are drawn."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    drawn = resample(weigh_documents(docs, model).drop("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokenizers(
+        read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"),
+        read_tokenizers(*(os.path.join(folder, name) for name in ALIGNED_FILES)),
+        keep_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return aligned.documents.drop("text").withColumnRenamed("groups", "groups_sha256")
