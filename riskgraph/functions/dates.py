@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskgraph.functions.core import ColumnOrName, as_column, let
+from riskgraph.functions.core import ColumnOrName, as_column, let, mapped
 from riskgraph.functions.lists import as_list
 from riskgraph.functions.text import WORD, words
 
@@ -16,7 +17,47 @@ from riskgraph.functions.text import WORD, words
 ISO_LAYOUT = (r"^(\d{4}(?:-\d{1,2}){0,2})$", "$1")
 DAY_FIRST_LAYOUT = (r"^(\d{1,2})([./])(\d{1,2})\2(\d{4})$", "$4-$3-$1")
 NAMED_MONTH_LAYOUT = rf"^(?:(\d{{1,2}})\.? )?({WORD}) (\d{{4}})$"
-FORMAT_FIELDS = {"%Y": r"(\d{4})", "%m": r"(\d{1,2})", "%d": r"(\d{1,2})"}
+
+# What each field of a date format matches, by the part of the date that it gives.
+_NAME = r"[\p{L}\p{M}]+"
+DATE_FIELDS = (
+    {"%Y": r"(\d{4})", "%y": r"(\d\d)"},
+    {"%m": "(1[0-2]|0?[1-9])", "%b": f"({_NAME})", "%B": f"({_NAME})"},
+    {"%d": r"(3[01]|[12]\d|0?[1-9])"},
+)
+
+# Fields that must fit but are not kept: the weekday, the time of day and its zone.
+SKIPPED_FIELDS = {
+    "%a": _NAME,
+    "%A": _NAME,
+    "%H": r"(?:2[0-3]|[01]?\d)",
+    "%I": "(?:1[0-2]|0?[1-9])",
+    "%M": r"[0-5]?\d",
+    "%S": r"(?:6[01]|[0-5]?\d)",
+    "%f": r"\d{1,9}",
+    "%p": "[ap]m",
+    "%z": r"(?:Z|[+-]\d\d:?[0-5]\d)",
+    "%Z": "[a-z]{1,5}",
+    "%%": "%",
+}
+
+# Years of two digits lie in the hundred years from this one.
+FIRST_SHORT_YEAR = 1969
+
+ENGLISH_MONTHS = (
+    "january",
+    "february",
+    "march",
+    "april",
+    "may",
+    "june",
+    "july",
+    "august",
+    "september",
+    "october",
+    "november",
+    "december",
+)
 
 # Spreadsheets count days from this date; only this range of counts is taken for a date.
 SPREADSHEET_EPOCH = "1899-12-30"
@@ -47,15 +88,49 @@ def day_first_date(text: ColumnOrName, separator: str) -> Column:
     return calendar_day(F.regexp_replace(F.regexp_extract(text, layout, 0), layout, "$3-$2-$1"))
 
 
-def layout_of(date_format: str) -> tuple[str, str]:
-    """The layout for a format such as `%m/%d/%Y`, which may lack the day, or day and month."""
-    fields = re.findall("%.?", date_format)
-    if not fields or sorted(fields) != sorted(list(FORMAT_FIELDS)[: len(fields)]):
-        raise ValueError(f"{date_format!r} must have %Y, %Y and %m, or %Y, %m and %d, once each.")
-    pieces = re.split("(%.)", date_format)
-    pattern = "".join(FORMAT_FIELDS.get(piece) or re.escape(piece) for piece in pieces)
-    groups = (f"${fields.index(field) + 1}" for field in FORMAT_FIELDS if field in fields)
-    return f"^{pattern}$", "-".join(groups)
+def format_fault(date_format: str) -> str | None:
+    """Why a format such as `%d. %b %Y` can't be used; None if it can."""
+    fields = re.findall("(?s)%.?", date_format)
+    if unknown := set(fields).difference(SKIPPED_FIELDS, *DATE_FIELDS):
+        return f"{date_format!r} has the unknown field {min(unknown)}"
+    counts = [sum(field in part for field in fields) for part in DATE_FIELDS]
+    if counts not in ([1, 0, 0], [1, 1, 0], [1, 1, 1]):
+        return f"{date_format!r} must have a year, a year and month, or a year, month and day"
+    return None
+
+
+def read_formats(
+    text: ColumnOrName, formats: Sequence[str | None], month_number: Callable[[Column], Column]
+) -> Column:
+    """The ISO date by the first format that fits a squashed text, in any letter case; else null.
+
+    Formats are written as for `strptime`, and those with a fault are passed over. The name of a
+    month is given to `month_number`, and is taken for English if that does not know it.
+    """
+    english = {
+        spelling: str(number)
+        for number, name in enumerate(ENGLISH_MONTHS, 1)
+        for spelling in (name, name[:3])
+    }
+
+    def with_numbers(parts: Column) -> Column:
+        month = F.coalesce(month_number(parts[1]), mapped(F.lower(parts[1]), english), F.lit("?"))
+        return F.concat_ws("-", parts[0], month, F.get(parts, 2))
+
+    readings = [F.lit(None).cast("string")]
+    for date_format in (each for each in formats if each and not format_fault(each)):
+        pieces, known = re.split("(%.)", date_format), ChainMap(SKIPPED_FIELDS, *DATE_FIELDS)
+        pattern = "".join(known.get(piece) or re.escape(piece) for piece in pieces)
+        layout = rf"(?iu)^{pattern}\z"
+        parts = [part for piece in pieces for part in DATE_FIELDS if piece in part]
+        groups = (f"${parts.index(part) + 1}" for part in DATE_FIELDS[: len(parts)])
+        date = F.regexp_replace(text, layout, "-".join(groups))
+        if "%y" in pieces:
+            date = let(date, _with_century)
+        if {"%b", "%B"} & set(pieces):
+            date = let(F.split(date, "-"), with_numbers)
+        readings.append(F.when(as_column(text).rlike(layout), _padded(date)))
+    return F.coalesce(*readings)
 
 
 def read_layouts(text: ColumnOrName, layouts: Sequence[tuple[str, str]]) -> Column:
@@ -117,6 +192,11 @@ def whole_year(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.when(period.rlike(r"^(.{4})-01-01/\1-12-31\z"), F.substring(start, 1, 4))
 
 
+def _with_century(date: Column) -> Column:
+    century, year = divmod(FIRST_SHORT_YEAR, 100)
+    return F.concat(F.when(date >= f"{year:02}", str(century)).otherwise(str(century + 1)), date)
+
+
 def _padded(date: Column) -> Column:
     return let(F.regexp_replace(date, r"-(\d)(?!\d)", "-0$1"), iso_date)
 

@@ -59,11 +59,17 @@ def join_present(separator: str, *parts: ColumnOrName) -> Column:
 
 def nfc(text: ColumnOrName) -> Column:
     """Unicode normal form C, by the ICU library that Spark ships. ASCII needs no call."""
-    text = as_column(text)
-    composed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)
-    )
-    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+    return _normalized(as_column(text), "compose")
+
+
+def nfd(text: ColumnOrName) -> Column:
+    """Unicode normal form D, in which accents are characters of their own."""
+    return let(text, lambda bound: _normalized(bound, "decompose"))
+
+
+def _normalized(text: Column, method: str) -> Column:
+    changed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), changed).otherwise(text)
 
 
 def has_letter(text: ColumnOrName) -> Column:
@@ -86,6 +92,11 @@ def trigrams(text: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(padded, F.lit(r"(?=(.\S.))."), 1))
 
 
+def grams(text: ColumnOrName, length: int) -> Column:
+    """The distinct runs of so many characters in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}})).")))
+
+
 def similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
     """One minus the edit distance over the longer length, to six decimals."""
     longer = F.greatest(F.length(left), F.length(right), F.lit(1))

@@ -14,7 +14,7 @@ from riskgraph.functions.wallets import wallets_by_currency
 from riskgraph.operators.issues import WARNING, issues_from
 from riskgraph.plans.workspace import Workspace
 from riskgraph.session import apply_defaults
-from riskgraph.sources.config import Catalog, dataset_dates
+from riskgraph.sources.config import Catalog, dataset_dates, date_format_issues
 from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import materialize
 
@@ -74,7 +74,10 @@ def normalize_dates(spark: SparkSession, data_dir: str, output_dir: str | None =
     list_rows = spark.read.schema(SCHEMAS["list_rows"]).parquet(f"{data_dir}/list_rows.parquet")
     cells = filled_cells(list_rows, "birth_date")
     cells = materialize(cells.withColumn("dates", dataset_dates("text", ws.lookups, ws.catalog)))
-    _warn(ws, cells.where(F.size("dates") == 0), "unreadable_date")
+    undated = cells.where(F.size("dates") == 0)
+    issues = issues_from(undated, WARNING, "unreadable_date", value="text", origin="origin")
+    faults = date_format_issues(spark, ws.catalog.date_formats())
+    ws.log("unreadable_date", issues.unionByName(faults))
     return cells.select("row_id", "dates")
 
 

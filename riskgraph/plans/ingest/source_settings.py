@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,14 @@ from pyspark.sql.types import StructType
 from riskgraph import defaults
 from riskgraph.clock import DEFAULT_AS_OF
 from riskgraph.functions.core import mapped
-from riskgraph.functions.dates import ISO_LAYOUT, layout_of, read_date, read_layouts
+from riskgraph.functions.dates import ISO_LAYOUT, read_date, read_formats, read_layouts
 from riskgraph.functions.lookups import Lookups
 from riskgraph.functions.text import present
 from riskgraph.operators.issues import WARNING
 from riskgraph.operators.statements import FACT
 from riskgraph.plans.ingest.watchlists import ROW, listed_rows, parties, row_issues
 from riskgraph.plans.workspace import Ingested, Workspace
+from riskgraph.sources.config import date_format_issues
 from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import materialize, together
 
@@ -75,18 +77,20 @@ def with_settings(
             notes = F.regexp_replace(notes, pattern, " ")
         return present(notes)
 
-    numeric_date = by_dataset(
-        lambda own: tuple(own.date_formats),
-        lambda formats: read_layouts("birth_date", [ISO_LAYOUT, *map(layout_of, formats)]),
-    )
+    month_number = partial(lookups.first, "month")
+    readings = [
+        read_layouts("birth_date", [ISO_LAYOUT]),
+        by_dataset(
+            lambda own: tuple(own.date_formats),
+            lambda formats: read_formats("birth_date", formats, month_number),
+        ),
+    ]
     return rows.withColumns(
         {
             **{part: name_part(part) for part in NAME_PARTS},
             "notes": by_dataset(lambda own: tuple(own.boilerplate), trimmed_notes),
             "lang": by_dataset(lambda own: own.lang, F.lit).cast("string"),
-            "born": read_date(
-                "birth_date", [numeric_date], lambda name: lookups.first("month", name)
-            ),
+            "born": read_date("birth_date", readings, month_number),
         }
     )
 
@@ -137,7 +141,8 @@ def apply_source_settings(
         .withColumn("lang", mapped("dataset", languages))
     )
     rejected = births.where(F.col("born").isNull())
-    issues = listed.issues.unionByName(
+    formats = {dataset: own.date_formats for dataset, own in conventions.items()}
+    issues = listed.issues.unionByName(date_format_issues(spark, formats)).unionByName(
         row_issues(rejected, WARNING, "unreadable_date", value="birth_date")
     )
 

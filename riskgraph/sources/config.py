@@ -6,14 +6,17 @@ into constants, which lets a collection's scope prune the scan of the statements
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskgraph.functions.core import ColumnOrName, mapped
-from riskgraph.functions.dates import layout_of, parse_dates, read_layouts
+from riskgraph.functions.core import ColumnOrName, constant, mapped
+from riskgraph.functions.dates import format_fault, parse_dates, read_formats
 from riskgraph.functions.lookups import Lookups, Rule
+from riskgraph.operators.issues import ERROR, issues_from
 
 MAX_CONFIG_ROWS = 100_000
 
@@ -58,6 +61,11 @@ class Catalog:
         """A text field of a row's dataset; null for a dataset that is not catalogued."""
         return mapped(dataset, {name: entry[field] for name, entry in self.entries.items()})
 
+    def date_formats(self) -> dict[str, list[str]]:
+        """The formats of the datasets that have their own."""
+        formats = {name: entry["date_formats"] for name, entry in self.entries.items()}
+        return {name: own for name, own in formats.items() if own}
+
     def scopes(self, dataset: ColumnOrName = "dataset") -> Column:
         """The catalogue entries that cover a row's dataset: itself and its collections."""
         covering: dict[str, list[str]] = {}
@@ -72,12 +80,23 @@ def dataset_dates(text: ColumnOrName, lookups: Lookups, catalog: Catalog) -> Col
 
     Names of months come from the lookup `month`.
     """
-    datasets: dict[tuple, list[str]] = {}
-    for name, entry in catalog.entries.items():
-        if layouts := tuple(map(layout_of, filter(None, entry["date_formats"] or ()))):
-            datasets.setdefault(layouts, []).append(name)
+    month_number, datasets = partial(lookups.first, "month"), defaultdict(list)
+    for name, formats in catalog.date_formats().items():
+        datasets[tuple(formats)].append(name)
     own = [
-        F.when(F.col("dataset").isin(names), read_layouts(text, layouts))
-        for layouts, names in datasets.items()
+        F.when(F.col("dataset").isin(names), read_formats(text, formats, month_number))
+        for formats, names in datasets.items()
+    ]
+    return parse_dates(text, month_number, own)
+
+
+def date_format_issues(spark: SparkSession, formats: Mapping[str, Iterable[str]]) -> DataFrame:
+    """An error for each format of each dataset that can't be used. No other dataset suffers."""
+    faults = [
+        {"dataset": dataset, "fault": fault}
+        for dataset, own in formats.items()
+        for fault in filter(None, map(format_fault, filter(None, own)))
     ]
-    return parse_dates(text, lambda name: lookups.first("month", name), own)
+    listed = constant(faults, "array<struct<dataset: string, fault: string>>")
+    rows = spark.range(1).select(F.inline(listed)).limit(len(faults))
+    return issues_from(rows, ERROR, "bad_date_format", value="fault")
