@@ -55,7 +55,7 @@ def dumped_companies(records: DataFrame) -> Ingested:
         .withColumn("entity_id", slug_id("registrationNumber"))
         .select(
             "dataset",
-            F.col("url").alias("origin"),
+            "origin",
             "entity_id",
             F.when(is_rejected, F.col("record")).alias("record"),
             *values,
@@ -108,9 +108,8 @@ def ingest_bulk_dumps(
 ) -> DataFrame:
     """Load dumps of ownership (JSON lines), companies (CSV) and instruments (XML) from paths.
 
-    Even a single file is split over many tasks, none of which holds more than a record of it at a
-    time. So a CSV record must lie on one line. Broken and rejected records are kept whole in the
-    issue log, with the name of their file.
+    Even a single file is split over many tasks, whatever quoted line breaks or comments it holds.
+    Broken and rejected records are kept whole in the issue log, with the name of their file.
     """
     ws = Workspace(spark, data_dir, output_dir)
 
@@ -143,23 +142,20 @@ def ingest_bulk_dumps(
 def read_council_entries(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """The individuals and entities of a consolidated list, in one layout."""
     elements = ("DATAID", "REFERENCE_NUMBER", "LISTED_ON", *NAME_ELEMENTS)
-    fields = ", ".join(f"{element} string" for element in elements)
-    kinds = []
-    for tag, schema_name in ENTRY_SCHEMATA.items():
-        schema = f"{fields}, {tag}_ALIAS array<struct<ALIAS_NAME: string, QUALITY: string>>"
-        entries = read_xml_records(spark, path, dataset, schema, tag).select(
-            "dataset",
-            "origin",
-            "broken",
-            slug_id("DATAID").alias("entity_id"),
-            F.lit(schema_name).alias("schema_name"),
-            present("REFERENCE_NUMBER").alias("reference"),
-            iso_date(present("LISTED_ON")).alias("listed_on"),
-            all_present(F.array(*NAME_ELEMENTS)).alias("parts"),
-            F.col(f"{tag}_ALIAS").alias("aliases"),
-        )
-        kinds.append(entries)
-    return reduce(DataFrame.unionByName, kinds)
+    aliases = [f"{tag}_ALIAS" for tag in ENTRY_SCHEMATA]
+    fields = [f"{element} string" for element in elements]
+    fields += [f"{alias} array<struct<ALIAS_NAME: string, QUALITY: string>>" for alias in aliases]
+    return read_xml_records(spark, path, dataset, ", ".join(fields), *ENTRY_SCHEMATA).select(
+        "dataset",
+        "origin",
+        "broken",
+        slug_id("DATAID").alias("entity_id"),
+        mapped("tag", ENTRY_SCHEMATA).alias("schema_name"),
+        present("REFERENCE_NUMBER").alias("reference"),
+        iso_date(present("LISTED_ON")).alias("listed_on"),
+        all_present(F.array(*NAME_ELEMENTS)).alias("parts"),
+        F.coalesce(*aliases).alias("aliases"),
+    )
 
 
 def council_list(entries: DataFrame, prefixes: Sequence[str] | None = None) -> Ingested:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import tarfile
 import zipfile
 from collections.abc import Callable, Iterator
@@ -140,6 +141,11 @@ def split_csv_records(body: ColumnOrName) -> Column:
 
 def split_csv_cells(record: ColumnOrName) -> Column:
     """The cells of a CSV record of any width: unquoted, squashed, and null if blank."""
+    return F.transform(split_csv_fields(record), present)
+
+
+def split_csv_fields(record: ColumnOrName, delimiter: str = ",") -> Column:
+    """The fields of a CSV record, unquoted but otherwise as they are written."""
 
     def unquoted(field: Column) -> Column:
         inside, rest = (
@@ -148,8 +154,10 @@ def split_csv_cells(record: ColumnOrName) -> Column:
         text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
         return F.when(F.startswith(field, F.lit('"')), text).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
-    return F.transform(F.transform(fields, unquoted), present)
+    sign = re.escape(delimiter)
+    field = rf"\G{sign}({_FIELD.replace(',', sign)})"
+    fields = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(field), 1)
+    return F.transform(fields, unquoted)
 
 
 def csv_records(
@@ -184,6 +192,6 @@ def csv_records(
     )
 
 
-def csv_cell(heading: str) -> Column:
+def csv_cell(heading: str, cells: str = "cells") -> Column:
     """The cell under a heading in a row of `csv_records`; null if the file has no such column."""
-    return F.get("cells", F.array_position("header", heading).cast("int") - 1)
+    return F.get(cells, F.array_position("header", heading).cast("int") - 1)
