@@ -3,38 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.tables import SCHEMAS, stream_table
 from riskgraph.storage.scratch import materialize, scratch_scope
-from riskgraph.storage.tables import KeyedTable, PartitionedTable, Table
+from riskgraph.storage.tables import PartitionedTable, Table
 
 Update = Callable[[DataFrame, int], None]
 
 
-def follow(
-    ws: Workspace,
-    source: str,
-    update: Update,
-    target: Table | KeyedTable | PartitionedTable,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Apply the files of a table that have arrived since the last call, and read the target.
+def run_batches(
+    ws: Workspace, source: str, update: Update, path: str, files_per_batch: int | None = None
+) -> None:
+    """Apply the files of a table that have arrived since the last call.
 
-    The stream's progress is kept next to the target. After a stop, the batch that was under way
-    comes again under the same number, so an update must be safe to repeat.
+    The stream's progress is kept next to the path of its output. After a stop, the batch that was
+    under way comes again under the same number, so an update must be safe to repeat.
     """
-
-    def apply(batch: DataFrame, number: int) -> None:
-        with scratch_scope(ws.spark):
-            update(materialize(batch, reader=ws.spark), number)
-
     query = (
         stream_table(ws.spark, ws.data_dir, source, files_per_batch)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{target.folder.path}_progress")
+        .writeStream.foreachBatch(partial(_apply, ws, update))
+        .option("checkpointLocation", f"{path}_progress")
         .trigger(availableNow=True)
         .start()
     )
@@ -42,6 +34,26 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def follow(
+    ws: Workspace,
+    source: str,
+    update: Update,
+    target: Table | PartitionedTable,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Run the batches that update a table, and read it. Without any file, it is made empty."""
+    run_batches(ws, source, update, target.folder.path, files_per_batch)
     if not target.exists():
-        apply(ws.spark.createDataFrame([], SCHEMAS[source]).limit(0), -1)
+        _apply(ws, update, no_rows(ws, source), -1)
     return target.read()
+
+
+def no_rows(ws: Workspace, source: str) -> DataFrame:
+    return ws.spark.createDataFrame([], SCHEMAS[source]).limit(0)
+
+
+def _apply(ws: Workspace, update: Update, batch: DataFrame, number: int) -> None:
+    with scratch_scope(ws.spark):
+        update(materialize(batch, reader=ws.spark), number)

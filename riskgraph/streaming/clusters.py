@@ -9,11 +9,20 @@ from riskgraph.operators.components import connected_components
 from riskgraph.operators.joins import drop_listed, join_by_key, keep_listed, relabel
 from riskgraph.operators.judgements import PAIR, live
 from riskgraph.plans.workspace import Workspace
-from riskgraph.storage.scratch import materialize
-from riskgraph.streaming.batches import follow
+from riskgraph.storage.scratch import materialize, together
+from riskgraph.streaming.batches import run_batches
+from riskgraph.streaming.state import append_batch, newest, read_batches, with_keys
 
+# An id that has left its cluster has none.
+MEMBERS = """
+    entity_id string, cluster string,
+    oldest struct<is_undated: boolean, created_at: timestamp_ntz, judgement_id: bigint>
+"""
 
-def changed_members(stored: DataFrame | None, judgements: DataFrame) -> DataFrame:
+DECISION = ["judgement_id", *PAIR]
+
+
+def changed_members(stored: DataFrame, judgements: DataFrame) -> DataFrame:
     """The rows that decisions change in a map of entity_id, `cluster` and its `oldest` decision.
 
     Each stored cluster takes part as one node, so only the new decisions have to be connected. Of
@@ -27,7 +36,6 @@ def changed_members(stored: DataFrame | None, judgements: DataFrame) -> DataFram
         ).alias("oldest"),
         F.lit(None).cast("string").alias("cluster"),
     )
-    stored = ends.limit(0) if stored is None else stored
     named = materialize(
         ends.unionByName(keep_listed(stored, ends, "entity_id"))
         .groupBy("entity_id")
@@ -54,6 +62,30 @@ def changed_members(stored: DataFrame | None, judgements: DataFrame) -> DataFram
     return relabel(named.unionByName(keep_listed(others, renamed, "cluster")), renamed, "cluster")
 
 
+def standing_merges(judgements: DataFrame) -> DataFrame:
+    """The merges of which no copy has come with a deleted_at, in whatever order they came."""
+    deleted = judgements.where(F.col("deleted_at").isNotNull())
+    return live(judgements, "positive").join(deleted.select(*DECISION), DECISION, "left_anti")
+
+
+def apply_decisions(stored: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows that a batch changes in the stored map, given the decisions of `earlier` batches.
+
+    A retraction dissolves just its cluster, whose other merges are then applied as if they were new.
+    """
+    copies = with_keys(earlier, arrived, "judgement_id").select(*arrived.columns)
+    fresh = standing_merges(arrived.unionByName(copies))
+    undone = standing_merges(copies).join(fresh, DECISION, "left_anti")
+    if undone.isEmpty():
+        return changed_members(stored, fresh)
+    broken = keep_listed(stored, undone.select(F.col("left_id").alias("entity_id")), "entity_id")
+    freed = materialize(keep_listed(stored, broken, "cluster").select("entity_id"))
+    theirs = keep_listed(earlier, freed.toDF("left_id"), "left_id").select(*arrived.columns)
+    merges = materialize(standing_merges(arrived.unionByName(copies).unionByName(theirs)))
+    changes = materialize(changed_members(drop_listed(stored, freed, "entity_id"), merges))
+    return changes.unionByName(drop_listed(freed, changes, "entity_id"), allowMissingColumns=True)
+
+
 def stream_cluster_ids(
     spark: SparkSession,
     data_dir: str,
@@ -64,15 +96,27 @@ def stream_cluster_ids(
     """Keep a map from ids to clusters, each cluster named by its oldest decision.
 
     Unlike the smallest member, that name does not change as ids join, so consumers can store it.
-    Decisions that are retracted after they arrived need a new stream.
+    A merge is retracted by sending its row again with a deleted_at.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    stored = ws.keyed("live_clusters", "entity_id")
+    path, decided = (f"{ws.output_dir}/{name}" for name in ("live_clusters", "live_decisions"))
 
-    def grow(judgements: DataFrame, _: int) -> None:
-        stored.update(changed_members(stored.read() if stored.exists() else None, judgements))
+    def stored_map(before: int | None = None) -> DataFrame:
+        rows = read_batches(spark.createDataFrame([], MEMBERS), path, before)
+        return newest(rows, "entity_id").where(F.col("cluster").isNotNull())
+
+    def update(batch: DataFrame, number: int) -> None:
+        arrived = batch.where(F.col("verdict") == "positive")
+        earlier = read_batches(arrived, decided, before=number)
+        changes = apply_decisions(materialize(stored_map(number)), earlier, arrived)
+        together(
+            spark,
+            lambda: append_batch(arrived, decided, "judgement_id", number),
+            lambda: append_batch(changes, path, "entity_id", number),
+        )
 
-    members = follow(ws, "judgements", grow, stored, files_per_batch)
+    run_batches(ws, "judgements", update, path, files_per_batch)
+    members = stored_map()
     clusters = members.groupBy("cluster").agg(
         F.min("oldest")["judgement_id"].alias("cluster_id"), F.count("*").alias("cluster_size")
     )

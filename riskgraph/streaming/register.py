@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from riskgraph.functions.lists import as_list
 from riskgraph.plans.register.fold import fold, one_record_per_dump
 from riskgraph.plans.workspace import Workspace
-from riskgraph.streaming.batches import follow
+from riskgraph.storage.scratch import together
+from riskgraph.streaming.batches import no_rows, run_batches
+from riskgraph.streaming.state import append_batch, newest, read_batches, with_keys
 
 
 def company_summaries(register: DataFrame) -> DataFrame:
@@ -45,13 +47,18 @@ def stream_register_updates(
     names, and only those, are folded again from all their stored records and written.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    snapshots = ws.partitioned("register/arrived", ["batch"])
-    companies = ws.keyed("register/live", "company_id")
+    arrived, companies = (f"{ws.output_dir}/register/{name}" for name in ("arrived", "live"))
 
-    def refold(records: DataFrame, number: int) -> None:
-        snapshots.replace(one_record_per_dump(records).withColumn("batch", F.lit(str(number))))
-        changed = records.select("company_id").distinct()
-        history = snapshots.read().join(changed, "company_id", "left_semi")
-        companies.update(fold(one_record_per_dump(history)))
+    def refold(batch: DataFrame, number: int) -> None:
+        records = one_record_per_dump(batch)
+        earlier = with_keys(read_batches(records, arrived, before=number), batch, "company_id")
+        history = one_record_per_dump(earlier.select(*records.columns).unionByName(records))
+        together(
+            spark,
+            lambda: append_batch(records, arrived, "company_id", number),
+            lambda: append_batch(fold(history), companies, "company_id", number),
+        )
 
-    return company_summaries(follow(ws, "register_records", refold, companies, files_per_batch))
+    run_batches(ws, "register_records", refold, companies, files_per_batch)
+    stored = read_batches(fold(one_record_per_dump(no_rows(ws, "register_records"))), companies)
+    return company_summaries(newest(stored, "company_id"))
