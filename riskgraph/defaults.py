@@ -22,6 +22,9 @@ REGISTER_ARCHIVES = "xw_register_dump"
 NOTICES = "xy_notices"
 SHEETS = "xz_sheets"
 COUNCIL_LIST = "zz_council_list"
+COMPANY_EXTRACTS = "zz_extracts"
+LEAKS = "zz_leaks"
+ORGANIZATION_REGISTRY = "zz_org_registry"
 
 # Two lists of the same office holders, the better one first.
 DECLARATIONS = "xr_declarations"
@@ -70,3 +73,15 @@ CHOSEN_EXPORTS = {
     REGISTERS: ("statistics",),
     CRIME: (),
 }
+
+# The earlier times at which a collection is rebuilt.
+RESTORED_MOMENTS = ("2025-06-23T02:15:00", "2025-06-27T00:00:00")
+
+# Versions of the cluster map: three new years, today, and today with one analyst's merges undone.
+CLUSTER_VERSIONS = (
+    {"at": "2023-01-01T00:00:00"},
+    {"at": "2024-01-01T00:00:00"},
+    {"at": "2025-01-01T00:00:00"},
+    {},
+    {"without": ["analyst2"]},
+)

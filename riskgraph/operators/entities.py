@@ -35,6 +35,12 @@ class Merged(NamedTuple):
     """The ids whose `declared` schemata contradict each other, with their `datasets`."""
     clusters: DataFrame
 
+    def restate(self, statements: DataFrame) -> Merged:
+        """The same entities, from the same statements with further columns."""
+        key = self.entities.drop("schema_name").columns
+        existing = canonicalize(statements, self.clusters).join(self.clashes, key, "left_anti")
+        return self._replace(statements=existing)
+
 
 def merge(statements: DataFrame, clusters: DataFrame, by: Sequence[str] = ()) -> Merged:
     """Settle which entities exist, from their ids and schemata alone, and keep their statements."""
@@ -43,8 +49,8 @@ def merge(statements: DataFrame, clusters: DataFrame, by: Sequence[str] = ()) ->
     claims = relabel(claims, clusters, "entity_id")
     settled = materialize(settle_schemata(claims, by, datasets=collect_sorted("dataset")))
     clashes = materialize(settled.where(F.col("schema_name").isNull()))
-    existing = canonicalize(statements, clusters).join(clashes, key, "left_anti")
-    return Merged(existing, settled.select(*key, "schema_name").dropna(), clashes, clusters)
+    entities = settled.select(*key, "schema_name").dropna()
+    return Merged(statements, entities, clashes, clusters).restate(statements)
 
 
 def without_clashes(statements: DataFrame) -> DataFrame:

@@ -176,20 +176,20 @@ def with_previous_run(runs: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_by_run(statements: DataFrame, runs: DataFrame) -> DataFrame:
+def first_seen_by_run(statements: DataFrame, runs: DataFrame, *also: str) -> DataFrame:
     """The `first_seen` of each dataset, statement_id and run_at, along with its `next_run`.
 
     A statement takes over the time from the run just before if it was confirmed there, and starts
     anew otherwise. `runs` comes from `with_previous_run`. Rows of a first run may bring a
-    `first_seen` with them, from runs that are not passed again.
+    `first_seen` with them, from runs that are not passed again. `also` may ask for is_external.
     """
     known = F.min("first_seen") if "first_seen" in statements.columns else F.lit(None)
     sightings = statements.groupBy("dataset", "statement_id", "run_at").agg(
-        F.bool_or(~F.col("is_external")).alias("is_confirmed"), known.alias("known")
+        F.bool_and("is_external").alias("is_external"), known.alias("known")
     )
     # After the aggregation a window holds one row per run, however often a statement repeats.
     history = Window.partitionBy("dataset", "statement_id").orderBy("run_at")
-    confirmed_in = F.lag(F.when(F.col("is_confirmed"), F.col("run_at"))).over(history)
+    confirmed_in = F.lag(F.when(~F.col("is_external"), F.col("run_at"))).over(history)
     start = F.when(confirmed_in == F.col("previous_run"), None).otherwise(
         F.coalesce("known", "run_at")
     )
@@ -197,5 +197,5 @@ def first_seen_by_run(statements: DataFrame, runs: DataFrame) -> DataFrame:
         sightings.join(runs, ["dataset", "run_at"])
         .withColumn("start", start)
         .withColumn("first_seen", F.max("start").over(history))
-        .select("dataset", "statement_id", "run_at", "next_run", "first_seen")
+        .select("dataset", "statement_id", "run_at", "next_run", "first_seen", *also)
     )

@@ -19,11 +19,10 @@ from riskgraph.operators.consolidation import with_redundant_values
 from riskgraph.operators.entities import Merged, build_entities, clash_issues, gather_facts, merge
 from riskgraph.operators.joins import relabel
 from riskgraph.operators.statements import one_row_per, with_previous_run
-from riskgraph.plans.release.history import dated_current, store_dated_runs
+from riskgraph.plans.release.history import store_dated_runs
 from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.entity_files import document_fields, from_documents, read_entity_files
 from riskgraph.sources.runs import in_runs
-from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import materialize, together
 
 # The columns of a statement file, in the order in which they decide between repeated statements.
@@ -74,13 +73,10 @@ def export_collection_entities(
     were first made.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    archive = (
-        spark.read.schema(SCHEMAS["statements"])
-        .parquet(f"{data_dir}/statements.parquet")
-        .where(F.col("dataset").isin(ws.catalog.leaves(scope)))
+    merged, dated = together(
+        spark, lambda: _merged(ws, scope, partial(ws.statements, scope)), ws.archive(scope).dated
     )
-    archive = archive.drop("original_value", "lang", "origin")
-    merged = _merged(ws, scope, lambda: dated_current(archive).where(~F.col("is_external")))
+    merged = merged.restate(dated.where(~F.col("is_external")).withColumn("scope", F.lit(scope)))
     documents = build_entities(merged).select(*document_fields())
     written, _ = together(
         spark,
@@ -109,12 +105,7 @@ def date_published_entities(
     """
     ws = Workspace(spark, data_dir, output_dir)
     leaves, stored = ws.catalog.leaves(scope), ws.partitioned("dated_statements")
-    archive = (
-        spark.read.schema(SCHEMAS["statements"])
-        .parquet(f"{data_dir}/statements.parquet")
-        .where(F.col("dataset").isin(leaves))
-        .drop("original_value", "lang", "origin")
-    )
+    archive = ws.archive(scope).history().drop("original_value", "lang", "origin")
 
     def dated_statements() -> DataFrame:
         versions: dict[str, list[str]] = {leaf: [] for leaf in leaves}

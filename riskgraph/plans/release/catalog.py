@@ -124,9 +124,7 @@ def release_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     ws = Workspace(spark, data_dir, output_dir)
     catalog = ws.catalog
-    all_statements = spark.read.schema(SCHEMAS["statements"]).parquet(
-        f"{data_dir}/statements.parquet"
-    )
+    all_statements = ws.archive().history()
     statements, clusters, runs = together(
         spark, ws.statements, lambda: ws.clusters, lambda: run_summaries(all_statements, catalog)
     )

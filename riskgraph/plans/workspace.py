@@ -14,15 +14,18 @@ from riskgraph.clock import version_of
 from riskgraph.functions.lookups import Lookups
 from riskgraph.operators.entities import Merged, canonicalize, merge
 from riskgraph.operators.judgements import cluster_map, record
-from riskgraph.operators.statements import as_run
+from riskgraph.operators.name_sounds import phrase_table
+from riskgraph.operators.statements import FACT, as_run
 from riskgraph.session import apply_defaults
 from riskgraph.sources import runs
 from riskgraph.sources.config import Catalog, config_rows, load_lookups
 from riskgraph.sources.files import latest_files
+from riskgraph.sources.statement_archive import StatementArchive
 from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.exports import Export
+from riskgraph.storage.folders import Folder
 from riskgraph.storage.scratch import shared_dir, together
-from riskgraph.storage.tables import KeyedTable, PartitionedTable, Table
+from riskgraph.storage.tables import PartitionedTable, Table
 
 RUN = ("dataset", "version")
 
@@ -125,14 +128,22 @@ class Workspace:
         """Upsert merges or suggestions into the stored copy of the judgements."""
         return self.revise_judgements(lambda stored: record(stored, decisions, decided_by, as_of))
 
+    def phrases(self, path: str | None = None) -> DataFrame:
+        """The phrases and symbols at a path, else those of the input folder, else the usual ones."""
+        if path is None and not Folder(self.spark, self.data_dir).exists("phrases.parquet"):
+            return phrase_table(self.spark)
+        reader = self.spark.read.schema("phrase string, symbol string")
+        return reader.parquet(path or f"{self.data_dir}/phrases.parquet")
+
+    def archive(self, scope: str | None = None) -> StatementArchive:
+        """The given and the crawled runs of all datasets, or of one dataset or collection."""
+        folder = f"{self.output_dir}/archive"
+        whole = StatementArchive.open(self.spark, self.data_dir, folder, self.is_reusable)
+        return whole if scope is None else whole.of(self.catalog.leaves(scope))
+
     def statements(self, scope: str | None = None, external: bool = False) -> DataFrame:
         """The current statements of all datasets, or of one dataset or collection."""
-        archive = self.spark.read.schema(SCHEMAS["statements"]).parquet(
-            f"{self.data_dir}/statements.parquet"
-        )
-        if scope is not None:
-            archive = archive.where(F.col("dataset").isin(self.catalog.leaves(scope)))
-        current = runs.current(archive)
+        current = self.archive(scope).current()
         return current if external else current.where(~F.col("is_external"))
 
     def statements_and_clusters(
@@ -169,9 +180,6 @@ class Workspace:
     def export(self, name: str, file_format: str) -> Export:
         return Export(self.spark, f"{self.output_dir}/{name}", file_format)
 
-    def keyed(self, name: str, key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output_dir}/{name}", key)
-
     def partitioned(
         self, name: str, keys: Sequence[str] = RUN, file_format: str = "parquet"
     ) -> PartitionedTable:
@@ -218,3 +226,9 @@ class Workspace:
             ),
         )
         return ingested.result
+
+    def store_values(self, job: str, ingested: Ingested, run_at: str, dataset: str) -> DataFrame:
+        """Write a run of one dataset, and read back the values that it states."""
+        self.store(job, ingested, run_at, [dataset])
+        stored = self.stored_run(f"statements/{job}", run_at, [dataset])
+        return stored.where(F.col("prop") != "id").select(*FACT)

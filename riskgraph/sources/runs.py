@@ -17,9 +17,13 @@ def recent_runs(statements: DataFrame, count: int = 1) -> DataFrame:
     if count == 1:
         newest = statements.groupBy("dataset").agg(F.max("run_at").alias("run_at"))
         return newest.withColumn("age", F.lit(0))
-    age = F.row_number().over(Window.partitionBy("dataset").orderBy(F.desc("run_at"))) - 1
     runs = statements.select("dataset", "run_at").distinct()
-    return runs.withColumn("age", age).where(F.col("age") < count)
+    return with_age(runs).where(F.col("age") < count)
+
+
+def with_age(runs: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("dataset").orderBy(F.desc("run_at"))
+    return runs.withColumn("age", F.row_number().over(newest_first) - 1)
 
 
 def in_runs(statements: DataFrame, runs: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 from riskgraph.storage.folders import Folder
 from riskgraph.storage.formats import reader, writer
 
-SCHEMA = "_SCHEMA"
+SCHEMA, READY = "_SCHEMA", "_READY"
 
 
 class Export:
@@ -38,3 +40,46 @@ class Export:
             self._parent.rename(self._name, f"_superseded/{attempt}")
         self._parent.rename(f"_draft-{attempt}", self._name)
         return self.read()
+
+
+class PartitionedExport(Export):
+    """Plain Parquet with a folder per value of a text column, of which a write replaces only some.
+
+    This is Spark's dynamic partition overwrite, except that a partition can also be emptied, that
+    replaced files are kept, and that a stop while folders change places is made good at the next use.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path, "parquet")
+        self.key = key
+
+    def read(self) -> DataFrame:
+        self._put_in_place()
+        schema = StructType.fromJson(self._parent.read_json(f"{self._name}/{SCHEMA}"))
+        return super().read().select(*schema.names)
+
+    def replace(self, frame: DataFrame, covers: Collection[str] = ()) -> None:
+        """Replace the partitions that have rows in the frame, and empty the others it covers."""
+        self._put_in_place()
+        draft = f"_draft-{self._name}-{uuid.uuid4().hex}"
+        output = frame.hint("rebalance", self.key).write.partitionBy(self.key)
+        output.parquet(f"{self._parent.path}/{draft}")
+        if not self._parent.exists(f"{self._name}/{SCHEMA}"):
+            self._parent.publish_json(f"{self._name}/{SCHEMA}", frame.schema.jsonValue())
+        stale = self._partitions(self._name) - self._partitions(draft)
+        emptied = [name for name in stale if unquote(name.partition("=")[2]) in covers]
+        self._parent.publish_json(f"{draft}/{READY}", emptied)
+        self._put_in_place()
+
+    def _partitions(self, folder: str) -> set[str]:
+        return {name for _, name in self._parent.find(f"{folder}/{self.key}=*")}
+
+    def _put_in_place(self) -> None:
+        for draft, _ in self._parent.find(f"_draft-{self._name}-*/{READY}"):
+            fresh, present = self._partitions(draft), self._partitions(self._name)
+            for name in fresh.union(self._parent.read_json(f"{draft}/{READY}")):
+                if name in present:
+                    self._parent.rename(f"{self._name}/{name}", f"{draft}/replaced/{name}")
+                if name in fresh:
+                    self._parent.rename(f"{draft}/{name}", f"{self._name}/{name}")
+            self._parent.rename(draft, f"_superseded/{draft.removeprefix('_draft-')}")

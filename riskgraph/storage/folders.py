@@ -19,6 +19,10 @@ class Folder:
     def _resolve(self, *names: str):
         return self._hadoop_path("/".join((self.path, *names)))
 
+    def qualified_path(self) -> str:
+        """The path with its scheme, as a reader outside Spark needs it."""
+        return self._fs.makeQualified(self._resolve()).toString()
+
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._resolve(name))
 

@@ -11,18 +11,14 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskgraph.operators.ordering import top_per_group
 from riskgraph.storage.folders import Folder
 from riskgraph.storage.formats import reader, writer
 from riskgraph.storage.scratch import materialize
 
 COMMIT = "_COMMIT"
 
-LOADS_PER_BASE = 32
-
 Partition = tuple[str, ...]
 
 
@@ -87,38 +83,6 @@ class Table(_Loads):
         return self.write(rows)
 
 
-class KeyedTable(_Loads):
-    """A table with one row per key, to which each load adds only the rows that have changed.
-
-    The newest row of a key counts. Every `LOADS_PER_BASE` loads, one holds all rows again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        super().__init__(spark, path)
-        self.key = key
-
-    def read(self) -> DataFrame:
-        commit = self._newest_commit()
-        scan = reader(self.spark, self.file_format, StructType.fromJson(commit["schema"]))
-        base, *later = (f"{self.folder.path}/{load}" for load in commit["loads"])
-        if not later:
-            return scan.load(base)
-        changes = scan.load(later).withColumn("_file", F.col("_metadata.file_path"))
-        newest = top_per_group(changes, [self.key], [F.desc("_file")], 1, "_age")
-        return self._overlay(newest.drop("_file", "_age"), scan.load(base))
-
-    def update(self, rows: DataFrame) -> None:
-        loads = self._newest_commit()["loads"] if self.exists() else []
-        if len(loads) >= LOADS_PER_BASE:
-            rows, loads = self._overlay(materialize(rows), self.read()), []
-        load = self._unused_load()
-        writer(rows, self.file_format).save(f"{self.folder.path}/{load}")
-        self._commit(load, rows, loads=[*loads, load])
-
-    def _overlay(self, newer: DataFrame, older: DataFrame) -> DataFrame:
-        return newer.unionByName(older.join(newer.select(self.key), self.key, "left_anti"))
-
-
 class PartitionedTable(_Loads):
     """A table whose partitions, such as datasets or runs, are replaced one by one.
 

@@ -31,7 +31,7 @@ from riskgraph.streaming.batches import follow
 STATEMENTS, DELTAS, LATEST = "history/statements", "history/deltas", "history/latest"
 ARRIVED = "releases/arrived"
 
-COUNTED_OPS = {"added": "ADD", "modified": "MOD", "deleted": "DEL"}
+COUNTS = ("added", "modified", "deleted")
 
 
 def run_deltas(statements: DataFrame, runs: DataFrame) -> DataFrame:
@@ -136,32 +136,35 @@ def publish_runs(
         F.lag("run_at").over(in_order).alias("previous_run"),
     )
 
-    # One source's values are published as it states them, so that a change of case is a change.
-    whole = build_entities(merged, consolidate=False)
-    entities = materialize(whole.join(passed, "scope", "left_semi"))
+    entities = materialize(build_entities(merged).join(passed, "scope", "left_semi"))
+
+    def earlier_state() -> DataFrame:
+        return (
+            archive.files("state")
+            .read([*last_good.items(), *releases])
+            .withColumnsRenamed({"scope": "dataset", "version": "previous_version"})
+            .join(succession, ["dataset", "previous_version"])
+        )
 
     def export(name: str) -> None:
         if name == "delta":
             write("state", entity_state(entities))
-            before = (
-                archive.files("state")
-                .read([*last_good.items(), *releases])
-                .withColumnsRenamed({"scope": "dataset", "version": "previous_version"})
-                .join(succession, ["dataset", "previous_version"])
-            )
-            write(name, entity_delta(before, entities))
+            write(name, entity_delta(earlier_state(), entities))
         else:
             write(name, entity_export(name, entities, archive.ws.catalog, STATEMENT_PROP_TYPES))
 
     exports = (partial(export, name) for name in DEFAULT_EXPORTS)
     together(spark, partial(write, "issues", issues), *exports)
 
+    # The index counts what the source has changed, even where consolidation hides it.
+    now, before = F.col("stated"), F.col("before")
+    earlier = earlier_state().select("scope", "entity_id", now.alias("before"))
+    counted = zip(COUNTS, (before.isNull(), before != now, now.isNull()))
     changes = (
-        archive.files("delta")
-        .read(releases)
-        .withColumnRenamed("scope", "dataset")
-        .groupBy(run_scope)
-        .agg(*(F.count_if(F.col("op") == op).alias(name) for name, op in COUNTED_OPS.items()))
+        entity_state(entities)
+        .join(earlier, ["scope", "entity_id"], "full")
+        .groupBy("scope")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted))
     )
     steps = succession.select("scope", "previous_run").join(changes, "scope", "left").fillna(0)
     sizes = release_index(runs, confirmed.join(passed, "scope", "left_semi"), entities, issues)
@@ -184,7 +187,7 @@ def stream_publish_runs(
 
     A run that fails or is disabled gets its issues and index only, and the last good version stays
     in service. A delta leads from the published run before. When more rows of a run arrive, it is
-    judged again, and so are the runs after it.
+    judged again, and so are the runs after it. The files are those of `run_dataset_release`.
     """
     ws = Workspace(spark, data_dir, output_dir)
     archive, stored = Archive(ws), ws.partitioned(ARRIVED)
@@ -207,5 +210,5 @@ def stream_publish_runs(
         "statement_count",
         F.col("version").eqNullSafe(F.col("latest_version")).alias("is_latest"),
         "previous_run",
-        *COUNTED_OPS,
+        *COUNTS,
     )

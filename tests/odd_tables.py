@@ -350,7 +350,7 @@ def _list_rows(dice):
         "first_name": ["Dara", "-"],
         "middle_name": ["E\u0301."],
         "last_name": ["Orrin", " "],
-        "aliases": ["Dara; ;12;Milo  O", ";"],
+        "aliases": ["Dara; ;12;Milo  O;not KRASO  Velkran, Milo Orrins", ";"],
         "parties": [
             "A B, Ltd., C D, inc,", "Orrin, Milo", "A, B and C, LP, D", "A and B", "A AND B",
             "A & B", "A + B, C", "A, Incas,, B", "Band, Sand, Jr", ",", "X, IIIé, Y",

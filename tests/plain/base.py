@@ -328,6 +328,14 @@ class Tables:
             )
         ]
 
+    def merges_at(self, moment):
+        return [
+            (j.left_id, j.right_id)
+            for j in self.judgements
+            if j.verdict == "positive" and (j.created_at or moment) <= moment
+            if j.deleted_at is None or j.deleted_at > moment
+        ]
+
     @cached_property
     def clusters(self):
         return Clusters((j.left_id, j.right_id) for j in self.live("positive"))

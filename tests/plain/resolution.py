@@ -1,8 +1,10 @@
 """Jobs that merge and match entities."""
 
+import unicodedata
 from collections import Counter
+from datetime import datetime
 from fractions import Fraction
-from itertools import combinations, product
+from itertools import combinations, groupby, product
 
 import regex
 
@@ -21,13 +23,29 @@ from tests.plain.base import (
     neighbours,
     network,
     nulls_last,
+    sha1,
     similarity,
     smallest,
     words,
 )
 
 STOP_PERCENT = {"name": Fraction(1, 5), "np": 1, "wd": 10, "address": 10, "date": 30, "country": 90}
-BOOSTS = {"name": 15, "identifier": 10, "phone": 10, "np": 5, "wd": 0.5}
+BOOSTS = {"name": 15, "identifier": 10, "phone": 10, "np": 5, "wd": 0.5, "ph": 2}
+STOP_PERCENT |= {"ph": 30, "sy": 20}
+
+# The letters behind each Soundex digit from 1, Cyrillic letters as Latin ones, and the symbols.
+SOUND_CLASSES = ("bfpv", "cgjkqsxz", "dt", "l", "mn", "r")
+AS_LATIN = str.maketrans("абвгдежзиклмнопрстуфхцчшщыэюя", "abvgdezziklmnoprstufhccssyeua", "ъь")
+SYMBOLS = {
+    "llc": ["limited liability company"],
+    "ltd": ["limited"],
+    "jsc": ["joint stock company"],
+    "inc": ["incorporated"],
+    "lp": ["limited partnership"],
+    "group": [],
+    "holding": ["holding group"],
+    "shipping": ["marine"],
+}
 STAKE = ["percentage", "sharesCount", "sharesValue", "sharesCurrency"]
 
 
@@ -161,10 +179,10 @@ def _tokens(graph):
     }
 
 
-def _index(graph):
+def _index(graph, tokens=_tokens):
     """The weight of each holder of each token that is not too common."""
     index = {}
-    for field, rows in grouped(_tokens(graph), lambda row: row[2]).items():
+    for field, rows in grouped(tokens(graph), lambda row: row[2]).items():
         holders = Counter(token for _, token, _ in rows)
         ranked = sorted(holders, key=lambda token: (-holders[token], token))
         stops = set(ranked[: len(ranked) * STOP_PERCENT.get(field, 0) // 100])
@@ -333,3 +351,84 @@ def replay_judged_pairs(t):
             yield j.judgement_id, j.verdict == "positive", *sides, *names
         if j.verdict == "positive":
             so_far.join(j.left_id, j.right_id)
+
+
+def _folded(text):
+    bare = (regex.sub(r"\p{M}", "", unicodedata.normalize("NFD", word)) for word in words(text))
+    return tuple(filter(None, (word.translate(AS_LATIN) for word in bare)))
+
+
+def _soundex(word):
+    digits = {letter: str(n) for n, letters in enumerate(SOUND_CLASSES, 1) for letter in letters}
+    runs = [digit for digit, _ in groupby(map(digits.get, word[0] + regex.sub("[hw]", "", word[1:])))]
+    return (word[0].upper() + "".join(filter(None, runs[1:])) + "000")[:4]
+
+
+def symbols_in(spoken, symbols):
+    phrases = [(_folded(each), symbol) for symbol in symbols for each in (symbol, *symbols[symbol])]
+    while spoken:
+        fitting = [(-len(each), symbol) for each, symbol in phrases if spoken[: len(each) or 1] == each]
+        shortness, symbol = min(fitting, default=(-1, None))
+        spoken = spoken[-shortness:]
+        if symbol:
+            yield symbol
+
+
+def _sound_tokens(graph):
+    found = set()
+    for e in (e for e in graph.values() if e.is_a("Thing")):
+        for spoken in map(_folded, e.typed("name")):
+            latin = (word for word in spoken if regex.fullmatch("[a-z]{3,30}", word))
+            found |= {(e.id, f"ph:{_soundex(word)}", "ph") for word in latin}
+            if e.is_a("LegalEntity") and e.schema != "Person":
+                found |= {(e.id, f"sy:{symbol}", "sy") for symbol in symbols_in(spoken, SYMBOLS)}
+    return found
+
+
+def index_name_sounds(t):
+    for token, holders in _index(entities(t.current()), _sound_tokens).items():
+        yield from ((key, *token, weight) for key, weight in holders.items())
+
+
+def name_sound_recall(t):
+    graph, held = entities(t.current()), {}
+    for token, holders in (_index(graph) | _index(graph, _sound_tokens)).items():
+        for key in holders:
+            held.setdefault(key, set()).add(token)
+    clusters = grouped((e for e in graph.values() if e.is_a("Thing")), lambda e: t.clusters(e.id))
+    pairs = [pair for members in clusters.values() for pair in combinations(members, 2)]
+    shared = [
+        {field for _, field in held.get(a.id, set()) & held.get(b.id, set())}
+        for a, b in pairs
+        if compatible(a.schema, b.schema)
+    ]
+    for fields, with_sounds in product(("all", "names"), (False, True)):
+        used = {"name", "np"} if fields == "names" else set().union(*shared)
+        used = used | {"ph", "sy"} if with_sounds else used - {"ph", "sy"}
+        found = sum(bool(own & used) for own in shared)
+        yield fields, with_sounds, len(pairs), found, found / len(pairs)
+
+
+def carried_ids(versions):
+    """Each map is made afresh from its pairs, and only then compared with the one before."""
+    identities = {}
+    for map_no, pairs in enumerate(versions, 1):
+        clusters, offers = Clusters(pairs), {}
+        for old in identities:
+            heirs = {clusters.groups[key] for key in old if key in clusters.groups}
+            if heir := min(heirs, key=lambda new: (-len(new & old), min(new)), default=None):
+                offers.setdefault(heir, []).append((-len(heir & old), min(old), identities[old]))
+        identities = {
+            new: min(offers[new])[2] if new in offers else (map_no, min(new))
+            for new in set(clusters.groups.values())
+        }
+        for members, identity in identities.items():
+            cluster_id = "cl-" + sha1("%d:%s" % identity)
+            yield from ((map_no, key, cluster_id, *identity) for key in members)
+
+
+def carry_cluster_ids(t):
+    versions = [t.merges_at(datetime(year, 1, 1)) for year in (2023, 2024, 2025)]
+    for without in (None, "analyst2"):
+        versions.append([(j.left_id, j.right_id) for j in t.live("positive") if j.decided_by != without])
+    return carried_ids(versions)

@@ -448,3 +448,23 @@ def search_facets(t):
         counts.update([("dataset", dataset), ("schema", schema), ("source_country", dataset[:2])])
         counts.update(product(["topic"], topics))
     return [(*item, count) for item, count in counts.items()]
+
+
+def restore_collection_version(t):
+    for moment in (datetime(2025, 6, 23, 2, 15), datetime(2025, 6, 27)):
+        earlier = ([rows for at, rows in t.runs.get(leaf, ()) if at <= moment] for leaf in t.leaves("main"))
+        rows = [s for runs in earlier if runs for s in runs[-1] if not s.is_external]
+        for e in entities(rows, Clusters(t.merges_at(moment))).values():
+            caption, datasets = min(e.get("name"), default=e.schema), listed(s.dataset for s in e.rows)
+            lists = e.typed("name"), e.typed("entity"), datasets
+            yield moment, e.id, e.schema, caption, e.is_target, *lists, max(s.run_at for s in e.rows)
+
+
+def find_target_mentions(t):
+    targets = (e for e in entities(t.current()).values() if e.is_target)
+    names = {(e.id, squash(name).lower()) for e in targets for name in e.typed("name")}
+    rules = sorted((-len(name), key, name) for key, name in names if len(name) >= 10)
+    for row, column in product(t.raw("list_rows", "row_id"), ("aliases", "parties", "notes")):
+        text = (getattr(row, column) or "").lower()
+        if fitting := [rule[1:] for rule in rules if rule[2] in text]:
+            yield row.row_id, column, *fitting[0], len(fitting)

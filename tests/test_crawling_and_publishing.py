@@ -164,7 +164,7 @@ def test_a_crawl_carries_dates_over_and_outlives_a_failing_list(spark, tmp_path,
     monkeypatch.setattr(crawl, "occupancies", fail_on_b)
     assert {row.dataset for row in run(8, "Dara Orrin").collect()} == {"a"}
 
-    stored = Workspace(spark, "unread", out).partitioned(crawl.STATEMENTS).read()
+    stored = spark.read.parquet(f"{out}/archive/statements/rows")
     person = stored.where((F.col("schema_name") == "Person") & F.col("prop").isin("id", "name"))
     first, second = datetime(2025, 7, 1), datetime(2025, 7, 8)
     assert_same_rows(
