@@ -14,6 +14,7 @@ from riskgraph.functions.schemata import is_a
 from riskgraph.functions.text import non_empty, words
 from riskgraph.operators.entities import assemble
 from riskgraph.operators.joins import join_by_key
+from riskgraph.operators.name_sounds import sound_tokens
 from riskgraph.operators.ordering import mark_most_frequent
 from riskgraph.storage.scratch import materialize
 
@@ -35,6 +36,8 @@ FIELDS = {
     "date": Field("d:", 1.0, 300),
     "address": Field("a:", 1.0, 100),
     "wd": Field("wd:", 0.5, 100),
+    "ph": Field("ph:", 2.0, 300),
+    "sy": Field("sy:", 1.0, 200),
 }
 
 TOKEN_LENGTH = 40
@@ -100,17 +103,30 @@ def tokenize(values: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def entity_tokens(statements: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+def entity_tokens(
+    statements: DataFrame, types: Sequence[str] | None = None, phrases: DataFrame | None = None
+) -> DataFrame:
     """The tokens of the Things among some statements, with each entity's schema as its `kind`.
 
-    With `types`, only values of those types give tokens.
+    With `types`, only values of those types give tokens. With a table of `phrases`, names also give
+    their sounds and symbols.
     """
-    things = assemble(statements).where(is_a("Thing"))
     values = statements.where(is_a("Thing") & ~F.col("prop").isin(*UNMATCHABLE_PROPS))
     if types is not None:
         values = values.where(F.col("prop_type").isin(*types))
-    tokens = tokenize(values, "entity_id")
-    return join_by_key(tokens, things.withColumnRenamed("schema_name", "kind"), ["entity_id"])
+    tokens = _with_kind(tokenize(values, "entity_id"), statements)
+    return tokens if phrases is None else tokens.unionByName(name_sound_tokens(statements, phrases))
+
+
+def name_sound_tokens(statements: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The sounds and symbols alone, in the columns of `entity_tokens`."""
+    names = statements.where(F.col("prop_type") == "name").select("entity_id", "prop_value")
+    return sound_tokens(_with_kind(names.distinct(), statements), phrases)
+
+
+def _with_kind(rows: DataFrame, statements: DataFrame) -> DataFrame:
+    things = assemble(statements).where(is_a("Thing"))
+    return join_by_key(rows, things.withColumnRenamed("schema_name", "kind"), ["entity_id"])
 
 
 def build_index(tokens: DataFrame) -> TokenIndex:
@@ -130,6 +146,22 @@ def build_index(tokens: DataFrame) -> TokenIndex:
     )
 
 
-def index_of(statements: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+def index_of(
+    statements: DataFrame, types: Sequence[str] | None = None, phrases: DataFrame | None = None
+) -> DataFrame:
     """The stored postings of the Things among some statements."""
-    return materialize(build_index(entity_tokens(statements, types)).postings)
+    return materialize(build_index(entity_tokens(statements, types, phrases)).postings)
+
+
+def within_clusters(postings: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The postings that members of one cluster share, under tokens that are private to it.
+
+    Each has the number of its `holders`, and how many there are of all `kinds`.
+    """
+    private = F.to_json(F.array("canonical_id", "token")).alias("token")
+    clustered = postings.join(clusters, "entity_id").select("entity_id", "kind", "field", private)
+    kinds = clustered.groupBy("token", "kind").count()
+    blocks = kinds.groupBy("token").agg(
+        F.sum("count").alias("holders"), F.collect_list(F.struct("kind", "count")).alias("kinds")
+    )
+    return materialize(join_by_key(clustered, blocks.where(F.col("holders") > 1), ["token"]))

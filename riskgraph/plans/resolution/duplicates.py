@@ -9,7 +9,7 @@ from riskgraph.clock import DEFAULT_AS_OF
 from riskgraph.functions.lists import collect_sorted
 from riskgraph.functions.schemata import compatible, is_a
 from riskgraph.functions.text import best_similarity, name_key, words
-from riskgraph.operators.blocking import build_index, entity_tokens, index_of
+from riskgraph.operators.blocking import build_index, entity_tokens, index_of, within_clusters
 from riskgraph.operators.entities import assemble, value_of, value_typed
 from riskgraph.operators.joins import join_by_key, keep_listed, over_all_tasks
 from riskgraph.operators.judgements import (
@@ -52,14 +52,7 @@ def measure_recall(
     The pairs of scope `all` are counted, not listed. Those within a cluster are counted the same
     way, over tokens that are made private to each cluster.
     """
-    clustered = index.join(clusters, "entity_id").select(
-        "entity_id", "kind", F.to_json(F.array("canonical_id", "token")).alias("token")
-    )
-    kinds = clustered.groupBy("token", "kind").count()
-    blocks = kinds.groupBy("token").agg(
-        F.sum("count").alias("holders"), F.collect_list(F.struct("kind", "count")).alias("kinds")
-    )
-    clustered = materialize(join_by_key(clustered, blocks.where(F.col("holders") > 1), ["token"]))
+    clustered = within_clusters(index, clusters).drop("field")
     has_partner = F.exists(
         "kinds",
         lambda other: compatible("kind", other["kind"])
@@ -119,11 +112,12 @@ def suggest_duplicates(
     focus_dataset: str | None = None,
     same_dataset_discount: float = 1.0,
     scorer: Scorer = by_rules,
+    phrases: DataFrame | None = None,
 ) -> DataFrame:
     """The best pairs that are not barred, with their block_score and match_score."""
     if not 0 < same_dataset_discount <= 1:
         raise ValueError("The discount must lie above 0 and at most at 1.")
-    index = index_of(statements)
+    index = index_of(statements, phrases=phrases)
     if schema:
         index = index.where(is_a(schema, schema="kind"))
 
@@ -154,15 +148,22 @@ def likely_matches(
 ) -> DataFrame:
     """Every pair that one of the `subjects` is in, that shares a token and that scores high enough.
 
-    A crowded token's holders are cut into tiles, and only pairs that pass leave a task.
+    A crowded token's holders are cut into tiles. A pair is scored once, under the first token that
+    it shares, and only pairs that pass leave a task.
     """
     index = index_of(statements).where(F.col("holders") > 1).drop("field", "weight")
     own = materialize(keep_listed(index, subjects, "entity_id"))
     others = materialize(keep_listed(index, own, "token"))
-    described = materialize(profiles(statements, others.select("entity_id")))
+    held = others.groupBy("entity_id").agg(F.collect_list(F.xxhash64("token")).alias("tokens"))
+    marked = subjects.select("entity_id", F.lit(True).alias("is_subject")).distinct()
+    described = materialize(
+        profiles(statements, others.select("entity_id"))
+        .join(held, "entity_id")
+        .join(marked, "entity_id", "left")
+    )
 
     def tiled(postings: DataFrame, side: str, tile: Column) -> DataFrame:
-        party = F.struct("entity_id", "kind", "profile").alias(side)
+        party = F.struct("entity_id", "kind", "profile", "tokens", "is_subject").alias(side)
         return postings.join(described, "entity_id").select("token", party, tile.alias("tile"))
 
     tiles = F.ceil(F.col("holders") / TILE_ROWS)
@@ -172,7 +173,9 @@ def likely_matches(
     score = scorer(F.col("a.profile"), F.col("b.profile"))
     return (
         firsts.join(seconds.hint("merge"), ["token", "tile"])
-        .where((F.col("a.entity_id") != F.col("b.entity_id")) & compatible("a.kind", "b.kind"))
+        .where(F.col("b.is_subject").isNull() | (F.col("a.entity_id") > F.col("b.entity_id")))
+        .where(compatible("a.kind", "b.kind"))
+        .where(F.xxhash64("token") == F.array_min(F.array_intersect("a.tokens", "b.tokens")))
         # Behind a generator, the score is not computed a second time for the filter.
         .select(*ordered_pair("a.entity_id", "b.entity_id"), F.explode(F.array(score)))
         .toDF(*PAIR, "match_score")
@@ -321,6 +324,7 @@ def xref_suggest_duplicates(
     focus_dataset: str | None = None,
     same_dataset_discount: float = 1.0,
     merge_above: float | None = None,
+    sounds: bool = False,
     scorer: Scorer = by_rules,
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
@@ -328,7 +332,7 @@ def xref_suggest_duplicates(
 
     With `focus_dataset`, one side of each pair must come from it. The block score of a pair from
     one dataset is multiplied by `same_dataset_discount`. Pairs whose match score exceeds
-    `merge_above` are stored as merged instead.
+    `merge_above` are stored as merged instead. With `sounds`, names also meet by sound and symbol.
     """
     ws = Workspace(spark, data_dir, output_dir)
     judgements = spark.read.schema(SCHEMAS["judgements"]).parquet(f"{data_dir}/judgements.parquet")
@@ -342,6 +346,7 @@ def xref_suggest_duplicates(
             focus_dataset=focus_dataset,
             same_dataset_discount=same_dataset_discount,
             scorer=scorer,
+            phrases=ws.phrases() if sounds else None,
         )
     )
     is_sure = F.col("match_score") > F.lit(merge_above)
