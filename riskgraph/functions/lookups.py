@@ -7,7 +7,7 @@ lookup needs no join and does not care how often a value repeats.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -15,11 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskgraph.functions.core import ColumnOrName, as_column, constant, let, mapped
-from riskgraph.functions.text import squash
+from riskgraph.functions.text import grams, squash
 
 # The ways a rule can fit a text, in order of precedence.
 MATCH_KINDS = ("match", "contains", "regex")
 
+# More `contains` rules than this are filed under runs of characters of up to this length.
+SCANNED_PATTERNS, GRAM_LENGTH = 32, 4
+
 OUTCOME_TYPE = "struct<rule_id: bigint, results: array<string>, new_prop: string>"
 
 
@@ -109,9 +112,30 @@ def _best_rank(
 def _first_fit(kind: str, patterns: dict[str, int], text: Column) -> Column:
     if kind == "match":
         return mapped(text, patterns, "int")
+    if kind == "contains" and len(patterns) > SCANNED_PATTERNS:
+        return _first_contained(patterns, text)
     if kind == "contains":
         entries = F.map_entries(constant(patterns, "map<string, int>"))
         fitting = F.filter(entries, lambda entry: F.contains(text, entry["key"]))
         # Most texts contain none of the patterns, which one search can tell.
         return F.when(text.rlike("|".join(map(re.escape, patterns))), F.array_min(fitting["value"]))
     return F.coalesce(*(F.when(text.rlike(regex), rank) for regex, rank in patterns.items()))
+
+
+def _first_contained(patterns: dict[str, int], text: Column) -> Column:
+    """Each pattern is filed under its rarest gram, and a text tries only those under its own."""
+    own = {
+        pattern: [pattern[at : at + GRAM_LENGTH] for at in range(len(pattern) - GRAM_LENGTH + 1)]
+        for pattern in patterns
+    }
+    holders, index = Counter(gram for each in own.values() for gram in each), defaultdict(list)
+    for pattern, rank in patterns.items():
+        rarest = min(own[pattern], key=holders.get, default=pattern)
+        index[rarest].append({"pattern": pattern, "rank": rank})
+    sizes = sorted(set(map(len, index)) - {0})
+    filed = F.transform(
+        F.concat(F.array(F.lit("")), *(grams(text, size) for size in sizes)),
+        lambda gram: mapped(gram, index, "array<struct<pattern: string, rank: int>>"),
+    )
+    candidates = F.flatten(F.array_compact(filed))
+    return F.array_min(F.filter(candidates, lambda each: F.contains(text, each["pattern"]))["rank"])
