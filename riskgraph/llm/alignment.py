@@ -60,14 +60,14 @@ def align_tokenizers(
     groups. Special tokens are plain text. Repeated rows count each time, and all get their
     measures. An empty table gives two empty ones.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(tokenizers))
     distinct = docs.groupBy(whole_text().alias("text")).agg(F.count("*").alias("copies"))
     aligned = with_computed(
         distinct.withColumn("digest", _digest()),
         F.col("text"),
         lambda texts, aligner: aligner.align(texts),
         _ALIGNED,
-        setup=lambda: (Aligner(shared.value),),
+        setup=lambda: (Aligner(TokenizerPair(**shared.value)),),
     )
     aligned = aligned.withColumn("groups", keep_groups(F.col("groups"))).drop("text")
     with materialized_briefly(aligned) as texts:

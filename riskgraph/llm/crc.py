@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -38,20 +36,24 @@ def crc32_of_rows(matrix: np.ndarray) -> np.ndarray:
     padded[:, -width:] = matrix
     padded[:, -width : 4 - width] ^= 0xFF
     states = _feed(np.zeros(rows << doublings, np.uint32), padded.reshape(-1, MAX_COLUMNS))
-    for level in range(doublings):
-        states = _apply(_zero_run(level), states[::2]) ^ states[1::2]
+    zero_run = _ZERO_RUN
+    for _ in range(doublings):
+        states = _apply(zero_run, states[::2]) ^ states[1::2]
+        zero_run = _apply(zero_run, zero_run)
     return ~states
 
 
 def _feed(states: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Advance the state of every row by its bytes, one column at a time."""
-    table = _byte_table()
     for column in matrix.T:
-        states = table.take(states.astype(np.uint8) ^ column) ^ states >> 8
+        states = _BYTE_TABLE.take(states.astype(np.uint8) ^ column) ^ states >> 8
     return states
 
 
-@cache
+def _apply(run: np.ndarray, states: np.ndarray) -> np.ndarray:
+    return np.bitwise_xor.reduce([run[byte][states >> 8 * byte & 255] for byte in range(4)])
+
+
 def _byte_table() -> np.ndarray:
     states = np.arange(256, dtype=np.uint32)
     for _ in range(8):
@@ -59,14 +61,11 @@ def _byte_table() -> np.ndarray:
     return states
 
 
-@cache
-def _zero_run(level: int) -> np.ndarray:
-    """What `MAX_COLUMNS << level` zero bytes make of each value of each of a state's four bytes."""
-    if level:
-        return _apply(_zero_run(level - 1), _zero_run(level - 1))
+def _zero_run() -> np.ndarray:
+    """What `MAX_COLUMNS` zero bytes make of each value of each of a state's four bytes."""
     states = np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
     return _feed(states.ravel(), np.zeros((states.size, MAX_COLUMNS), np.uint8)).reshape(4, 256)
 
 
-def _apply(run: np.ndarray, states: np.ndarray) -> np.ndarray:
-    return np.bitwise_xor.reduce([run[byte][states >> 8 * byte & 255] for byte in range(4)])
+_BYTE_TABLE = _byte_table()
+_ZERO_RUN = _zero_run()
