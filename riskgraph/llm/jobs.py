@@ -23,7 +23,7 @@ from riskgraph.llm.quality import fit_label_model, measure_texts, score_quality
 from riskgraph.llm.sentence_spans import remove_repeated_spans
 from riskgraph.llm.token_groups import read_tokenizers
 from riskgraph.llm.toxicity import fit_toxicity_model, score_toxicity
-from riskgraph.llm.unigrams import count_words, score_words
+from riskgraph.llm.unigrams import count_words, score_words, with_word_scores
 from riskgraph.operators.ordering import with_position
 from riskgraph.storage.scratch import materialize, together
 
@@ -185,7 +185,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model, vocabulary = together(
         spark, lambda: fit_context_model(training), lambda: count_words(training)
     )
-    return score_words(score_texts(docs, model), vocabulary).select(
+    return with_word_scores(score_texts(docs, model), score_words(docs, vocabulary)).select(
         "doc_id",
         is_held_out(10).alias("held_out"),
         "n_tokens",

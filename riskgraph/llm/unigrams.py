@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgraph.llm.batches import add_up, lists_by_row, slices, split_words, with_computed
@@ -60,9 +60,9 @@ def count_words(docs: DataFrame) -> Vocabulary:
 def score_words(
     docs: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
-    """Add `n_tokens`, how many are `n_known`, and the sum of their log10 chances as `base_score`.
+    """For each distinct `document`: its `n_tokens`, how many are `n_known`, and its `base_score`.
 
-    A null or empty text has just its end. Repeated rows and null ids are scored like any other.
+    That is the sum of the tokens' log10 chances. A null or empty text has just its end.
     `frequent_words` changes the plan only, never a result.
     """
     short = vocabulary.counts.where(F.octet_length("word") <= FREQUENT_WORD_BYTES)
@@ -82,9 +82,8 @@ def score_words(
         )
 
     # A token's lift is how much likelier it is than an unknown one.
-    document = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
     schema = "n_tokens long, lift double, rare array<string>"
-    found = with_computed(docs.select(document, "text"), whole_text(), look_up, schema)
+    found = with_computed(docs.select(_document(), "text"), whole_text(), look_up, schema)
     found = materialize(found.drop("text"))
     frequent = found.withColumns({"rows": F.lit(1), "n_known": F.col("n_tokens") - F.size("rare")})
     rare = (
@@ -93,10 +92,11 @@ def score_words(
         .withColumns({"n_known": F.lit(1), "lift": F.log10(1 + F.col("count") / SMOOTHING)})
     )
     unknown = math.log10(SMOOTHING / (vocabulary.tokens + SMOOTHING * (vocabulary.size + 1)))
-    scores = (
+    summed = ("n_tokens", "n_known", "lift")
+    return materialize(
         frequent.unionByName(rare, allowMissingColumns=True)
         .groupBy("document")
-        .agg(*((F.sum(name) / F.sum("rows")).alias(name) for name in ("n_tokens", "n_known", "lift")))
+        .agg(*((F.sum(name) / F.sum("rows")).alias(name) for name in summed))
         .select(
             "document",
             F.col("n_tokens").cast("long"),
@@ -104,9 +104,17 @@ def score_words(
             (F.col("lift") + F.col("n_tokens") * unknown).alias("base_score"),
         )
     )
+
+
+def with_word_scores(docs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add the columns of `score_words` to its rows, be they repeated or without an id."""
     added = scores.columns[1:]
-    rows = docs.select(F.struct(*other_columns(docs, *added)).alias("row"), document)
-    return rows.join(materialize(scores), "document").select("row.*", *added)
+    rows = docs.select(F.struct(*other_columns(docs, *added)).alias("row"), _document())
+    return rows.join(scores, "document").select("row.*", *added)
+
+
+def _document() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
