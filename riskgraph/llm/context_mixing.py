@@ -31,6 +31,9 @@ START, END = b"\xfe", b"\xff"
 # A byte and its longest context are held in one 64-bit window.
 MAX_ORDER = 7
 
+# Counts are added up, and turned into odds, in pages of 2 to the power of this many slots.
+PAGE_BITS = 12
+
 # Added to the counts of both values of a bit.
 PRIOR_COUNT = 0.2
 
@@ -108,18 +111,25 @@ def fit_context_model(docs: DataFrame, contexts: Contexts = Contexts()) -> Conte
         for batch in batches:
             for texts in slices(batch["text"]):
                 _add_counts(counts, texts, contexts)
-        used = np.flatnonzero(counts)
-        yield from slices(pa.record_batch([used, counts[used]], ["cell", "count"]))
-
+        for number, page in enumerate(counts.reshape(-1, page_cells)):
+            packed = np.append(used := np.flatnonzero(page), page[used]).tobytes()
+            yield pa.record_batch({"page": [number], "counts": [packed]})
+
+    def page_odds(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page = np.zeros(page_cells, np.int64)
+        for packed in (packed for batch in batches for packed in batch["counts"]):
+            used, counts = np.frombuffer(packed.as_buffer(), np.int64).reshape(2, -1)
+            page[used] += counts
+        yield pa.record_batch({"page": key, "odds": [_bit_odds(page.reshape(-1, 16)).tobytes()]})
+
+    page_cells = 16 << min(contexts.slot_bits, PAGE_BITS)
     texts = docs.select(whole_text().alias("text"))
-    totals = texts.mapInArrow(count_cells, "cell long, count long").groupBy("cell").sum("count")
-    cells, counts = (column.to_numpy() for column in totals.toArrow().columns)
-    slots, place = np.unique(cells >> 4, return_inverse=True)
-    by_slot = np.zeros((len(slots), 16), np.float32)
-    by_slot[place, cells & 15] = counts
-    odds = np.zeros((1 << contexts.slot_bits, 16, 4), np.int8)
-    odds[slots] = _bit_odds(by_slot)
-    return ContextModel(contexts, odds.reshape(-1, 4))
+    partial = texts.mapInArrow(count_cells, "page long, counts binary")
+    pages = partial.groupBy("page").applyInArrow(page_odds, "page long, odds binary").toArrow()
+    odds = np.zeros((16 << contexts.slot_bits, 4), np.int8)
+    for number, page in zip(pages["page"].to_pylist(), pages["odds"]):
+        odds.reshape(-1, 4 * page_cells)[number] = np.frombuffer(page.as_buffer(), np.int8)
+    return ContextModel(contexts, odds)
 
 
 def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
@@ -128,10 +138,10 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     The end of a text counts as one more byte, so a null or empty text has one. Every row is scored
     for itself, and equal texts get equal scores. An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    contexts, odds = model.contexts, docs.sparkSession.sparkContext.broadcast(model.odds)
 
     def score(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        sizes, bits = _code_lengths(texts, shared.value)
+        sizes, bits = _code_lengths(texts, ContextModel(contexts, odds.value))
         return sizes, bits, bits / sizes
 
     schema = "n_bytes long, bits double, bits_per_byte double"
