@@ -3,23 +3,19 @@
 The walk follows all of an item's direct claims, or else the first other claim that leads anywhere,
 and never returns to an item on its path. So items first get the claims that they hand their answer
 over to, and countries then flow back along those. The path only matters within a cycle in which
-some item may have to fall back on another claim; only such cycles are walked, start by start.
+some item may have to fall back on another claim; only such cycles are walked, by `cycles`.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Container
-from graphlib import CycleError, TopologicalSorter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph.functions.lists import texts
 from riskgraph.functions.lookups import Lookups
-from riskgraph.operators.joins import drop_listed, join_by_key, keep_listed, over_all_tasks
+from riskgraph.operators.joins import join_by_key, keep_listed
 from riskgraph.operators.reachability import spread
+from riskgraph.plans.risk.cycles import STAND_IN, cycle_handovers
 from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.scratch import materialize, together
@@ -34,11 +30,6 @@ FALLBACK_PROPS = (
     "directs",
 )
 
-# The items of a cycle that is walked are shared out over tasks by this many.
-STARTS_PER_TASK = 256
-
-Steps = dict[str, list[tuple[str, bool]]]
-
 
 def item_countries(claims: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per `item_id` and `country`, also for territories that make no claim themselves."""
@@ -81,7 +72,7 @@ def item_countries(claims: DataFrame, lookups: Lookups) -> DataFrame:
             F.col("next").alias("source"), node.alias("target"), F.lit(0).alias("step")
         ),
     )
-    items = countries.where(~F.startswith("node", F.lit("\0")))
+    items = countries.where(~F.startswith("node", F.lit(STAND_IN)))
     return items.select(node.alias("item_id"), F.col("label").alias("country"))
 
 
@@ -122,12 +113,9 @@ def _handovers(steps: DataFrame, tangles: DataFrame) -> DataFrame:
 
     # A node's steps out of its tangle move behind one stand-in, so the walk sees just one of them.
     members = inside.select("node", "tangle").distinct()
-    outside = materialize(
-        join_by_key(steps.join(inside, ["node", "next"], "left_anti"), members, ["node"], "left")
-        .withColumn(
-            "via", F.when(F.col("tangle").isNull(), node).otherwise(F.concat(F.lit("\0"), "node"))
-        )
-    )
+    via = F.when(F.col("tangle").isNull(), node).otherwise(F.concat(F.lit(STAND_IN), "node"))
+    outside = steps.join(inside, ["node", "next"], "left_anti")
+    outside = materialize(join_by_key(outside, members, ["node"], "left").withColumn("via", via))
     best = outside.groupBy("node", "via", "tangle").agg(F.min("rank").alias("rank"))
     first_choices = join_by_key(outside, best, ["via", "rank"], "left_semi")
     exits = best.where(F.col("tangle").isNotNull()).withColumnRenamed("via", "next")
@@ -137,111 +125,8 @@ def _handovers(steps: DataFrame, tangles: DataFrame) -> DataFrame:
         beaten, (node == F.col("beaten_node")) & (F.col("rank") > F.col("exit_rank")), "left_anti"
     )
     return first_choices.select(F.col("via").alias("node"), "next").union(
-        _within_tangles(inside, exits)
-    )
-
-
-def _within_tangles(inside: DataFrame, exits: DataFrame) -> DataFrame:
-    """If no node of a tangle has a step to fall back on, all are taken; else it is walked."""
-    steps = materialize(inside.unionByName(exits))
-    walked = materialize(
-        steps.groupBy("tangle", "node")
-        .agg(((F.count("*") > 1) & (F.max(F.col("rank")[0]) > 0)).alias("may_fall_back"))
-        .groupBy("tangle")
-        .agg(
-            F.when(F.bool_or("may_fall_back"), F.ceil(F.count("*") / STARTS_PER_TASK))
-            .otherwise(0)
-            .alias("tasks")
-        )
-        .where(F.col("tasks") > 0)
-    )
-    shared = (
-        join_by_key(steps, walked, ["tangle"])
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
-        .withColumn("is_start", F.pmod(F.xxhash64("node"), "tasks") == F.col("task"))
+        cycle_handovers(inside.unionByName(exits))
     )
-    walks = over_all_tasks(shared, "tangle", "task").groupBy("tangle", "task")
-    ends = walks.applyInArrow(_walk_tangle, "node string, next string")
-    return drop_listed(steps, walked, "tangle").select("node", "next").union(ends)
-
-
-def _walk_tangle(table: pa.Table) -> pa.Table:
-    steps: Steps = defaultdict(list)
-    for row in sorted(table.to_pylist(), key=lambda row: row["rank"]):
-        steps[row["node"]].append((row["next"], row["rank"][0] == 0))
-    pairs = [(node, following) for node, own in steps.items() for following, _ in own]
-    cyclic = _behind_cycles(pairs) & _behind_cycles([pair[::-1] for pair in pairs])
-    cycles, no_cycles = _Walk(steps, cyclic), _Walk(steps, set())
-    rows = [
-        {"node": node, "next": end}
-        for node in set(table["node"].filter(table["is_start"]).to_pylist())
-        for end in (cycles if node in cyclic else no_cycles).ends_from(node)
-    ]
-    return pa.Table.from_pylist(rows, pa.schema({"node": pa.string(), "next": pa.string()}))
-
-
-def _behind_cycles(pairs: list[tuple[str, str]]) -> set[str]:
-    """The nodes from which the pairs lead into a cycle."""
-    order = TopologicalSorter()
-    for node, following in pairs:
-        order.add(node, following)
-    remaining = {node for node, _ in pairs}
-    try:
-        order.prepare()
-    except CycleError:
-        while ready := order.get_ready():
-            remaining.difference_update(ready)
-            order.done(*ready)
-        return remaining
-    return set()
-
-
-class _Walk:
-    """Where walks first leave a set of nodes.
-
-    A step finds something just if a way out can be reached from it without crossing the path. So a
-    search tells which steps a node takes, and only those that may find a new way out are followed.
-    """
-
-    def __init__(self, steps: Steps, within: set[str]):
-        self.steps, self.within = steps, within
-        self.ways_out = {end for node in within for end, _ in steps[node]} - within
-        self.fallbacks = {
-            node: {end for end, is_direct in steps[node] if not is_direct} for node in within
-        }
-
-    def ends_from(self, start: str) -> set[str]:
-        found, path = set(), {start: []}
-        path[start] = self._taken(start, path)
-        while path and not (found and found == self.ways_out):
-            pending = next(reversed(path.values()))
-            found.update(end for end in pending if end not in self.within)
-            pending[:] = [node for node in pending if node in self.within]
-            if not pending or (found and not self._leads_out(pending, path, found)):
-                path.popitem()
-                continue
-            # A node only falls back once its neighbours are on the path, so it is left for last.
-            node = min(pending, key=lambda each: not self.fallbacks[each] <= found)
-            pending.remove(node)
-            path[node] = []
-            path[node] = self._taken(node, path)
-        return found
-
-    def _taken(self, node: str, path: Container[str]) -> list[str]:
-        steps = [step for step in self.steps[node] if step[0] not in path]
-        direct = [end for end, is_direct in steps if is_direct]
-        *preferred, last = direct, *([end] for end, is_direct in steps if not is_direct)
-        return next((each for each in preferred if self._leads_out(each, path, set())), last)
-
-    def _leads_out(self, starts: list[str], path: Container[str], known: set[str]) -> bool:
-        queue, seen = list(starts), set(starts)
-        for node in queue:
-            ends = [end for end, _ in self.steps[node]] if node in self.within else [node]
-            if any(end not in self.within and end not in known for end in ends):
-                return True
-            queue += [end for end in ends if end not in seen and end not in path]
-            seen.update(ends)
-        return False
 
 
 def resolve_item_countries(spark: SparkSession, data_dir: str) -> DataFrame:
