@@ -35,12 +35,6 @@ class Merged(NamedTuple):
     """The ids whose `declared` schemata contradict each other, with their `datasets`."""
     clusters: DataFrame
 
-    def restate(self, statements: DataFrame) -> Merged:
-        """The same entities, from the same statements with further columns."""
-        key = self.entities.drop("schema_name").columns
-        existing = canonicalize(statements, self.clusters).join(self.clashes, key, "left_anti")
-        return self._replace(statements=existing)
-
 
 def merge(statements: DataFrame, clusters: DataFrame, by: Sequence[str] = ()) -> Merged:
     """Settle which entities exist, from their ids and schemata alone, and keep their statements."""
@@ -49,8 +43,8 @@ def merge(statements: DataFrame, clusters: DataFrame, by: Sequence[str] = ()) ->
     claims = relabel(claims, clusters, "entity_id")
     settled = materialize(settle_schemata(claims, by, datasets=collect_sorted("dataset")))
     clashes = materialize(settled.where(F.col("schema_name").isNull()))
-    entities = settled.select(*key, "schema_name").dropna()
-    return Merged(statements, entities, clashes, clusters).restate(statements)
+    existing = canonicalize(statements, clusters).join(clashes, key, "left_anti")
+    return Merged(existing, settled.select(*key, "schema_name").dropna(), clashes, clusters)
 
 
 def without_clashes(statements: DataFrame) -> DataFrame:
@@ -168,3 +162,17 @@ def build_entities(merged: Merged, consolidate: bool = True) -> DataFrame:
         "last_change",
         "removed_facts",
     )
+
+
+def with_dates(entities: DataFrame, dated: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Set first_seen and last_change to when an entity's oldest and newest statement were made.
+
+    Only the ids and times of the dated statements are shuffled, not their values.
+    """
+    times = dated.select("entity_id", "first_seen").distinct()
+    dates = (
+        relabel(times, clusters, "entity_id")
+        .groupBy("entity_id")
+        .agg(F.min("first_seen").alias("first_seen"), F.max("first_seen").alias("last_change"))
+    )
+    return entities.drop("first_seen", "last_change").join(dates, "entity_id", "left")

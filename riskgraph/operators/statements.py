@@ -90,8 +90,9 @@ def stated_values(statements: DataFrame, *by: str) -> DataFrame:
 
 def as_run(statements: DataFrame, run_at: str) -> DataFrame:
     """Complete fresh statements to rows of the `statements` table, each stated once."""
+    given, missing = statements.columns, F.lit(None).cast("string")
     provenance = (
-        F.min(name if name in statements.columns else F.lit(None).cast("string")).alias(name)
+        (F.min(name) if name in given else missing).alias(name)
         for name in ("original_value", "lang", "origin")
     )
     distinct = statements.groupBy("dataset", *FACT).agg(*provenance)

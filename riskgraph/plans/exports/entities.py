@@ -16,7 +16,14 @@ from riskgraph.functions.props import tidy_props
 from riskgraph.functions.schemata import prop_type
 from riskgraph.ontology import FILE_PROP_TYPES
 from riskgraph.operators.consolidation import with_redundant_values
-from riskgraph.operators.entities import Merged, build_entities, clash_issues, gather_facts, merge
+from riskgraph.operators.entities import (
+    Merged,
+    build_entities,
+    clash_issues,
+    gather_facts,
+    merge,
+    with_dates,
+)
 from riskgraph.operators.joins import relabel
 from riskgraph.operators.statements import one_row_per, with_previous_run
 from riskgraph.plans.release.history import store_dated_runs
@@ -73,11 +80,14 @@ def export_collection_entities(
     were first made.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    merged, dated = together(
-        spark, lambda: _merged(ws, scope, partial(ws.statements, scope)), ws.archive(scope).dated
-    )
-    merged = merged.restate(dated.where(~F.col("is_external")).withColumn("scope", F.lit(scope)))
-    documents = build_entities(merged).select(*document_fields())
+
+    def undated() -> tuple[Merged, DataFrame]:
+        merged = _merged(ws, scope, partial(ws.statements, scope))
+        return merged, build_entities(merged)
+
+    (merged, entities), dated = together(spark, undated, ws.archive(scope).dated)
+    entities = with_dates(entities, dated.where(~F.col("is_external")), merged.clusters)
+    documents = entities.select(*document_fields())
     written, _ = together(
         spark,
         lambda: ws.export(f"exports/{scope}/entities", "json").write(documents),
