@@ -5,26 +5,33 @@ text can be estimated as the loss on unlabelled text less that share of the loss
 Training stops that estimate from going below zero, where it would overfit. See Kiryo, Niu, du
 Plessis and Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
-The classifier is linear in the presence of terms, which are lower-case words and their first
-letters. One insult thus counts as much in a long text as in a short one.
+The classifier is linear in the presence of hashed terms, which are lower-case words and their first
+letters. One insult thus counts as much in a long text as in a short one. An L1 penalty leaves most
+weights at zero, so training alternates: Spark adds up the gradient of all weights over all rows to
+find those that outweigh the penalty, and these are then fitted on all rows under a share of it.
+See Meinshausen, "Relaxed Lasso" (2007).
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgraph.llm.batches import (
-    add_up,
+    byte_view,
+    cut_bytes,
+    lists_by_row,
     offsets_of,
     slices,
     sorted_distinct,
@@ -32,64 +39,98 @@ from riskgraph.llm.batches import (
     with_computed,
 )
 from riskgraph.llm.corpus import broadcast_if_small, whole_text
-from riskgraph.storage.scratch import materialize_measured
+from riskgraph.operators.joins import join_by_key
+from riskgraph.storage.scratch import materialize_measured, materialized_briefly
+
+# Terms are hashed to this many weights, which bounds the model whatever the corpus.
+BUCKETS = 1 << 22
+BUCKET_BYTES = 3
 
 STEM_LENGTHS = (4, 5, 6)
 
-# A longer run of letters counts as several words, which bounds the size of the lexicon's terms.
+# A longer run of letters counts as several words.
 WORD_LETTERS = 40
 
-STEPS = 300
-LEARNING_RATE = 0.1
+ROUNDS = 2
+STEPS = 200
+LEARNING_RATE = 0.2
+
+# Once a weight has overcome the penalty, it is held back by this share of it.
+RELAXATION = 0.03
+
+# Up to this many terms in all, the grouped rows are summed in memory. The result is the same.
+LOCAL_TERMS = 2_000_000
+
+# Given weights, the summed scores of all rows and of the toxic ones: see `score_sums`.
+Sums = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a text are `bias` plus the weights of its terms. Whole words end in `$`."""
+    """The log odds of a text are `bias` plus the `weights` of the `buckets` that its terms hit."""
 
-    weights: dict[str, float]
+    buckets: np.ndarray
+    weights: np.ndarray
     bias: float
 
+    def widened(self, buckets: np.ndarray) -> ToxicityModel:
+        """The same classifier, listing the buckets that have a weight and the given ones."""
+        used = self.weights > 0
+        added = np.setdiff1d(buckets, self.buckets[used])
+        weights = np.append(self.weights[used], np.zeros(len(added)))
+        return ToxicityModel(np.append(self.buckets[used], added), weights, self.bias)
+
+
+@dataclass(frozen=True)
+class Risk:
+    """The sigmoid loss on `rows` texts, of which the share `prior` is toxic and some confirmed."""
+
+    prior: float
+    rows: float
+    confirmed: float
+
+    def with_gradient(self, sums: np.ndarray) -> tuple[float, np.ndarray]:
+        """The non-negative risk, and the gradient to descend by.
+
+        While the estimated loss on clean text is negative, that gradient leads back to zero.
+        """
+        on_all, on_toxic = sums[0] / self.rows, sums[1] * (self.prior / self.confirmed)
+        on_clean = on_all - on_toxic
+        risk = self.prior - on_toxic[-1] + max(on_clean[-1], 0)
+        return risk, (on_clean - on_toxic if on_clean[-1] >= 0 else -on_clean)[:-1]
+
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    toxic_ids: DataFrame,
-    prior: float,
-    *,
-    max_examples: int = 100_000,
-    penalty: float = 2e-6,
-    seed: int = 0,
+    docs: DataFrame, toxic_ids: DataFrame, prior: float, *, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn from the documents that `toxic_ids` lists by `doc_id`, and from all as unlabelled.
 
-    `prior` is the share of toxic texts among the documents. Every term is counted once per distinct
-    text, and all that are enriched in the toxic ones form the lexicon. Its weights are fitted on
-    seeded samples of at most `max_examples` toxic and as many unlabelled rows, under an L1
-    `penalty`.
+    `prior` is the share of toxic rows among the documents. Every row and every term takes part, and
+    nothing is sampled. With n confirmed texts, a weight starts to grow if it helps with `penalty`
+    times log n of them more than it harms, since the best of chance terms improves with n too.
 
-    A null text is an empty one. For the weights, repeated rows count each time, on both sides
-    alike. Null or unknown ids don't count. Without examples, or telling terms, every text gets the
-    prior.
+    A null text is an empty one, and a long one is read whole. Rows with equal texts share the
+    weight of one, on both sides alike, so copies are no further evidence. Null or unknown ids
+    confirm nothing. Without a single confirmed row, as in an empty table, there is no risk to
+    minimise and every text gets the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("The class prior must lie between 0 and 1.")
-    uninformed = ToxicityModel({}, math.log(prior / (1 - prior)))
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    ids, listed = materialize_measured(toxic_ids.select("doc_id").distinct(), rows=F.count("*"))
-    toxic = texts.join(broadcast_if_small(ids, listed["rows"]), "doc_id", "left_semi")
-    toxic, measured = materialize_measured(toxic, rows=F.count("*"))
-    sizes = measured["rows"], texts.count()
-    if not sizes[0]:
-        return uninformed
-    lexicon = _enriched_terms(toxic, texts, confirmed=sizes[0] / (prior * (sizes[1] + 1)))
-    if not lexicon:
-        return uninformed
-    samples = (
-        _Sample(_term_sets(rows, lexicon, size, max_examples, seed))
-        for rows, size in zip((toxic, texts), sizes)
-    )
-    *weights, bias = _minimise_risk(*samples, len(lexicon), prior, penalty).tolist()
-    return ToxicityModel({term: each for term, each in zip(lexicon, weights) if each > 0}, bias)
+    log_odds = math.log(prior / (1 - prior))
+    model = ToxicityModel(np.zeros(0, int), np.zeros(0), log_odds)
+    weighted, risk = _weighted_texts(docs, toxic_ids, prior)
+    if risk is None:
+        return model
+    per_example = risk.prior / risk.confirmed * prior * (1 - prior)
+    cost = penalty * max(math.log(risk.confirmed), 0) * per_example
+    hashed = with_computed(weighted, whole_text(), _packed_buckets, "buckets binary")
+    with materialized_briefly(hashed.drop("text")) as texts:
+        for _ in range(ROUNDS):
+            # At the fitted bias, the loss would be too flat for a missed example to be noticed.
+            model = replace(model, bias=log_odds)
+            model = model.widened(_growing_buckets(texts, model, risk, cost))
+            model = minimise_risk(grouped_sums(texts, model), model, risk, RELAXATION * cost)
+    return model.widened(np.zeros(0, int))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,18 +138,152 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text has the lowest score. Every row is scored for itself, repeated or not.
     """
-    lexicon = pa.array(list(model.weights), pa.string())
-    weights, bias = np.array(list(model.weights.values())), model.bias
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+
+    def score(texts: pa.Array, places: np.ndarray) -> list[np.ndarray]:
+        rows, terms = _presence(texts, places)
+        totals = np.bincount(rows, shared.value["weights"][terms], len(texts))
+        return [_sigmoid(shared.value["bias"] + totals)]
 
-    def score(texts: pa.Array) -> list[np.ndarray]:
-        rows, terms = _presence(texts, lexicon)[:2]
-        return [_sigmoid(bias + np.bincount(rows, weights[terms], len(texts)))]
+    return with_computed(docs, whole_text(), score, "score double", lambda: (_places(shared),))
 
-    return with_computed(docs, whole_text(), score, "score double")
 
+def term_buckets(terms: pa.Array) -> np.ndarray:
+    """The bucket of each term. A whole word is written with a closing `$`, a stem without."""
+    encoded = terms.dictionary_encode()
+    spellings = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64, len(spellings))
+    return (hashes % BUCKETS)[encoded.indices.to_numpy()]
 
-def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
+
+def score_sums(groups: pa.Table | pa.RecordBatch) -> Sums:
+    """Sum over groups of `rows` rows, `toxic` of them confirmed, that hold the same `terms`.
+
+    The function takes the weights followed by the bias. For all rows and for the confirmed ones, it
+    gives the gradient of their summed scores, followed by that sum.
+    """
+    lists = pa.chunked_array(groups["terms"]).combine_chunks()
+    owners, terms = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(int)
+    counts = [groups[name].to_numpy() for name in ("rows", "toxic")]
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        scores = _sigmoid(np.bincount(owners, weights[terms], len(lists)) + weights[-1])
+        totals = np.zeros((2, len(weights) + 1))
+        for total, count in zip(totals, counts):
+            slopes = count * scores * (1 - scores)
+            total[:-2] = np.bincount(terms, slopes[owners], len(weights) - 1)
+            total[-2:] = slopes.sum(), (count * scores).sum()
+        return totals
+
+    return sums
+
+
+def minimise_risk(sums: Sums, start: ToxicityModel, risk: Risk, cost: float) -> ToxicityModel:
+    """Fit a model's weights and bias by Adam steps. No term may make a text look less toxic."""
+    weights = np.append(start.weights, start.bias)
+    momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
+    for step in range(1, STEPS + 1):
+        gradient = risk.with_gradient(sums(weights))[1]
+        gradient[:-1] += cost
+        momentum += 0.1 * (gradient - momentum)
+        scale += 0.1 * (gradient**2 - scale)
+        move = momentum / (np.sqrt(scale * (1 - 0.9**step)) + 1e-18)
+        weights -= LEARNING_RATE * (1 - step / STEPS) * move
+        weights[:-1] = weights[:-1].clip(min=0)
+    return ToxicityModel(start.buckets, weights[:-1], float(weights[-1]))
+
+
+def grouped_sums(texts: DataFrame, model: ToxicityModel) -> Sums:
+    """`score_sums` over all hashed texts, grouped by which of the model's buckets they hit."""
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(vars(model))
+
+    def held(packed: pa.Array, places: np.ndarray) -> list[pa.Array]:
+        rows, buckets = _unpacked(packed)
+        terms = places[buckets]
+        return [lists_by_row(pa.array(terms[terms >= 0]), rows[terms >= 0], len(packed))]
+
+    reduced = with_computed(
+        texts, F.col("buckets"), held, "terms array<int>", lambda: (_places(shared),)
+    )
+    groups, measured = materialize_measured(
+        reduced.groupBy("terms").agg(F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic")),
+        terms=F.sum(F.size("terms")),
+    )
+    if measured["terms"] <= LOCAL_TERMS:
+        return score_sums(groups.toArrow())
+
+    def in_spark(weights: np.ndarray) -> np.ndarray:
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.ravel(sum((score_sums(batch)(current.value) for batch in batches), 0.0))
+            filled = np.flatnonzero(sums)
+            yield pa.record_batch([filled, sums[filled]], names=["place", "sum"])
+
+        current, totals = context.broadcast(weights), np.zeros((2, len(weights) + 1))
+        partial = groups.mapInArrow(partial_sums, "place long, sum double")
+        places, sums = partial.groupBy("place").agg(F.sum("sum")).toArrow().columns
+        current.destroy()
+        totals.flat[places.to_numpy()] = sums.to_numpy()
+        return totals
+
+    return in_spark
+
+
+def _weighted_texts(
+    docs: DataFrame, toxic_ids: DataFrame, prior: float
+) -> tuple[DataFrame, Risk | None]:
+    """Each `text` with its weight among all `rows` and among the `toxic` ones, and their risk."""
+    texts = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("digest"))
+    ids = toxic_ids.select("doc_id", F.lit(1).alias("hit")).distinct()
+    counts = join_by_key(texts.drop("text"), ids, ["doc_id"], "left").groupBy("digest")
+    share = F.col("hits") / F.col("copies")
+    counts, total = materialize_measured(
+        counts.agg(F.count("*").alias("copies"), F.count("hit").alias("hits")),
+        rows=F.sum("copies"),
+        hits=F.sum("hits"),
+        texts=F.count("*"),
+        confirmed=F.sum(share),
+        unusual=F.count_if(is_unusual := F.col("copies") + F.col("hits") > 1),
+    )
+    unusual = broadcast_if_small(counts.where(is_unusual), total["unusual"])
+    weighted = texts.join(unusual, "digest", "left").fillna({"copies": 1, "hits": 0})
+    weighted = weighted.select(
+        "text", (1 / F.col("copies")).alias("rows"), (share / F.col("copies")).alias("toxic")
+    )
+    if not total["hits"]:
+        return weighted, None
+    # The share of toxic rows that is confirmed does not depend on how rows are weighed.
+    toxic_texts = total["confirmed"] * prior * total["rows"] / total["hits"]
+    return weighted, Risk(toxic_texts / total["texts"], total["texts"], total["confirmed"])
+
+
+def _growing_buckets(texts: DataFrame, model: ToxicityModel, risk: Risk, cost: float) -> np.ndarray:
+    """All buckets in which more weight would lower the risk by more than it costs."""
+    shared = texts.sparkSession.sparkContext.broadcast(vars(model))
+
+    def partial_gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, gradient = np.zeros(BUCKETS), np.zeros(BUCKETS)
+        weights[shared.value["buckets"]], bias = shared.value["weights"], shared.value["bias"]
+        for part in (part for batch in batches for part in slices(batch)):
+            rows, buckets = _unpacked(part["buckets"])
+            scores = _sigmoid(np.bincount(rows, weights[buckets], len(part)) + bias)
+            shares = part["rows"].to_numpy() / risk.rows
+            shares -= 2 * risk.prior / risk.confirmed * part["toxic"].to_numpy()
+            np.add.at(gradient, buckets, (shares * scores * (1 - scores))[rows])
+        touched = np.flatnonzero(gradient)
+        yield pa.record_batch([touched, gradient[touched]], names=["bucket", "slope"])
+
+    partial = texts.mapInArrow(partial_gradient, "bucket long, slope double")
+    gradient = partial.groupBy("bucket").agg(F.sum("slope").alias("slope"))
+    growing = gradient.where(F.col("slope") < -float(cost)).select("bucket")
+    return growing.toArrow()["bucket"].to_numpy()
+
+
+def _places(model: Broadcast) -> np.ndarray:
+    """For every bucket its place among a model's, or -1."""
+    buckets, places = model.value["buckets"], np.full(BUCKETS, -1, np.int32)
+    places[buckets] = np.arange(len(buckets))
+    return places
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -127,8 +302,8 @@ def _words_of(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([lowered.filter(is_word), parts.flatten()]), np.concatenate(owners)
 
 
-def _presence(texts: pa.Array, lexicon: pa.Array | None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a text's row and a term's place in the lexicon, or among all terms."""
+def _presence(texts: pa.Array, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's row and a term's bucket, or the place that is given for it."""
     tokens, rows = split_words(texts)
     words, token_of_word = _words_of(tokens.dictionary.cast(pa.string()))
     terms, owners = [pc.binary_join_element_wise(words, "$", "")], [token_of_word]
@@ -136,107 +311,30 @@ def _presence(texts: pa.Array, lexicon: pa.Array | None) -> tuple[np.ndarray, np
     for length in STEM_LENGTHS:
         terms.append(pc.utf8_slice_codeunits(words, 0, length).filter(lengths >= length))
         owners.append(token_of_word[lengths >= length])
-    terms = pa.concat_arrays(terms)
-    lexicon = pc.unique(terms) if lexicon is None else lexicon
-    places = pc.index_in(terms, value_set=lexicon).fill_null(-1).to_numpy()
-    owners, places = np.concatenate(owners)[places >= 0], places[places >= 0]
+    buckets = term_buckets(pa.concat_arrays(terms))
+    found = buckets if places is None else places[buckets]
+    owners, found = np.concatenate(owners)[found >= 0], found[found >= 0]
     by_token = pa.LargeListArray.from_arrays(
         offsets_of(np.bincount(owners, minlength=len(tokens.dictionary))),
-        places[np.argsort(owners, kind="stable")],
+        found[np.argsort(owners, kind="stable")],
     ).take(tokens.indices)
     found_in = rows[by_token.value_parent_indices().to_numpy()]
     pairs = sorted_distinct(found_in << 32 | by_token.flatten().to_numpy())
-    return pairs >> 32, pairs & 0xFFFFFFFF, lexicon
-
-
-def _text_frequencies(texts: DataFrame) -> DataFrame:
-    """Every term with the `count` of distinct texts that hold it."""
-
-    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in batches:
-            for part in slices(batch.column("text")):
-                _, places, terms = _presence(part, None)
-                counts = np.bincount(places, minlength=len(terms))
-                yield pa.table({"term": terms, "count": counts})
-
-    partial = texts.select("text").distinct().mapInArrow(
-        lambda batches: add_up(tables(batches), ["term"]), "term string, count bigint"
-    )
-    return partial.groupBy("term").agg(F.sum("count").alias("count"))
-
-
-def _enriched_terms(toxic: DataFrame, texts: DataFrame, confirmed: float) -> list[str]:
-    """All terms whose texts are mostly toxic, beyond chance.
-
-    `confirmed` is the share of toxic documents that are known as such. Copies of a text are no
-    further evidence, or else every incidental word of a much-copied toxic text would pass.
-    """
-    candidates, measured = materialize_measured(
-        _text_frequencies(toxic).withColumnRenamed("count", "in_toxic"), terms=F.count("*")
-    )
-    if not measured["terms"]:
-        return []
-    overall = _text_frequencies(texts).withColumnRenamed("count", "in_all")
-    n_toxic, n_all = (rows.select(F.xxhash64("text")).distinct().count() for rows in (toxic, texts))
-    # Of a term's texts this share is confirmed as toxic, against the usual share of all texts.
-    usual = n_toxic / (n_all + 1)
-    share = (F.col("in_toxic") + usual) / (F.col("in_all") + 1)
-    divergence = share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual))
-    evidence = F.col("in_all") * divergence
-    telling = candidates.join(overall, "term").where(
-        (share > usual) & (share / confirmed > 0.5) & (evidence > math.log(measured["terms"]))
-    )
-    return sorted(telling.select("term").toArrow()["term"].to_pylist())
-
-
-def _term_sets(texts: DataFrame, lexicon: list[str], size: int, limit: int, seed: int) -> pa.Table:
-    """A sample of at most `limit` texts, as each distinct set of `terms` with its `count`."""
-    known = pa.array(lexicon, pa.string())
-
-    def terms(part: pa.Array) -> list[pa.Array]:
-        rows, places = _presence(part, known)[:2]
-        bounds = offsets_of(np.bincount(rows, minlength=len(part)))
-        return [pa.ListArray.from_arrays(bounds.astype(np.int32), places.astype(np.int32))]
-
-    drawn = texts.withColumn("draw", _draw(seed + 1)).where(F.col("draw") * size < limit)
-    sets = with_computed(drawn, F.col("text"), terms, "terms array<int>").select("draw", "terms")
-    sample = sets.orderBy("draw", "terms").limit(limit)
-    return sample.groupBy("terms").count().sort("terms").toArrow()
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-class _Sample:
-    """Texts as a sparse matrix of their terms, with the bias as a last term in all of them."""
+def _packed_buckets(texts: pa.Array) -> list[pa.Array]:
+    """The buckets of each text in `BUCKET_BYTES` each."""
+    rows, buckets = _presence(texts)
+    data = buckets.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :BUCKET_BYTES].ravel()
+    bounds = offsets_of(np.bincount(rows, minlength=len(texts))) * BUCKET_BYTES
+    return [cut_bytes(data, bounds).cast(pa.binary())]
 
-    def __init__(self, sets: pa.Table):
-        terms, counts = sets["terms"].combine_chunks(), sets["count"].to_numpy()
-        self._rows = terms.value_parent_indices().to_numpy()
-        self._terms = terms.flatten().to_numpy()
-        self._shares = counts / counts.sum()
 
-    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, or sigmoid loss of calling the texts clean, and its gradient."""
-        log_odds = np.bincount(self._rows, weights[self._terms], len(self._shares)) + weights[-1]
-        scores = _sigmoid(log_odds)
-        slopes = self._shares * scores * (1 - scores)
-        by_term = np.bincount(self._terms, slopes[self._rows], len(weights) - 1)
-        return self._shares @ scores, np.append(by_term, slopes.sum())
-
-
-def _minimise_risk(
-    toxic: _Sample, unlabelled: _Sample, terms: int, prior: float, penalty: float
-) -> np.ndarray:
-    """The weights and the bias, by Adam steps. No term may make a text look less toxic."""
-    weights = np.append(np.zeros(terms), math.log(prior / (1 - prior)))
-    momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, STEPS + 1):
-        on_toxic, toxic_slope = toxic.mean_score(weights)
-        on_all, all_slope = unlabelled.mean_score(weights)
-        clean_risk, clean_slope = on_all - prior * on_toxic, all_slope - prior * toxic_slope
-        gradient = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
-        gradient[:-1] += penalty
-        momentum += 0.1 * (gradient - momentum)
-        scale += 0.01 * (gradient**2 - scale)
-        move = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
-        weights -= LEARNING_RATE * move
-        weights[:-1] = weights[:-1].clip(min=0)
-    return weights
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `_packed_buckets`, as pairs of a row and a bucket."""
+    data, bounds = byte_view(packed)
+    padded = np.zeros((len(data) // BUCKET_BYTES, 4), np.uint8)
+    padded[:, :BUCKET_BYTES] = data.reshape(-1, BUCKET_BYTES)
+    rows = np.arange(len(packed)).repeat(np.diff(bounds) // BUCKET_BYTES)
+    return rows, padded.view("<u4").ravel().astype(int)

@@ -1,13 +1,26 @@
 """Positive-unlabelled learning by held-out accuracy. The insults are made up for the test."""
 
+import math
 import random
+import re
 import string
 import zlib
+from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from riskgraph.llm import toxicity
 from riskgraph.llm.jobs import toxicity_scores
-from riskgraph.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from riskgraph.llm.toxicity import (
+    Risk,
+    ToxicityModel,
+    fit_toxicity_model,
+    score_sums,
+    score_toxicity,
+    term_buckets,
+)
 from tests.llm.corpora import (
     ODD_TEXTS,
     as_documents,
@@ -41,12 +54,12 @@ def test_the_job_finds_unlabelled_toxic_texts_and_ignores_held_out_labels(spark,
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in result)
 
 
-def test_a_bounded_sample_of_odd_rows_is_enough(spark, corpus):
+def test_repeated_rows_null_ids_and_clashing_columns(spark, corpus):
     truth, texts = corpus
     ids = [(n,) for n, bad in enumerate(truth) if bad] * 2 + [(None,), (-1,)]
     rows = [*enumerate(texts), (0, texts[0]), (None, None)]
-    docs = with_extras(frame(spark, rows), "draw", "terms", "score")
-    model = fit_toxicity_model(docs, frame(spark, ids, "doc_id bigint"), 0.15, max_examples=200)
+    docs = with_extras(frame(spark, rows), "digest", "terms", "score")
+    model = fit_toxicity_model(docs, frame(spark, ids, "doc_id bigint"), 0.15)
     assert [row.score > 0.5 for row in in_order(score_toxicity(docs, model))[1:-1]] == truth
 
 
@@ -77,20 +90,78 @@ def test_every_telling_term_is_learnt_however_many_there_are(spark):
     insults, rng = gibberish(3, 30_000), random.Random(4)
     rants = [" ".join(insults[start::100]) for start in range(100)]
     toxic = [f"{rant} {prose(rng, 10)}" for rant in rants for _ in range(10)]
-    docs = numbered(spark, toxic + [prose(rng, 10) for _ in range(9000)])
+    clean = [prose(rng, 10) for _ in range(9000)]
+    docs = numbered(spark, toxic + clean)
     model = fit_toxicity_model(docs, spark.range(len(toxic)).toDF("doc_id"), 0.1, penalty=0)
-    assert {f"{insult}$" for insult in insults} <= set(model.weights)
+    # The few insults that share their bucket with a term of clean text are not telling.
+    words = re.findall("[a-z]+", " ".join(clean))
+    harmless = [term for word in words for term in (f"{word}$", word[:4], word[:5], word[:6])]
+    telling = set(term_buckets(pa.array([f"{insult}$" for insult in insults])))
+    telling -= set(term_buckets(pa.array(harmless)))
+    assert len(telling) > 29_000 and telling <= set(model.buckets)
 
 
 def test_a_term_counts_once_wherever_it_stands(spark):
-    model = ToxicityModel({"blorg$": 6.0, "zwum": 6.0}, -3.0)
+    model = ToxicityModel(term_buckets(pa.array(["blorg$", "zwum"])), np.array([6.0, 6.0]), -3.0)
     texts = ["calm " * 800_000 + "BLORG", "blorg,blorg", "a/zwumpish", "blorgs", None]
     scores = [row.score for row in in_order(score_toxicity(numbered(spark, texts), model))]
     assert scores == pytest.approx([0.9526] * 3 + [0.0474] * 2, abs=1e-4)
 
 
-@pytest.mark.parametrize("toxic_ids", [[], [(0,)], [(3,)]])
-def test_without_telling_examples_every_text_gets_the_prior(spark, toxic_ids):
+@pytest.mark.parametrize("toxic_ids", [[], [(99,), (None,)]])
+def test_without_examples_every_text_gets_the_prior(spark, toxic_ids):
     docs = numbered(spark, ODD_TEXTS)
     model = fit_toxicity_model(docs, frame(spark, toxic_ids, "doc_id bigint"), 0.05)
     assert [row.score for row in score_toxicity(docs, model).collect()] == pytest.approx([0.05] * 7)
+
+
+@pytest.mark.parametrize(("example", "highest"), [(0, range(7)), (3, [3])])
+def test_a_single_example_is_learnt_from_if_it_has_a_word(spark, example, highest):
+    docs = numbered(spark, ODD_TEXTS)
+    model = fit_toxicity_model(docs, frame(spark, [(example,)], "doc_id bigint"), 0.14)
+    scores = [row.score for row in in_order(score_toxicity(docs, model))]
+    assert [n for n, score in enumerate(scores) if score == max(scores)] == list(highest)
+
+
+def test_ten_examples_are_enough_to_rank_toxic_texts_first(spark, corpus):
+    truth, texts = (each[:200] for each in corpus)
+    ids = frame(spark, [(n,) for n, bad in enumerate(truth) if bad][:10], "doc_id bigint")
+    docs = numbered(spark, texts)
+    scored = in_order(score_toxicity(docs, fit_toxicity_model(docs, ids, fmean(truth))))
+    toxic, clean = ([row.score for row in scored if truth[row.doc_id] == bad] for bad in (1, 0))
+    assert fmean(toxic[:10]) > 0.5 and fmean(toxic[10:]) > 5 * fmean(clean)
+
+
+@pytest.mark.parametrize(("prior", "is_negative"), [(0.2, False), (0.9, True)])
+def test_both_branches_of_the_risk_equal_a_plain_version(prior, is_negative):
+    groups = [([0], 5, 3), ([0, 2], 2, 1), ([1], 7, 0), ([1, 2], 3, 1), ([], 20, 0)]
+
+    def plain(weights):
+        """The loss on toxic texts, and the estimate of that on clean ones."""
+        odds = [math.exp(weights[-1] + sum(weights[terms])) for terms, _, _ in groups]
+        on_all, on_toxic = (
+            fmean([each / (1 + each) for each in odds], [group[side] for group in groups])
+            for side in (1, 2)
+        )
+        return np.array([prior * (1 - on_toxic), on_all - prior * on_toxic])
+
+    weights = np.array([3.0, 0.5, 1.0, -2.0])
+    sums = score_sums(pa.table(list(map(list, zip(*groups))), names=["terms", "rows", "toxic"]))
+    risk, gradient = Risk(prior, 37, 5).with_gradient(sums(weights))
+    on_toxic, on_clean = plain(weights)
+    assert (on_clean < 0) == is_negative
+    assert risk == pytest.approx(on_toxic + max(on_clean, 0))
+    slopes = [(plain(weights + move) - plain(weights - move)) / 2e-6 for move in np.eye(4) * 1e-6]
+    assert gradient == pytest.approx(np.dot(slopes, [0, -1] if is_negative else [1, 1]))
+
+
+def test_summing_each_step_in_spark_changes_no_weight(spark, corpus, monkeypatch):
+    truth, texts = (each[:300] for each in corpus)
+    ids = frame(spark, [(n,) for n, bad in enumerate(truth) if bad], "doc_id bigint")
+    monkeypatch.setattr(toxicity, "ROUNDS", 1)
+    monkeypatch.setattr(toxicity, "STEPS", 4)
+    local = fit_toxicity_model(numbered(spark, texts), ids, 0.15)
+    monkeypatch.setattr(toxicity, "LOCAL_TERMS", 0)
+    spread = fit_toxicity_model(numbered(spark, texts), ids, 0.15)
+    assert len(local.weights) > 0
+    assert [*spread.weights, spread.bias] == pytest.approx([*local.weights, local.bias])
