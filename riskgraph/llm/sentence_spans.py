@@ -9,6 +9,9 @@ To spare a row for every word, each window is anchored at its n-gram with the sm
 neighbours with one anchor form a stretch. Equal windows have equal anchors, so only stretches that
 share an anchor and yet differ are compared window by window. See Schleimer, Wilkerson and Aiken,
 "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
+
+Some scripts put no spaces between words. There an ideograph counts as a word, as does a run of kana
+between ideographs, or the letters up to a vowel sign or tone mark.
 """
 
 from __future__ import annotations
@@ -21,19 +24,33 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgraph.llm.batches import offsets_of, slices, split_words, with_computed
-from riskgraph.llm.corpus import WORD, column_names, other_columns, whole_text
+from riskgraph.llm.batches import byte_view, offsets_of, slices, split_words, with_computed
+from riskgraph.llm.corpus import column_names, other_columns, whole_text
 from riskgraph.operators.joins import join_by_key
 from riskgraph.storage.scratch import materialize, materialized_briefly
 
 # A sentence ends with its line, or with a stop before white space. The white space belongs to it.
 _SENTENCE = re.compile(r"\s*+(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?=\S))*+[.!?。！？]*+\s*+")
 
-_WORD_WITH_SPACE = re.compile(rf"(?:\A\s*+)?{WORD}\s*", re.ASCII)
+# The Han ideographs and the punctuation that goes with them. Each is a word of its own.
+_IDEOGRAPHS = "、。\u3400-\u9fff\uf900-\ufaff！，：；？\U00020000-\U0003ffff"
+
+# The vowel signs and tone marks of Thai, Lao, Myanmar and Khmer, and the Tibetan syllable dot.
+_MARKS = (
+    "\u0e30-\u0e3a\u0e47-\u0e4e\u0eb0-\u0ebc\u0ec8-\u0ece\u0f0b\u102b-\u103e\u17b6-\u17d3"
+)
+
+_UNSPACED = re.compile(f"([{_IDEOGRAPHS}])|([{_MARKS}]+)")
+_SPACED_OUT = r"\2 \1 "
+
+_LETTER = rf"[^\s{_IDEOGRAPHS}{_MARKS}]"
+_WORD = f"{_LETTER}++[{_MARKS}]*+|[{_MARKS}]++|[{_IDEOGRAPHS}]"
+_WORD_WITH_SPACE = re.compile(rf"(?:\A\s*+)?(?:{_WORD})\s*", re.ASCII)
 
 # A run of sentences or words: its document, the two halves of its hash, its start and its end.
 _RUNS = "doc_id long, version int, high long, low long, start int, end int"
@@ -83,7 +100,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Every row stays, even if nothing is left of its text; a null text stays null. Repeats of a row
     are one document and get one result. Null ids come first, and different texts under one id are
-    ordered by their hash.
+    ordered by their hash. A text of any length is read whole, and an empty table stays empty.
     """
 
     def hashed_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +169,11 @@ def _shared_runs(hashed: DataFrame) -> DataFrame:
 def _hash_spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     """A row with a 96-bit hash for each span of sentences."""
     counts, digests, bounds = [], [], []
-    for text in docs["text"].to_pylist():
-        sentences = [sentence.split() for sentence in split_sentences(text)]
+    for text, is_unspaced in zip(docs["text"].to_pylist(), _may_be_unspaced(docs["text"])):
+        sentences = split_sentences(text)
+        if is_unspaced:
+            sentences = [_UNSPACED.sub(_SPACED_OUT, sentence) for sentence in sentences]
+        sentences = [sentence.split() for sentence in sentences]
         hashed = b"".join([xxhash.xxh3_128_digest(" ".join(words)) for words in sentences])
         spans = rule.spans(list(map(len, sentences)))
         digests += [xxhash.xxh3_128_digest(hashed[16 * start : 16 * end]) for start, end in spans]
@@ -165,8 +185,16 @@ def _hash_spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     return pa.record_batch([*owners.columns, high, low & 0xFFFFFFFF, *places], column_names(_RUNS))
 
 
+def _may_be_unspaced(texts: pa.Array) -> np.ndarray:
+    """Which texts have a character of three bytes or more, as all those of unspaced scripts are."""
+    data, offsets = byte_view(texts)
+    return np.diff(np.flatnonzero(data >= 0xE0).searchsorted(offsets)) > 0
+
+
 def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash and the row of every word of some texts, and where each text's words start."""
+    if _may_be_unspaced(texts).any():
+        texts = pc.replace_substring_regex(texts, _UNSPACED.pattern, _SPACED_OUT)
     words, rows = split_words(texts)
     spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, spellings)), np.int64)
