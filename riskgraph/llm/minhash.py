@@ -120,7 +120,8 @@ def find_near_duplicates(
     is at least `similarity`. By default a link just at that limit is missed once in a million.
 
     A text that is null or has no words links with nothing, nor does a row with a null id; both are
-    kept. Rows that share an id are one document, which links through any of its texts.
+    kept. Rows that share an id are one document, which links through any of its texts. A text of
+    any length is read whole, and an empty table gives no rows.
     """
     index = index or HammingIndex.for_similarity(similarity)
     least = Fraction(str(similarity))
@@ -243,32 +244,85 @@ def _postings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
 def _split_large_families(members: DataFrame, least: Fraction, size: int) -> DataFrame:
     """The `group`, `node` and `load` of each member, with families of several blocks taken apart.
 
-    In any one order of shingles, two sets of similarity s share one of the first 1 - s of each. So
-    with common shingles last, texts that have only boilerplate in common fall into separate parts,
-    and no link is cut.
+    Two linked texts meet under their first common shingle. A large family falls into the parts that
+    such meetings connect, so texts that have only boilerplate in common go their own ways. A part
+    that is still large is compared shingle by shingle, if that is cheaper. No link is cut.
     """
     loads = members.select("group", "node", "load")
     large = loads.groupBy("group").agg(F.sum("load").alias("blocks")).where(F.col("blocks") > 1)
     large, found = materialize_measured(large, families=F.count("*"))
     if not found["families"]:
         return loads
-    crowds = members.join(large, "group", "left_semi")
-    common = members.sparkSession.sparkContext.broadcast(_common_shingles(crowds, size))
+    meetings = _meetings(members.join(large, "group", "left_semi"), least, size)
+    parts = components_of(star_links(meetings))
+    whole = loads.join(parts, "node").withColumn("group", F.col("component"))
+    costs, found = materialize_measured(_worst_costs(whole), highest=F.max("cost"))
+    if (found["highest"] or 0) > 1:
+        apart = materialize(_distinct_groups(meetings).join(parts, "node"))
+        compared = _worst_costs(apart).join(costs.toDF("component", "whole"), "component")
+        cheaper = materialize(compared.where(F.col("cost") < F.col("whole")))
+        whole = whole.join(cheaper, "component", "left_anti").unionByName(
+            apart.join(cheaper, "component", "left_semi")
+        )
+    return loads.join(large, "group", "left_anti").unionByName(whole.drop("component"))
+
+
+def _meetings(crowds: DataFrame, least: Fraction, size: int) -> DataFrame:
+    """A `group` per shingle, of the texts for which it can be the first that they share in a link.
+
+    Shingles are ordered with the common ones last. What comes before the first shared one is no
+    part of the overlap, so the later a shingle stands in a text, the smaller a partner must be:
+    at most the text's `reach` there. See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for
+    Near Duplicate Detection" (2008).
+    """
+    common = crowds.sparkSession.sparkContext.broadcast(_common_shingles(crowds, size))
 
-    def rarest(texts: pa.Array) -> list[list[np.ndarray]]:
+    def rarest(texts: pa.Array) -> tuple[list[int], list[np.ndarray]]:
         known, counts = common.value
-        prefixes = []
-        for shingles in shingle_sets(texts, size):
+        sets, prefixes = shingle_sets(texts, size), []
+        for shingles in sets:
             places = known.searchsorted(shingles)
             order = np.argsort(counts[places] * (known[places] == shingles), kind="stable")
             prefixes.append(shingles[order[: int(len(order) * (1 - least)) + 1]].view(np.int64))
-        return [prefixes]
-
-    keyed = with_computed(crowds, F.col("text"), rarest, "prefix array<bigint>")
-    keyed = materialize(keyed.select("group", "node", F.explode("prefix").alias("shingle")))
-    parts = components_of(star_links(keyed.withColumn("group", F.xxhash64("group", "shingle"))))
-    regrouped = loads.join(parts, "node").select(F.col("component").alias("group"), "node", "load")
-    return loads.join(large, "group", "left_anti").union(regrouped)
+        return list(map(len, sets)), prefixes
+
+    own, reach = F.col("size"), F.col("reach")
+    overlap = (own - F.col("pos")) * (least.numerator + least.denominator)
+    prefixes = materialize(
+        with_computed(crowds, F.col("text"), rarest, "size bigint, prefix array<bigint>")
+        .select("group", "node", "load", "size", F.posexplode("prefix"))
+        .select(
+            F.xxhash64("group", "col").alias("group"),
+            "node",
+            "load",
+            "size",
+            (F.call_function("div", overlap, F.lit(least.numerator)) - own).alias("reach"),
+        )
+    )
+    # The smaller text of a link reaches its own size, which makes it a host for the larger one.
+    is_host = reach >= own
+    hosts = prefixes.where(is_host).groupBy("group")
+    hosts = hosts.agg(F.min("size").alias("least_size"), F.max("reach").alias("best_reach"))
+    may_link = (F.col("least_size") <= F.least(own, reach)) & (F.col("best_reach") >= own)
+    meetings = join_by_key(prefixes, hosts, ["group"]).where(may_link)
+    return materialize(meetings.select("group", "node", "load"))
+
+
+def _distinct_groups(members: DataFrame) -> DataFrame:
+    """Drop the groups of one node, and all but one of those that have the same nodes."""
+    sums = [
+        F.sum(F.xxhash64(F.lit(salt), "node").cast("decimal(38, 0)")).alias(salt)
+        for salt in ("high", "low")
+    ]
+    groups = members.groupBy("group").agg(F.count("*").alias("nodes"), *sums)
+    shared = groups.where(F.col("nodes") > 1).groupBy("high", "low")
+    return join_by_key(members, shared.agg(F.min("group").alias("group")), ["group"], "left_semi")
+
+
+def _worst_costs(members: DataFrame) -> DataFrame:
+    """How many blocks the tiles of each `component` hold if none of its members are linked."""
+    groups = members.groupBy("component", "group").agg(F.sum("load").alias("load"))
+    return groups.groupBy("component").agg(F.sum(F.col("load") * F.ceil("load")).alias("cost"))
 
 
 def _common_shingles(crowds: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Near-duplicate groups against the comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -97,6 +98,47 @@ def test_texts_that_are_mostly_one_passage_are_not_compared_with_each_other(spar
     assert_same_rows(result, [(n, n % 6000) for n in range(7000)])
 
 
+def form_letters(seed, count, names):
+    """One text of 200 words, four of which are filled in from so many names."""
+    rng = random.Random(seed)
+    words, letters = [f"w{n}" for n in range(200)], []
+    for _ in range(count):
+        words[20::50] = (f"name{rng.randrange(names)}" for _ in range(4))
+        letters.append(" ".join(words))
+    return letters
+
+
+@pytest.mark.parametrize("names", [10**12, 2000])
+def test_form_letters_just_below_the_threshold_are_not_compared_all_with_all(
+    spark, monkeypatch, names
+):
+    texts = form_letters(6, 3000, names)
+    texts += [f"{text} more" for text in texts[:100]]
+    # With two equal names of four, 186 of 206 shingles are shared; with one, 181 of 211.
+    holders = {}
+    for number, text in enumerate(texts):
+        for name in enumerate(text.split()[20::50]):
+            holders.setdefault(name, []).append(number)
+    meetings = Counter(pair for each in holders.values() for pair in combinations(each, 2))
+    links = [pair for pair, equal in meetings.items() if equal >= 2]
+    monkeypatch.setattr(tiles, "open_tiles", None)
+    result = find_near_duplicates(numbered(spark, texts), similarity=0.86)
+    expected = smallest_reachable(range(len(texts)), links).items()
+    assert_same_rows(result.select("doc_id", "component_id"), expected)
+
+
+def test_form_letters_of_all_lengths_lose_no_link(like_a_cluster, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 8)
+    rng = random.Random(7)
+    letters = [text.split() for text in form_letters(8, 250, 400)]
+    texts = [" ".join(words[rng.randint(0, 12) : rng.randint(188, 200)]) for words in letters]
+    texts += [" ".join(f"w{n}" for n in range(size)) for size in (170, 200, 230)]
+    result = find_near_duplicates(numbered(like_a_cluster, texts), similarity=0.82)
+    expected = by_all_pairs(texts, Fraction("0.82"))
+    assert 20 < sum(kept for *_, kept in expected) < 230
+    assert_same_rows(result, expected)
+
+
 def test_dropping_with_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(random.Random(4), 100)
     rows = [(1, text), (1, text), (2, text + " more"), (None, text), (3, None), (4, ""), (5, "")]
