@@ -36,6 +36,9 @@ MAX_TABLES = 256
 
 VALUES_AT_ONCE = 1 << 21
 
+# From this many rows on, multiplying a tile's matrices is faster than comparing pair by pair.
+MATRIX_ROWS = 12
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -78,7 +81,7 @@ def find_similar_vectors(
 
     A row links with nothing, and is kept, if its id or label is null, or if its vector is null,
     empty, zero or holds a null or non-finite value. Vectors of different lengths are never linked.
-    Each repeat of a row is a vector of its own.
+    Each repeat of a row is a vector of its own, and an empty table gives no rows.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("The least cosine must be above 0 and at most 1.")
@@ -110,6 +113,7 @@ def find_similar_vectors(
         postings.select(F.xxhash64("scope", "bucket").alias("group"), "node", "load"),
         distinct.select("node", "embedding"),
         lambda tiles: _cosine_test(tiles, min_cosine),
+        screen=lambda tiles: _with_close_partners(tiles, min_cosine),
     )
     members = distinct.drop("fingerprint", "scope").join(components.toDF("node", "group"), "node")
     linked = _count_links(_mark_open(materialize(members), min_cosine), index, min_cosine)
@@ -152,6 +156,25 @@ def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np
         yield numbers, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _with_close_partners(rows: pa.Table, min_cosine: float) -> pa.Table:
+    """Drop the rows of larger tiles that come near the least cosine with no partner there."""
+    is_hopeful = np.ones(len(rows), bool)
+    for numbers, matrix in _by_length(rows):
+        own = rows.select(["tile", "side"]).take(numbers)
+        units = matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
+        sides, bounds = own["side"].to_numpy(), tile_bounds(own)
+        for tile in np.flatnonzero(np.diff(bounds) >= MATRIX_ROWS):
+            start, end = bounds[tile : tile + 2]
+            middle = start + np.count_nonzero(sides[start:end] < 0)
+            left, right = slice(start, middle if sides[start] else end), slice(middle, end)
+            is_close = units[left] @ units[right].T >= min_cosine - 1e-9
+            if not sides[start]:
+                np.fill_diagonal(is_close, False)
+            is_hopeful[numbers[left]] = is_close.any(axis=1)
+            is_hopeful[numbers[right]] = is_close.any(axis=0)
+    return rows.filter(is_hopeful)
+
+
 def _cosine_test(rows: pa.Table, min_cosine: float) -> Callable:
     matrices = [(numbers, each, (each * each).sum(axis=1)) for numbers, each in _by_length(rows)]
 

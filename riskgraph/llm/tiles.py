@@ -31,6 +31,9 @@ EDGES_PER_TASK = 1_000_000
 # Given the rows of some tiles, a function that tells which pairs of row numbers are linked.
 LinkTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Given the rows of some tiles, those that may have a link within their tile.
+Screen = Callable[[pa.Table], pa.Table]
+
 
 def block_share(payload_bytes: Column) -> Column:
     """The `load` of a member: how much of a block it fills."""
@@ -72,12 +75,17 @@ def rough_components(members: DataFrame, payloads: DataFrame, test: LinkTest) ->
 
 
 def components_within_groups(
-    members: DataFrame, payloads: DataFrame, test: LinkTest, known: DataFrame | None = None
+    members: DataFrame,
+    payloads: DataFrame,
+    test: LinkTest,
+    known: DataFrame | None = None,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """The connected components of all links between nodes that share a group.
 
     `members` has `group`, `node` and `load`. `payloads` has `node` and what the test reads. `known`
     pairs of nodes count as links too. Returns each linked `node` and its smallest as `component`.
+    A `screen` spares the test the rows that it can rule out in bulk.
 
     Links are first sought within each block. In a group of several blocks, the largest part that
     this connects is settled, and the other members are then compared with all.
@@ -97,7 +105,7 @@ def components_within_groups(
             F.col("node").alias("label"),
         )
     )
-    links = _spanning_links(blocks, payloads, test)
+    links = _spanning_links(blocks, payloads, test, screen)
     components = components_of(links if known is None else links.union(known))
     if (largest["blocks"] or 0) <= 1:
         return components
@@ -120,7 +128,8 @@ def components_within_groups(
     rest = join_by_key(large, main_parts, ["group"]).withColumn(
         "is_open", F.col("label") != F.col("main")
     )
-    merges = components_of(_spanning_links(open_tiles(rest, "node", "label"), payloads, test))
+    tiles = open_tiles(rest, "node", "label")
+    merges = components_of(_spanning_links(tiles, payloads, test, screen))
     newcomers = merges.join(components, "node", "left_anti")
     return materialize(relabel(components, merges, "component").union(newcomers))
 
@@ -178,8 +187,14 @@ def tile_bounds(rows: pa.Table) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], tiles[1:] != tiles[:-1], [True]]))
 
 
-def _spanning_links(tiled: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
-    return map_tiles(tiled.join(payloads, "node"), lambda rows: _span(rows, test), "a long, b long")
+def _spanning_links(
+    tiled: DataFrame, payloads: DataFrame, test: LinkTest, screen: Screen | None = None
+) -> DataFrame:
+    def span(rows: pa.Table) -> pa.RecordBatch:
+        hopeful = screen(rows) if screen else rows
+        return _span(hopeful if len(hopeful) else rows[:1], test)
+
+    return map_tiles(tiled.join(payloads, "node"), span, "a long, b long")
 
 
 def _span(rows: pa.Table, test: LinkTest) -> pa.RecordBatch:

@@ -56,6 +56,23 @@ def test_the_links_of_a_long_chain_are_counted_bucket_by_bucket(spark, monkeypat
     assert tiled[0].count() < len(chain) * (len(chain) / 8) / 2
 
 
+def test_a_wide_crowd_of_long_vectors_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, compared = np.random.default_rng(5), spark.sparkContext.accumulator(0)
+    cosine_test = hyperplanes._cosine_test
+
+    def counted_test(rows, min_cosine):
+        are_linked = cosine_test(rows, min_cosine)
+        return lambda a, b: compared.add(len(a)) or are_linked(a, b)
+
+    # Any two of the crowd have a cosine of about 0.9.
+    crowd = rng.normal(size=512) + rng.normal(size=(1000, 512)) / 3
+    vectors = np.concatenate([crowd, crowd[:20] + 0.1 * rng.normal(size=(20, 512))])
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors.astype(np.float32))]
+    monkeypatch.setattr(hyperplanes, "_cosine_test", counted_test)
+    assert_same_rows(find_similar_vectors(frame(spark, rows, SCHEMA)), by_all_pairs(rows))
+    assert compared.value < 50 * len(rows)
+
+
 def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(n, vector, 0) for n, vector in enumerate(unusable)]
