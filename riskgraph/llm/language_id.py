@@ -6,21 +6,24 @@ texts of this language need. Texts are read in lower case, with each run of non-
 
 An n-gram is hashed to 63 bits, a few for each character with the last one lowest, so that its
 context and its suffix are a shift and a mask away. Spark counts all n-grams of all training texts;
-the model is their hashes in sorted arrays. Models that outgrow one broadcast are split by language
-into shards, against which the texts are scored in turn.
+the model is their hashes in sorted arrays. All that a character's chance depends on, beyond the
+single characters, shares the character before it. So models that outgrow one broadcast are split by
+that into shards, even within one language, and a text's bits are added up shard by shard.
 """
 
 from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgraph.llm.batches import add_up, offsets_of, slices, with_computed
@@ -36,6 +39,9 @@ MAX_LANGUAGES = 10_000
 # Training texts fall into folds 0 and 1. This one stands for both together.
 BOTH_FOLDS = 2
 
+# The cost of a character is a multiple of this, so that sums are exact in any order.
+BIT_FRACTION = 2.0**-24
+
 # For n-grams of one length: sorted hashes with their discounted probabilities, then the sorted
 # hashes of their contexts with the weight that each leaves to shorter n-grams.
 Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -43,16 +49,30 @@ Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Per language, the most bits a text may need, and the levels from single characters up.
+    """Per language, in alphabetical order, the most bits per character that a text may need.
 
-    `levels` holds the last shard, usually the only one. The languages before it in the alphabet
-    stay in Spark as `stored_shards`, for as long as the session lasts.
+    The n-grams stay in Spark as `entries`, for as long as the session lasts, and are only ever
+    gathered one of their `shards` at a time.
     """
 
     order: int
-    levels: dict[str, list[Level]]
     limits: dict[str, float]
-    stored_shards: tuple[DataFrame, ...] = ()
+    entries: DataFrame
+    shards: int
+
+    def levels(self, shard: int = 0, fold: int = BOTH_FOLDS) -> dict[str, list[Level]]:
+        """The levels of each language in one shard, from single characters up."""
+        bits = _symbol_bits(self.order)
+        before = F.shiftright("gram", bits).bitwiseAND((1 << bits) - 1)
+        is_needed = (F.col("length") == 1) | (before % self.shards == shard)
+        entries = self.entries.where((F.col("fold") == fold) & is_needed).drop("fold")
+        ordered, models = entries.toArrow().to_pandas().sort_values("gram"), {}
+        for (lang, _), level in ordered.groupby(["lang", "length"]):
+            grams, discounted = level["gram"].to_numpy(), level["discounted"].to_numpy()
+            contexts, starts = np.unique(grams >> bits, return_index=True)
+            left_over = (1 - np.add.reduceat(discounted, starts)).clip(min=np.finfo(float).eps)
+            models.setdefault(lang, []).append((grams, discounted, contexts, left_over))
+        return models
 
 
 def fit_language_models(
@@ -69,11 +89,11 @@ def fit_language_models(
     Rejection is calibrated by cross-fitting: each text is scored by the model of its language that
     was learnt from the other fold. A language's limit is what all but `false_rejection_rate` of its
     texts stay under, and at least `least_margin` times their median. A language with too few texts
-    to fill both folds rejects nothing.
+    to fill both folds rejects nothing. From an empty table no language is learnt.
 
-    Every n-gram is kept. Languages are gathered and broadcast in shards of `shard_entries` n-grams,
-    or of one larger language, which changes no result. Only if `max_entries` is given are the
-    models pruned to that total, longest n-grams first, trading accuracy for size.
+    Every n-gram is kept. They are gathered and broadcast in shards of about `shard_entries`, which
+    changes no result. Only if `max_entries` is given are the models pruned to that total, longest
+    n-grams first, trading accuracy for size.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),
@@ -86,17 +106,12 @@ def fit_language_models(
         return add_up(counts, ["lang", "fold", "gram"])
 
     counts = labelled.mapInArrow(count_grams, "lang string, fold int, gram bigint, count bigint")
-    counted = _kneser_ney_counts(counts, order)
-    levels, limits, stored = {}, {}, []
-    for shard in _estimate(counted, shard_entries, max_entries):
-        models = _gather(shard, order)
-        levels = {lang: model for (lang, fold), model in models.items() if fold == BOTH_FOLDS}
-        limits |= dict.fromkeys(levels, math.inf)
-        texts = labelled.where(F.col("lang").isin(list(levels)))
-        for lang, (median, high) in _cross_fitted(texts, models, order, 1 - false_rejection_rate):
-            limits[lang] = max(high, least_margin * median)
-        stored.append(shard.where(F.col("fold") == BOTH_FOLDS))
-    return LanguageModels(order, levels, limits, tuple(stored[:-1]))
+    entries, sizes = _estimate(_kneser_ney_counts(counts, order), max_entries)
+    shards = max(math.ceil(sum(sizes.values()) / shard_entries), 1)
+    models = LanguageModels(order, dict.fromkeys(sizes, math.inf), entries, shards)
+    quantiles = _cross_fitted(labelled, models, 1 - false_rejection_rate)
+    limits = {lang: max(high, least_margin * median) for lang, (median, high) in quantiles}
+    return replace(models, limits=models.limits | limits)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -108,20 +123,14 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """
     order, names = models.order, np.array([*models.limits, UNDETERMINED], object)
     limits = np.array(list(models.limits.values()))
-    so_far = F.array().cast("array<double>")
-    for shard in models.stored_shards:
-        docs = _score_shard(docs, so_far, shard, order)
-        so_far = F.col("bits_per_char")
-    shared = docs.sparkSession.sparkContext.broadcast(list(models.levels.values()))
-
-    def predict(rows: pa.StructArray) -> tuple:
-        texts, earlier = rows.flatten()
-        texts = texts.to_pylist()
+
+    def in_shard(levels: dict, shard: tuple[int, int], texts: list[str]) -> tuple:
+        return total_bits(texts, list(levels.values()), order, *shard)
+
+    def predict(bits: np.ndarray, lengths: np.ndarray, texts: list[str]) -> tuple:
         is_blank = np.array([not any(map(str.isalpha, text)) for text in texts])
-        if not shared.value:
+        if not len(bits):
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts), is_blank
-        bits, lengths = cross_entropies(texts, shared.value, order)
-        bits = np.vstack([earlier.flatten().to_numpy().reshape(len(texts), -1).T, bits])
         best, least = bits.argmin(axis=0), bits.min(axis=0)
         # Characters are far from independent, so n of them count as the root of n observations.
         score = 1 / np.exp2((least - bits) * np.sqrt(lengths)).sum(axis=0)
@@ -133,40 +142,61 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         )
 
     schema = "lang_pred string, score double, bits_per_char double, rejected boolean"
-    return with_computed(docs, F.struct(whole_text(), so_far), predict, schema)
-
+    return _over_shards(docs, [], models.shards, models.levels, in_shard, predict, schema)
 
-def _score_shard(docs: DataFrame, so_far: Column, shard: DataFrame, order: int) -> DataFrame:
-    """Write the documents with an array `bits_per_char`: those so far, then the shard's."""
-    shared = docs.sparkSession.sparkContext.broadcast(list(_gather(shard, order).values()))
 
-    def extend(rows: pa.StructArray) -> list:
-        texts, earlier = rows.flatten()
-        earlier = earlier.flatten().to_numpy().reshape(len(texts), -1)
-        bits = cross_entropies(texts.to_pylist(), shared.value, order)[0]
-        return [list(np.hstack([earlier, bits.T]))]
-
-    source = F.struct(whole_text(), so_far)
-    scored = materialize(with_computed(docs, source, extend, "bits_per_char array<double>"))
-    shared.unpersist()
-    return scored
-
-
-def cross_entropies(
-    texts: list[str], models: list[list[Level]], order: int
+def total_bits(
+    texts: list[str], models: list[list[Level]], order: int, shard: int = 0, shards: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per character by model and text, and the number of characters of each text."""
+    """By model and text, the bits of the characters in a shard; and the length of each text."""
     grams, lengths = _hashed_grams(texts, order)
     codes, distinct = pd.factorize(grams, sort=True)
-    filled = lengths > 0
+    width, filled = _symbol_bits(order), lengths > 0
+    is_own = (distinct >> width & (1 << width) - 1) % shards == shard
     starts = offsets_of(lengths)[:-1][filled]
-    bits = np.zeros((len(models), len(texts)))
+    bits, costs = np.zeros((len(models), len(texts))), np.zeros(len(distinct))
     for row, levels in zip(bits, models):
-        costs = -np.log2(_probabilities(distinct, levels, order))
-        row[filled] = np.add.reduceat(costs[codes], starts) / lengths[filled]
+        exact = -np.log2(_probabilities(distinct[is_own], levels, order))
+        costs[is_own] = np.round(exact / BIT_FRACTION) * BIT_FRACTION
+        row[filled] = np.add.reduceat(costs[codes], starts)
     return bits, lengths
 
 
+def _over_shards(
+    rows: DataFrame,
+    columns: list[str],
+    shards: int,
+    gather: Callable[[int], object],
+    in_shard: Callable[..., tuple],
+    finish: Callable[[np.ndarray, np.ndarray, list[str]], tuple],
+    schema: str,
+) -> DataFrame:
+    """Add the columns that `finish` makes of each text's bits per character.
+
+    `in_shard` gets what was gathered for a shard, the texts and some more columns, and answers like
+    `total_bits`. The sums so far are written with the rows after each shard but the last.
+    """
+
+    def add_bits(shard: int, shared: Broadcast, part: pa.StructArray) -> tuple:
+        earlier, *values = part.flatten()
+        texts, *more = (column.to_pylist() for column in values)
+        bits, lengths = in_shard(shared.value, (shard, shards), texts, *more)
+        if shard:
+            bits += earlier.flatten().to_numpy().reshape(len(texts), -1).T
+        if shard < shards - 1:
+            return (list(bits.T),)
+        return finish(bits / lengths.clip(min=1), lengths, texts)
+
+    for shard in range(shards):
+        shared = rows.sparkSession.sparkContext.broadcast(gather(shard))
+        source = F.struct(F.col("bits_per_char") if shard else F.lit(0), whole_text(), *columns)
+        compute = partial(add_bits, shard, shared)
+        if shard < shards - 1:
+            rows = materialize(with_computed(rows, source, compute, "bits_per_char array<double>"))
+            shared.destroy()
+    return with_computed(rows, source, compute, schema)
+
+
 def _symbol_bits(order: int) -> int:
     return min(63 // order, 16)
 
@@ -257,8 +287,8 @@ def _kneser_ney_counts(counts: DataFrame, order: int) -> DataFrame:
     return materialize(counted.withColumn("total", F.sum("count").over(context)))
 
 
-def _estimate(counted: DataFrame, shard_entries: int, max_entries: int | None) -> list[DataFrame]:
-    """The n-grams with their probability less Ney's discount, in shards of whole languages."""
+def _estimate(counted: DataFrame, max_entries: int | None) -> tuple[DataFrame, dict[str, int]]:
+    """The n-grams with their probability less Ney's discount, and how many each language has."""
     by_language = counted.groupBy("lang").agg(F.count("*"), F.count_distinct("fold"))
     sizes = sorted(by_language.take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
@@ -272,43 +302,32 @@ def _estimate(counted: DataFrame, shard_entries: int, max_entries: int | None) -
         counted = top_per_group(counted, keys[:2], ranking, per_model, "rank")
     discounted = ((F.col("count") - F.col("discount")) / F.col("total")).alias("discounted")
     entries = counted.join(F.broadcast(discounts), keys).select(*keys, "gram", discounted)
-    shards, room = [], 0
-    for lang, size, _ in sizes:
-        if size > room:
-            shards.append([])
-            room = shard_entries
-        shards[-1].append(lang)
-        room -= size
-    return [entries.where(F.col("lang").isin(languages)) for languages in shards]
-
-
-def _gather(shard: DataFrame, order: int) -> dict[tuple, list[Level]]:
-    """The levels of each language and fold of a shard, in alphabetical order."""
-    entries = shard.toArrow().to_pandas().sort_values("gram")
-    models = {}
-    for (lang, fold, _), level in entries.groupby(["lang", "fold", "length"]):
-        grams, discounted = level["gram"].to_numpy(), level["discounted"].to_numpy()
-        contexts, starts = np.unique(grams >> _symbol_bits(order), return_index=True)
-        left_over = (1 - np.add.reduceat(discounted, starts)).clip(min=np.finfo(float).eps)
-        models.setdefault((lang, int(fold)), []).append((grams, discounted, contexts, left_over))
-    return models
-
-
-def _cross_fitted(labelled: DataFrame, models: dict, order: int, quantile: float) -> list:
-    """Per language, the median and a high quantile of the bits that its unseen texts need."""
-    by_fold = {key: levels for key, levels in models.items() if key[1] != BOTH_FOLDS}
-    shared = labelled.sparkSession.sparkContext.broadcast(by_fold)
+    return materialize(entries), {lang: size for lang, size, _ in sizes}
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, fold, texts in _by_language_and_fold(batches):
-            if levels := shared.value.get((lang, 1 - fold)):
-                bits, lengths = cross_entropies(texts, [levels], order)
-                bits = bits[0, lengths > 0]
-                yield pa.record_batch([pa.repeat(lang, len(bits)), bits], names=["lang", "bits"])
 
+def _cross_fitted(labelled: DataFrame, models: LanguageModels, quantile: float) -> list:
+    """Per language, the median and a high quantile of the bits that its unseen texts need."""
+    order = models.order
+
+    def in_shard(by_fold: list[dict], shard: tuple[int, int], texts: list, *keys: list) -> tuple:
+        bits, lengths, groups = np.zeros((1, len(texts))), np.zeros(len(texts), int), {}
+        for row, key in enumerate(zip(*keys)):
+            groups.setdefault(key, []).append(row)
+        for (lang, fold), rows in groups.items():
+            if levels := by_fold[1 - fold].get(lang):
+                own = [texts[row] for row in rows]
+                bits[:, rows], lengths[rows] = total_bits(own, [levels], order, *shard)
+        return bits, lengths
+
+    scored = _over_shards(
+        labelled,
+        ["lang", "fold"],
+        models.shards,
+        lambda shard: [models.levels(shard, fold) for fold in (0, 1)],
+        in_shard,
+        lambda bits, lengths, _: (pa.array(bits[0], mask=lengths == 0),),
+        "bits_per_char double",
+    )
     # In hundredths of a bit there are few distinct values, so exact quantiles take little memory.
-    quantiles = F.percentile(F.ceil(F.col("bits") * 100) / 100, [0.5, quantile])
-    scored = labelled.mapInArrow(score, "lang string, bits double")
-    by_language = scored.groupBy("lang").agg(quantiles).collect()
-    shared.unpersist()
-    return by_language
+    quantiles = F.percentile(F.ceil(F.col("bits_per_char") * 100) / 100, [0.5, quantile])
+    return scored.groupBy("lang").agg(quantiles.alias("quantiles")).dropna().collect()
