@@ -2,10 +2,14 @@
 
 Each stage takes all that the one before it kept, and all but the last return just the columns of
 `documents`. `run` writes each result to the cluster's shared folder, so that no stage is repeated.
+In every stage, texts of any length are read whole, further columns are ignored whatever their
+names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from riskgraph.llm.minhash import drop_near_duplicates
 from riskgraph.llm.mixing import mix_sources, repeat_rows
 from riskgraph.llm.personal_data import redact_personal_data
 from riskgraph.session import apply_defaults
-from riskgraph.storage.scratch import materialize
+from riskgraph.storage.scratch import materialize, materialized_briefly, scratch_scope
 
 COLUMNS = column_names(SCHEMAS["documents"])
 
@@ -29,7 +33,9 @@ def _documents(docs: DataFrame, **changed: Column) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what language ID rejects, which includes null and empty texts, and fill in null `lang`.
 
-    The models are learnt from these documents. If none has a `lang`, all with letters stay.
+    The models are learnt from these documents. If none has a `lang`, all with letters stay. Each
+    repeat of a row is judged for itself on its whole text, and a tie goes to the first language in
+    the alphabet. An empty table stays empty.
     """
     apply_defaults(spark)
     identified = identify_languages(docs, fit_language_models(docs.where(~is_held_out())))
@@ -38,26 +44,42 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Texts without words all stay."""
+    """Keep the smallest id of each group of near copies, once however often its row is repeated.
+
+    Whole texts are compared. Null ids and texts without words link with nothing, and so stay. An
+    empty table stays empty.
+    """
     apply_defaults(spark)
     return drop_near_duplicates(_documents(docs), similarity=0.8, shingle_words=5)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount `n_chars`. A null text stays null."""
+    """Replace personal data by placeholders, all through each text, and recount `n_chars`.
+
+    Every row stays, repeated or not, and a null or empty text stays as it is. So does an empty
+    table.
+    """
     apply_defaults(spark)
     return _documents(redact_personal_data(docs), n_chars=F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, under its own id. Texts without words go."""
+    """Each document as often as the mix takes it, under its own id. Texts without words go.
+
+    Each repeat of a row is a document of its own, and null is a source. A long text is taken whole
+    or not at all, and a seed decides among equally long ones. An empty table stays empty.
+    """
     apply_defaults(spark)
     sized = _documents(docs).withColumn("size", word_count())
     return _documents(repeat_rows(mix_sources(sized, rotating_weights)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, none for a null text, and whether they decode to its text."""
+    """The token ids of every row's whole text, and whether they decode to it.
+
+    A null or empty text has none, and each repeat of a row gets its own. An empty table gives no
+    rows.
+    """
     apply_defaults(spark)
     return byte_bpe.encode(_documents(docs), multilingual_ranks(), round_trip=True).select(
         "doc_id",
@@ -79,8 +101,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` of a folder through all stages."""
+    """Take the `documents` of a folder through all stages.
+
+    A stage's input and scratch tables are given up once its result is written.
+    """
+    *earlier, (_, last) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as written:
+        for _, stage in earlier:
+            with written.pop_all(), scratch_scope(spark):
+                docs = written.enter_context(materialized_briefly(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))

@@ -44,7 +44,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gets no copies, nor does a
     row whose size is null or not positive. Each repeat of a row is a document of its own. The same
-    rows and seed give the same mix, however they are partitioned.
+    rows and seed give the same mix, however they are partitioned. Documents are taken whole, so one
+    that is far larger than its source's target is left out. An empty table gives no rows.
     """
     rows = docs.select(
         F.struct(*other_columns(docs, "source_size", "target", "copies")).alias("row"),

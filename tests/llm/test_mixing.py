@@ -88,3 +88,11 @@ def test_nulls_repeats_unweighted_sources_and_clashing_columns(spark):
     )
     repeated = repeat_rows(mixed).select("copy", "lane")
     assert_same_rows(repeated, [(0, "extra")] * 3 + [(1, "extra")] * 2)
+
+
+def test_a_very_long_text_is_counted_whole_and_left_out_if_it_dwarfs_its_target(spark, tmp_path):
+    rows = [(0, "word " * 400_000, "en", "a"), (1, "word " * 100, "en", "a")]
+    rows += [(n, "word " * 1000, "en", "bc"[n % 2]) for n in range(2, 202)]
+    long, short = sorted(source_mix(spark, write_corpus(tmp_path, documents=rows)).collect())[:2]
+    assert (long.size, long.taken, short.taken) == (400_000, 0, 100)
+    assert long.target < long.size / 3

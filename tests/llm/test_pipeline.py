@@ -9,7 +9,7 @@ import corpus_pipeline
 from riskgraph.llm import jobs
 from riskgraph.llm.corpus import SCHEMAS
 from riskgraph.storage.scratch import materialize
-from tests.llm.corpora import frame, prose, with_extras, words_of, write_corpus
+from tests.llm.corpora import frame, in_order, prose, with_extras, words_of, write_corpus
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
@@ -46,6 +46,26 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in after["bpe"])
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [2, 3, 3]),
+        ("near_dedup", [0, 1, 2, 3]),
+        ("pii", [0, 1, 2, 3, 3]),
+        ("mix", [2, 3, 3]),
+        ("bpe", [0, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_takes_null_empty_long_and_repeated_texts(spark, name, kept):
+    rng = random.Random(2)
+    texts = [None, "", prose(rng, 100_000), prose(rng, 2000)]
+    docs = frame(spark, [(n, texts[n], "en") for n in (0, 1, 2, 3, 3)], SCHEMAS["documents"])
+    result = in_order(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))
+    assert [row.doc_id for row in result] == kept
+    for row in result:
+        assert row.round_trips if name == "bpe" else row.text == texts[row.doc_id]
+
+
 @pytest.mark.parametrize(
     "job",
     [

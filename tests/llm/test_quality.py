@@ -1,5 +1,6 @@
 """Text measures against plain Python, and the label model on votes of known accuracy."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskgraph.llm import quality
 from riskgraph.llm.corpus import read_corpus_table
 from riskgraph.llm.jobs import quality_verdicts
 from riskgraph.llm.quality import Rule, fit_label_model, measure_texts, score_quality
@@ -64,6 +66,30 @@ def test_accuracies_are_recovered_and_outvote_a_poor_rule(spark):
     assert outvoted.quality > 0.9 and outvoted.objections == ["d"]
 
 
+def test_each_step_and_the_posterior_equal_a_version_that_goes_row_by_row(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [tuple(rng.choices([-1, 0, 1], odds, k=3)) for odds in [[1, 2, 6], [5, 3, 1]] * 40]
+    votes = frame(spark, rows, "a int, b int, c int")
+    rules = [Rule(name, F.col(name) < 0, F.col(name) > 0) for name in "abc"]
+    imagined = {1: quality.PRIOR_RIGHT, 0: quality.PRIOR_ABSTAINED, -1: quality.PRIOR_WRONG}
+
+    def joint(row, truth, good):
+        shares = [good[each] if truth == 1 else 1 - good[each] for each in rows]
+        alike = [
+            imagined[vote * truth] + sum(s for s, each in zip(shares, rows) if each[rule] == vote)
+            for rule, vote in enumerate(row)
+        ]
+        rates = [count / (sum(shares) + sum(imagined.values())) for count in alike]
+        return (sum(shares) + 1) / (len(rows) + 2) * math.prod(rates)
+
+    good = {row: 0.25 ** row.count(-1) for row in rows}
+    for steps in (1, 2, 3):
+        good = {row: 1 / (1 + joint(row, -1, good) / joint(row, 1, good)) for row in good}
+        monkeypatch.setattr(quality, "MAX_ITERATIONS", steps)
+        scored = score_quality(votes, fit_label_model(votes, rules)).collect()
+        assert {row[:3]: row.quality for row in scored} == pytest.approx(good)
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     labels = read_corpus_table(spark, sample_dir, "labels").selectExpr("doc_id", "quality AS truth")
     judged = quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
