@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskgraph.llm.batches import byte_view, run_starts, slices, with_computed
 from riskgraph.llm.corpus import whole_text
@@ -149,7 +148,7 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
 
 
 def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte of some texts with those before it, and where each text starts and ends among them.
+    """Every byte of some texts with those before it, and where each text starts and ends.
 
     The latest byte is the most significant, and only `order` earlier ones are kept. The windows
     between two texts belong to neither.
@@ -199,7 +198,7 @@ def _code_lengths(texts: pa.Array, model: ContextModel) -> tuple[np.ndarray, np.
             slots = np.stack([contexts.slots(block, order) for order in contexts.orders], axis=1)
             cells = slots ^ steps.take((block >> 56).view(np.int64), axis=1)[:, :, None]
             odds = model.odds.view(np.int32).take(cells)
-            # Beyond a text's end nothing is predicted, which costs one bit each and teaches nothing.
+            # Past a text's end nothing is predicted, which costs one bit each and teaches nothing.
             left = sizes[lanes] - done
             for lane in np.flatnonzero(left < BLOCK_BYTES):
                 odds[:, lane, :, left[lane] :] = 0

@@ -17,7 +17,8 @@ MAX_COLUMNS = 64
 def crc32_of_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The checksum of each range of some bytes, worked out a length at a time."""
     checksums = np.zeros(len(starts), np.uint32)
-    by_length = np.argsort(lengths.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
+    narrow = lengths.astype(np.min_scalar_type(lengths.max(initial=0)))
+    by_length = np.argsort(narrow, kind="stable")
     for members in np.split(by_length, run_starts(lengths[by_length]))[1:]:
         matrix = sliding_window_view(data, lengths[members[0]])[starts[members]]
         checksums[members] = crc32_of_rows(matrix)

@@ -176,7 +176,7 @@ class Aligner:
         np.add.at(n_links, word_of_group[groups], links)
         columns = [
             words,
-            *(np.bincount(each, minlength=len(words)) for each in (a.words, b.words, word_of_group)),
+            *(np.bincount(own, minlength=len(words)) for own in (a.words, b.words, word_of_group)),
             n_links,
             pc.binary_join(shown, ";"),
             *_pairs_by_row(word_of_group[groups], pairs, links, len(words)),
