@@ -16,12 +16,12 @@ from riskgraph.storage.scratch import materialize, materialize_measured
 
 GRAM_LENGTH = 6
 
-# Long texts are cut into windows that start this far apart, so that no gram drags a whole one along.
+# Long texts are cut into windows that start this far apart, so no gram drags a whole one along.
 WINDOW_STEP = 64
 
 
 def contained_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each distinct `text` with each distinct `pattern` that it contains, code point for code point.
+    """Each distinct `text` with each distinct `pattern` that it contains, by code points.
 
     Null and empty ones of either match nothing.
     """
@@ -39,7 +39,8 @@ def contained_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     # to tell the few pairs that are then compared whole.
     reach = min(measured["longest"] or 1, WINDOW_STEP)
     cut = rf"(?s)(?=(.{{1,{WINDOW_STEP + reach - 1}}})).{{1,{WINDOW_STEP}}}"
-    windows = keyed.select("key", F.explode(F.regexp_extract_all("text", F.lit(cut))).alias("window"))
+    window = F.explode(F.regexp_extract_all("text", F.lit(cut))).alias("window")
+    windows = keyed.select("key", window)
     held = over_all_tasks(windows, "key", "window").withColumn(
         "gram", F.explode(F.concat(*(grams("window", size) for size in sizes)))
     )
@@ -66,7 +67,7 @@ def contained_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 def winning_rules(texts: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct `text` that a rule fits, with the smallest `rule_id` and the count of `rules`.
 
-    A rule fits if the text contains its `match_text`, after being lower-cased if it has `lowercase`.
+    A rule fits if the text contains its `match_text`, once lower-cased if it has `lowercase`.
     """
     spelt = F.stack(F.lit(2), F.lit(False), "text", F.lit(True), F.lower("text"))
     spellings = (

@@ -46,7 +46,8 @@ def find_target_mentions(
     """
     ws = Workspace(spark, data_dir, output_dir)
     rows = spark.read.schema(SCHEMAS["list_rows"]).parquet(f"{data_dir}/list_rows.parquet")
-    filled = rows.unpivot("row_id", list(columns), "cell", "text").withColumn("text", present("text"))
+    raw_cells = rows.unpivot("row_id", list(columns), "cell", "text")
+    filled = raw_cells.withColumn("text", present("text"))
     cells, rules = together(
         spark,
         lambda: materialize(filled.dropna().distinct()),

@@ -32,7 +32,7 @@ from riskgraph.storage.scratch import together
 def merged_at(
     archive: StatementArchive, judgements: DataFrame, moment: str, external: bool = False
 ) -> Merged:
-    """The entities of each dataset's last run up to a moment, merged by the decisions then in force.
+    """The entities of each dataset's last run up to a moment, merged as was decided by then.
 
     Their `scope` is that moment. Nothing that happened later changes them.
     """

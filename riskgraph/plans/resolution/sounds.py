@@ -52,8 +52,8 @@ def index_name_sounds(
 ) -> DataFrame:
     """Index names by sound and by symbol, so that transliterated and abbreviated ones still meet.
 
-    `phrases` is the path of a Parquet table of phrase and symbol. Common tokens are stopped, and the
-    others weighted, as in `blocking_index`. What the two fields gain is stored in `index/sound_gain`;
+    `phrases` is the path of a Parquet table of phrase and symbol. Tokens are stopped and weighted
+    as in `blocking_index`. What the two fields gain in recall is stored in `index/sound_gain`;
     the option `sounds` of duplicate search and screening puts them to use.
     """
     ws = Workspace(spark, data_dir, output_dir)
@@ -67,7 +67,7 @@ def index_name_sounds(
 def name_sound_recall(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, phrases: str | None = None
 ) -> DataFrame:
-    """Tell how many more of the confirmed duplicates share a token once sounds and symbols count."""
+    """Tell how many more confirmed duplicates share a token once sounds and symbols count."""
     ws = Workspace(spark, data_dir, output_dir)
     statements = ws.statements()
     index = build_index(name_sound_tokens(statements, ws.phrases(phrases)))

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from riskgraph import defaults
 from riskgraph.operators.components import connected_components
 from riskgraph.operators.joins import join_by_key
-from riskgraph.operators.judgements import PAIR, in_force_at, live, ordered_pair, with_canonical_ends
+from riskgraph.operators.judgements import (
+    PAIR,
+    in_force_at,
+    live,
+    ordered_pair,
+    with_canonical_ends,
+)
 from riskgraph.plans.workspace import Workspace
 from riskgraph.sources.tables import SCHEMAS
 from riskgraph.storage.exports import Export
@@ -118,7 +124,8 @@ def carry_cluster_ids(
         raise ValueError("Name at least one version to make.")
     ws = Workspace(spark, data_dir, output_dir)
     judgements = spark.read.schema(SCHEMAS["judgements"]).parquet(f"{data_dir}/judgements.parquet")
-    latest = stored_map(ws, after).read() if after else spark.createDataFrame([], MAP_SCHEMA).limit(0)
+    no_map = spark.createDataFrame([], MAP_SCHEMA).limit(0)
+    latest = stored_map(ws, after).read() if after else no_map
     maps = []
     for map_no, version in enumerate(versions, after + 1):
         following = next_map(latest, decisions_of(judgements, **version), map_no)

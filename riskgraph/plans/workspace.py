@@ -129,7 +129,7 @@ class Workspace:
         return self.revise_judgements(lambda stored: record(stored, decisions, decided_by, as_of))
 
     def phrases(self, path: str | None = None) -> DataFrame:
-        """The phrases and symbols at a path, else those of the input folder, else the usual ones."""
+        """The phrases and symbols at a path, else the input folder's, else the usual ones."""
         if path is None and not Folder(self.spark, self.data_dir).exists("phrases.parquet"):
             return phrase_table(self.spark)
         reader = self.spark.read.schema("phrase string, symbol string")

@@ -108,7 +108,7 @@ class ArchiveSource(DataSource):
 
 @dataclass
 class _Share(InputPartition):
-    """Some consecutive members of a ZIP archive, or else all of an archive that has no directory."""
+    """Some consecutive members of a ZIP archive, or all of an archive that has no directory."""
 
     path: str | None
     numbers: range | None = None
@@ -123,12 +123,14 @@ class _Reader(DataSourceReader):
 
     def partitions(self) -> list[_Share]:
         with ThreadPoolExecutor() as pool:
-            return list(chain.from_iterable(pool.map(self._shares, self.archives))) or [_Share(None)]
+            shares = chain.from_iterable(pool.map(self._shares, self.archives))
+            return list(shares) or [_Share(None)]
 
     def read(self, share: _Share) -> Iterator[pa.RecordBatch]:
         if share.path:
             with open_file(share.path) as file:
-                rows = self._zip_rows(file, share.numbers) if share.numbers else self._tar_rows(file)
+                numbers = share.numbers
+                rows = self._zip_rows(file, numbers) if numbers else self._tar_rows(file)
                 yield from in_batches(row | {"path": share.path} for row in rows)
 
     def _is_wanted(self, name: str) -> bool:
@@ -156,7 +158,8 @@ class _Reader(DataSourceReader):
     def _tar_rows(self, file: IO[bytes]) -> Iterator[dict]:
         head = file.read(max(map(len, PACKINGS)))
         file.seek(0)
-        stream = next((use(file) for magic, use in PACKINGS.items() if head.startswith(magic)), file)
+        unpackers = (use for magic, use in PACKINGS.items() if head.startswith(magic))
+        stream = next((use(file) for use in unpackers), file)
         try:
             # Unreadable headers are skipped rather than taken for the end, and show as gaps.
             with tarfile.open(fileobj=stream, mode="r|", ignore_zeros=True) as archive:

@@ -46,7 +46,7 @@ class PartitionedExport(Export):
     """Plain Parquet with a folder per value of a text column, of which a write replaces only some.
 
     This is Spark's dynamic partition overwrite, except that a partition can also be emptied, that
-    replaced files are kept, and that a stop while folders change places is made good at the next use.
+    replaced files are kept, and that a stop while folders change places is made good on next use.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):

@@ -49,7 +49,7 @@ class RunStore:
     def add(self, rows: DataFrame, runs: DataFrame) -> None:
         """Store some runs, in place of earlier attempts at them. A listed run may have no rows.
 
-        `runs` has their dataset and run_at, and a `size` by which to tell if the source has changed.
+        `runs` has their dataset and run_at, and a `size` that tells if the source has changed.
         """
         salted = F.sha1(F.concat(F.lit(uuid.uuid4().hex), "dataset"))
         run = F.concat(run_version(), F.lit("-"), F.left(salted, F.lit(16)))
@@ -57,7 +57,9 @@ class RunStore:
         writer = filed.hint("rebalance", "run").write.partitionBy("dataset", "run")
         writer.parquet(f"{self.folder.path}/rows", mode="append")
 
-        attempts = self.exists() and self._read("manifest", MANIFEST).agg(F.max("attempt")).first()[0]
+        attempts = 0
+        if self.exists():
+            attempts = self._read("manifest", MANIFEST).agg(F.max("attempt")).first()[0]
         attempt = F.lit((attempts or 0) + 1).alias("attempt")
         entries = runs.select(*RUN, run.alias("run"), F.col("size").cast("bigint"), attempt)
         entries.repartition(1).write.parquet(f"{self.folder.path}/manifest", mode="append")

@@ -71,7 +71,7 @@ def standing_merges(judgements: DataFrame) -> DataFrame:
 def apply_decisions(stored: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The rows that a batch changes in the stored map, given the decisions of `earlier` batches.
 
-    A retraction dissolves just its cluster, whose other merges are then applied as if they were new.
+    A retraction dissolves just its cluster, whose other merges are then applied as if new.
     """
     copies = with_keys(earlier, arrived, "judgement_id").select(*arrived.columns)
     fresh = standing_merges(arrived.unionByName(copies))

@@ -21,7 +21,7 @@ def append_batch(rows: DataFrame, path: str, key: str, batch: int) -> None:
 
 
 def read_batches(like: DataFrame, path: str, before: int | None = None) -> DataFrame:
-    """The rows of all batches, or those `before` one, in the columns of a frame and with `batch`."""
+    """The rows of all batches, or those `before` one, in a frame's columns and with `batch`."""
     spark, schema = like.sparkSession, StructType(list(like.schema)).add("batch", "integer")
     if not Folder(spark, path).exists(""):
         return like.limit(0).withColumn("batch", F.lit(0)).withColumn("bucket", F.lit(0))

@@ -360,14 +360,17 @@ def _folded(text):
 
 def _soundex(word):
     digits = {letter: str(n) for n, letters in enumerate(SOUND_CLASSES, 1) for letter in letters}
-    runs = [digit for digit, _ in groupby(map(digits.get, word[0] + regex.sub("[hw]", "", word[1:])))]
+    voiced = word[0] + regex.sub("[hw]", "", word[1:])
+    runs = [digit for digit, _ in groupby(map(digits.get, voiced))]
     return (word[0].upper() + "".join(filter(None, runs[1:])) + "000")[:4]
 
 
 def symbols_in(spoken, symbols):
     phrases = [(_folded(each), symbol) for symbol in symbols for each in (symbol, *symbols[symbol])]
     while spoken:
-        fitting = [(-len(each), symbol) for each, symbol in phrases if spoken[: len(each) or 1] == each]
+        fitting = [
+            (-len(each), symbol) for each, symbol in phrases if spoken[: len(each) or 1] == each
+        ]
         shortness, symbol = min(fitting, default=(-1, None))
         spoken = spoken[-shortness:]
         if symbol:
@@ -430,5 +433,7 @@ def carried_ids(versions):
 def carry_cluster_ids(t):
     versions = [t.merges_at(datetime(year, 1, 1)) for year in (2023, 2024, 2025)]
     for without in (None, "analyst2"):
-        versions.append([(j.left_id, j.right_id) for j in t.live("positive") if j.decided_by != without])
+        versions.append(
+            [(j.left_id, j.right_id) for j in t.live("positive") if j.decided_by != without]
+        )
     return carried_ids(versions)

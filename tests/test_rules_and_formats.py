@@ -30,7 +30,9 @@ def rules_and_texts():
 
 
 def fitting(rules, text):
-    return [n for n, pattern, lowercase in rules if pattern in (text.lower() if lowercase else text)]
+    return [
+        n for n, pattern, lowercase in rules if pattern in (text.lower() if lowercase else text)
+    ]
 
 
 def test_a_lookup_of_many_contains_rules_has_the_same_winners(spark, rules_and_texts):
@@ -67,14 +69,16 @@ def test_formats_read_what_strptime_reads(spark):
     dice = random.Random(2)
     moments = [datetime(1930, 1, 1) + timedelta(days=dice.uniform(0, 55_000)) for _ in range(60)]
     texts = [moment.strftime(each) for moment in moments for each in formats]
-    texts += [change(text) for text in texts for change in (str.upper, lambda t: t.replace("1", "3"))]
+    texts += [changed for text in texts for changed in (text.upper(), text.replace("1", "3"))]
     texts += ["29.02.68", "29.02.69", "1. Mai 2001", "1. Jan 2001 and more"]
     rows = spark.createDataFrame(list(zip(texts)), "text string")
     dates = read_formats("text", list(formats), lambda _: F.lit(None))
     assert_same_rows(rows.select("text", dates), [(text, parsed(text)) for text in texts])
 
 
-@pytest.mark.parametrize("date_format", ["%d %b", "%Y %d", "%Y %y", "%Y %m %b", "%Y %", "%Y %Q", "Y"])
+@pytest.mark.parametrize(
+    "date_format", ["%d %b", "%Y %d", "%Y %y", "%Y %m %b", "%Y %", "%Y %Q", "Y"]
+)
 def test_a_format_must_give_a_date(date_format):
     assert format_fault(date_format)
 

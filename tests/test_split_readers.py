@@ -77,7 +77,9 @@ def read_in_ranges(tmp_path, monkeypatch):
         monkeypatch.setattr(syntax, "BLOCK_BYTES", 2 * size + 1)
         path = tmp_path / "dump"
         length = path.write_bytes(text.encode())
-        parts = [ranges._summary(kind, size, str(path), length, at) for at in range(0, length, size)]
+        parts = [
+            ranges._summary(kind, size, str(path), length, at) for at in range(0, length, size)
+        ]
         states = ranges._states(kind, [part for part in parts if part["begin"] < part["end"]])
         names = ("path", "begin", "end", *syntax.State._fields)
         known = ({name: state[name] for name in names} for state in states)
@@ -116,7 +118,8 @@ def test_an_array_is_cut_like_the_json_module_does(read_in_ranges, size):
     dice = random.Random(size)
     for indent in [None, 1] * 20:
         items = [random_json(dice) for _ in range(dice.randrange(7))]
-        rows = read_in_ranges(json.dumps(items, indent=indent, ensure_ascii=False), JsonArray(), size)
+        document = json.dumps(items, indent=indent, ensure_ascii=False)
+        rows = read_in_ranges(document, JsonArray(), size)
         assert [json.loads(row["text"]) for row in rows] == items
 
 
@@ -128,7 +131,9 @@ def test_a_record_that_lacks_a_tag_spoils_no_other(read_in_ranges, size):
     assert [row["text"] for row in rows if not row["is_whole"]] == ["<R>1", "", "", "<R>5", "<R"]
 
 
-def test_a_quote_that_never_closes_is_refused_before_it_fills_the_memory(read_in_ranges, monkeypatch):
+def test_a_quote_that_never_closes_is_refused_before_it_fills_the_memory(
+    read_in_ranges, monkeypatch
+):
     monkeypatch.setattr(syntax, "MAX_RECORD_BYTES", 100)
     with pytest.raises(syntax.RecordTooLarge):
         read_in_ranges('a\n"open' + "\nline" * 100, Csv(), 20)
@@ -145,17 +150,21 @@ def test_many_tasks_read_the_cells_of_one_csv_file(spark, tmp_path):
         records = read_csv_records(spark, str(tmp_path), "d", Csv(";", encoding="cp1252"))
         found = records.select("origin", "header", "fields", F.spark_partition_id()).collect()
     fields = [*rows, ["x", '2"', "y"], None, None]
-    expected = [(name, ["n", "a b", "c"], own) for name in ("a %20.csv", "b.csv.gz") for own in fields]
+    expected = [
+        (name, ["n", "a b", "c"], own) for name in ("a %20.csv", "b.csv.gz") for own in fields
+    ]
     assert_same_rows([row[:3] for row in found], expected)
     assert len({row[3] for row in found}) > 10
 
 
 def test_many_tasks_parse_the_records_of_one_xml_file(spark, tmp_path):
     content = random_xml(random.Random(2), 150) + "<Rec p:m='é'><v><![CDATA[</Rec>]]></v></Rec>"
-    document = f"<?xml version='1.0' encoding='ISO-8859-1'?>{in_document(content)}".encode("latin-1")
+    declaration = "<?xml version='1.0' encoding='ISO-8859-1'?>"
+    document = f"{declaration}{in_document(content)}".encode("latin-1")
     (tmp_path / "a.xml").write_bytes(document)
     with settings(spark, SMALL_RANGES):
-        records = split_xml_records(spark, str(tmp_path), "d", "_n string, _m string, v string", "Rec")
+        schema = "_n string, _m string, v string"
+        records = split_xml_records(spark, str(tmp_path), "d", schema, "Rec")
         expected = (
             (each.get("n"), each.get("{urn:p}m"), each.findtext("v"), False)
             for each in whole_records(document)
