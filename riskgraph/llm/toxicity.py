@@ -58,6 +58,9 @@ LEARNING_RATE = 0.2
 # Once a weight has overcome the penalty, it is held back by this share of it.
 RELAXATION = 0.03
 
+# A task's share of the gradient is large however few texts it covers, so it covers several files.
+FILES_PER_GRADIENT = 8
+
 # Up to this many terms in all, the grouped rows are summed in memory. The result is the same.
 LOCAL_TERMS = 2_000_000
 
@@ -273,7 +276,9 @@ def _growing_buckets(texts: DataFrame, model: ToxicityModel, risk: Risk, cost: f
         touched = np.flatnonzero(gradient)
         yield pa.record_batch([touched, gradient[touched]], names=["bucket", "slope"])
 
-    partial = texts.mapInArrow(partial_gradient, "bucket long, slope double")
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(len(texts.inputFiles()) // FILES_PER_GRADIENT, cores)
+    partial = texts.coalesce(tasks).mapInArrow(partial_gradient, "bucket long, slope double")
     gradient = partial.groupBy("bucket").agg(F.sum("slope").alias("slope"))
     growing = gradient.where(F.col("slope") < -float(cost)).select("bucket")
     return growing.toArrow()["bucket"].to_numpy()
