@@ -10,6 +10,10 @@ neighbours with one anchor form a stretch. Equal windows have equal anchors, so
 share an anchor and yet differ are compared window by window. See Schleimer, Wilkerson and Aiken,
 "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
 
+A task first compares the runs within each slice of its texts. Only the earliest run of a hash there
+goes on to meet the rest of the corpus, so a passage that every text holds is no hot key, and each
+run is shuffled once.
+
 Some scripts put no spaces between words. There an ideograph counts as a word, as does a run of kana
 between ideographs, or the letters up to a vowel sign or tone mark.
 """
@@ -26,13 +30,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskgraph.llm.batches import byte_view, offsets_of, slices, split_words, with_computed
-from riskgraph.llm.corpus import column_names, other_columns, whole_text
-from riskgraph.operators.joins import join_by_key
-from riskgraph.storage.scratch import materialize, materialized_briefly
+from riskgraph.llm.batches import (
+    byte_view,
+    offsets_of,
+    run_starts,
+    slices,
+    split_words,
+    with_computed,
+)
+from riskgraph.llm.corpus import broadcast_if_small, column_names, other_columns, whole_text
+from riskgraph.storage.scratch import materialize_measured, materialized_briefly
 
 # A sentence ends with its line, or with a stop before white space. The white space belongs to it.
 _SENTENCE = re.compile(r"\s*+(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?=\S))*+[.!?。！？]*+\s*+")
@@ -52,8 +62,13 @@ _LETTER = rf"[^\s{_IDEOGRAPHS}{_MARKS}]"
 _WORD = f"{_LETTER}++[{_MARKS}]*+|[{_MARKS}]++|[{_IDEOGRAPHS}]"
 _WORD_WITH_SPACE = re.compile(rf"(?:\A\s*+)?(?:{_WORD})\s*", re.ASCII)
 
-# A run of sentences or words: its document, the two halves of its hash, its start and its end.
-_RUNS = "doc_id long, version int, high long, low long, start int, end int"
+# A run of sentences or words: its document, its bounds, and the two halves of the hash under which
+# it meets others. Only a stretch has a `wording`, the hash of all its words. A run that its own
+# slice has settled has a null `low`.
+_RUNS = (
+    "doc_id long, version int, start int, end int, high long, low long, wording long, "
+    "is_repeat boolean, has_variants boolean"
+)
 
 _RESULT = "text string, n_sentences int, n_removed_sentences int, n_removed_chars int"
 
@@ -103,42 +118,27 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     ordered by their hash. A text of any length is read whole, and an empty table stays empty.
     """
 
-    def hashed_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_hash_spans(part, rule) for batch in batches for part in slices(batch))
-
-    def hashed_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_hash_stretches(part, width) for batch in batches for part in slices(batch))
+    def hashed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _ordered_slices(batches):
+            yield _hash_spans(part, rule)
+            yield _hash_stretches(part, rule.passage_words)
 
     def hashed_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_hash_windows(part, width) for batch in batches for part in slices(batch))
+        return (_hash_windows(part, rule.passage_words) for part in _ordered_slices(batches))
 
-    width = rule.passage_words
     named = docs.select(*_identity(), whole_text().alias("text"))
-    document, bounds = F.struct("doc_id", "version").alias("document"), F.struct("start", "end")
-    spans = _shared_runs(named.mapInArrow(hashed_spans, _RUNS))
-    stretches = materialize(_shared_runs(named.mapInArrow(hashed_stretches, _RUNS)))
-
-    # A repeated stretch goes whole. The others may have some windows in common with their variants.
-    originals = stretches.where(~F.col("is_repeat"))
-    varied = originals.groupBy("high").count().where(F.col("count") > 1)
-    variants = (
-        join_by_key(originals, varied, ["high"], "left_semi")
-        .groupBy(document)
-        .agg(F.collect_set(bounds).alias("stretches"))
-    )
-    with_variants = named.select("*", document).join(materialize(variants), "document")
-    windows = _shared_runs(with_variants.mapInArrow(hashed_windows, _RUNS))
-
-    cuts = (
-        spans.withColumn("of_words", F.lit(False))
-        .unionByName(stretches.unionByName(windows).withColumn("of_words", F.lit(True)))
-        .where(F.col("is_repeat"))
-        .groupBy(document)
-        .agg(
-            F.collect_set(F.when(~F.col("of_words"), bounds)).alias("sentence_cuts"),
-            F.collect_set(F.when(F.col("of_words"), bounds)).alias("word_cuts"),
+    is_repeat, of_words = F.col("is_repeat"), F.col("of_words")
+    with materialized_briefly(_shared_runs(named.mapInArrow(hashed_runs, _RUNS))) as runs:
+        # A repeated stretch goes whole. The others may share some windows with their variants.
+        window_starts = runs.where(~is_repeat).withColumn(
+            "end", F.col("end") - rule.passage_words + 1
         )
-    )
+        variants = named.select("*", F.struct("doc_id", "version").alias("document")).join(
+            _ranges_by_document(window_starts, window_starts=of_words), "document"
+        )
+        windows = _shared_runs(variants.mapInArrow(hashed_windows, _RUNS))
+        repeats = runs.where(is_repeat).unionByName(windows.withColumn("of_words", F.lit(True)))
+        cuts = _ranges_by_document(repeats, sentence_cuts=~of_words, word_cuts=of_words)
     replaced = column_names(_RESULT)
     rows = docs.select(
         F.struct(*other_columns(docs, *replaced)).alias("row"),
@@ -154,16 +154,98 @@ def _identity() -> list[Column]:
 
 
 def _shared_runs(hashed: DataFrame) -> DataFrame:
-    """The runs whose `high` is not unique, and whether each `is_repeat` of an earlier one."""
-    # Most runs occur once. They are weeded out by a count that shuffles nothing but 64 bits each.
-    with materialized_briefly(hashed) as all_runs:
-        shared = all_runs.groupBy("high").count().where(F.col("count") > 1)
-        runs = materialize(join_by_key(all_runs, shared, ["high"], "left_semi"))
-    place = F.struct("doc_id", "version", "start")
-    firsts = runs.groupBy("high", "low").agg(F.min(place).alias("first"))
-    return join_by_key(runs, firsts, ["high", "low"]).select(
-        "doc_id", "version", "high", "start", "end", (place != F.col("first")).alias("is_repeat")
+    """The runs that repeat an earlier one, marked `is_repeat`, and the stretches with variants."""
+    in_order = Window.partitionBy("high", "low").orderBy("doc_id", "version", "start")
+    alike = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_open, wording = F.col("low").isNotNull(), F.col("wording")
+    repeats_first = (F.rank().over(in_order) > 1) & wording.eqNullSafe(F.first(wording).over(alike))
+    differs = F.min(wording).over(alike) != F.max(wording).over(alike)
+    has_variants = F.when(is_open, differs | F.max("has_variants").over(alike))
+    judged = hashed.select(
+        F.struct("doc_id", "version").alias("document"),
+        "start",
+        "end",
+        wording.isNotNull().alias("of_words"),
+        F.when(is_open, repeats_first).otherwise(F.col("is_repeat")).alias("is_repeat"),
+        has_variants.otherwise(F.col("has_variants")).alias("has_variants"),
     )
+    return judged.where(F.col("is_repeat") | F.col("has_variants")).drop("has_variants")
+
+
+def _ranges_by_document(runs: DataFrame, **kinds: Column) -> DataFrame:
+    """Per `document` and kind of run, the `starts` and `ends` of the ranges that the runs cover.
+
+    They are counted, so that the texts need no shuffle to meet them while they are few.
+    """
+
+    def merged(kind: str) -> Column:
+        starts, ends = F.col(f"{kind}_start"), F.col(f"{kind}_end")
+        opening = F.filter(starts, lambda at, n: ~(at <= F.get(ends, n - 1)).eqNullSafe(True))
+        closing = F.filter(ends, lambda at, n: ~(at >= F.get(starts, n + 1)).eqNullSafe(True))
+        return F.struct(opening.alias("starts"), closing.alias("ends")).alias(kind)
+
+    found = {
+        kind: F.collect_set(F.when(is_of_kind, F.struct("start", "end")))
+        for kind, is_of_kind in kinds.items()
+    }
+    bounds = [
+        F.sort_array(found[kind][bound]).alias(f"{kind}_{bound}")
+        for kind in kinds
+        for bound in ("start", "end")
+    ]
+    ranges, measured = materialize_measured(
+        runs.groupBy("document").agg(*bounds).select("document", *map(merged, kinds)),
+        ranges=F.sum(sum(F.size(f"{kind}.starts") for kind in kinds)),
+    )
+    return broadcast_if_small(ranges, measured["ranges"] or 0)
+
+
+def _ordered_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices that hold each document once, the earliest first."""
+    for docs in (part for batch in batches for part in slices(batch)):
+        ids = docs["doc_id"]
+        keys = ids.is_valid().cast(pa.int64()), ids.fill_null(0), docs["version"]
+        yield docs.take(np.unique(np.column_stack(keys), axis=0, return_index=True)[1])
+
+
+def _earliest(*keys: np.ndarray) -> np.ndarray:
+    """For each place, the first place at which all the keys are the same as there."""
+    order = np.lexsort(keys)
+    is_first, earliest = np.zeros(len(order), bool), np.empty_like(order)
+    for key in keys:
+        is_first[run_starts(key[order])] = True
+    earliest[order] = order[is_first][is_first.cumsum() - 1]
+    return earliest
+
+
+def _settled_in_slice(
+    docs: pa.RecordBatch,
+    rows: np.ndarray,
+    bounds: np.ndarray,
+    high: np.ndarray,
+    low: np.ndarray,
+    wording: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """The rows of some runs, given the earliest first. One per hash is left open.
+
+    The others are filed under their document instead of their hash.
+    """
+    owners = docs.select(["doc_id", "version"]).take(rows)
+    places, first = np.arange(len(rows)), _earliest(high, low)
+    is_settled, has_variants = first != places, np.zeros(len(rows), bool)
+    is_repeat = is_settled if wording is None else _earliest(first, wording) != places
+    has_variants[first[is_settled & ~is_repeat]] = True
+    document = owners["doc_id"].fill_null(0).to_numpy() ^ owners["version"].to_numpy()
+    columns = [
+        *owners.columns,
+        *bounds.astype(np.int32),
+        np.where(is_settled, document, high),
+        pa.array(low, mask=is_settled),
+        pa.nulls(len(rows), pa.int64()) if wording is None else wording,
+        is_repeat,
+        has_variants[first],
+    ]
+    return pa.record_batch(columns, column_names(_RUNS))
 
 
 def _hash_spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
@@ -179,10 +261,10 @@ def _hash_spans(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
         digests += [xxhash.xxh3_128_digest(hashed[16 * start : 16 * end]) for start, end in spans]
         counts.append(len(spans))
         bounds += spans
-    owners = docs.select(["doc_id", "version"]).take(np.repeat(np.arange(len(docs)), counts))
+    rows = np.repeat(np.arange(len(docs)), counts)
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     places = np.array(bounds, np.int32).reshape(-1, 2).T
-    return pa.record_batch([*owners.columns, high, low & 0xFFFFFFFF, *places], column_names(_RUNS))
+    return _settled_in_slice(docs, rows, places, high, low & 0xFFFFFFFF)
 
 
 def _may_be_unspaced(texts: pa.Array) -> np.ndarray:
@@ -203,7 +285,7 @@ def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _hash_stretches(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """A row for each stretch, with the hash of its anchor as `high` and of its words as `low`."""
+    """A row for each stretch, which meets others under the hash of its anchor."""
     words, rows, offsets = _hash_words(docs["text"])
     anchor_words, n_windows = (width + 1) // 2, max(len(words) - width + 1, 0)
     choices = width - anchor_words + 1
@@ -224,23 +306,22 @@ def _hash_stretches(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
     starts = windows[firsts]
     bounds = np.array([starts, starts + sizes + width - 1])
     digests = [xxhash.xxh3_64_digest(words[start:end]) for start, end in zip(*bounds.tolist())]
-    owners = docs.select(["doc_id", "version"]).take(rows[starts])
-    low = np.frombuffer(b"".join(digests), np.int64)
-    places = (bounds - offsets[rows[starts]]).astype(np.int32)
-    return pa.record_batch([*owners.columns, grams[anchors], low, *places], column_names(_RUNS))
+    wording = np.frombuffer(b"".join(digests), np.int64)
+    places, high = bounds - offsets[rows[starts]], grams[anchors]
+    return _settled_in_slice(docs, rows[starts], places, high, np.full_like(high, -1), wording)
 
 
 def _hash_windows(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """A row with a 96-bit hash for each window of words within the `stretches` of its text."""
+    """A row with a 96-bit hash for each window of words at the `window_starts` of its text."""
     words, rows, offsets = _hash_words(docs["text"])
-    first, end = (field.to_numpy() for field in docs["stretches"].flatten().flatten())
-    offset = np.repeat(offsets[:-1], docs["stretches"].value_lengths())
-    starts = np.flatnonzero(_covered(offset + first, offset + end - width + 1, len(words)))
+    firsts, ends = docs["window_starts"].flatten()
+    offset = np.repeat(offsets[:-1], firsts.value_lengths())
+    ranges = (offset + bound.flatten().to_numpy() for bound in (firsts, ends))
+    starts = np.flatnonzero(_covered(*ranges, len(words)))
     digests = [xxhash.xxh3_128_digest(words[start : start + width]) for start in starts.tolist()]
-    owners = docs.select(["doc_id", "version"]).take(rows[starts])
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-    places = (np.array([starts, starts + width]) - offsets[rows[starts]]).astype(np.int32)
-    return pa.record_batch([*owners.columns, high, low & 0xFFFFFFFF, *places], column_names(_RUNS))
+    places = np.array([starts, starts + width]) - offsets[rows[starts]]
+    return _settled_in_slice(docs, rows[starts], places, high, low & 0xFFFFFFFF)
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -259,7 +340,7 @@ def _cut(docs: pa.StructArray) -> Iterator[tuple]:
             continue
         words, is_cut = _WORD_WITH_SPACE.findall(text), np.zeros(len(text), bool)
         for pieces, cuts in (sentences, sentence_cuts), (words, word_cuts):
-            starts, ends = (field.to_numpy() for field in cuts.values.flatten())
+            starts, ends = (bound.values.to_numpy() for bound in cuts.values())
             is_cut |= _covered(starts, ends, len(pieces)).repeat(list(map(len, pieces)))
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         rest = points[~is_cut].tobytes().decode("utf-32-le")
