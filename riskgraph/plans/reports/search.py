@@ -14,9 +14,10 @@ from riskgraph.functions.text import non_empty
 from riskgraph.operators.entities import Merged, assemble, value_of
 from riskgraph.operators.ordering import top
 from riskgraph.plans.workspace import Workspace
-from riskgraph.storage.scratch import materialize_measured
+from riskgraph.sources.config import config_rows
+from riskgraph.storage.exports import PartitionedExport
+from riskgraph.storage.scratch import materialize, materialize_measured
 
-TABLE = "search"
 PAGE_SIZE = 10
 
 SEARCHED_COLUMNS = ("name", "alias", "entity_id", "address")
@@ -142,9 +143,31 @@ def facet_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def search_table(ws: Workspace) -> PartitionedExport:
+    return PartitionedExport(ws.spark, f"{ws.output_dir}/serving/search", "dataset")
+
+
+def upsert_search_rows(table: PartitionedExport, rows: DataFrame) -> None:
+    """Replace the stored rows of some entities, rewriting only the datasets in which one changes.
+
+    Of the other datasets, just ids and digests are shuffled. An entity may move between datasets.
+    """
+    if not table.exists():
+        table.replace(rows)
+        return
+    stored, digest = table.read(), F.unhex(F.sha1(F.to_json(F.struct(*rows.columns))))
+    known = stored.select("entity_id", F.col("dataset").alias("was_in"), digest.alias("digest"))
+    compared = rows.join(known, "entity_id", "left")
+    changed = materialize(compared.where(~digest.eqNullSafe(F.col("digest"))))
+    places = changed.select(F.explode(F.array_compact(F.array("dataset", "was_in"))))
+    if touched := [dataset for (dataset,) in config_rows(places.distinct())]:
+        kept = stored.where(F.col("dataset").isin(touched)).join(changed, "entity_id", "left_anti")
+        table.replace(kept.unionByName(changed.select(*rows.columns)), touched)
+
+
 def _rows_to_search(ws: Workspace) -> DataFrame:
     """The search table in the output folder; without one, its rows are built on the fly."""
-    table = ws.table(TABLE)
+    table = search_table(ws)
     return table.read() if table.exists() else search_rows(ws.merged())
 
 
@@ -153,11 +176,14 @@ def refresh_search_table(
 ) -> DataFrame:
     """Upsert the search rows of all datasets, or of one scope, into the stored search table.
 
-    Stored rows that the refresh doesn't mention stay. Searches with the same output folder read
-    this table instead of the statements.
+    Stored rows that the refresh doesn't mention stay. The table is plain Parquet with a folder per
+    dataset, and only folders in which a row changes are rewritten. Searches with the same output
+    folder read this table instead of the statements.
     """
     ws = Workspace(spark, data_dir, output_dir)
-    return ws.table(TABLE).upsert(search_rows(ws.merged(scope)), "entity_id")
+    table = search_table(ws)
+    upsert_search_rows(table, search_rows(ws.merged(scope)))
+    return table.read()
 
 
 def search_entities(

@@ -14,6 +14,9 @@ from riskgraph.storage.formats import reader, writer
 
 SCHEMA, READY = "_SCHEMA", "_READY"
 
+# What Spark calls the folder of an empty partition value.
+UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Export:
     """A folder that holds the files of its last complete write, and no others.
@@ -47,16 +50,21 @@ class PartitionedExport(Export):
 
     This is Spark's dynamic partition overwrite, except that a partition can also be emptied, that
     replaced files are kept, and that a stop while folders change places is made good on next use.
+    A null in that column is read back as an empty text.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         super().__init__(spark, path, "parquet")
         self.key = key
 
+    def exists(self) -> bool:
+        self._put_in_place()
+        return self._parent.exists(f"{self._name}/{SCHEMA}")
+
     def read(self) -> DataFrame:
         self._put_in_place()
         schema = StructType.fromJson(self._parent.read_json(f"{self._name}/{SCHEMA}"))
-        return super().read().select(*schema.names)
+        return super().read().select(*schema.names).fillna({self.key: ""})
 
     def replace(self, frame: DataFrame, covers: Collection[str] = ()) -> None:
         """Replace the partitions that have rows in the frame, and empty the others it covers."""
@@ -64,10 +72,10 @@ class PartitionedExport(Export):
         draft = f"_draft-{self._name}-{uuid.uuid4().hex}"
         output = frame.hint("rebalance", self.key).write.partitionBy(self.key)
         output.parquet(f"{self._parent.path}/{draft}")
-        if not self._parent.exists(f"{self._name}/{SCHEMA}"):
-            self._parent.publish_json(f"{self._name}/{SCHEMA}", frame.schema.jsonValue())
+        self._parent.publish_json(f"{draft}/{SCHEMA}", frame.schema.jsonValue())
         stale = self._partitions(self._name) - self._partitions(draft)
-        emptied = [name for name in stale if unquote(name.partition("=")[2]) in covers]
+        covered = {value or UNNAMED for value in covers}
+        emptied = [name for name in stale if unquote(name.partition("=")[2]) in covered]
         self._parent.publish_json(f"{draft}/{READY}", emptied)
         self._put_in_place()
 
@@ -82,4 +90,6 @@ class PartitionedExport(Export):
                     self._parent.rename(f"{self._name}/{name}", f"{draft}/replaced/{name}")
                 if name in fresh:
                     self._parent.rename(f"{draft}/{name}", f"{self._name}/{name}")
+            if not self._parent.exists(f"{self._name}/{SCHEMA}"):
+                self._parent.rename(f"{draft}/{SCHEMA}", f"{self._name}/{SCHEMA}")
             self._parent.rename(draft, f"_superseded/{draft.removeprefix('_draft-')}")
