@@ -104,7 +104,7 @@ def published_details(archive: Archive) -> list[DataFrame]:
     if archive.files("index").exists():
         attempts = archive.files("index").read().groupBy("scope")
         details.append(attempts.agg(F.max_by("issues", "version").alias("issues")))
-    if latest := [(scope, versions[-1]) for scope, versions in archive.history().items()]:
+    if latest := archive.in_service().items():
         files = collect_sorted(F.struct("name", "path", "size", "checksum")).alias("files")
         details.append(archive.list_files(latest).groupBy("scope").agg(files))
     return details
