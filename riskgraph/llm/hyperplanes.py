@@ -4,6 +4,10 @@ Two vectors at angle a lie on the same side of a random hyperplane with probabil
 (Charikar, 2002). Each of several tables files a vector under its sides of a few hyperplanes.
 Vectors that share a bucket are compared by their exact cosine, and the links are joined up into
 connected components. Links are then counted within each component, without being listed.
+
+Real embeddings crowd in narrow cones, where strangers share many sides. So the tables are shaped
+after the angles within a bounded sample: the more strangers would meet, the more hyperplanes each
+table gets, and the more tables there are to keep the recall.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from riskgraph.llm.batches import slices
 from riskgraph.llm.tiles import (
+    BLOCK_ROWS,
     block_share,
     components_within_groups,
     map_tiles,
@@ -34,6 +39,13 @@ SPARE_BITS = 6
 MIN_BITS, MAX_BITS = 8, 40
 MAX_TABLES = 256
 
+# Crowds may raise the hyperplanes per table to as many as a bucket's name has room for.
+CROWD_BITS = 62
+
+# The tables are shaped after a sample of at most this many vectors, and of this many values.
+SAMPLE_ROWS = 1000
+SAMPLE_VALUES = 1 << 22
+
 VALUES_AT_ONCE = 1 << 21
 
 # From this many rows on, multiplying a tile's matrices is faster than comparing pair by pair.
@@ -77,7 +89,8 @@ def find_similar_vectors(
 
     Two rows are linked if their `label` is equal and the cosine of their `embedding`, in double
     precision, is at least `min_cosine`. The tables are sized to miss a link just at that limit at
-    `miss_rate`. No pair below it is ever linked.
+    `miss_rate`. No pair below it is ever linked. A sample of `SAMPLE_ROWS` vectors decides the
+    shape of the tables, and so the cost, but not that rate; every vector is filed in them.
 
     A row links with nothing, and is kept, if its id or label is null, or if its vector is null,
     empty, zero or holds a null or non-finite value. Vectors of different lengths are never linked.
@@ -106,8 +119,12 @@ def find_similar_vectors(
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("load", block_share(8 * F.size("embedding"))),
         vectors=F.count("*"),
+        length=F.max(F.size("embedding")),
     )
-    index = HashTables(*table_shape(measured["vectors"], min_cosine, miss_rate), seed)
+    sample_rows = min(SAMPLE_ROWS, SAMPLE_VALUES // (measured["length"] or 1))
+    sample = distinct.orderBy("fingerprint").limit(sample_rows).select("scope", "embedding")
+    crowding = _crowding(sample.toArrow(), measured["vectors"], min_cosine)
+    index = HashTables(*table_shape(measured["vectors"], min_cosine, miss_rate, crowding), seed)
     postings = index.postings(distinct.select("node", "load", "scope", "embedding"))
     components = components_within_groups(
         postings.select(F.xxhash64("scope", "bucket").alias("group"), "node", "load"),
@@ -133,14 +150,40 @@ def find_similar_vectors(
     )
 
 
-def table_shape(vectors: int, min_cosine: float, miss_rate: float) -> tuple[int, int]:
-    """The hyperplanes per table and the number of tables. The recall is the same at every size."""
+def table_shape(
+    vectors: int, min_cosine: float, miss_rate: float, crowding: np.ndarray | None = None
+) -> tuple[int, int]:
+    """The hyperplanes per table and the number of tables. The recall is the same for every shape.
+
+    `crowding` tells, for each number of hyperplanes, how many strangers a vector meets in a table.
+    Each block of those costs a copy of the vector, as each table does, and the fewest copies win.
+    """
+
+    def tables(bits: int) -> int:
+        return math.ceil(math.log(miss_rate) / math.log1p(-(same_side**bits)))
+
+    def copies(bits: int) -> float:
+        return tables(bits) * (1 + crowding[bits] / BLOCK_ROWS)
+
     same_side = min(1 - math.acos(min_cosine) / math.pi, 1 - 1e-6)
-    for bits in range(np.clip(vectors.bit_length() + SPARE_BITS, MIN_BITS, MAX_BITS), 0, -1):
-        tables = math.ceil(math.log(miss_rate) / math.log1p(-(same_side**bits)))
-        if tables <= MAX_TABLES:
-            break
-    return bits, tables
+    bits = min(max(vectors.bit_length() + SPARE_BITS, MIN_BITS), MAX_BITS)
+    while bits > 1 and tables(bits) > MAX_TABLES:
+        bits -= 1
+    if crowding is not None:
+        bits = min(range(bits, CROWD_BITS + 1), key=copies)
+    return bits, tables(bits)
+
+
+def _crowding(sample: pa.Table, vectors: int, min_cosine: float) -> np.ndarray:
+    """Per number of hyperplanes, the mean number of unlinked vectors that share one's bucket."""
+    meetings, scopes = np.zeros(CROWD_BITS + 1), sample["scope"].to_numpy()
+    for numbers, matrix in _by_length(sample):
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        cosines = (units @ units.T)[scopes[numbers, None] == scopes[numbers]]
+        same_side = 1 - np.arccos(cosines[cosines < min_cosine].clip(-1)) / np.pi
+        pairs, edges = np.histogram(same_side, 1000, (0, 1))
+        meetings += pairs @ edges[1:, None] ** np.arange(CROWD_BITS + 1)
+    return meetings * vectors / max(len(sample), 1) ** 2
 
 
 def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

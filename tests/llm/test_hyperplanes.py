@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskgraph.llm import hyperplanes, tiles
@@ -90,3 +91,40 @@ def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
 def test_the_tables_keep_their_recall_at_every_size(vectors, cosine):
     bits, tables = table_shape(vectors, cosine, 1e-6)
     assert (1 - (1 - math.acos(cosine) / math.pi) ** bits) ** tables <= 1e-6
+
+
+def crowd_of(size, spread):
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=64)
+    return 8 * centre / np.linalg.norm(centre) + spread * rng.normal(size=(size, 64))
+
+
+def shape_after(sample, vectors):
+    rows = pa.table({"scope": [0] * len(sample), "embedding": sample.tolist()})
+    return table_shape(vectors, 0.98, 1e-6, hyperplanes._crowding(rows, vectors, 0.98))
+
+
+@pytest.mark.parametrize("size", [20_000, 200_000])
+def test_the_buckets_of_a_crowd_do_not_grow_with_it(size):
+    crowd = crowd_of(size, 1 / 3)
+    bits, tables = shape_after(crowd[:500], size)
+    filed = hyperplanes.HashTables(bits, 20).codes(crowd)
+    met = [(np.unique(codes, return_counts=True)[1] ** 2).sum() / size for codes in filed]
+    assert np.mean(met) < 2 * tiles.BLOCK_ROWS
+    assert (1 - (1 - math.acos(0.98) / math.pi) ** bits) ** tables <= 1e-6
+
+
+@pytest.mark.parametrize("spread", [0.01, 100])
+def test_near_copies_and_evenly_spread_vectors_need_no_more_tables(spread):
+    assert shape_after(crowd_of(500, spread), 10**6) == table_shape(10**6, 0.98, 1e-6)
+
+
+def test_tables_shaped_for_a_crowd_find_every_link(spark, monkeypatch):
+    crowding = 50_000 * 0.85 ** np.arange(hyperplanes.CROWD_BITS + 1)
+    monkeypatch.setattr(hyperplanes, "_crowding", lambda *_: crowding)
+    rows = clouds(7, [(2, 0.14)] * 100 + [(200, 0.2)])
+    assert_same_rows(find_similar_vectors(frame(spark, rows, SCHEMA)), by_all_pairs(rows))
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert find_similar_vectors(frame(spark, [], SCHEMA)).isEmpty()
