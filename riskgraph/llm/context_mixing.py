@@ -12,32 +12,32 @@ thus the length of a real code for the text, and does not depend on which texts
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-
-from riskgraph.llm.batches import byte_view, run_starts, slices, with_computed
-from riskgraph.llm.corpus import whole_text
-
-# Two bytes that UTF-8 never uses stand before and after each text.
-START, END = b"\xfe", b"\xff"
-
-# A byte and its longest context are held in one 64-bit window.
-MAX_ORDER = 7
-
-# Counts are added up, and turned into odds, in pages of 2 to the power of this many slots.
-PAGE_BITS = 12
-
-# Added to the counts of both values of a bit.
-PRIOR_COUNT = 0.2
-
-# Log odds are stored in one byte, in steps of one over this.
-ODDS_STEPS = 10
+from pyspark.sql import functions as F
+
+from riskgraph.llm.batches import SLICE_BYTES, number_distinct, with_computed
+from riskgraph.llm.context_table import (
+    MAX_ORDER,
+    ODDS_STEPS,
+    PAGE_BITS,
+    SHARD_BITS,
+    ContextModel,
+    Contexts,
+    ask_shards,
+    assemble_shard,
+    odds_in_answers,
+    odds_in_shard,
+)
+from riskgraph.llm.corpus import column_names, other_columns, whole_text
+from riskgraph.storage.scratch import materialize_measured
+
+SCORES = "n_bytes long, bits double, bits_per_byte double"
 
 BLOCK_BYTES = 512
 MIXER_RATE, MAP_RATE, MAX_STEP = 0.001, 0.0002, 0.1
@@ -56,155 +56,87 @@ START_DECAY = (0.7, 0.3)
 # This many texts are read side by side, which keeps one step within the processor's cache.
 LANES = 32
 
-_GOLDEN = 0x9E3779B97F4A7C15
-
-
-@dataclass(frozen=True)
-class Contexts:
-    """Which runs of preceding bytes predict a bit, and how many slots their hashes share.
-
-    A slot covers half a byte: it has a cell for each of the 16 values that may follow its context.
-    """
-
-    orders: Sequence[int] = (1, 2, 3, 5)
-    slot_bits: int = 19
-
-    def __post_init__(self):
-        if list(self.orders) != sorted({*self.orders} & {*range(1, MAX_ORDER + 1)} or {1}):
-            raise ValueError(f"Orders must ascend and lie between 1 and {MAX_ORDER}.")
-
-    def slots(self, windows: np.ndarray, order: int) -> np.ndarray:
-        """The first cell of the slot that each window's context of an order hashes to."""
-        hashes = windows << 8 >> 64 - 8 * order
-        hashes *= np.uint64(pow(_GOLDEN, order, 2**64))
-        return (hashes >> 64 - self.slot_bits << 4).view(np.int64)
-
-    def steps(self) -> np.ndarray:
-        """For both halves of each byte, the bits in which its cell differs from that first one.
+# Gives the packed log odds of all cells that some texts hit.
+LookUp = Callable[[np.ndarray], np.ndarray]
 
-        The first half lies in the context's own slot, and chooses another for the second.
-        """
-        high, low = np.divmod(np.arange(256, dtype=np.uint64), 16)
-        jump = (high + 1) * np.uint64(_GOLDEN) >> 64 - self.slot_bits
-        return np.stack([high, jump << 4 | low]).view(np.int64)
-
-
-@dataclass(frozen=True)
-class ContextModel:
-    """The bit predictors. Their size follows from `contexts` alone: 64 bytes for each slot."""
-
-    contexts: Contexts
-    odds: np.ndarray
-    """For each cell, the log odds in favour of each of the four bits that lead to it."""
-
-
-def fit_context_model(docs: DataFrame, contexts: Contexts = Contexts()) -> ContextModel:
-    """Count what follows each context in all whole texts, with A-Z in lower case.
-
-    A null text is an empty one, and repeated rows count each time. Without any row, every bit is
-    as likely 0 as 1.
-    """
 
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(16 << contexts.slot_bits, np.int64)
-        for batch in batches:
-            for texts in slices(batch["text"]):
-                _add_counts(counts, texts, contexts)
-        for number, page in enumerate(counts.reshape(-1, page_cells)):
-            packed = np.append(used := np.flatnonzero(page), page[used]).tobytes()
-            yield pa.record_batch({"page": [number], "counts": [packed]})
-
-    def page_odds(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        page = np.zeros(page_cells, np.int64)
-        for packed in (packed for batch in batches for packed in batch["counts"]):
-            used, counts = np.frombuffer(packed.as_buffer(), np.int64).reshape(2, -1)
-            page[used] += counts
-        yield pa.record_batch({"page": key, "odds": [_bit_odds(page.reshape(-1, 16)).tobytes()]})
-
-    page_cells = 16 << min(contexts.slot_bits, PAGE_BITS)
-    texts = docs.select(whole_text().alias("text"))
-    partial = texts.mapInArrow(count_cells, "page long, counts binary")
-    pages = partial.groupBy("page").applyInArrow(page_odds, "page long, odds binary").toArrow()
-    odds = np.zeros((16 << contexts.slot_bits, 4), np.int8)
-    for number, page in zip(pages["page"].to_pylist(), pages["odds"]):
-        odds.reshape(-1, 4 * page_cells)[number] = np.frombuffer(page.as_buffer(), np.int8)
-    return ContextModel(contexts, odds)
-
-
-def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
+def score_texts(
+    docs: DataFrame,
+    model: ContextModel,
+    *,
+    shard_bits: int = SHARD_BITS,
+    bundle_bytes: int = SLICE_BYTES,
+) -> DataFrame:
     """Add each whole text's `n_bytes`, the `bits` that encode it, and its `bits_per_byte`.
 
     The end of a text counts as one more byte, so a null or empty text has one. Every row is scored
     for itself, and equal texts get equal scores. An empty table gives no rows.
+
+    A model of up to 2 to the power of `shard_bits` slots is broadcast. A larger one is looked up by
+    bundles of about `bundle_bytes` of text. Both settings change the plan only, never a score.
     """
-    contexts, odds = model.contexts, docs.sparkSession.sparkContext.broadcast(model.odds)
+    if shard_bits < PAGE_BITS:
+        raise ValueError(f"A shard holds whole pages, so it needs at least {PAGE_BITS} bits.")
+    contexts = model.contexts
+    if contexts.slot_bits > shard_bits:
+        return _score_in_bundles(docs, model, shard_bits, bundle_bytes)
+    whole = assemble_shard(model.pages.toArrow(), contexts.slot_bits)
+    shard = docs.sparkSession.sparkContext.broadcast(whole)
 
     def score(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        sizes, bits = _code_lengths(texts, ContextModel(contexts, odds.value))
-        return sizes, bits, bits / sizes
-
-    schema = "n_bytes long, bits double, bits_per_byte double"
-    return with_computed(docs, whole_text(), score, schema)
-
-
-def _windows(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte of some texts with those before it, and where each text starts and ends.
-
-    The latest byte is the most significant, and only `order` earlier ones are kept. The windows
-    between two texts belong to neither.
-    """
-    lowered = pc.ascii_lower(texts).cast(pa.binary())
-    data, offsets = byte_view(pc.binary_join_element_wise(START * MAX_ORDER, lowered, END, b""))
-    windows = np.ndarray(len(data) - MAX_ORDER, "<u8", data, strides=1)
-    kept = np.uint64(2**64 - 256 ** (MAX_ORDER - order))
-    return windows & kept, offsets[:-1], offsets[1:] - MAX_ORDER
-
-
-def _add_counts(counts: np.ndarray, texts: pa.Array, contexts: Contexts) -> None:
-    """Once sorted, the windows of each order are runs of those of the next longer one."""
-    windows = np.sort(_windows(texts, contexts.orders[-1])[0])
-    firsts = run_starts(windows)
-    windows, times = windows[firsts], np.diff(firsts, append=len(windows))
-    times[windows >> 56 == START[0]] = 0
-    for order in reversed(contexts.orders):
-        firsts = run_starts(windows >> 8 * (MAX_ORDER - order))
-        windows, times = windows[firsts], np.add.reduceat(times, firsts)
-        slots = contexts.slots(windows, order)
-        for steps in contexts.steps():
-            np.add.at(counts, slots ^ steps[windows >> 56], times)
-
-
-def _bit_odds(counts: np.ndarray) -> np.ndarray:
-    """From each slot's 16 counts, the stored log odds of the four bits of each value."""
-    odds = np.empty((len(counts), 16, 4), np.int8)
-    for bit in range(4):
-        branches = 2 << bit
-        logs = np.log(counts.reshape(-1, branches, 16 // branches).sum(axis=2) + PRIOR_COUNT)
-        steps = np.rint((logs - logs[:, np.arange(branches) ^ 1]) * ODDS_STEPS).clip(-127, 127)
-        odds[:, :, bit] = steps.repeat(16 // branches, axis=1)
-    return odds
-
-
-def _code_lengths(texts: pa.Array, model: ContextModel) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and the bits of each text. Texts of similar length are read side by side."""
-    contexts, steps = model.contexts, model.contexts.steps()
-    windows, starts, ends = _windows(texts, contexts.orders[-1])
-    blocks = sliding_window_view(np.pad(windows, (0, BLOCK_BYTES)), BLOCK_BYTES)
+        return _scores(texts, contexts, partial(odds_in_shard, shard.value))
+
+    return with_computed(docs, whole_text(), score, SCORES)
+
+
+def _score_in_bundles(
+    docs: DataFrame, model: ContextModel, shard_bits: int, bundle_bytes: int
+) -> DataFrame:
+    """Rows are bundled by a number of their own, which spreads the copies of a text too."""
+    contexts, names = model.contexts, column_names(SCORES)
+
+    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        look_up = partial(odds_in_answers, answers)
+        scores = _scores(bundle["text"].combine_chunks(), contexts, look_up)
+        return pa.table([bundle["number"], *scores], names=["number", *names])
+
+    row, text = F.struct(*other_columns(docs, *names)), whole_text("row.text")
+    rows, measured = materialize_measured(
+        docs.select(row.alias("row"), F.monotonically_increasing_id().alias("number")),
+        windows=F.sum(F.octet_length(text) + MAX_ORDER + 1),
+    )
+    bundles = (measured["windows"] or 0) // bundle_bytes + 1
+
+    def bundled() -> DataFrame:
+        bundle = F.pmod(F.xxhash64("number"), F.lit(bundles))
+        return rows.select(bundle.alias("bundle"), "number", text.alias("text"))
+
+    answers = ask_shards(bundled().drop("number"), bundles, model, shard_bits)
+    met = bundled().groupBy("bundle").cogroup(answers.groupBy("bundle"))
+    scores = met.applyInArrow(score, f"number long, {SCORES}")
+    return rows.join(scores, "number").select("row.*", *names)
+
+
+def _scores(texts: pa.Array, contexts: Contexts, look_up: LookUp) -> tuple[np.ndarray, ...]:
+    """Each distinct window is looked up once. Texts of similar length are read side by side."""
+    windows, starts, ends = contexts.windows(texts)
+    examples, numbers = number_distinct(windows)
+    # Past a text's end the last row predicts nothing, which costs one bit each and teaches nothing.
+    known = np.zeros((len(examples) + 1, 2, len(contexts.orders)), np.int32)
+    known[:-1] = look_up(contexts.cells(windows[examples])).transpose(2, 0, 1)
+    blocks = sliding_window_view(np.pad(numbers, (0, BLOCK_BYTES)), BLOCK_BYTES)
     sizes, bits = ends - starts, np.zeros(len(texts))
     for lanes in np.split(np.argsort(-sizes), range(LANES, len(texts), LANES)):
         mixers = _Mixers(len(lanes), len(contexts.orders))
         for done in range(0, sizes[lanes[0]], BLOCK_BYTES):
-            block = blocks[starts[lanes] + done]
-            slots = np.stack([contexts.slots(block, order) for order in contexts.orders], axis=1)
-            cells = slots ^ steps.take((block >> 56).view(np.int64), axis=1)[:, :, None]
-            odds = model.odds.view(np.int32).take(cells)
-            # Past a text's end nothing is predicted, which costs one bit each and teaches nothing.
-            left = sizes[lanes] - done
+            block, left = blocks[starts[lanes] + done], sizes[lanes] - done
             for lane in np.flatnonzero(left < BLOCK_BYTES):
-                odds[:, lane, :, left[lane] :] = 0
+                block[lane, left[lane] :] = len(examples)
+            odds = np.ascontiguousarray(known.take(block, axis=0).transpose(2, 0, 3, 1))
             bits[lanes] += mixers.code(odds.view(np.int8))
             lanes = lanes[left > BLOCK_BYTES]
-    return sizes, bits - 8 * (-sizes % BLOCK_BYTES)
+    bits -= 8 * (-sizes % BLOCK_BYTES)
+    return sizes, bits, bits / sizes
 
 
 class _Mixers:

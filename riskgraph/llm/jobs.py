@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskgraph.llm import byte_bpe
 from riskgraph.llm.alignment import align_tokenizers
-from riskgraph.llm.context_mixing import fit_context_model, score_texts
+from riskgraph.llm.context_mixing import score_texts
+from riskgraph.llm.context_table import fit_context_model
 from riskgraph.llm.corpus import WORD, is_held_out, read_corpus_table, whole_text
 from riskgraph.llm.hyperplanes import find_similar_vectors
 from riskgraph.llm.importance import fit_importance, resample, weigh_documents
