@@ -32,7 +32,7 @@ from riskgraph.llm.context_table import (
     ask_shards,
     assemble_shard,
     odds_in_answers,
-    odds_in_shard,
+    odds_in_table,
 )
 from riskgraph.llm.corpus import column_names, other_columns, whole_text
 from riskgraph.storage.scratch import materialize_measured
@@ -56,7 +56,13 @@ START_DECAY = (0.7, 0.3)
 # This many texts are read side by side, which keeps one step within the processor's cache.
 LANES = 32
 
-# Gives the packed log odds of all cells that some texts hit.
+# The map keeps log odds within 34, so a double holds the product of this many inverse chances.
+FACTORS_PER_LOG = 16
+
+# Turns the weights for unsure and sure bits into those for all bits, and what sure ones add.
+_GATE_TERMS = np.float32([[1, 0], [-1, 1]])
+
+# Gives the packed log odds of all windows of some texts, by window, half and order.
 LookUp = Callable[[np.ndarray], np.ndarray]
 
 
@@ -84,7 +90,7 @@ def score_texts(
     shard = docs.sparkSession.sparkContext.broadcast(whole)
 
     def score(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        return _scores(texts, contexts, partial(odds_in_shard, shard.value))
+        return _scores(texts, contexts, partial(odds_in_table, shard.value, contexts))
 
     return with_computed(docs, whole_text(), score, SCORES)
 
@@ -96,7 +102,7 @@ def _score_in_bundles(
     contexts, names = model.contexts, column_names(SCORES)
 
     def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        look_up = partial(odds_in_answers, answers)
+        look_up = partial(odds_in_answers, answers, contexts)
         scores = _scores(bundle["text"].combine_chunks(), contexts, look_up)
         return pa.table([bundle["number"], *scores], names=["number", *names])
 
@@ -123,7 +129,7 @@ def _scores(texts: pa.Array, contexts: Contexts, look_up: LookUp) -> tuple[np.nd
     examples, numbers = number_distinct(windows)
     # Past a text's end the last row predicts nothing, which costs one bit each and teaches nothing.
     known = np.zeros((len(examples) + 1, 2, len(contexts.orders)), np.int32)
-    known[:-1] = look_up(contexts.cells(windows[examples])).transpose(2, 0, 1)
+    known[:-1] = look_up(windows[examples])
     blocks = sliding_window_view(np.pad(numbers, (0, BLOCK_BYTES)), BLOCK_BYTES)
     sizes, bits = ends - starts, np.zeros(len(texts))
     for lanes in np.split(np.argsort(-sizes), range(LANES, len(texts), LANES)):
@@ -159,18 +165,21 @@ class _Mixers:
         """
         weights, slopes = self.weights[:, : odds.shape[1]], self.slopes[:, : odds.shape[1]]
         is_sure = np.abs(odds[:, :, -1:]) >= round(SURE_ODDS * ODDS_STEPS)
-        gates = np.concatenate([~is_sure, is_sure], axis=2).view(np.int8).astype(np.float32)
-        inputs = odds.astype(np.float32)
-        gated = (weights / ODDS_STEPS) @ inputs
-        gated *= gates
-        mixed = gated[:, :, :1] + gated[:, :, 1:]
-        ramps = np.concatenate([mixed.clip(-knot, knot) for knot in MAP_KNOTS], axis=2)
-        odds_against = np.exp(-slopes @ ramps)
-        inverse_chances = odds_against + 1
-
-        errors = odds_against / inverse_chances
-        gates *= errors
-        weights += (MIXER_RATE / ODDS_STEPS * (gates @ inputs.mT)).clip(-MAX_STEP, MAX_STEP)
-        slopes += (MAP_RATE * (errors @ ramps.mT)).clip(-MAX_STEP, MAX_STEP)
+        inputs, sure = odds.astype(np.float32), is_sure.view(np.int8).astype(np.float32)
+        sums = (_GATE_TERMS / ODDS_STEPS @ weights) @ inputs
+        mixed = sums[:, :, 1:] * sure
+        mixed += sums[:, :, :1]
+        ramps = np.empty((*odds.shape[:2], len(MAP_KNOTS), odds.shape[3]), np.float32)
+        for place, knot in enumerate(MAP_KNOTS):
+            mixed.clip(-knot, knot, out=ramps[:, :, place : place + 1])
+        errors = np.exp(-slopes @ ramps, out=mixed)
+        inverse_chances = errors + 1
+
+        errors /= inverse_chances
+        sure *= errors
+        gradient = np.stack([np.vecdot(errors, inputs), np.vecdot(sure, inputs)], axis=2)
+        weights += (MIXER_RATE / ODDS_STEPS * _GATE_TERMS.T @ gradient).clip(-MAX_STEP, MAX_STEP)
+        slopes[:, :, 0] += (MAP_RATE * np.vecdot(errors, ramps)).clip(-MAX_STEP, MAX_STEP)
         slopes.clip(*MAP_RANGE, out=slopes)
-        return np.log2(inverse_chances).sum(axis=3).sum(axis=(0, 2))
+        factors = inverse_chances.reshape(*odds.shape[:2], FACTORS_PER_LOG, -1)
+        return np.log2(factors.prod(axis=2, dtype=float)).sum(axis=2).sum(axis=0)

@@ -26,7 +26,6 @@ from riskgraph.llm.batches import (
     run_starts,
     slices,
     sorted_distinct,
-    sum_by_key,
 )
 from riskgraph.llm.corpus import whole_text
 from riskgraph.storage.scratch import materialize
@@ -52,9 +51,12 @@ PRIOR_COUNT = 0.2
 # Log odds are stored in one byte, in steps of one over this.
 ODDS_STEPS = 10
 
+# Windows are hashed and looked up this many at a time, which stays within the processor's cache.
+WINDOWS_PER_STEP = 1 << 13
+
 _GOLDEN = 0x9E3779B97F4A7C15
 
-# Distinct keys in ascending order, and how often each occurs.
+# Windows or cells, and how often each was hit.
 Counts = tuple[np.ndarray, np.ndarray]
 
 
@@ -129,9 +131,10 @@ def fit_context_model(docs: DataFrame, contexts: Contexts | None = None) -> Cont
         texts = (part for batch in batches for part in slices(batch["text"]))
         for windows in _window_counts(texts, contexts):
             cells, counts = _cell_counts(windows, contexts)
-            pages, places = np.divmod(cells, page_cells)
-            firsts = run_starts(pages)
-            packed = [_cut(values, firsts) for values in (places.astype(np.uint16), counts)]
+            pages, places = cells // page_cells, (cells & page_cells - 1).astype(np.uint16)
+            order = np.argsort(pages.astype(np.min_scalar_type(pages.max())), kind="stable")
+            firsts = run_starts(pages := pages[order])
+            packed = [_cut(values[order], firsts) for values in (places, counts)]
             yield pa.record_batch([pages[firsts], *packed], names=["page", "places", "counts"])
 
     def page_odds(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +158,14 @@ def assemble_shard(pages: pa.Table, slot_bits: int) -> np.ndarray:
     return shard
 
 
-def odds_in_shard(shard: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def odds_in_table(table: np.ndarray, contexts: Contexts, windows: np.ndarray) -> np.ndarray:
+    """From a table of one shard, the packed log odds by window, half of the byte and order."""
+    steps = np.split(windows, range(WINDOWS_PER_STEP, len(windows), WINDOWS_PER_STEP))
+    found = (_cell_odds(table, contexts.cells(step)) for step in steps)
+    return np.concatenate([np.ascontiguousarray(odds.transpose(2, 0, 1)) for odds in found])
+
+
+def _cell_odds(shard: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """For each cell, the log odds in favour of the four bits that lead to it, in 32 bits."""
     slots, values = cells & -16, (cells & 15).astype(np.int8)
     odds = np.empty((*cells.shape, 4), np.int8)
@@ -186,7 +196,7 @@ def ask_shards(texts: DataFrame, bundles: int, model: ContextModel, shard_bits:
     def answer(asked: pa.Table, pages: pa.Table) -> pa.Table:
         shard = assemble_shard(pages, shard_bits)
         wanted = (np.frombuffer(places.as_buffer(), np.int32) for places in asked["places"])
-        odds = pa.array([odds_in_shard(shard, cells).tobytes() for cells in wanted], pa.binary())
+        odds = pa.array([_cell_odds(shard, cells).tobytes() for cells in wanted], pa.binary())
         return asked.select(["bundle", "shard"]).append_column("odds", odds)
 
     asked = texts.groupBy("bundle").applyInArrow(ask, "bundle long, shard long, places binary")
@@ -200,8 +210,9 @@ def ask_shards(texts: DataFrame, bundles: int, model: ContextModel, shard_bits:
     return met.applyInArrow(answer, "bundle long, shard long, odds binary")
 
 
-def odds_in_answers(answers: pa.Table, cells: np.ndarray) -> np.ndarray:
-    """As `odds_in_shard`, for all cells of a bundle and its rows of `ask_shards`."""
+def odds_in_answers(answers: pa.Table, contexts: Contexts, windows: np.ndarray) -> np.ndarray:
+    """As `odds_in_table`, for all windows of a bundle and its rows of `ask_shards`."""
+    cells = contexts.cells(windows).transpose(2, 0, 1)
     odds = _joined(answers.sort_by("shard")["odds"].combine_chunks(), np.int32)
     return odds[np.unique(cells, return_inverse=True)[1].reshape(cells.shape)]
 
@@ -231,11 +242,15 @@ def _cell_counts(counts: Counts, contexts: Contexts) -> Counts:
         windows, times = windows[firsts], np.add.reduceat(times, firsts)
         slots = contexts.slots(windows, order)
         hits += [(slots ^ steps[windows >> 56], times) for steps in contexts.steps()]
-    return _added(hits)
+    return tuple(map(np.concatenate, zip(*hits)))
 
 
 def _added(counts: Sequence[Counts]) -> Counts:
-    return sum_by_key(*map(np.concatenate, zip(*counts)))
+    """Add up counts whose keys ascend, so that a stable sort only has to merge them."""
+    keys, times = map(np.concatenate, zip(*counts))
+    order = np.argsort(keys, kind="stable")
+    firsts = run_starts(keys := keys[order])
+    return keys[firsts], np.add.reduceat(times[order], firsts)
 
 
 def _slot_odds(counts: np.ndarray) -> np.ndarray:
