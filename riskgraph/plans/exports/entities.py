@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph import defaults
-from riskgraph.functions.core import mapped
 from riskgraph.functions.facts import fact_prop, fact_value
 from riskgraph.functions.ids import run_version
 from riskgraph.functions.props import tidy_props
@@ -118,15 +117,14 @@ def date_published_entities(
     archive = ws.archive(scope).history().drop("original_value", "lang", "origin")
 
     def dated_statements() -> DataFrame:
-        versions: dict[str, list[str]] = {leaf: [] for leaf in leaves}
-        for dataset, version in stored.partitions():
-            versions.setdefault(dataset, []).append(version)
-        is_stored = F.array_contains(mapped("dataset", versions, "array<string>"), run_version())
+        known = stored.manifest().select("dataset", "version", F.lit(True).alias("is_stored"))
+        runs = with_previous_run(archive).withColumn("version", run_version())
+        runs = runs.join(known, ["dataset", "version"], "left")
         # A dataset's newest run is taken again even if it is stored, as it may have grown since.
-        pending = with_previous_run(archive).where(~is_stored | F.col("next_run").isNull())
+        pending = runs.where(F.col("is_stored").isNull() | F.col("next_run").isNull())
         store_dated_runs(stored, in_runs(archive, pending))
-        newest = dict(sorted(run for run in stored.partitions() if run[0] in leaves))
-        return stored.read(newest.items()).where(~F.col("is_external"))
+        newest = stored.latest(F.col("dataset").isin(list(leaves)))
+        return stored.read(newest).where(~F.col("is_external"))
 
     merged = _merged(ws, scope, dated_statements)
     documents = build_entities(merged).select(*document_fields())

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgraph.clock import version_of
@@ -46,12 +46,9 @@ def fingerprint_of(rows: DataFrame) -> str:
     return str(rows.agg(checksum).first()[0])
 
 
-def _attempts(table: PartitionedTable, run_at: str, datasets: Sequence[str] | None) -> list[tuple]:
-    return [
-        (dataset, version)
-        for dataset, version in table.partitions()
-        if version == version_of(run_at) and (datasets is None or dataset in datasets)
-    ]
+def _is_of_run(run_at: str, datasets: Sequence[str] | None) -> Column:
+    is_version = F.col("version") == version_of(run_at)
+    return is_version if datasets is None else is_version & F.col("dataset").isin(list(datasets))
 
 
 class Workspace:
@@ -195,14 +192,13 @@ class Workspace:
         """Write the rows of a run, replacing those of an earlier attempt at it and no others."""
         table = self.partitioned(name)
         versioned = rows.withColumn("version", F.lit(version_of(run_at)))
-        table.replace(versioned, _attempts(table, run_at, datasets))
+        table.replace(versioned, table.partitions(_is_of_run(run_at, datasets)))
 
     def stored_run(
         self, name: str, run_at: str, datasets: Sequence[str] | None = None
     ) -> DataFrame:
         """What `replace_run` has written."""
-        table = self.partitioned(name)
-        return table.read(_attempts(table, run_at, datasets)).drop("version")
+        return self.partitioned(name).read(_is_of_run(run_at, datasets)).drop("version")
 
     def store(
         self,

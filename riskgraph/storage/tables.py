@@ -1,6 +1,6 @@
 """Output tables that are replaced without ever being half-written.
 
-Each write goes to a new folder `load=N` and counts once its small `_COMMIT` file exists. A job that
+Each write goes to a new folder `load=N` and counts once its small commit file exists. A job that
 stops midway thus leaves the table as it was, and no job deletes anything: superseded loads stay
 until the storage's retention rules expire them. A table has one writer at a time.
 """
@@ -10,46 +10,54 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskgraph.functions.core import mapped
 from riskgraph.storage.folders import Folder
 from riskgraph.storage.formats import reader, writer
 from riskgraph.storage.scratch import materialize
 
-COMMIT = "_COMMIT"
+COMMITS = """
+    load string, partitions array<struct<key: array<string>, folder: string, fingerprint: string>>
+"""
 
 Partition = tuple[str, ...]
 
+# Some partitions, as a list or as a condition on the key columns. None stands for all.
+Selection = Iterable[Partition] | Column | None
+
 
 class _Loads:
     """The numbered loads of one table."""
 
+    COMMIT = "{load}/_COMMIT"
+
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.file_format = file_format
 
     def exists(self) -> bool:
-        return bool(self.folder.find(f"load=*/{COMMIT}"))
+        return bool(self.folder.find(self.COMMIT.format(load="load=*")))
 
-    def _newest_load(self) -> str:
-        commits = self.folder.find(f"load=*/{COMMIT}")
+    def _newest_commit_path(self) -> list[str]:
+        commits = self.folder.find(self.COMMIT.format(load="load=*"))
         if not commits:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-        return commits[-1][0]
+        return commits[-1]
 
     def _newest_commit(self) -> dict:
-        return self.folder.read_json(f"{self._newest_load()}/{COMMIT}")
+        return self.folder.read_json("/".join(self._newest_commit_path()))
 
     def _unused_load(self) -> str:
         numbers = [int(names[0].removeprefix("load=")) for names in self.folder.find("load=*")]
         return f"load={max(numbers, default=0) + 1:08d}"
 
     def _commit(self, load: str, frame: DataFrame, **details: object) -> None:
-        self.folder.publish_json(
-            f"{load}/{COMMIT}", {"schema": frame.schema.jsonValue(), **details}
-        )
+        commit = {"load": load, "schema": frame.schema.jsonValue(), **details}
+        self.folder.publish_json(self.COMMIT.format(load=load), commit)
 
 
 class Table(_Loads):
@@ -57,7 +65,7 @@ class Table(_Loads):
 
     def current_path(self) -> str:
         """The folder with the table's present files."""
-        return f"{self.folder.path}/{self._newest_load()}"
+        return f"{self.folder.path}/{self._newest_commit_path()[0]}"
 
     def read(self) -> DataFrame:
         schema = StructType.fromJson(self._newest_commit()["schema"])
@@ -86,29 +94,61 @@ class Table(_Loads):
 class PartitionedTable(_Loads):
     """A table whose partitions, such as datasets or runs, are replaced one by one.
 
-    The partition keys are text columns. Each commit lists all present partitions with their
-    folders, so a reader needs the newest commit alone.
+    The partition keys are text columns. A commit lists just the partitions of its own load, and all
+    commits together are a JSON table. Spark picks from it, so a job holds only the partitions that
+    it asks for, however long the history is.
     """
 
+    COMMIT = "manifest/{load}.json"
+
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], file_format: str = "parquet"
     ):
         super().__init__(spark, path, file_format)
         self.keys = list(keys)
 
-    def partitions(self) -> dict[Partition, dict]:
-        """For each partition its `folder`, null if it has no rows, and its `fingerprint`."""
-        entries = self._newest_commit()["partitions"] if self.exists() else []
-        return {tuple(entry["key"]): entry for entry in entries}
-
-    def paths(self, only: Iterable[Partition] | None = None) -> list[str]:
+    def manifest(self) -> DataFrame:
+        """The keys of each partition, its `folder`, null if it has no rows, and `fingerprint`."""
+        if self.exists():
+            commits = self.spark.read.json(
+                f"{self.folder.path}/manifest", COMMITS, pathGlobFilter="*.json"
+            )
+        else:
+            commits = self.spark.createDataFrame([], COMMITS).limit(0)
+        last = F.max_by(F.struct("folder", "fingerprint"), "load").alias("last")
+        entries = commits.select("load", F.inline("partitions")).groupBy("key").agg(last)
+        keys = (F.get("key", place).alias(name) for place, name in enumerate(self.keys))
+        return entries.select(*keys, "last.*")
+
+    def partitions(self, only: Selection = None) -> dict[Partition, Row]:
+        """The manifest's rows of all partitions, of listed ones, or of those that meet a test."""
+        if not self.exists():
+            return {}
+        rows = self.manifest().where(self._is_among(only)).collect()
+        return {row[: len(self.keys)]: row for row in rows}
+
+    def latest(self, only: Selection = None) -> list[Partition]:
+        """Of some partitions, those with the greatest last key, such as each dataset's last run."""
+        if not self.exists():
+            return []
+        *leading, last = self.keys
+        chosen = self.manifest().where(self._is_among(only))
+        return [tuple(row) for row in chosen.groupBy(*leading).agg(F.max(last)).dropna().collect()]
+
+    def _is_among(self, only: Selection) -> Column:
+        if only is None:
+            return F.lit(True)
+        if isinstance(only, Column):
+            return only
+        listed = {"\0".join(key): True for key in only}
+        return mapped(F.concat_ws("\0", *self.keys), listed, "boolean") if listed else F.lit(False)
+
+    def paths(self, only: Selection = None) -> list[str]:
         """The folders that hold all or some of the partitions."""
-        stored = self.partitions()
-        wanted = stored if only is None else set(only) & set(stored)
-        folders = sorted(stored[key]["folder"] for key in wanted if stored[key]["folder"])
-        return [f"{self.folder.path}/{folder}" for folder in folders]
+        folders = (entry["folder"] for entry in self.partitions(only).values())
+        return sorted(f"{self.folder.path}/{folder}" for folder in folders if folder)
 
-    def read(self, only: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, only: Selection = None) -> DataFrame:
         schema = StructType.fromJson(self._newest_commit()["schema"])
         paths = self.paths(only)
         if not paths:
@@ -121,8 +161,8 @@ class PartitionedTable(_Loads):
         frame: DataFrame,
         covers: Iterable[Partition] = (),
         fingerprints: Mapping[Partition, str] | None = None,
-    ) -> None:
-        """Replace the partitions that have rows in the frame, and empty the others it covers."""
+    ) -> list[Partition]:
+        """Replace the partitions with rows in a frame, empty the others it covers, and list all."""
         load = self._unused_load()
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         output = writer(frame.hint("rebalance", *self.keys), self.file_format)
@@ -131,17 +171,18 @@ class PartitionedTable(_Loads):
         folders: dict[Partition, str | None] = dict.fromkeys(covers)
         for names in self.folder.find("/".join([load, *(f"{key}=*" for key in self.keys)])):
             folders[tuple(unquote(name.split("=", 1)[1]) for name in names[1:])] = "/".join(names)
-        stored = self.partitions()
-        for key, folder in folders.items():
-            fingerprint = (fingerprints or {}).get(key)
-            stored[key] = {"key": key, "folder": folder, "fingerprint": fingerprint}
-        self._commit(load, frame, partitions=list(stored.values()))
+        entries = [
+            {"key": key, "folder": folder, "fingerprint": (fingerprints or {}).get(key)}
+            for key, folder in folders.items()
+        ]
+        self._commit(load, frame, partitions=entries)
+        return sorted(folders)
 
     def refresh(
         self, fingerprints: Mapping[Partition, str], build: Callable[[list[Partition]], DataFrame]
     ) -> DataFrame:
         """Read some partitions, building first those whose input is new or has changed."""
-        stored = self.partitions()
+        stored = self.partitions(fingerprints)
         stale = [
             key
             for key, fingerprint in fingerprints.items()

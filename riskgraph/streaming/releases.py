@@ -77,8 +77,8 @@ def stream_release_deltas(
     def update(batch: DataFrame, _: int) -> None:
         redone = store_dated_runs(stored, batch)
         earliest = dict(reversed(redone))
-        older = sorted(run for run in stored.partitions() if run[1] < earliest.get(run[0], ""))
-        statements = stored.read([*dict(older).items(), *redone])
+        older = stored.latest(F.col("version") < mapped("dataset", earliest))
+        statements = stored.read([*older, *redone])
         runs = materialize(with_previous_run(statements))
         changes = run_deltas(statements, runs).withColumn("version", run_version())
         deltas.replace(changes.where(F.col("version") >= mapped("dataset", earliest)), redone)
@@ -171,7 +171,7 @@ def publish_runs(
     write("index", sizes.join(steps, "scope", "left").drop("dataset"))
 
     # Only the runs that passed have a state, and each of them has at least one entity in it.
-    states = archive.files("state").partitions()
+    states = archive.files("state").partitions(releases)
     published = {release for release in releases if states[release]["folder"]}
     archive.mark_published(published, withdrawn=set(releases) - published)
 

@@ -71,8 +71,8 @@ def stream_screening(
 
     def add_matches(rows: DataFrame, number: int) -> None:
         batch = (str(number),)
-        if earlier := set(stored.partitions()) - {batch}:
-            rows = rows.join(stored.read(earlier), "row_id", "left_anti")
+        if stored.exists():
+            rows = rows.join(stored.read(F.col("batch") != batch[0]), "row_id", "left_anti")
         stored.replace(screen.matches(rows).withColumn("batch", F.lit(batch[0])), [batch])
 
     return follow(ws, "list_rows", add_matches, stored, files_per_batch).drop("batch")
