@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riskgraph.llm.batches import SLICE_BYTES, number_distinct, with_computed
 from riskgraph.llm.context_table import (
+    BROADCAST_BITS,
     MAX_ORDER,
     ODDS_STEPS,
     PAGE_BITS,
@@ -30,7 +31,7 @@ from riskgraph.llm.context_table import (
     ContextModel,
     Contexts,
     ask_shards,
-    assemble_shard,
+    assemble_table,
     odds_in_answers,
     odds_in_table,
 )
@@ -70,7 +71,7 @@ def score_texts(
     docs: DataFrame,
     model: ContextModel,
     *,
-    shard_bits: int = SHARD_BITS,
+    shard_bits: int | None = None,
     bundle_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add each whole text's `n_bytes`, the `bits` that encode it, and its `bits_per_byte`.
@@ -78,19 +79,19 @@ def score_texts(
     The end of a text counts as one more byte, so a null or empty text has one. Every row is scored
     for itself, and equal texts get equal scores. An empty table gives no rows.
 
-    A model of up to 2 to the power of `shard_bits` slots is broadcast. A larger one is looked up by
-    bundles of about `bundle_bytes` of text. Both settings change the plan only, never a score.
+    A model that fits in a worker is broadcast, and no text is shuffled. A larger one, or one of
+    more than 2 to the power of `shard_bits` slots if that is given, is looked up by bundles of
+    about `bundle_bytes` of text. Both settings change the plan only, never a score.
     """
-    if shard_bits < PAGE_BITS:
+    if shard_bits is not None and shard_bits < PAGE_BITS:
         raise ValueError(f"A shard holds whole pages, so it needs at least {PAGE_BITS} bits.")
     contexts = model.contexts
-    if contexts.slot_bits > shard_bits:
-        return _score_in_bundles(docs, model, shard_bits, bundle_bytes)
-    whole = assemble_shard(model.pages.toArrow(), contexts.slot_bits)
-    shard = docs.sparkSession.sparkContext.broadcast(whole)
+    if contexts.slot_bits > (shard_bits or BROADCAST_BITS):
+        return _score_in_bundles(docs, model, shard_bits or SHARD_BITS, bundle_bytes)
+    table = docs.sparkSession.sparkContext.broadcast(assemble_table(model))
 
     def score(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        return _scores(texts, contexts, partial(odds_in_table, shard.value, contexts))
+        return _scores(texts, contexts, partial(odds_in_table, table.value, contexts))
 
     return with_computed(docs, whole_text(), score, SCORES)
 

@@ -3,8 +3,8 @@
 A slot of the table covers half a byte after one context. It has a cell for each of the 16 values
 that may follow, and stores the log odds of the 15 binary decisions that tell them apart.
 
-A table of one shard is broadcast. A larger one never lies in one place: bundles of texts ask the
-shards for the distinct cells that they need.
+A table that fits in a worker's memory is broadcast. A larger one never lies in one place: bundles
+of texts ask its shards for the distinct cells that they need.
 """
 
 from __future__ import annotations
@@ -42,6 +42,10 @@ SLOTS_PER_ROOT = 64
 # The table is stored in pages, and looked up in shards, of 2 to the power of this many slots.
 PAGE_BITS, SHARD_BITS = 12, 22
 
+# A worker holds a table of up to 2 to the power of this many slots, which is 256 MB. Asking shards
+# moves several times the corpus through the disks, so it is for tables that leave no other way.
+BROADCAST_BITS = 24
+
 # One copy of a shard answers for about as many cells as this many bundles ask for in all.
 BUNDLES_PER_COPY = 16
 
@@ -158,8 +162,18 @@ def assemble_shard(pages: pa.Table, slot_bits: int) -> np.ndarray:
     return shard
 
 
+def assemble_table(model: ContextModel) -> np.ndarray:
+    """All shards end to end. They are fetched one by one, so no result is larger than a shard."""
+    bits = min(model.contexts.slot_bits, SHARD_BITS)
+    table = np.empty(16 << model.contexts.slot_bits, np.int8)
+    for number, shard in enumerate(table.reshape(-1, 16 << bits)):
+        pages = model.pages.where(F.shiftright("page", SHARD_BITS - PAGE_BITS) == number)
+        shard[:] = assemble_shard(pages.toArrow(), bits)
+    return table
+
+
 def odds_in_table(table: np.ndarray, contexts: Contexts, windows: np.ndarray) -> np.ndarray:
-    """From a table of one shard, the packed log odds by window, half of the byte and order."""
+    """From a whole table, the packed log odds by window, half of the byte and order."""
     steps = np.split(windows, range(WINDOWS_PER_STEP, len(windows), WINDOWS_PER_STEP))
     found = (_cell_odds(table, contexts.cells(step)) for step in steps)
     return np.concatenate([np.ascontiguousarray(odds.transpose(2, 0, 1)) for odds in found])
@@ -190,12 +204,12 @@ def ask_shards(texts: DataFrame, bundles: int, model: ContextModel, shard_bits:
         numbers, places = np.divmod(cells, 16 << shard_bits)
         firsts = run_starts(numbers)
         asker = pa.repeat(bundle["bundle"][0], len(firsts))
-        places = _cut(places.astype(np.int32), firsts)
+        places = pa.array(map(_as_gaps, np.split(places, firsts[1:])), pa.binary())
         return pa.table({"bundle": asker, "shard": numbers[firsts], "places": places})
 
     def answer(asked: pa.Table, pages: pa.Table) -> pa.Table:
         shard = assemble_shard(pages, shard_bits)
-        wanted = (np.frombuffer(places.as_buffer(), np.int32) for places in asked["places"])
+        wanted = (_from_gaps(places.as_buffer()) for places in asked["places"])
         odds = pa.array([_cell_odds(shard, cells).tobytes() for cells in wanted], pa.binary())
         return asked.select(["bundle", "shard"]).append_column("odds", odds)
 
@@ -269,5 +283,14 @@ def _cut(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
     return cut_bytes(values.view(np.uint8), offsets).cast(pa.binary())
 
 
+def _as_gaps(places: np.ndarray) -> bytes:
+    """The gaps between ascending places, low bytes first. A shuffle compresses the others away."""
+    return np.diff(places, prepend=0).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_gaps(gaps: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(gaps, np.uint8).reshape(4, -1).T.copy().view("<i4").cumsum()
+
+
 def _joined(runs: pa.Array, number_type: type) -> np.ndarray:
     return byte_view(runs)[0].view(number_type)
