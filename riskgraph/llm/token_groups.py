@@ -95,7 +95,8 @@ class Aligner:
         words, rows = self._words(texts)
         known = self._aligned(words.dictionary)
         used = words.indices.to_numpy()
-        is_spoilt = np.zeros(len(texts), bool)
+        # An empty text has no tokens, though the space put before it has some within a run.
+        is_spoilt = pc.binary_length(texts).to_numpy() == 0
         is_spoilt[rows[known["n_a"].to_numpy()[used] == 0]] = True
         used, rows = used[~is_spoilt[rows]], rows[~is_spoilt[rows]]
 
