@@ -1,5 +1,6 @@
 """Writing small input tables and comparing results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -7,7 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,26 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+def shuffles_of(frame):
+    """The names of the columns that each shuffle in a frame's plan carries."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(frame._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
+def record_shuffles(monkeypatch):
+    """A list that from now on gains the `shuffles_of` every frame that is written."""
+    shuffles, start = [], DataFrameWriter.__init__
+
+    def recording(writer, frame):
+        shuffles.extend(shuffles_of(frame))
+        start(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return shuffles
+
+
 def stated(entity_id, schema, dataset="xa_sanctions", day=30, is_external=False, **props):
     """The statement rows of one entity in one run."""
     kinds = {"name": "name", "country": "country", "phone": "phone", "birthDate": "date"}
