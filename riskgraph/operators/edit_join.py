@@ -5,13 +5,16 @@ unchanged, and at nearly the same place, in the other (Li, Deng, Wang and Feng,
 So only texts that share a segment are compared. What remains of them without it is again at most k
 edits apart, so a segment shared by too many, such as a common given name, is cut out and the rule
 applied anew. No pair is lost and no large block is compared all against all.
+
+The rows are few bytes and much work, so tasks are sized by the work that has been counted. Within a
+block, only pairs that have nearly the same characters get as far as the edit distance.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgraph.functions.text import similarity
@@ -22,6 +25,15 @@ from riskgraph.storage.scratch import materialize, materialize_measured
 # together however often they are cut. So cutting never costs more than comparing would have.
 COMPARISONS_PER_TEXT = 48
 
+# A block is compared in tiles of about this many pairs.
+PAIRS_PER_TILE = 4_000_000
+
+# One task compares about this many pairs, sorts this many rows for it, or cuts this many.
+PAIRS_PER_TASK, ROWS_PER_TASK, CUTS_PER_TASK = 50_000_000, 1_000_000, 50_000
+
+# The columns that hold a text's characters as bits.
+MASKS = ("low_bits", "high_bits")
+
 # Similarities are rounded to six decimals, so a slightly smaller one still reaches the threshold.
 ROUNDING = 1e-6
 
@@ -35,44 +47,99 @@ def similar_texts(
     """
     if not ROUNDING < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and at most at 1.")
-    rows = _length_blocks(queries.toDF("text"), listed.toDF("text"), threshold - ROUNDING)
-    candidates = []
+    rows = _length_blocks(_with_masks(queries), _with_masks(listed), threshold - ROUNDING)
+    rows, is_crowded = materialize(rows), F.col("is_crowded")
+    size, pairs = F.col("m") + F.col("n"), F.col("m").cast("double") * F.col("n")
+    small, tasks = [], 0
     while True:
         blocks, found = materialize_measured(
-            _shared_blocks(rows, effort), crowded=F.count_if("is_crowded")
-        )
-        small = rows.join(blocks.where(~F.col("is_crowded")), "block", "left_semi")
-        candidates.append(
-            small.where(F.col("is_query"))
-            .select("block", "edits", F.col("text").alias("query"))
-            .join(
-                small.where(~F.col("is_query")).select("block", F.col("text").alias("listed")),
-                "block",
-            )
+            _shared_blocks(rows, effort),
+            crowded=F.sum(F.when(is_crowded, size)),
+            tasks=F.sum(F.when(~is_crowded, pairs / PAIRS_PER_TASK + size / ROWS_PER_TASK)),
         )
+        small.append(rows.join(blocks.where(~is_crowded), "block"))
+        tasks += found["tasks"] or 0
         if not found["crowded"]:
             break
-        rows = materialize(_cut(rows.join(blocks.where(F.col("is_crowded")), "block", "left_semi")))
+        crowded = rows.join(blocks.where(is_crowded), "block", "left_semi")
+        rows = materialize(_cut(_spread(crowded, found["crowded"] / CUTS_PER_TASK, "text")))
 
-    near = reduce(DataFrame.unionByName, candidates).where(
-        F.call_function("levenshtein", F.col("query"), F.col("listed"), F.col("edits")) >= 0
-    )
-    scored = near.select("query", "listed").distinct()
-    scored = scored.withColumn("similarity", similarity("query", "listed"))
+    # Unless the pairs are stored, Spark moves the full edit distance into the join of the blocks.
+    near = materialize(_near_pairs(reduce(DataFrame.unionByName, small), tasks).distinct())
+    scored = near.withColumn("similarity", similarity("query", "listed"))
     return scored.where(F.col("similarity") >= threshold)
 
 
+def _spread(rows: DataFrame, tasks: float, *keys: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, round(tasks)), *keys)
+
+
+def _with_masks(texts: DataFrame) -> DataFrame:
+    """Each `text` with one of 128 bits set for each occurrence of each of its characters.
+
+    An edit takes away one occurrence at most, and so clears one bit at most.
+    """
+
+    def place(character: Column, index: Column) -> Column:
+        occurrence = index - F.call_function("array_position", F.col("characters"), character)
+        return F.hash(character, occurrence).bitwiseAND(127)
+
+    def mask(half: int) -> Column:
+        own = F.filter("places", lambda place: F.shiftright(place, 6) == half)
+        zero, one = (F.lit(number).cast("bigint") for number in (0, 1))
+        bits = F.transform(own, lambda place: F.call_function("shiftleft", one, place % 64))
+        return F.aggregate(bits, zero, lambda found, bit: found.bitwiseOR(bit))
+
+    return (
+        _spread(texts.toDF("text"), 1, "text")
+        .withColumn("characters", F.sort_array(F.split("text", "")))
+        .withColumn("places", F.transform("characters", place))
+        .select("text", *(mask(half).alias(name) for half, name in enumerate(MASKS)))
+    )
+
+
+def _near_pairs(rows: DataFrame, tasks: float) -> DataFrame:
+    """Each `query` and `listed` text of a block that are at most its `edits` apart.
+
+    The larger side of a block is dealt over its tiles, and the smaller one goes to all of them.
+    """
+    m, n, edits = F.col("m"), F.col("n"), F.col("edits")
+    tiles = F.ceil(m.cast("double") * n / PAIRS_PER_TILE)
+    own, every = F.array(F.pmod(F.xxhash64("text"), tiles)), F.sequence(F.lit(0), tiles - 1)
+    tile = F.explode(F.when(F.col("is_query") == (m >= n), own).otherwise(every)).alias("tile")
+
+    def side(name: str, is_own: Column, *more: Column) -> DataFrame:
+        masks = (F.col(mask).alias(f"{name}_{mask}") for mask in MASKS)
+        tiled = rows.where(is_own).select("block", tile, F.col("text").alias(name), *masks, *more)
+        return _spread(tiled, tasks, "block", "tile")
+
+    def lacking(one: str, other: str) -> Column:
+        return sum(
+            F.bit_count(F.col(f"{one}_{mask}").bitwiseAND(F.bitwise_not(f"{other}_{mask}")))
+            for mask in MASKS
+        )
+
+    queries, listed = side("query", F.col("is_query"), edits), side("listed", ~F.col("is_query"))
+    is_near = F.when(
+        (lacking("query", "listed") <= edits) & (lacking("listed", "query") <= edits),
+        F.call_function("levenshtein", F.col("query"), F.col("listed"), edits) >= 0,
+    )
+    pairs = queries.join(listed.hint("merge"), ["block", "tile"])
+    return pairs.where(is_near).select("query", "listed")
+
+
 def _length_blocks(queries: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
     """A block per length of listed texts, holding the queries that are near enough in length."""
     lengths = F.sequence(
         F.ceil(F.length("text") * threshold), F.floor(F.length("text") / threshold)
     )
     rows = (
-        queries.select(F.lit(True).alias("is_query"), "text", F.explode(lengths).alias("block"))
+        queries.select(F.lit(True).alias("is_query"), "*", F.explode(lengths).alias("block"))
         .unionByName(
             listed.select(
                 F.lit(False).alias("is_query"),
-                "text",
+                "*",
                 F.length("text").cast("bigint").alias("block"),
             )
         )
@@ -100,7 +167,7 @@ def _shared_blocks(rows: DataFrame, effort: float) -> DataFrame:
             "is_crowded"
         )
     )
-    return sizes.where((m > 0) & (n > 0)).select("block", is_crowded)
+    return sizes.where((m > 0) & (n > 0)).select("block", "m", "n", is_crowded)
 
 
 def _cut(rows: DataFrame) -> DataFrame:
@@ -131,6 +198,7 @@ def _cut(rows: DataFrame) -> DataFrame:
         .select(
             "is_query",
             "text",
+            *MASKS,
             F.xxhash64(
                 "block", "i", F.substr("rest", start + shift + 1, end - start)
             ).alias("block"),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskgraph.functions.schemata import compatible
+from riskgraph.operators import edit_join
 from riskgraph.operators import token_join
 from riskgraph.operators.edit_join import similar_texts
 from riskgraph.operators.joins import join_by_key
@@ -15,7 +16,7 @@ from riskgraph.operators.tiling import matching_pairs
 from riskgraph.operators.token_join import ProbeIndex, best_pairs, count_pairs
 from riskgraph.session import apply_defaults
 from riskgraph.storage.scratch import materialize
-from tests.helpers import assert_same_rows, settings
+from tests.helpers import assert_same_rows, record_shuffles, settings
 from tests.plain import base
 
 INDEX = "entity_id string, kind string, token string, weight double, holders bigint"
@@ -160,6 +161,18 @@ def test_similar_texts_misses_no_pair_however_deep_it_cuts(spark, threshold, eff
     assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])
 
 
+def test_a_block_of_similar_texts_is_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "PAIRS_PER_TILE", 20)
+    many = [f"aaaa {one}{two} bb" for one in "abé漢😀" for two in "abé漢😀"]
+    shuffles = record_shuffles(monkeypatch)
+    for sides in (many, many[::4]), (many[::4], many):
+        frames = (spark.createDataFrame(side, "string") for side in sides)
+        edits = [(a, b, sum(x != y for x, y in zip(a, b))) for a in sides[0] for b in sides[1]]
+        expected = [(a, b, 1 - count / 10) for a, b, count in edits if count <= 1]
+        assert_same_rows(similar_texts(*frames, 0.9), expected)
+    assert any("tile" in columns for columns in shuffles)
+
+
 def test_tiles_compare_each_pair_of_a_group_once(like_a_cluster):
     rows = [("large", n) for n in range(40)] + [("small", 1), ("small", 8), ("alone", 1)]
     frame = like_a_cluster.createDataFrame(rows, "key string, n int")
