@@ -56,4 +56,4 @@ def no_rows(ws: Workspace, source: str) -> DataFrame:
 
 def _apply(ws: Workspace, update: Update, batch: DataFrame, number: int) -> None:
     with scratch_scope(ws.spark):
-        update(materialize(batch, reader=ws.spark), number)
+        update(materialize(batch, reader=ws.spark, compact=True), number)
