@@ -21,6 +21,7 @@ from tests.helpers import (
     assert_same_rows,
     catalogued,
     fetched,
+    record_shuffles,
     rule,
     settings,
     stated,
@@ -199,6 +200,18 @@ def test_a_rerun_publishes_just_the_exports_chosen_last(spark, tmp_path, out):
         assert (file.size, file.checksum) == (len(content), hashlib.sha1(content).hexdigest())
 
 
+def test_chosen_exports_are_written_without_shuffling_documents(spark, tmp_path, out, monkeypatch):
+    rows = stated("a", "Person", "list", name="Orrin") + stated("a", "Person", "list", name="ORRIN")
+    shuffles = record_shuffles(monkeypatch)
+    exports = {"list": ["entities", "statements"]}
+    data_dir = write_tables(tmp_path, statements=rows)
+    assert_same_rows(
+        publish_chosen_exports(spark, data_dir, out, exports=exports),
+        [("list", "entities", 1), ("list", "statements", 2), ("list", "statistics", 1)],
+    )
+    assert shuffles and not any("properties" in columns for columns in shuffles)
+
+
 def test_a_run_is_judged_again_as_its_rows_arrive(spark, tmp_path, out, monkeypatch):
     two_things = [{"bound": "min", "metric": "things", "threshold": 2}]
     data_dir = write_tables(tmp_path, datasets=[catalogued("xa_sanctions", assertions=two_things)])
