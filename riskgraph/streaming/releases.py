@@ -15,6 +15,7 @@ from riskgraph.operators.statements import FACT, with_previous_run
 from riskgraph.plans.release.deltas import entity_delta, entity_state
 from riskgraph.plans.release.history import store_dated_runs
 from riskgraph.plans.release.publish import (
+    BULKY_FILES,
     DEFAULT_EXPORTS,
     Archive,
     entity_export,
@@ -108,7 +109,8 @@ def publish_runs(
     }
 
     def write(name: str, rows: DataFrame) -> None:
-        archive.files(name).replace(rows.withColumns(folder), releases)
+        filed = rows.withColumns(folder)
+        archive.files(name).replace(filed, releases, rebalance=name not in BULKY_FILES)
 
     confirmed = statements.where(~F.col("is_external")).select("*", run_scope)
     arrived = statements.select(run_scope, "dataset", "version", "run_at").distinct()
@@ -116,7 +118,7 @@ def publish_runs(
     runs, merged = together(
         spark,
         lambda: materialize(arrived.join(entries, "dataset")),
-        lambda: merge(confirmed, clusters, ["scope"]),
+        lambda: merge(confirmed, clusters, ["scope"], reused=True),
     )
     issues = validate(merged, runs)
     runs = materialize(with_status(runs, issues))
@@ -135,8 +137,10 @@ def publish_runs(
         F.lag("version").over(in_order).alias("previous_version"),
         F.lag("run_at").over(in_order).alias("previous_run"),
     )
-
-    entities = materialize(build_entities(merged).join(passed, "scope", "left_semi"))
+    built = build_entities(merged).join(passed, "scope", "left_semi")
+    succession, entities = together(
+        spark, partial(materialize, succession), partial(materialize, built, compact=True)
+    )
 
     def earlier_state() -> DataFrame:
         return (
@@ -146,10 +150,16 @@ def publish_runs(
             .join(succession, ["dataset", "previous_version"])
         )
 
+    def delta() -> DataFrame:
+        """A first version has nothing to be compared with, so its entities stay out of the join."""
+        state, followers = earlier_state(), succession.dropna(subset="previous_version")
+        later, first = (entities.join(followers, "scope", how) for how in ("semi", "anti"))
+        return entity_delta(state, later).unionByName(entity_delta(state.limit(0), first))
+
     def export(name: str) -> None:
         if name == "delta":
             write("state", entity_state(entities))
-            write(name, entity_delta(earlier_state(), entities))
+            write(name, delta())
         else:
             write(name, entity_export(name, entities, archive.ws.catalog, STATEMENT_PROP_TYPES))
 
